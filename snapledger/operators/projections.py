@@ -1,0 +1,76 @@
+"""The conversions of a load, one at a time, for seeing what each does to the feed's values."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snapledger.contract import TRANSACTIONS, Kind
+from snapledger.functions.dates import parse_date
+from snapledger.functions.numbers import is_finite
+from snapledger.functions.text import first_name_where, names_where, parse_flag
+from snapledger.operators.conform import check_text, check_wire, recompute_totals
+from snapledger.operators.keys import top_per_key
+from snapledger.sources.csv_records import staged_records
+from snapledger.sources.tables import WIRE_TRANSACTIONS
+
+PREVIEW_ROWS = 5
+
+
+def derive_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's recomputed total, and whether the feed's own was missing, equal or wrong."""
+    records = WIRE_TRANSACTIONS.read(spark, data_dir)
+    total, incoming = F.col("total_price"), F.col("incoming_total")
+    verdict = first_name_where(
+        {
+            "uncomputable": total.isNull() | ~is_finite(total),
+            "missing": incoming.isNull(),
+            "equal": incoming == total,
+        },
+        otherwise="different",
+    )
+    return recompute_totals(records.withColumn("incoming_total", total)).select(
+        "record_id", incoming, total, verdict.alias("verdict")
+    )
+
+
+def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged record in stored types, naming the numbers and dates that would abort a load."""
+    failed = {
+        field.name: F.isnull(field.name)
+        for field in TRANSACTIONS.fields
+        if field.kind in (Kind.INTEGER, Kind.MONEY, Kind.DATE)
+    }
+    typed = check_text(staged_records(spark, data_dir)).select("file_id", "record_no", "stored.*")
+    return typed.withColumn("failed_fields", names_where(failed))
+
+
+def staged_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of the return flag in the staged files, how it is read and how often."""
+    spellings = staged_records(spark, data_dir).groupBy(F.col("is_returned").alias("flag_text"))
+    return spellings.agg(F.count("*").alias("record_count")).select(
+        "flag_text", parse_flag("flag_text").alias("is_returned"), "record_count"
+    )
+
+
+def wire_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's date as it was sent and as it would be stored; null if it is unreadable."""
+    sent = F.col("transaction_date")
+    return WIRE_TRANSACTIONS.read(spark, data_dir).select(
+        "record_id", sent.alias("date_text"), parse_date(F.trim(sent)).alias("transaction_date")
+    )
+
+
+def wire_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's two amounts as they would be stored, and whether either is too large."""
+    return check_wire(WIRE_TRANSACTIONS.read(spark, data_dir)).select(
+        "record_id",
+        "stored.price_per_unit",
+        "stored.total_price",
+        F.col("faults").contains(":out_of_range").alias("out_of_range"),
+    )
+
+
+def preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first few records of each snapshot by key, untruncated and the same on every run."""
+    order = [F.asc_nulls_last(TRANSACTIONS.key), "record_id"]
+    first = top_per_key(WIRE_TRANSACTIONS.read(spark, data_dir), ["snapshot_id"], order, rows)
+    return first.select("snapshot_id", "place", "record_id", *TRANSACTIONS.names)
