@@ -23,6 +23,10 @@ class QualityCheckFailed(PermanentError):
     """A table did not pass the check that follows a load."""
 
 
+class SnapshotRefused(PermanentError):
+    """The newest snapshot was incomplete or unsound, so users still see an older one."""
+
+
 class ConcurrentWrite(Exception):
     """Another job published a version of the table after this one opened it."""
 

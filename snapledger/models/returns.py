@@ -42,9 +42,10 @@ class ReturnModel:
         labelled = _with_traits(having(sales, "is_returned")).withColumn(
             "label", F.col("is_returned").cast("double")
         )
-        regression = _fit_regression(labelled)
         folder = f"regressions/{uuid4().hex}"
-        regression.save(f"{self.tendencies.path}/{folder}")
+        _fit_regression(labelled).save(f"{self.tendencies.path}/{folder}")
+        # A freshly fitted model holds on to its session, which cannot always be sent to a task.
+        regression = LogisticRegressionModel.load(f"{self.tendencies.path}/{folder}")
 
         # One Newton step on what the regression leaves unexplained for each buyer.
         expected = F.col("expected")

@@ -1,8 +1,10 @@
 """The daily run, from fetched JSON pages to the checked table, and the log of all runs."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +32,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One run. Its steps share nothing but what they store, so it can resume at any of them."""
+    """One run. Its steps share nothing but what they store, so it can resume at any of them.
 
-    responses: DataFrame
+    `feed` gives the answers to load, in the layout of FEED_RESPONSES; it may fetch them first.
+    """
+
+    spark: SparkSession
+    feed: Callable[[], DataFrame]
     out_dir: str
     run_id: str
     database: Database | None = None
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.responses.sparkSession
-
     @property
     def run_dir(self) -> str:
         return f"{self.out_dir}/runs/{self.run_id}"
@@ -61,7 +63,7 @@ class DailyRun:
             set_up(DatabaseTable(self.spark, self.database))
 
     def extract(self) -> None:
-        due = newer_than_live(self.responses, self.table())
+        due = newer_than_live(self.feed(), self.table())
         extract_snapshots(due, staging_export(self.spark, self.run_dir))
 
     def load(self) -> None:
@@ -86,8 +88,8 @@ def transactions_flow(
 ) -> DataFrame:
     """Do the daily run on the landed answers and return the table: no rows if nothing was sound."""
     require(data_dir=data_dir)
-    responses = FEED_RESPONSES.read(spark, data_dir)
-    run = DailyRun(responses, output_folder(spark, out_dir), run_id or todays_run_id())
+    feed = partial(FEED_RESPONSES.read, spark, data_dir)
+    run = DailyRun(spark, feed, output_folder(spark, out_dir), run_id or todays_run_id())
     try:
         run.execute()
     except QualityCheckFailed as failure:

@@ -1,9 +1,9 @@
 """The extract job: from fetched JSON pages to one folder of staging CSV per snapshot."""
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.operators.conform import recompute_totals
 from snapledger.operators.projections import PREVIEW_ROWS
@@ -17,14 +17,21 @@ from snapledger.workspace import output_folder
 log = logging.getLogger(__name__)
 
 
+class Extracted(NamedTuple):
+    """The snapshots that were fetched in full, and how many records they hold."""
+
+    snapshot_ids: list[int]
+    record_count: int
+
+
 def staging_export(spark: SparkSession, folder: str, single_file: bool = False) -> CsvExport:
     """The staging CSV in `folder`: the wire fields, with the snapshot in the folder's name."""
     schema = f"snapshot_id bigint, {WIRE_COLUMNS}"
     return CsvExport(spark, f"{folder}/staging", schema, "snapshot_id", single_file)
 
 
-def extract_snapshots(responses: DataFrame, staging: CsvExport) -> int:
-    """Replace `staging` by the records of all fully fetched snapshots; return how many there are.
+def extract_snapshots(responses: DataFrame, staging: CsvExport) -> Extracted:
+    """Replace `staging` by the records of all fully fetched snapshots.
 
     Totals are recomputed and nothing is checked or dropped. A snapshot with a failed request is
     left out whole, since loading the rest of it would delete the missing page's transactions.
@@ -35,18 +42,14 @@ def extract_snapshots(responses: DataFrame, staging: CsvExport) -> int:
             log.warning("snapshot %d: %d of %d requests failed", snapshot_id, failed, requests)
         else:
             complete.append(snapshot_id)
-    if not complete:
-        staging.publish({})
-        return 0
 
     records = recompute_totals(scan_json(delivered_pages(only_snapshots(responses, complete))))
-    written = Observation()
-    staging.replace(records.observe(written, F.count("*").alias("records")))
-    record_count = written.get["records"] if staging.parts else 0
+    staging.replace(records)
+    record_count = staging.read().count()
     log.info("staged %d records in %s", record_count, ", ".join(staging.folders()))
     for record in staging.read().take(PREVIEW_ROWS):
         log.info("sample: %s", record.asDict())
-    return record_count
+    return Extracted(sorted(complete), record_count)
 
 
 def extract_to_csv(

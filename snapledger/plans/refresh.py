@@ -74,13 +74,20 @@ def refresh(
     publish_snapshots(table, checked, sound_snapshots(verdicts))
 
 
+def load_text_records(
+    table: Table, records: DataFrame, quarantine_path: str, contract: TableContract = TRANSACTIONS
+) -> None:
+    """Create the table if it is absent and offer it the snapshots of records read from CSV."""
+    table.ensure()
+    refresh(table, check_text(newer_than_live(records, table), contract), quarantine_path, contract)
+
+
 def csv_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The load job: refresh the table from each snapshot of staged CSV files. Return its rows."""
     out_dir = output_folder(spark, out_dir)
     table = target_table(spark, out_dir)
-    table.ensure()
-    records = newer_than_live(staged_records(spark, data_dir, "snapshot_id"), table)
-    refresh(table, check_text(records), f"{out_dir}/quarantine_text")
+    records = staged_records(spark, data_dir, "snapshot_id")
+    load_text_records(table, records, f"{out_dir}/quarantine_text")
     return live_rows(table)
 
 

@@ -19,6 +19,7 @@ from snapledger.workspace import output_folder
 MESSAGE_TEMPLATE = "{name} is currently in space flying on the {craft}! {greeting}"
 GREETING = "Hello! :)"
 
+ROSTER_RETRIES = 3
 ROSTER_COLUMNS = (
     "source_id bigint, request_id bigint, fetched_at timestamp, number int, "
     f"people array<{PERSON}>, used_fallback boolean"

@@ -1,6 +1,6 @@
 """CSV exports that any standard reader gets back unharmed."""
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from snapledger.operators.conform import trim_text
@@ -14,12 +14,14 @@ RECORDS_PER_FILE = 1_000_000
 # Quotes are doubled as in RFC 4180. Spark's default, a backslash, garbles them for other readers.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
-_READ_OPTIONS = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 
 class CsvExport(Table):
     """A table of CSV files, each with a header. A new export replaces the last all or nothing."""
 
+    file_format = "csv"
+    read_options = _DIALECT | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -42,9 +44,6 @@ class CsvExport(Table):
         schema = StructType([StructField(name, StringType()) for name in names])
         return self._reader().schema(schema).load(self.folders()).fillna("")
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("csv").options(**_DIALECT, **_READ_OPTIONS)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # The writer's own trimming would also take tabs and line breaks.
         trimmed = trim_text(rows)

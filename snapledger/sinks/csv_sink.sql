@@ -1,0 +1 @@
+SELECT coalesce(trim(COLUMNS(*)::VARCHAR, ' '), '') FROM stored_transactions

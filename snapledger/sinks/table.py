@@ -29,6 +29,8 @@ class Version:
     number: int
     schema: dict
     partition_by: str | None
+    file_format: str
+    read_options: Mapping[str, Any]
     parts: Parts
     properties: Mapping[str, Any]
 
@@ -40,6 +42,9 @@ class Table:
     A table takes one writer at a time; one that has been overtaken gets ConcurrentWrite.
     """
 
+    file_format = "parquet"
+    read_options: Mapping[str, Any] = {}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -61,7 +66,9 @@ class Table:
         version = _newest_version(spark, path)
         if version is None:
             raise FileNotFoundError(f"no table at {path}")
-        return cls(spark, path, StructType.fromJson(version.schema), version.partition_by)
+        table = cls(spark, path, StructType.fromJson(version.schema), version.partition_by)
+        table.file_format, table.read_options = version.file_format, version.read_options
+        return table
 
     @property
     def parts(self) -> dict[str, str]:
@@ -113,7 +120,8 @@ class Table:
     def publish(self, parts: Parts, **properties: Any) -> None:
         """Make `parts` the whole table, in one step."""
         number = self.version.number + 1 if self.version else 0
-        version = Version(number, self.schema.jsonValue(), self.partition_by, parts, properties)
+        layout = self.schema.jsonValue(), self.partition_by, self.file_format, self.read_options
+        version = Version(number, *layout, parts, properties)
         try:
             _version_file(self.spark, self.path, number).create_text(json.dumps(asdict(version)))
         except FileExistsError:
@@ -160,10 +168,10 @@ class Table:
         return f"{self.path}/{folder}" if _is_own(folder) else folder
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet")
+        return self.spark.read.format(self.file_format).options(**self.read_options)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
+        return rows.write.format(self.file_format)
 
     def _verify(self, version: Version) -> None:
         found = _layout(StructType.fromJson(version.schema), version.partition_by)
@@ -179,6 +187,15 @@ def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> D
     return table.read()
 
 
+def register_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Make the tables in `folder`, as they are now, views of the session. Return their names."""
+    names = StoragePath(spark, folder).child_names()
+    tables = [name for name in names if _newest_version(spark, f"{folder}/{name}")]
+    for name in tables:
+        Table.open(spark, f"{folder}/{name}").read().createOrReplaceTempView(f"`{name}`")
+    return tables
+
+
 def _is_own(folder: str) -> bool:
     return folder.startswith("data/")
 

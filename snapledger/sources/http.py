@@ -4,20 +4,22 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapledger.errors import MissingSettings
 from snapledger.functions.answers import MASK, mask_api_key, succeeded
 from snapledger.operators.keys import last_per_key
 from snapledger.sinks.table import Table
 from snapledger.sources.responses import distinct_attempts
-from snapledger.sources.tables import FEED_RESPONSES
+from snapledger.sources.tables import FEED_RESPONSES, ROSTER_RESPONSES
+from snapledger.workspace import materialize
 
 TIMEOUT_SECONDS = 30
 RETRIES = 2
@@ -148,6 +150,24 @@ def fetch_pages(
     return landing.read()
 
 
+def poll_sources(
+    spark: SparkSession, urls: Sequence[str], transport: Transport | None = None
+) -> DataFrame:
+    """Ask each roster source once, without a key, and land the answers as ROSTER_RESPONSES.
+
+    There are no retries, since a fallback stands in for a failed poll.
+    """
+    requests = spark.createDataFrame(pa.table({"url": list(urls)})).select(
+        F.xxhash64("url", F.lit(time.time_ns())).alias("request_id"),
+        F.lit(None).cast("bigint").alias("snapshot_id"),
+        "url",
+    )
+    answers = (transport or http_transport())(requests, Attempt(1)).withColumns(
+        {"source_id": F.xxhash64("url"), "error": mask_api_key("error")}
+    )
+    return materialize(answers.to(StructType.fromDDL(ROSTER_RESPONSES.columns)))
+
+
 def final_answers(attempts: DataFrame) -> DataFrame:
     """From what `fetch_pages` landed, one row per request: its success, or its last failure."""
     delivered = attempts.where(succeeded())
