@@ -33,6 +33,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def month_number(day: Column) -> Column:
+    """The month of a date as a number such as 202504."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def _parse_as(text: Column, date_format: str) -> Column:
     pattern = _pattern_of(date_format)
     reordered = F.regexp_replace(text, pattern, "${year}-${month}-${day}")

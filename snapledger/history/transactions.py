@@ -11,7 +11,14 @@ from snapledger.contract import TRANSACTIONS
 from snapledger.functions.text import names_where
 from snapledger.operators.conform import trim_text
 from snapledger.operators.joins import join_per_key
-from snapledger.operators.snapshots import KEY, keyed_records, last_sent, snapshot_sequence
+from snapledger.operators.keys import KEY_HASH, with_key_hash
+from snapledger.operators.snapshots import (
+    HASHED_KEY,
+    KEY,
+    keyed_records,
+    last_sent,
+    snapshot_sequence,
+)
 from snapledger.sinks.table import Table, save_table
 from snapledger.sources.tables import WIRE_TRANSACTIONS
 from snapledger.workspace import output_folder
@@ -26,14 +33,14 @@ HISTORY_COLUMNS = (
 def change_feed(records: DataFrame) -> DataFrame:
     """The keys that each snapshot added, removed or changed, against the snapshot before it."""
     compared = [f.name for f in TRANSACTIONS.fields if f.name != KEY and not f.product_of]
-    by_snapshot = Window.partitionBy(KEY).orderBy("snapshot_id")
+    by_snapshot = Window.partitionBy(*HASHED_KEY).orderBy("snapshot_id")
     versions = _in_sequence(trim_text(records)).withColumns(
         {
             "before": F.lag(F.struct("snapshot_id", *compared)).over(by_snapshot),
             "seen_next_in": F.lead("snapshot_id").over(by_snapshot),
         }
     )
-    this, previous, following = map(F.col, ["snapshot_id", "previous_snapshot_id", "next_snapshot_id"])
+    this, previous = F.col("snapshot_id"), F.col("previous_snapshot_id")
     was_there = F.col("before.snapshot_id") == previous
     differing = names_where({name: ~F.equal_null(name, f"before.{name}") for name in compared})
     # A record speaks for two comparisons: how it came, and whether the next snapshot drops it.
@@ -43,7 +50,7 @@ def change_feed(records: DataFrame) -> DataFrame:
         F.when(was_there, "changed").otherwise("added"),
         F.when(was_there, F.nullif(differing, F.lit(""))).otherwise(""),
     ]
-    went = [F.nullif(following, F.col("seen_next_in")), this, F.lit("removed"), F.lit("")]
+    went = [F.nullif("next_snapshot_id", "seen_next_in"), this, F.lit("removed"), F.lit("")]
     events = F.stack(F.lit(2), *came, *went).alias("newer", "older", "change", "changed_fields")
     return (
         versions.select(KEY, events)
@@ -75,20 +82,21 @@ def extend_history(history: DataFrame, records: DataFrame, first_snapshot_id: in
     )
     spans = observed.fillna(False).unionByName(carried, allowMissingColumns=True)
 
-    in_time = Window.partitionBy(KEY).orderBy("from_snapshot_id")
+    in_time = Window.partitionBy(*HASHED_KEY).orderBy("from_snapshot_id")
     continues = F.lag(_values_at("to_snapshot_id")).over(in_time) == _values_at("from_snapshot_id")
     # A carried version comes first and brings its number; every later start adds one.
     step = F.when(continues, 0).otherwise(F.coalesce("version", F.lit(1)))
     versions = (
-        spans.withColumn("step", step)
+        with_key_hash(spans, KEY)
+        .withColumn("step", step)
         .withColumn("version", F.sum("step").over(in_time).cast("int"))
-        .groupBy(KEY, "version", *TRACKED)
+        .groupBy(*HASHED_KEY, "version", *TRACKED)
         .agg(
             F.min("from_snapshot_id").alias("from_snapshot_id"),
             F.max_by("to_snapshot_id", "from_snapshot_id").alias("to_snapshot_id"),
         )
     )
-    return history.where(~is_open).unionByName(versions)
+    return history.where(~is_open).unionByName(versions.drop(KEY_HASH))
 
 
 def update_history(table: Table, records: DataFrame) -> None:

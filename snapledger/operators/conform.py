@@ -19,9 +19,6 @@ from snapledger.contract import TRANSACTIONS, Field, Kind, TableContract
 from snapledger.functions.dates import parse_date
 from snapledger.functions.numbers import fits_money, line_total, parse_double, parse_int, to_money
 from snapledger.functions.text import first_name_where, parse_flag, trim_to_null
-from snapledger.operators.joins import join_per_key
-
-REPEATED_KEY = "repeated_key"
 
 
 class _Conversion(NamedTuple):
@@ -51,11 +48,12 @@ def check_wire(records: DataFrame, contract: TableContract = TRANSACTIONS) -> Da
 
 
 def check_text(records: DataFrame, contract: TableContract = TRANSACTIONS) -> DataFrame:
-    """Check records read from CSV, in which null means an absent field. Totals are taken as given."""
+    """Check records read from CSV, in which null means an absent field. Totals stay as given."""
     return records.withColumns(_check_columns(contract, from_text=True))
 
 
 def is_valid() -> Column:
+    """Whether a checked record has no fault."""
     return F.col("faults") == ""
 
 
@@ -69,21 +67,6 @@ def invalid_records(checked: DataFrame) -> DataFrame:
     return checked.where(~is_valid()).drop("stored")
 
 
-def flag_repeated_keys(checked: DataFrame, contract: TableContract = TRANSACTIONS) -> DataFrame:
-    """Add a fault to every record whose otherwise good key occurs twice in its snapshot."""
-    key = contract.key
-    keyed = checked.withColumn("_key", F.col(f"stored.{key}"))
-    repeated = (
-        keyed.groupBy("snapshot_id", "_key")
-        .agg(F.count("*").alias("_copies"))
-        .where(F.isnotnull("_key") & (F.col("_copies") > 1))
-    )
-    joined = join_per_key(keyed, repeated, ["snapshot_id", "_key"], weight="_copies", how="left")
-    is_repeat = F.isnotnull("_copies") & ~F.col("faults").rlike(f"(?:^|,){key}:")
-    faults = F.concat_ws(",", F.when(is_repeat, f"{key}:{REPEATED_KEY}"), trim_to_null("faults"))
-    return joined.withColumn("faults", faults).select(checked.columns)
-
-
 @cache
 def _check_columns(contract: TableContract, from_text: bool) -> dict[str, Column]:
     """Cached: the expressions take hundreds of JVM calls, and a stream needs them every batch."""

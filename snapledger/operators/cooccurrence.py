@@ -1,10 +1,10 @@
 """Find the product pairs that several buyers share, without listing the pairs of huge baskets.
 
 A reseller's basket may hold the whole catalogue, so its pairs cannot be listed. They need not be.
-For a threshold of k buyers, each product sets aside the k - 1 buyers whose baskets with it are
-largest. Two items of a basket are only paired if at least one of them is not set aside. What this
-skips comes from at most k - 1 buyers, so every pair that reaches k is still met through someone
-else, and the skipped baskets are then added exactly, from the days kept with the two products.
+For a threshold of k buyers, each product sets aside its k - 1 largest bulk buyers, and two items of
+a basket are only paired if at least one of them is not set aside. What this skips comes from at
+most k - 1 buyers, so every pair that reaches k is still met through someone else. The skipped
+baskets are then added exactly, from the days kept with the two products.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,8 @@ from snapledger.operators.joins import join_per_key
 from snapledger.operators.keys import top_per_key
 from snapledger.workspace import Written, materialize, write_intermediate
 
-_BASKET = ["user_id", "day"]
+# A bulk buyer has had a basket of more products than this.
+_BULK_BASKET = 16
 _ITEMS_PER_TILE = 256
 
 
@@ -27,74 +28,99 @@ def frequent_pairs(purchases: DataFrame, min_buyers: int = 3) -> DataFrame:
     """
     if min_buyers < 2:
         raise ValueError("min_buyers must be at least 2")
-    sizes = write_intermediate(
-        purchases.groupBy(*_BASKET).agg(F.count_distinct("product_id").alias("size"))
-    )
-    # A user has one basket a day, so the calendar bounds each list.
-    holdings = materialize(
-        join_per_key(purchases, sizes, _BASKET, weight="size")
-        .groupBy("user_id", "product_id")
-        .agg(F.collect_set(F.struct("day", "size")).alias("held_in"), F.max("size").alias("largest"))
-    )
-    products = write_intermediate(_frequent_products(holdings, min_buyers))
-    items = join_per_key(holdings, products, ["product_id"], weight="buyers").select(
-        "user_id",
-        "product_id",
-        F.array_contains(F.map_keys("set_aside"), F.col("user_id")).alias("is_set_aside"),
-        F.inline("held_in"),
-    )
-    pairs = _with_product(_with_product(_listed_pairs(items), products, "a"), products, "b")
-
-    skipped = F.col("skipped")
-    buyers = F.col("buyers") + F.array_size(skipped)
-    baskets = F.aggregate(skipped, F.col("baskets"), lambda total, count: total + count)
-    all_baskets = sizes.rows.agg(F.count("*").cast("double")).scalar()
+    items = materialize(purchases.select("user_id", "day", "product_id").distinct())
+    bulk = write_intermediate(_bulk_buyers(items))
+    items = join_per_key(items, bulk, ["user_id"], weight="items", how="left")
+    products = write_intermediate(_products(items, min_buyers))
+
+    listed = _listed_pairs(join_per_key(items, products, ["product_id"], weight="baskets"))
+    hopeful = listed.where(F.col("buyers") + F.col("most_skipped") >= min_buyers)
+    pairs = _with_product(_with_product(hopeful, products, "a"), products, "b")
+
+    buyers = F.col("buyers") + F.array_size("skipped")
+    baskets = F.aggregate("skipped", F.col("baskets"), lambda total, count: total + count)
+    all_baskets = bulk.rows.agg(F.sum("user_baskets").cast("double")).scalar()
     lift = F.col("baskets") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return (
-        pairs.withColumn("skipped", _shared_days(F.col("set_aside_a"), F.col("set_aside_b")))
+        pairs.withColumn("skipped", _shared_days(F.col("aside_days_a"), F.col("aside_days_b")))
         .withColumns({"buyers": buyers, "baskets": baskets})
         .where(F.col("buyers") >= min_buyers)
         .select("product_a", "product_b", "buyers", "baskets", lift.alias("lift"))
     )
 
 
-def _frequent_products(holdings: DataFrame, min_buyers: int) -> DataFrame:
-    """Products with enough buyers: their counts, and the days of each buyer that they set aside."""
-    counts = holdings.groupBy("product_id").agg(
-        F.count("*").alias("buyers"), F.sum(F.array_size("held_in")).alias("baskets")
+def _bulk_buyers(items: DataFrame) -> DataFrame:
+    """Each bulk buyer's `largest` basket, `items` and `user_baskets`; all others as one null user."""
+    baskets = items.groupBy("user_id", "day").agg(F.count("*").alias("size"))
+    users = baskets.groupBy("user_id").agg(
+        F.max("size").alias("largest"), F.sum("size").alias("items"), F.count("*").alias("days")
+    )
+    bulk_user = F.when(F.col("largest") > _BULK_BASKET, F.col("user_id")).alias("user_id")
+    return users.groupBy(bulk_user).agg(
+        F.max("largest").alias("largest"),
+        F.sum("items").alias("items"),
+        F.sum("days").alias("user_baskets"),
+    )
+
+
+def _products(items: DataFrame, min_buyers: int) -> DataFrame:
+    """Products in enough `baskets`, with the buyers that they set aside and those buyers' days."""
+    # A user has one basket a day, so the calendar bounds each list.
+    holdings = (
+        items.where(F.isnotnull("largest"))
+        .groupBy("product_id", "user_id", "largest")
+        .agg(F.collect_list("day").alias("days"))
     )
-    largest = top_per_key(holdings, ["product_id"], [F.desc("largest"), "user_id"], min_buyers - 1)
-    set_aside = largest.groupBy("product_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("user_id", "held_in.day"))).alias("set_aside")
+    chosen = top_per_key(holdings, ["product_id"], [F.desc("largest"), "user_id"], min_buyers - 1)
+    set_aside = chosen.groupBy("product_id").agg(
+        F.collect_list(F.struct("user_id", "days")).alias("aside")
+    )
+    aside = F.coalesce("aside", F.array())
+    return (
+        items.groupBy("product_id")
+        .agg(F.count("*").alias("baskets"))
+        .where(F.col("baskets") >= min_buyers)
+        .join(set_aside, "product_id", "left")
+        .withColumns({"aside_users": aside["user_id"], "aside_days": F.map_from_entries(aside)})
+        .drop("aside")
     )
-    return counts.where(F.col("buyers") >= min_buyers).join(set_aside, "product_id")
 
 
 def _listed_pairs(items: DataFrame) -> DataFrame:
     """Count the pairs with an item that is not set aside. Large baskets are split into tiles."""
-    tiles = F.ceil(F.col("size") / _ITEMS_PER_TILE)
-    shared = items.where(F.col("size") > 1)
-    leads = shared.where(~F.col("is_set_aside")).select(
-        *_BASKET,
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
+    marked = items.select(
+        "user_id",
+        "day",
+        "product_id",
+        F.coalesce(F.ceil(F.col("largest") / _ITEMS_PER_TILE), F.lit(1)).alias("tiles"),
+        F.array_contains("aside_users", F.col("user_id")).alias("is_aside"),
+        F.array_size("aside_users").alias("asides"),
+    )
+    leads = marked.where(~F.col("is_aside")).select(
+        "user_id",
+        "day",
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
         F.col("product_id").alias("lead"),
+        F.col("asides").alias("lead_asides"),
     )
-    partners = shared.withColumn("tile", F.pmod(F.xxhash64("product_id"), tiles))
+    partners = marked.withColumn("tile", F.pmod(F.xxhash64("product_id"), "tiles"))
     return (
-        leads.join(partners, [*_BASKET, "tile"])
-        .where(F.col("is_set_aside") | (F.col("lead") < F.col("product_id")))
+        # Broadcasting a side would pair a basket in the one task that reads it.
+        leads.join(partners.hint("merge"), ["user_id", "day", "tile"])
+        .where(F.col("is_aside") | (F.col("lead") < F.col("product_id")))
         .groupBy(
             F.least("lead", "product_id").alias("product_a"),
             F.greatest("lead", "product_id").alias("product_b"),
+            F.least("lead_asides", "asides").alias("most_skipped"),
         )
         .agg(F.count_distinct("user_id").alias("buyers"), F.count("*").alias("baskets"))
     )
 
 
 def _with_product(pairs: DataFrame, products: Written, side: str) -> DataFrame:
-    names = {name: f"{name.removesuffix('_id')}_{side}" for name in products.rows.columns}
-    renamed = Written(products.rows.withColumnsRenamed(names), products.files)
-    return join_per_key(pairs, renamed, [f"product_{side}"], weight=f"buyers_{side}")
+    names = f"product_{side}", f"baskets_{side}", f"aside_days_{side}"
+    renamed = products.rows.select("product_id", "baskets", "aside_days").toDF(*names)
+    return join_per_key(pairs, products.seen_as(renamed), [f"product_{side}"], f"baskets_{side}")
 
 
 def _shared_days(days_by_user_a: Column, days_by_user_b: Column) -> Column:

@@ -1,6 +1,8 @@
 """Join rows to a table of one row per key, when a few keys may hold most of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,11 @@ _PIECES_PER_TASK = 4
 
 
 def join_per_key(
-    rows: DataFrame, per_key: DataFrame | Written, on: Sequence[str], weight: str, how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame | Written,
+    on: Sequence[str],
+    weight: str,
+    how: str = "inner",
 ) -> DataFrame:
     """Attach `per_key`, whose `weight` column says how many of `rows` each key has.
 
@@ -35,8 +41,10 @@ def _salted_join(
     ways = F.greatest(F.ceil(F.col(weight) / max((total or 0) / pieces, 1)), F.lit(1))
     # Fewer than `pieces` keys can each outweigh one piece, which bounds this broadcast.
     hot = F.broadcast(per_key.select(*on, ways.alias("_ways")).where(F.col("_ways") > 1))
+    # A null key matches nothing, so such rows may go anywhere.
+    unless_hot = F.when(reduce(or_, map(F.isnull, on)), pieces).otherwise(1)
     # The partition number also spreads rows that are exact copies, and a retried task repeats it.
-    salt = F.spark_partition_id() % F.coalesce("_ways", F.lit(1))
+    salt = F.spark_partition_id() % F.coalesce("_ways", unless_hot)
     salted = rows.join(hot, on, "left").withColumn("_salt", salt)
     repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_ways", "_salt")

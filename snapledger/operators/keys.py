@@ -9,6 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+KEY_HASH = "_key_hash"
+
+
+def with_key_hash(rows: DataFrame, *key: str) -> DataFrame:
+    """Add the column KEY_HASH, to be named ahead of a text `key` in windows and joins.
+
+    A sort compares the first eight bytes before it looks at a row. Ids tend to share those and
+    their hashes do not. The key itself still decides what is equal.
+    """
+    return rows.withColumn(KEY_HASH, F.xxhash64(*key))
+
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each `key`, the row that is highest in `order`."""
@@ -24,6 +35,5 @@ def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
     """For each `key`, the first `count` rows in `order`, with their `place` from 1."""
-    # Sorting looks at the first eight bytes first. Ids tend to share those; their hashes do not.
-    window = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order)
+    window = Window.partitionBy(*key).orderBy(*order)
     return rows.withColumn("place", F.row_number().over(window)).where(F.col("place") <= count)

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from snapledger.contract import TRANSACTIONS
 from snapledger.functions.text import trim_to_null
-from snapledger.operators.keys import last_per_key
+from snapledger.operators.keys import KEY_HASH, first_per_key, last_per_key, with_key_hash
 
 KEY = TRANSACTIONS.key
+# The operators that pick a record per key leave it sorted by these, ready for a join on them.
+HASHED_KEY = [KEY_HASH, KEY]
+ARRIVAL_ORDER = ["snapshot_id", "record_id"]
 
 
 def in_snapshot_order() -> WindowSpec:
@@ -16,11 +19,12 @@ def in_snapshot_order() -> WindowSpec:
 
 
 def snapshot_ids(rows: DataFrame) -> list[int]:
-    """The distinct snapshot ids, ascending. As a filter, the list reaches the file scan."""
+    """The distinct snapshot ids, ascending: one number per run."""
     return sorted(row.snapshot_id for row in rows.select("snapshot_id").distinct().collect())
 
 
 def only_snapshots(rows: DataFrame, ids: list[int]) -> DataFrame:
+    """The rows of the given snapshots. Unlike a join, the filter reaches the file scan."""
     return rows.where(F.col("snapshot_id").isin(ids))
 
 
@@ -42,9 +46,14 @@ def keyed_records(records: DataFrame) -> DataFrame:
 
 def last_sent(records: DataFrame) -> DataFrame:
     """One record per snapshot and key: the one that landed last."""
-    return last_per_key(records, [KEY, "snapshot_id"], ["record_id"])
+    return last_per_key(with_key_hash(records, KEY), [*HASHED_KEY, "snapshot_id"], ["record_id"])
 
 
 def newest_versions(records: DataFrame) -> DataFrame:
     """One record per key: the one that landed last in the newest snapshot that has the key."""
-    return last_per_key(records, [KEY], ["snapshot_id", "record_id"])
+    return last_per_key(with_key_hash(records, KEY), HASHED_KEY, ARRIVAL_ORDER)
+
+
+def first_versions(records: DataFrame) -> DataFrame:
+    """One record per key: the one that landed first in the oldest snapshot that has the key."""
+    return first_per_key(with_key_hash(records, KEY), HASHED_KEY, ARRIVAL_ORDER)

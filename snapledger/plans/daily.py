@@ -17,7 +17,7 @@ from snapledger.plans.extract import extract_snapshots, staging_export
 from snapledger.plans.refresh import live_rows, newer_than_live, refresh
 from snapledger.plans.steps import Retries, run_steps
 from snapledger.plans.target import set_up, target_table
-from snapledger.quality.audit import audit_snapshots
+from snapledger.quality.audit import snapshot_verdicts
 from snapledger.quality.gates import enforce_quality
 from snapledger.settings import require
 from snapledger.sinks.database import Database, DatabaseTable
@@ -99,12 +99,12 @@ def transactions_flow(
 
 def run_outcomes(responses: DataFrame) -> DataFrame:
     """Per snapshot: whether it is published or why not, its counts, and what is live after it."""
-    audit = audit_snapshots(
+    verdicts = snapshot_verdicts(
         check_wire(scan_json(delivered_pages(responses))),
         malformed=F.col("malformed"),
         null_transaction_ids=~F.col("malformed") & F.isnull("transaction_id"),
     )
-    runs = request_counts(responses).join(audit, "snapshot_id", "left").fillna(0)
+    runs = request_counts(responses).join(verdicts, "snapshot_id", "left").fillna(0)
     unreadable = first_name_where(
         {
             "fetch_failed": F.col("failed_requests") > 0,
@@ -124,7 +124,9 @@ def run_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def transactions_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def transactions_run_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write and return the log of the daily runs, with one entry per snapshot."""
     outcomes = run_outcomes(FEED_RESPONSES.read(spark, data_dir))
     return save_table(outcomes, f"{output_folder(spark, out_dir)}/run_log")

@@ -8,9 +8,13 @@ from snapledger.functions.numbers import sum_money
 from snapledger.functions.text import first_name_where
 from snapledger.operators.conform import check_wire, is_valid, valid_rows
 from snapledger.operators.joins import join_per_key
-from snapledger.operators.keys import first_per_key
+from snapledger.operators.keys import with_key_hash
+from snapledger.operators.repeats import flag_superseded
 from snapledger.operators.snapshots import (
+    ARRIVAL_ORDER,
+    HASHED_KEY,
     KEY,
+    first_versions,
     last_sent,
     newest_versions,
     only_snapshots,
@@ -18,7 +22,7 @@ from snapledger.operators.snapshots import (
 )
 from snapledger.plans.quarantine import quarantine
 from snapledger.plans.target import target_table
-from snapledger.session import shuffle_partitions
+from snapledger.session import shuffle_partitions, side_by_side
 from snapledger.sinks.table import Table
 from snapledger.sources.tables import (
     SNAPSHOT_MANIFESTS,
@@ -28,37 +32,25 @@ from snapledger.sources.tables import (
 )
 from snapledger.workspace import materialize, output_folder
 
-SUPERSEDED = f"{KEY}:superseded"
+_LOADED_COLUMNS = f"record_id bigint, snapshot_id bigint, {STORED_COLUMNS}"
+_DATED_COLUMNS = f"{STORED_COLUMNS}, source_snapshot_id bigint"
 
 
-def flag_superseded(checked: DataFrame) -> DataFrame:
-    """Give the fault SUPERSEDED to each valid record whose snapshot sent its key again later.
-
-    Only keys are shuffled to find the repeats, which are usually few enough to broadcast.
-    """
-    keyed = checked.withColumn("_key", F.col(f"stored.{KEY}"))
-    repeated = (
-        keyed.where(is_valid())
-        .groupBy("snapshot_id", "_key")
-        .agg(F.count("*").alias("_copies"), F.max("record_id").alias("_last"))
-        .where(F.col("_copies") > 1)
-    )
-    joined = join_per_key(keyed, repeated, ["snapshot_id", "_key"], weight="_copies", how="left")
-    superseded = is_valid() & (F.col("record_id") < F.col("_last"))
-    faults = F.when(superseded, SUPERSEDED).otherwise(F.col("faults"))
-    return joined.withColumn("faults", faults).select(checked.columns)
-
-
-def load_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_with_quarantine(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load each snapshot's good records and quarantine the rest; say where every record went."""
     out_dir = output_folder(spark, out_dir)
     records = WIRE_TRANSACTIONS.read(spark, data_dir)
-    snapshots = snapshot_ids(records)
-    checked = flag_superseded(check_wire(records))
-    set_aside = quarantine(checked, f"{out_dir}/quarantine", snapshots)
-    schema = f"record_id bigint, snapshot_id bigint, {STORED_COLUMNS}"
-    loaded = Table(spark, f"{out_dir}/snapshots", schema, partition_by="snapshot_id")
-    loaded.replace_partitions(valid_rows(checked, "record_id", "snapshot_id"), clear=snapshots)
+    loaded = Table(spark, f"{out_dir}/snapshots", _LOADED_COLUMNS, partition_by="snapshot_id")
+    snapshots, checked = side_by_side(
+        spark, lambda: snapshot_ids(records), lambda: flag_superseded(check_wire(records))
+    )
+    _, set_aside = side_by_side(
+        spark,
+        lambda: loaded.replace_partitions(valid_rows(checked, *ARRIVAL_ORDER), clear=snapshots),
+        lambda: quarantine(checked, f"{out_dir}/quarantine", snapshots),
+    )
 
     others = check_wire(set_aside.read()).withColumns(
         {
@@ -71,27 +63,40 @@ def load_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
     return taken.select(*leading, *TRANSACTIONS.names).union(others.select(*leading, "stored.*"))
 
 
-def merge_rows(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """`current` with `changes` put in by key, and each row's `action`. Keys are unique in both."""
-    old = current.select(KEY, F.struct(*TRANSACTIONS.names).alias("old"))
-    new = changes.select(KEY, F.struct(*TRANSACTIONS.names).alias("new"))
+def merge_newest(current: DataFrame, versions: DataFrame) -> DataFrame:
+    """`current` with each key's newest of `versions` put in, and the `action` that made each row."""
+    row = F.struct(*TRANSACTIONS.names)
+    old = with_key_hash(current, KEY).select(*HASHED_KEY, row.alias("old"))
+    new = newest_versions(versions).select(*HASHED_KEY, row.alias("new"))
     action = first_name_where(
         {"inserted": F.isnull("old"), "updated": F.col("new") != F.col("old")},
         otherwise="unchanged",
     )
-    merged = old.join(new, KEY, "full").withColumn("row", F.coalesce("new", "old"))
+    merged = old.join(new, HASHED_KEY, "full").withColumn("row", F.coalesce("new", "old"))
     return merged.select("row.*", action.alias("action"))
 
 
-def upsert_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def first_unknown(current: DataFrame, versions: DataFrame) -> DataFrame:
+    """The first of `versions` for each key that `current` lacks."""
+    return first_versions(versions).join(with_key_hash(current, KEY), HASHED_KEY, "left_anti")
+
+
+def upsert_transactions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge each transaction's newest valid version into the stored table; return all its rows."""
     out_dir = output_folder(spark, out_dir)
     table = target_table(spark, out_dir)
     table.start_from(STORED_TRANSACTIONS.path(data_dir))
-    valid = _set_invalid_aside(WIRE_TRANSACTIONS.read(spark, data_dir), out_dir)
-    merged = merge_rows(table.read(), newest_versions(valid))
+    checked = check_wire(WIRE_TRANSACTIONS.read(spark, data_dir))
+    merged = merge_newest(table.read(), valid_rows(checked, *ARRIVAL_ORDER))
     action = [merged.schema["action"]]
-    table.publish(table.stage(merged, hidden=action), **table.properties)
+    staged, _ = side_by_side(
+        spark,
+        lambda: table.stage(merged, hidden=action),
+        lambda: quarantine(checked, f"{out_dir}/quarantine"),
+    )
+    table.publish(staged, **table.properties)
     return table.read(hidden=action)
 
 
@@ -102,9 +107,14 @@ def append_new_transactions(
     out_dir = output_folder(spark, out_dir)
     table = target_table(spark, out_dir)
     table.start_from(STORED_TRANSACTIONS.path(data_dir))
-    valid = _set_invalid_aside(WIRE_TRANSACTIONS.read(spark, data_dir), out_dir)
-    first = first_per_key(valid, [KEY], ["snapshot_id", "record_id"])
-    return table.append(first.join(table.read(), KEY, "left_anti"), **table.properties)
+    checked = check_wire(WIRE_TRANSACTIONS.read(spark, data_dir))
+    staged, _ = side_by_side(
+        spark,
+        lambda: table.stage(first_unknown(table.read(), valid_rows(checked, *ARRIVAL_ORDER))),
+        lambda: quarantine(checked, f"{out_dir}/quarantine"),
+    )
+    table.publish(table.parts | staged, **table.properties)
+    return table.read(staged)
 
 
 def newest_cover(rows: DataFrame) -> DataFrame:
@@ -119,17 +129,17 @@ def newest_cover(rows: DataFrame) -> DataFrame:
 def date_partition_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replace the days that announced snapshots cover, each from the newest; summarise all days."""
+    """Replace the days that announced snapshots cover, each from the newest; sum up every day."""
     out_dir = output_folder(spark, out_dir)
-    schema = f"{STORED_COLUMNS}, source_snapshot_id bigint"
-    table = Table(spark, f"{out_dir}/transactions_by_date", schema, partition_by="transaction_date")
-    if table.version is None:
-        stored = STORED_TRANSACTIONS.read(spark, data_dir)
-        table.replace(_in_date_ranges(stored.withColumn("source_snapshot_id", F.lit(None))))
-
+    table = Table(spark, f"{out_dir}/transactions_by_date", _DATED_COLUMNS, "transaction_date")
     announced = snapshot_ids(SNAPSHOT_MANIFESTS.read(spark, data_dir))
-    records = only_snapshots(WIRE_TRANSACTIONS.read(spark, data_dir), announced)
-    kept = materialize(last_sent(_set_invalid_aside(records, out_dir)))
+    checked = check_wire(only_snapshots(WIRE_TRANSACTIONS.read(spark, data_dir), announced))
+    kept, *_ = side_by_side(
+        spark,
+        lambda: materialize(last_sent(valid_rows(checked, *ARRIVAL_ORDER))),
+        lambda: quarantine(checked, f"{out_dir}/quarantine", announced),
+        lambda: _lay_out_if_new(table, STORED_TRANSACTIONS.read(spark, data_dir)),
+    )
     table.replace_partitions(_in_date_ranges(newest_cover(kept)))
     return (
         table.read()
@@ -138,11 +148,9 @@ def date_partition_backfill(
     )
 
 
-def _set_invalid_aside(records: DataFrame, out_dir: str) -> DataFrame:
-    """Quarantine the invalid records and return the others in stored form."""
-    checked = check_wire(records)
-    quarantine(checked, f"{out_dir}/quarantine", snapshot_ids(records))
-    return valid_rows(checked, "snapshot_id", "record_id")
+def _lay_out_if_new(table: Table, stored: DataFrame) -> None:
+    if table.version is None:
+        table.replace(_in_date_ranges(stored.withColumn("source_snapshot_id", F.lit(None))))
 
 
 def _in_date_ranges(rows: DataFrame) -> DataFrame:

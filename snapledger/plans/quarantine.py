@@ -5,16 +5,19 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from snapledger.operators.conform import invalid_records
+from snapledger.operators.snapshots import snapshot_ids
 from snapledger.sinks.table import Table
 
 
-def quarantine(checked: DataFrame, path: str, snapshot_ids: Iterable[int]) -> Table:
+def quarantine(checked: DataFrame, path: str, snapshots: Iterable[int] | None = None) -> Table:
     """Write the checked records that have faults to the table at `path`, by snapshot.
 
-    They replace what it held for `snapshot_ids`, the snapshots that were checked, so a rerun
-    duplicates nothing and a repaired snapshot leaves nothing behind.
+    They replace what it held for `snapshots`, by default those in `checked`, so a rerun duplicates
+    nothing and a repaired snapshot leaves nothing behind.
     """
     offenders = invalid_records(checked)
     table = Table(checked.sparkSession, path, offenders.schema, partition_by="snapshot_id")
-    table.replace_partitions(offenders, clear=snapshot_ids)
+    if snapshots is None:
+        snapshots = snapshot_ids(checked) if table.parts else []
+    table.replace_partitions(offenders, clear=snapshots)
     return table

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from snapledger.contract import TRANSACTIONS, TableContract
 from snapledger.functions.numbers import sum_money
-from snapledger.operators.conform import check_text, check_wire, flag_repeated_keys
+from snapledger.operators.conform import check_text, check_wire
 from snapledger.operators.snapshots import in_snapshot_order, only_snapshots, snapshot_ids
 from snapledger.plans.quarantine import quarantine
 from snapledger.plans.target import target_table
-from snapledger.quality.audit import refusals, sound_snapshots
+from snapledger.quality.audit import Audit, audit_snapshots
+from snapledger.session import side_by_side
 from snapledger.sinks.table import Table
 from snapledger.sources.csv_records import staged_records
 from snapledger.sources.tables import SNAPSHOT_MANIFESTS, STORED_TRANSACTIONS, WIRE_TRANSACTIONS
@@ -36,42 +37,37 @@ def newer_than_live(rows: DataFrame, table: Table) -> DataFrame:
     return rows if live is None else rows.where(F.col("snapshot_id") > live)
 
 
-def screen_snapshots(
-    checked: DataFrame, quarantine_path: str, contract: TableContract = TRANSACTIONS
-) -> dict[int, str | None]:
-    """Audit the snapshots, quarantine the records that refuse any, and return the refusals."""
-    verdicts = refusals(checked, contract)
-    refused = [snapshot_id for snapshot_id, refusal in verdicts.items() if refusal]
-    for snapshot_id in refused:
-        log.warning("snapshot %d is refused: %s", snapshot_id, verdicts[snapshot_id])
-    suspects = only_snapshots(checked, refused)
-    offenders = flag_repeated_keys(suspects, contract) if refused else suspects
-    quarantine(offenders, quarantine_path, verdicts)
-    return verdicts
-
-
-def publish_snapshots(table: Table, checked: DataFrame, sound: list[int]) -> None:
-    """Let each of the `sound` snapshots replace the table in turn, but never a newer one.
-
-    All are written in one pass; each replacement is then only a new version of the table.
+def refresh(
+    table: Table,
+    checked: DataFrame,
+    quarantine_path: str,
+    contract: TableContract = TRANSACTIONS,
+    newest_only: bool = False,
+) -> Audit:
+    """Let each sound snapshot in `checked` replace the table in turn, but never a newer one.
+
+    The records that refuse a snapshot are quarantined. All sound snapshots are written in one pass,
+    and each replacement is then only a new version of the table. `newest_only` skips those that the
+    next one would replace at once.
     """
+    audit = audit_snapshots(checked, contract)
+    for snapshot_id, refusal in audit.refusals.items():
+        if refusal:
+            log.warning("snapshot %d is refused: %s", snapshot_id, refusal)
+
     live = live_snapshot(table)
-    due = sorted(snapshot_id for snapshot_id in sound if live is None or snapshot_id > live)
-    if not due:
-        return
+    newer = [snapshot_id for snapshot_id in audit.sound if live is None or snapshot_id > live]
+    due = newer[-1:] if newest_only else newer
     rows = only_snapshots(checked, due).select("snapshot_id", "stored.*")
-    staged = table.stage(rows, split_by="snapshot_id")
+    staged, _ = side_by_side(
+        table.spark,
+        lambda: table.stage(rows, split_by="snapshot_id") if due else {},
+        lambda: quarantine(audit.refused_records, quarantine_path, audit.refusals),
+    )
     for snapshot_id in due:
         table.publish({"snapshot": staged[str(snapshot_id)]}, snapshot_id=snapshot_id)
         log.info("snapshot %d is published", snapshot_id)
-
-
-def refresh(
-    table: Table, checked: DataFrame, quarantine_path: str, contract: TableContract = TRANSACTIONS
-) -> None:
-    """Offer the snapshots in `checked` to the table, oldest first."""
-    verdicts = screen_snapshots(checked, quarantine_path, contract)
-    publish_snapshots(table, checked, sound_snapshots(verdicts))
+    return audit
 
 
 def load_text_records(

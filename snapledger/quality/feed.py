@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from snapledger.functions.answers import succeeded
 from snapledger.functions.dates import parse_date, utc_date
 from snapledger.operators.joins import join_per_key
-from snapledger.operators.keys import first_per_key
+from snapledger.operators.keys import with_key_hash
 from snapledger.operators.snapshots import (
+    HASHED_KEY,
     KEY,
+    first_versions,
     in_snapshot_order,
     keyed_records,
     last_sent,
@@ -51,7 +53,7 @@ def late_keys(records: DataFrame) -> DataFrame:
     runs = snapshot_sequence(records, fetch_day).withColumn(
         "previous_fetch_day", F.lag("fetch_day").over(in_snapshot_order())
     )
-    first = first_per_key(keyed_records(records), [KEY], ["snapshot_id", "record_id"])
+    first = first_versions(keyed_records(records))
     delay = F.datediff("fetch_day", "transaction_date")
     return (
         join_per_key(_with_parsed_date(first), runs, ["snapshot_id"], weight="record_count")
@@ -67,9 +69,9 @@ def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
     """
     facts = F.struct("quantity", F.coalesce("is_returned", F.lit(False)).alias("is_returned"))
     feed = _with_parsed_date(last_sent(keyed_records(records))).withColumn("sent", facts)
-    table = stored.select(KEY, "transaction_date", facts.alias("held"))
+    table = with_key_hash(stored.select(KEY, "transaction_date", facts.alias("held")), KEY)
     feed_days = (
-        feed.join(table, [KEY, "transaction_date"], "left")
+        feed.join(table, [*HASHED_KEY, "transaction_date"], "left")
         .groupBy("snapshot_id", "transaction_date")
         .agg(
             F.count("held").alias("matched"),
@@ -96,7 +98,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each snapshot with the stored table, day by day."""
-    return reconcile(WIRE_TRANSACTIONS.read(spark, data_dir), STORED_TRANSACTIONS.read(spark, data_dir))
+    records = WIRE_TRANSACTIONS.read(spark, data_dir)
+    return reconcile(records, STORED_TRANSACTIONS.read(spark, data_dir))
 
 
 def _with_parsed_date(records: DataFrame) -> DataFrame:

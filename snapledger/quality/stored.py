@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.text import first_name_where, fold_label
 from snapledger.operators.joins import join_per_key
+from snapledger.operators.keys import KEY_HASH, with_key_hash
 from snapledger.operators.running import running_totals
 from snapledger.operators.snapshots import KEY
 from snapledger.sources.tables import STORED_TRANSACTIONS
@@ -26,7 +27,7 @@ _HALF_CENT = Decimal("0.005")
 
 
 def total_mismatches(sales: DataFrame) -> DataFrame:
-    """Rows whose total is not price times quantity, and whether rounding both to cents explains it."""
+    """Rows whose total is not price times quantity, and whether rounding to cents explains it."""
     expected = F.col("price_per_unit") * F.col("quantity")
     drift = F.col("total_price") - expected
     most_from_rounding = (F.abs(F.col("quantity").cast("bigint")) + 1) * F.lit(_HALF_CENT)
@@ -41,9 +42,8 @@ def total_mismatches(sales: DataFrame) -> DataFrame:
 def repeated_purchases(sales: DataFrame) -> DataFrame:
     """Rows that repeat a purchase stored under a lower key, each tied to that original."""
     complete = sales.where(F.col("product_id") != "").dropna(subset=SAME_PURCHASE)
-    # Comparing one number first makes the grouping fast; the six fields still decide.
-    hashed = complete.withColumn("_hash", F.xxhash64(*SAME_PURCHASE))
-    purchase = ["_hash", *SAME_PURCHASE]
+    hashed = with_key_hash(complete, *SAME_PURCHASE)
+    purchase = [KEY_HASH, *SAME_PURCHASE]
     groups = (
         hashed.groupBy(*purchase)
         .agg(F.min(KEY).alias("original_id"), F.count("*").alias("group_size"))

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from snapledger.contract import TRANSACTIONS, TableContract
 from snapledger.functions.text import trim_to_null
-from snapledger.operators.conform import check_wire, flag_repeated_keys, invalid_records
+from snapledger.operators.conform import check_wire, invalid_records
 from snapledger.operators.joins import join_per_key
+from snapledger.operators.repeats import count_keys, flag_repeated_keys, is_repeated
 from snapledger.sources.tables import WIRE_TRANSACTIONS
 
 
 def violations(records: DataFrame, contract: TableContract = TRANSACTIONS) -> DataFrame:
     """One row per record and offending field, with the first reason that applies."""
-    offenders = invalid_records(flag_repeated_keys(check_wire(records, contract), contract))
+    checked = check_wire(records, contract)
+    repeats = count_keys(checked, contract).where(is_repeated())
+    offenders = invalid_records(flag_repeated_keys(checked, repeats, contract))
     faults = F.explode(F.str_to_map("faults")).alias("column_name", "reason")
     return offenders.select("record_id", "snapshot_id", contract.key, faults).select(
         "record_id", "column_name", "snapshot_id", contract.key, "reason"

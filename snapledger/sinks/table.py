@@ -143,9 +143,17 @@ class Table:
         """Replace the partitions that `rows` has, empty the others in `clear`, keep the rest."""
         if not self.partition_by:
             raise ValueError("the table is not partitioned")
-        cleared = {str(value) for value in clear}
-        kept = {name: folder for name, folder in self.parts.items() if name not in cleared}
-        self.publish(kept | self.stage(rows), **properties)
+        self.publish(self.parts_except(clear) | self.stage(rows), **properties)
+
+    def parts_except(self, partitions: Iterable) -> dict[str, str]:
+        """The parts of a partitioned table, without those of the given partition values."""
+        dropped = {str(value) for value in partitions}
+        return {name: folder for name, folder in self.parts.items() if name not in dropped}
+
+    def compact(self) -> None:
+        """Rewrite the rows into few files of even size, after many small appends."""
+        by = [self.partition_by] if self.partition_by else []
+        self.replace(self.read().hint("rebalance", *by), **self.properties)
 
     def start_from(self, parquet_path: str) -> None:
         """Let a table that never held rows begin with existing files, without copying them."""

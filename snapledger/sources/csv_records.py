@@ -46,7 +46,7 @@ def scan_csv(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """`scan_csv` on a folder of files, each small enough for a task. Rows carry their `file_path`."""
+    """`scan_csv` on a folder of files that each fit in a task. Rows carry their `file_path`."""
     files = spark.read.text(folder, wholetext=True)
     return scan_csv(files.select("_metadata.file_path", F.col("value").alias("content")), names)
 
@@ -54,6 +54,10 @@ def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> D
 def staged_records(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
     """The text records of all staged files, by `file_id` and `record_no`."""
     files = STAGING_FILES.read(spark, data_dir).select(*carried, "file_id", "content")
+    # Splits are sized in compressed bytes, so much text can come in too few to use the cores.
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_id")
     return scan_csv(files, TRANSACTIONS.names)
 
 

@@ -21,7 +21,7 @@ def delivered_pages(responses: DataFrame) -> DataFrame:
         "status",
         F.when(succeeded(), F.col("body")).alias("body"),
     )
-    last = last_per_key(attempts, ["snapshot_id", "request_id"], ["attempt"])
+    last = last_per_key(attempts, ["request_id", "snapshot_id"], ["attempt"])
     return last.where(succeeded()).select("snapshot_id", "request_id", "body")
 
 

@@ -16,6 +16,7 @@ from snapledger.sources.tables import ROSTER_FALLBACK, ROSTER_RESPONSES
 PERSON = "struct<craft: string, name: string>"
 ENVELOPE = f"struct<number: int, people: array<{PERSON}>>"
 POLL_COLUMNS = ("request_id", "source_id", "fetched_at")
+POLL_ORDER = ("fetched_at", "request_id")
 
 
 def parse_polls(responses: DataFrame) -> DataFrame:

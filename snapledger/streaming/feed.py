@@ -10,7 +10,7 @@ from snapledger.quality.gates import quality_counts
 from snapledger.sinks.table import Table
 from snapledger.sources.json_records import is_malformed, scan_json
 from snapledger.sources.tables import FEED_RESPONSES, WIRE_COLUMNS
-from snapledger.streaming.runner import Pace, first_sightings, has_batch, skip_batch
+from snapledger.streaming.runner import Pace, append_once, first_sightings, has_batch, skip_batch
 from snapledger.workspace import output_folder
 
 OUTAGE_GAP_SECONDS = 600
@@ -24,42 +24,45 @@ _ATTEMPT_COLUMNS = "snapshot_id bigint, request_id bigint, attempt int"
 class FeedLanding:
     """The landed `records`, the `rejects` that gave none, and a list of the `attempts` handled."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.records = Table(spark, f"{folder}/records", f"{_ATTEMPT_COLUMNS}, pos int, {WIRE_COLUMNS}")
-        self.rejects = Table(spark, f"{folder}/rejects", f"{FEED_RESPONSES.columns}, fault string")
-        self.attempts = Table(spark, f"{folder}/attempts", f"{_ATTEMPT_COLUMNS}, fault string")
+    def __init__(self, spark: SparkSession, out_dir: str):
+        def table(name: str, *columns: str) -> Table:
+            return Table(spark, f"{out_dir}/{name}", ", ".join(columns))
+
+        self.records = table("landed_records", _ATTEMPT_COLUMNS, "pos int", WIRE_COLUMNS)
+        self.rejects = table("rejected_answers", FEED_RESPONSES.columns, "fault string")
+        self.attempts = table("handled_attempts", _ATTEMPT_COLUMNS, "fault string")
 
     def take(self, responses: DataFrame, batch_id: int) -> None:
         """Land the attempts of a batch that no earlier batch had.
 
         `attempts` is written last, so a batch that stops halfway picks the same attempts again.
         """
+        handled = self.attempts.read()
+        unseen = responses.distinct().join(handled, ["request_id", "attempt"], "left_anti")
         fault = first_name_where({"failed": ~succeeded(), "malformed": is_malformed(F.col("body"))})
-        unseen = responses.distinct().join(self.attempts.read(), ["request_id", "attempt"], "left_anti")
         answers = unseen.withColumn("fault", fault).persist()
-        masked = answers.withColumns({"url": mask_api_key("url"), "error": mask_api_key("error")})
-        writes = [
-            (self.records, recompute_totals(scan_json(answers.where(F.isnull("fault"))))),
-            (self.rejects, masked.where(F.isnotnull("fault"))),
-            (self.attempts, answers),
-        ]
+        records = recompute_totals(scan_json(answers.where(F.isnull("fault"))))
+        # An error page may quote the URL too.
+        masked = {name: mask_api_key(name) for name in ("url", "body", "error")}
+        rejects = answers.where(F.isnotnull("fault")).withColumns(masked)
         try:
-            for table, rows in writes:
-                if not has_batch(table, batch_id):
-                    table.append(rows, batch_id=batch_id)
+            append_once(self.records, records, batch_id)
+            append_once(self.rejects, rejects, batch_id)
+            append_once(self.attempts, answers, batch_id)
         finally:
             answers.unpersist()
 
     def summary(self) -> DataFrame:
         """Per snapshot: the attempts handled, those set aside, and what was landed."""
-        attempts = self.attempts.read().groupBy("snapshot_id").agg(
+        attempts, records = self.attempts.read(), self.records.read()
+        handled = attempts.groupBy("snapshot_id").agg(
             F.count("*").alias("attempts"),
             F.count_if(F.col("fault") == "failed").alias("failed_attempts"),
             F.count_if(F.col("fault") == "malformed").alias("malformed_bodies"),
         )
         units = F.sum("quantity").alias("units")
-        landed = self.records.read().groupBy("snapshot_id").agg(*quality_counts(), units)
-        return attempts.join(landed, "snapshot_id", "left").fillna(0)
+        landed = records.groupBy("snapshot_id").agg(*quality_counts(), units)
+        return handled.join(landed, "snapshot_id", "left").fillna(0)
 
 
 def extend_outages(outages: DataFrame, failures: DataFrame) -> DataFrame:
@@ -68,7 +71,8 @@ def extend_outages(outages: DataFrame, failures: DataFrame) -> DataFrame:
     Failures in one slot of the gap's length always belong together, so they are reduced to one
     row per slot first. The window over a snapshot then holds a few rows per hour at most.
     """
-    slots = failures.groupBy("snapshot_id", F.window("fetched_at", f"{OUTAGE_GAP_SECONDS} seconds")).agg(
+    slot = F.window("fetched_at", f"{OUTAGE_GAP_SECONDS} seconds")
+    slots = failures.groupBy("snapshot_id", slot).agg(
         F.min("fetched_at").alias("started_at"),
         F.max("fetched_at").alias("ended_at"),
         F.count("*").alias("failed_attempts"),
@@ -96,9 +100,8 @@ def stream_feed_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Parse arriving answers into a landing table exactly once; return a summary per snapshot."""
-    folder = f"{output_folder(spark, out_dir)}/feed_landing"
-    landing = FeedLanding(spark, folder)
-    pace.run(pace.follow(FEED_RESPONSES, spark, data_dir), landing.take, f"{folder}/checkpoint")
+    landing = FeedLanding(spark, output_folder(spark, out_dir))
+    pace.run(pace.follow(FEED_RESPONSES, spark, data_dir), landing.take, landing.attempts)
     return landing.summary()
 
 
@@ -116,5 +119,5 @@ def stream_feed_outages(
 
     failed = pace.follow(FEED_RESPONSES, spark, data_dir).where(~succeeded())
     once = first_sightings(failed.drop("url", "body", "error"))
-    pace.run(once, on_batch, f"{outages.path}/checkpoint", "update")
+    pace.run(once, on_batch, outages, "update")
     return outages.read()

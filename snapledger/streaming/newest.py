@@ -1,98 +1,103 @@
 """Tables that hold the newest version of each key, and a summary that follows their changes."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.numbers import sum_money
+from snapledger.functions.dates import month_number, utc_date
 from snapledger.operators.conform import check_wire, invalid_records, valid_rows
-from snapledger.operators.keys import last_per_key
-from snapledger.operators.snapshots import KEY
+from snapledger.operators.keys import KEY_HASH, last_per_key, with_key_hash
+from snapledger.operators.snapshots import ARRIVAL_ORDER, KEY
 from snapledger.plans.roster import ROSTER_COLUMNS
-from snapledger.session import shuffle_partitions
+from snapledger.reports.measures import gross_revenue, net_revenue
+from snapledger.session import side_by_side
 from snapledger.sinks.table import Parts, Table
-from snapledger.sources.roster import parse_polls, with_fallback
+from snapledger.sources.roster import POLL_ORDER, parse_polls, with_fallback
 from snapledger.sources.tables import (
     ROSTER_FALLBACK,
     ROSTER_RESPONSES,
     STORED_COLUMNS,
     WIRE_TRANSACTIONS,
 )
-from snapledger.streaming.runner import Pace, has_batch
-from snapledger.workspace import output_folder
+from snapledger.streaming.runner import Pace, append_once
+from snapledger.workspace import materialize, output_folder
 
 REVENUE_COLUMNS = (
     "transaction_date date, product_category string, record_count bigint, "
     "gross_revenue decimal(20,2), net_revenue decimal(20,2)"
 )
+_COUNTED_COLUMNS = (
+    "transaction_id string, transaction_date date, product_category string, is_returned boolean, "
+    "total_price decimal(10,2)"
+)
 
 
 class Merge(NamedTuple):
-    """The buckets that a batch touches, as they are and as they will be."""
+    """The months that a batch touches, and the parts that are to replace them."""
 
-    before: Parts
-    after: Parts
+    months: set[int]
+    parts: Parts
 
 
+@dataclass(frozen=True)
 class NewestByKey:
-    """A table with each key's row that is highest in `order`.
+    """Keeps in `table` each key's row that is highest in `order`.
 
-    Keys are hashed into buckets, and a batch rewrites only those that it touches. Taking a maximum
-    twice changes nothing, so batches may come in any order and may be replayed.
+    The table is partitioned by the `month` of each row's `day`. A feed mostly resends recent rows,
+    so a batch rewrites a few months, however long the history. Taking a maximum twice changes
+    nothing, so batches may come in any order and may be replayed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, key: str, order: Sequence[str]):
-        self.table = Table(spark, path, f"{columns}, bucket int", partition_by="bucket")
-        self.key = key
-        self.order = order
-        self.buckets = self.table.properties.get("buckets") or shuffle_partitions(spark)
+    table: Table
+    key: str
+    order: Sequence[str]
+    day: Column
 
     def read(self, parts: Parts | None = None) -> DataFrame:
-        return self.table.read(parts).drop("bucket")
+        """The table's rows, or those of the `parts` of a merge."""
+        return self.table.read(parts).drop("month")
 
     def prepare(self, rows: DataFrame) -> Merge:
-        """Write the merged buckets without publishing them."""
-        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets)).alias("bucket")
-        before = self.table.parts
-        if before:
-            touched = {str(row.bucket) for row in rows.select(bucket).distinct().collect()}
-            before = {name: folder for name, folder in before.items() if name in touched}
-        merged = last_per_key(self.read(before).unionByName(rows), [self.key], self.order)
-        return Merge(before, self.table.stage(merged.select("*", bucket).hint("rebalance", "bucket")))
+        """Write the months that `rows` change, without publishing them."""
+        merged, touched = self._newest(rows.select(self.read().columns)), set()
+        if self.table.parts:
+            arrived = materialize(merged)
+            touched = self._months_touched_by(arrived)
+            held = self.table.read().where(F.col("month").isin(touched))
+            merged = self._newest(held.unionByName(arrived))
+        parts = self.table.stage(merged.hint("rebalance", "month"))
+        return Merge(touched | set(map(int, parts)), parts)
 
     def publish(self, merge: Merge) -> None:
-        self.table.publish(self.table.parts | merge.after, buckets=self.buckets)
-
-    def merge(self, rows: DataFrame) -> None:
-        self.publish(self.prepare(rows))
+        """Let readers see a prepared merge."""
+        self.table.publish(self.table.parts_except(merge.months) | merge.parts)
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = last_per_key(with_key_hash(rows, self.key), [KEY_HASH, self.key], self.order)
+        return newest.drop(KEY_HASH).withColumn("month", month_number(self.day))
 
-def newest_transactions(spark: SparkSession, path: str) -> NewestByKey:
-    """The newest valid version of each transaction, with the snapshot and record it came from."""
-    columns = f"{STORED_COLUMNS}, snapshot_id bigint, record_id bigint"
-    return NewestByKey(spark, path, columns, KEY, ["snapshot_id", "record_id"])
+    def _months_touched_by(self, arrived: DataFrame) -> set[int]:
+        """A new version may have another day, so the months that now hold its key count too."""
+        replaced = self.table.read().join(arrived, self.key, "left_semi")
+        months = arrived.select("month").union(replaced.select("month")).distinct()
+        return {row.month for row in months.collect()}
 
 
-def revised_revenue(summary: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
-    """`summary` less the `withdrawn` sales and plus the `added` ones. Emptied cells disappear."""
-    cell = ["transaction_date", "product_category"]
+def newest_transactions(spark: SparkSession, path: str, columns: str) -> NewestByKey:
+    """`columns` of each transaction's newest version, and the snapshot and record it came from."""
+    table = _by_month(spark, path, f"{columns}, snapshot_id bigint, record_id bigint")
+    return NewestByKey(table, KEY, ARRIVAL_ORDER, F.col("transaction_date"))
 
-    def entries(sales: DataFrame, sign: int) -> DataFrame:
-        amount = F.col("total_price") * sign
-        return sales.select(*cell, F.lit(sign), amount, F.when(~F.col("is_returned"), amount))
 
-    return (
-        summary.union(entries(withdrawn, -1))
-        .union(entries(added, 1))
-        .groupBy(*cell)
-        .agg(
-            F.sum("record_count").alias("record_count"),
-            sum_money("gross_revenue").alias("gross_revenue"),
-            sum_money("net_revenue").alias("net_revenue"),
-        )
-        .where(F.col("record_count") > 0)
+def revenue_by_day_and_category(sales: DataFrame) -> DataFrame:
+    """The REVENUE_COLUMNS of every day and category that has sales."""
+    return sales.groupBy("transaction_date", "product_category").agg(
+        F.count("*").alias("record_count"),
+        gross_revenue().alias("gross_revenue"),
+        net_revenue().alias("net_revenue"),
     )
 
 
@@ -100,37 +105,40 @@ def stream_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep and return the newest valid version of each transaction; quarantine invalid records."""
-    folder = f"{output_folder(spark, out_dir)}/live_transactions"
-    newest = newest_transactions(spark, f"{folder}/newest")
-    rejects = Table(spark, f"{folder}/quarantine", f"{WIRE_TRANSACTIONS.columns}, faults string")
+    out_dir = output_folder(spark, out_dir)
+    newest = newest_transactions(spark, f"{out_dir}/live_transactions", STORED_COLUMNS)
+    rejected_columns = f"{WIRE_TRANSACTIONS.columns}, faults string"
+    rejects = Table(spark, f"{out_dir}/quarantine_live", rejected_columns)
 
     def on_batch(records: DataFrame, batch_id: int) -> None:
         checked = check_wire(records)
-        if not has_batch(rejects, batch_id):
-            rejects.append(invalid_records(checked), batch_id=batch_id)
-        newest.merge(valid_rows(checked, *newest.order))
+        merge, _ = side_by_side(
+            spark,
+            lambda: newest.prepare(valid_rows(checked, *ARRIVAL_ORDER)),
+            lambda: append_once(rejects, invalid_records(checked), batch_id),
+        )
+        newest.publish(merge)
 
-    pace.run(pace.follow(WIRE_TRANSACTIONS, spark, data_dir), on_batch, f"{folder}/checkpoint")
+    pace.run(pace.follow(WIRE_TRANSACTIONS, spark, data_dir), on_batch, newest.table)
     return newest.read()
 
 
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep and return revenue by day and category; a new version withdraws what the old one added."""
-    folder = f"{output_folder(spark, out_dir)}/live_revenue"
-    counted = newest_transactions(spark, f"{folder}/counted")
-    summary = Table(spark, f"{folder}/summary", REVENUE_COLUMNS)
+    """Keep and return revenue by day and category, corrected as new versions of sales arrive."""
+    out_dir = output_folder(spark, out_dir)
+    counted = newest_transactions(spark, f"{out_dir}/live_revenue_sales", _COUNTED_COLUMNS)
+    summary = Table(spark, f"{out_dir}/live_revenue", REVENUE_COLUMNS)
 
     def on_batch(records: DataFrame, batch_id: int) -> None:
-        merge = counted.prepare(valid_rows(check_wire(records), *counted.order))
-        # The summary goes first: once the merge is published, a replay finds nothing to withdraw.
-        if not has_batch(summary, batch_id):
-            withdrawn, added = counted.read(merge.before), counted.read(merge.after)
-            summary.replace(revised_revenue(summary.read(), withdrawn, added), batch_id=batch_id)
+        merge = counted.prepare(valid_rows(check_wire(records), *ARRIVAL_ORDER))
+        unchanged = summary.read().where(~month_number(counted.day).isin(merge.months))
+        # The summary goes first: after the merge, a replay cannot tell which month a sale has left.
+        summary.replace(unchanged.union(revenue_by_day_and_category(counted.read(merge.parts))))
         counted.publish(merge)
 
-    pace.run(pace.follow(WIRE_TRANSACTIONS, spark, data_dir), on_batch, f"{folder}/checkpoint")
+    pace.run(pace.follow(WIRE_TRANSACTIONS, spark, data_dir), on_batch, summary)
     return summary.read()
 
 
@@ -138,12 +146,17 @@ def stream_current_roster(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep and return each source's newest roster; the fallback if that poll is unusable."""
-    path = f"{output_folder(spark, out_dir)}/current_rosters"
-    current = NewestByKey(spark, path, ROSTER_COLUMNS, "source_id", ["fetched_at", "request_id"])
+    table = _by_month(spark, f"{output_folder(spark, out_dir)}/current_rosters", ROSTER_COLUMNS)
+    current = NewestByKey(table, "source_id", POLL_ORDER, utc_date("fetched_at"))
 
     def on_batch(responses: DataFrame, batch_id: int) -> None:
         polls = parse_polls(last_per_key(responses, [current.key], current.order))
-        current.merge(with_fallback(polls, ROSTER_FALLBACK.read(spark, data_dir)).drop("fault"))
+        rosters = with_fallback(polls, ROSTER_FALLBACK.read(spark, data_dir))
+        current.publish(current.prepare(rosters))
 
-    pace.run(pace.follow(ROSTER_RESPONSES, spark, data_dir), on_batch, f"{path}/checkpoint")
+    pace.run(pace.follow(ROSTER_RESPONSES, spark, data_dir), on_batch, table)
     return current.read()
+
+
+def _by_month(spark: SparkSession, path: str, columns: str) -> Table:
+    return Table(spark, path, f"{columns}, month int", partition_by="month")

@@ -24,7 +24,7 @@ def append_distinct(records: DataFrame, table: Table, pace: Pace = Pace()) -> No
             table.append(fresh, batch_id=batch_id)
 
     distinct = first_sightings(trim_text(records.select(*table.schema.names)))
-    pace.run(distinct, on_batch, f"{table.path}/checkpoint", "update")
+    pace.run(distinct, on_batch, table, "update")
 
 
 def hourly_quality(records: DataFrame) -> DataFrame:
@@ -51,5 +51,5 @@ def stream_quality_windows(
     """Keep and return the hourly quality counts. A late record counts in its own hour."""
     hours = hourly_quality(pace.follow(WIRE_TRANSACTIONS, spark, data_dir))
     table = Table(spark, f"{output_folder(spark, out_dir)}/hourly_quality", hours.schema)
-    pace.run(hours, lambda so_far, _: table.replace(so_far), f"{table.path}/checkpoint", "complete")
+    pace.run(hours, lambda so_far, _: table.replace(so_far), table, "complete")
     return table.read()

@@ -27,6 +27,7 @@ class Pace:
     files_per_batch: int | None = None
 
     def follow(self, table: InputTable, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The rows of an input table as a stream, in batches of this pace's size."""
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return table.stream(spark, data_dir, **limit)
 
@@ -34,14 +35,17 @@ class Pace:
         self,
         stream: DataFrame,
         on_batch: Callable[[DataFrame, int], None],
-        checkpoint_dir: str,
-        output_mode: str = "append",
+        into: Table,
+        mode: str = "append",
     ) -> None:
-        """Hand each batch and its number to `on_batch`, resuming from `checkpoint_dir`."""
+        """Hand each batch and its number to `on_batch`, resuming where the last run stopped.
+
+        The checkpoint lies in the folder of the table `into`, so that the two stay together.
+        """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
         with _unless_set(stream.sparkSession, _STATE_ON_DISK):
-            query = writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint_dir)
+            query = writer.start(checkpointLocation=f"{into.path}/checkpoint")
         try:
             query.awaitTermination()
         finally:
@@ -53,6 +57,12 @@ def has_batch(table: Table, batch_id: int) -> bool:
     return table.properties.get("batch_id", -1) >= batch_id
 
 
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append the rows of a stateless batch, unless the table took them before a stop."""
+    if not has_batch(table, batch_id):
+        table.append(rows, batch_id=batch_id)
+
+
 def skip_batch(batch: DataFrame) -> None:
     """Compute a batch without using it: stateful operators only save their state when they run."""
     batch.write.format("noop").mode("append").save()

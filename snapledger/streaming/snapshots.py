@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.operators.conform import check_wire
 from snapledger.operators.snapshots import only_snapshots, snapshot_ids
-from snapledger.plans.refresh import live_rows, publish_snapshots, screen_snapshots
+from snapledger.plans.refresh import live_rows, refresh
 from snapledger.plans.target import target_table
-from snapledger.quality.audit import sound_snapshots
 from snapledger.sinks.table import Table
 from snapledger.sources.tables import SNAPSHOT_MANIFESTS, WIRE_TRANSACTIONS
 from snapledger.streaming.runner import Pace
 from snapledger.workspace import output_folder
 
-VERDICT_COLUMNS = "snapshot_id bigint, refusal string"
+
+def verdict_table(spark: SparkSession, out_dir: str) -> Table:
+    """One row per snapshot that has been handled, with its refusal; null if it was sound."""
+    return Table(spark, f"{out_dir}/snapshot_verdicts", "snapshot_id bigint, refusal string")
 
 
 def handle_notices(notices: DataFrame, records: DataFrame, out_dir: str) -> None:
@@ -22,15 +24,16 @@ def handle_notices(notices: DataFrame, records: DataFrame, out_dir: str) -> None
     The verdicts are recorded last, so a stop before that repeats the work and changes nothing.
     """
     spark = records.sparkSession
-    judged = Table(spark, f"{out_dir}/snapshot_verdicts", VERDICT_COLUMNS)
+    judged = verdict_table(spark, out_dir)
     offered = snapshot_ids(notices.join(judged.read(), "snapshot_id", "left_anti"))
     if not offered:
         return
     checked = check_wire(only_snapshots(records, offered))
-    verdicts = screen_snapshots(checked, f"{out_dir}/quarantine")
-    publish_snapshots(target_table(spark, out_dir), checked, sound_snapshots(verdicts)[-1:])
-    refusals = pa.array([verdicts.get(snapshot_id, "empty") for snapshot_id in offered], pa.string())
-    judged.append(spark.createDataFrame(pa.table({"snapshot_id": offered, "refusal": refusals})))
+    table = target_table(spark, out_dir)
+    audit = refresh(table, checked, f"{out_dir}/quarantine", newest_only=True)
+    refusals = [audit.refusals.get(snapshot_id, "empty") for snapshot_id in offered]
+    verdicts = pa.table({"snapshot_id": offered, "refusal": pa.array(refusals, pa.string())})
+    judged.append(spark.createDataFrame(verdicts))
 
 
 def snapshot_refresh(
@@ -43,5 +46,5 @@ def snapshot_refresh(
         handle_notices(notices, WIRE_TRANSACTIONS.read(spark, data_dir), out_dir)
 
     stream = pace.follow(SNAPSHOT_MANIFESTS, spark, data_dir).select("snapshot_id")
-    pace.run(stream, on_batch, f"{out_dir}/snapshot_verdicts/checkpoint")
+    pace.run(stream, on_batch, verdict_table(spark, out_dir))
     return live_rows(target_table(spark, out_dir))

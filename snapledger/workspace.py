@@ -35,13 +35,18 @@ class Written(NamedTuple):
     rows: DataFrame
     files: StoragePath
 
+    def seen_as(self, rows: DataFrame) -> "Written":
+        """The same files, read through `rows`: a filter or a renaming of `self.rows`."""
+        return Written(rows, self.files)
+
 
 def write_intermediate(rows: DataFrame) -> Written:
     """Compute `rows` once into shared files, which last until the application ends."""
     spark = rows.sparkSession
     root = _intermediate_folder(spark.sparkContext.applicationId, shared_folder(spark))
     path = f"{root}/{uuid4().hex}"
-    rows.write.parquet(path)
+    # Without dictionaries the write is faster, and the files' size stays a guide to the rows'.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return Written(spark.read.schema(rows.schema).parquet(path), StoragePath(spark, path))
 
 
