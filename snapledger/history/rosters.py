@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from snapledger.functions.dates import utc_date
 from snapledger.operators.keys import last_per_key
 from snapledger.operators.running import running_totals
-from snapledger.sources.roster import POLL_COLUMNS, usable_polls
+from snapledger.sources.roster import POLL_COLUMNS, POLL_ORDER, usable_polls
 from snapledger.sources.tables import ROSTER_RESPONSES
 from snapledger.workspace import materialize
 
-_POLL_ORDER = ["fetched_at", "request_id"]
-
 
 def boardings_and_departures(polls: DataFrame) -> DataFrame:
     """One row per poll and (name, craft) that is in only one of it and the poll before."""
@@ -64,7 +62,7 @@ def stays(polls: DataFrame) -> DataFrame:
 def daily_occupancy(polls: DataFrame) -> DataFrame:
     """People aboard each craft in each source's last poll of a UTC day."""
     dated = polls.withColumn("poll_date", utc_date("fetched_at"))
-    last = last_per_key(dated, ["source_id", "poll_date"], _POLL_ORDER)
+    last = last_per_key(dated, ["source_id", "poll_date"], POLL_ORDER)
     agrees = (F.col("number") == F.array_size("people")).alias("count_agrees")
     _, craft = _name_and_craft(F.col("seat"))
     return (
@@ -106,12 +104,13 @@ def _seats() -> Column:
 def _name_and_craft(seat: Column) -> tuple[Column, Column]:
     digits = F.substring_index(seat, ":", 1)
     start, length = F.length(digits) + 2, digits.cast("int")
-    return F.substr(seat, start, length).alias("name"), F.substr(seat, start + length).alias("craft")
+    name, craft = F.substr(seat, start, length), F.substr(seat, start + length)
+    return name.alias("name"), craft.alias("craft")
 
 
 def _numbered(polls: DataFrame) -> DataFrame:
     rosters = materialize(polls.select(*POLL_COLUMNS, _seats().alias("aboard")))
-    return running_totals(rosters, _POLL_ORDER, {"poll_no": F.lit(1)}, within=["source_id"])
+    return running_totals(rosters, POLL_ORDER, {"poll_no": F.lit(1)}, within=["source_id"])
 
 
 def _beside_previous(numbered: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from snapledger.contract import TRANSACTIONS
 from snapledger.functions.text import names_where
 from snapledger.operators.conform import trim_text
 from snapledger.operators.joins import join_per_key
-from snapledger.operators.keys import KEY_HASH, with_key_hash
+from snapledger.operators.keys import with_key_hash
 from snapledger.operators.snapshots import (
     HASHED_KEY,
     KEY,
@@ -70,25 +70,23 @@ def extend_history(history: DataFrame, records: DataFrame, first_snapshot_id: in
 
     A version lasts while the key is in every snapshot with the same TRACKED values. Each record is
     taken as a version of one snapshot, and is merged with the one before it if the two touch and
-    agree. Closed versions are passed through without a shuffle.
+    agree. Closed versions take part too, since a key that comes back goes on counting from them.
     """
-    is_open = F.isnull("to_snapshot_id")
-    carried = history.where(is_open).withColumn("to_snapshot_id", F.lit(first_snapshot_id))
+    known_until = F.coalesce("to_snapshot_id", F.lit(first_snapshot_id))
+    carried = history.drop("version").withColumn("to_snapshot_id", known_until)
     observed = _in_sequence(records).select(
         KEY,
         F.col("snapshot_id").alias("from_snapshot_id"),
         F.col("next_snapshot_id").alias("to_snapshot_id"),
         *TRACKED,
     )
-    spans = observed.fillna(False).unionByName(carried, allowMissingColumns=True)
+    spans = observed.fillna(False).unionByName(carried)
 
     in_time = Window.partitionBy(*HASHED_KEY).orderBy("from_snapshot_id")
     continues = F.lag(_values_at("to_snapshot_id")).over(in_time) == _values_at("from_snapshot_id")
-    # A carried version comes first and brings its number; every later start adds one.
-    step = F.when(continues, 0).otherwise(F.coalesce("version", F.lit(1)))
     versions = (
         with_key_hash(spans, KEY)
-        .withColumn("step", step)
+        .withColumn("step", F.when(continues, 0).otherwise(1))
         .withColumn("version", F.sum("step").over(in_time).cast("int"))
         .groupBy(*HASHED_KEY, "version", *TRACKED)
         .agg(
@@ -96,7 +94,7 @@ def extend_history(history: DataFrame, records: DataFrame, first_snapshot_id: in
             F.max_by("to_snapshot_id", "from_snapshot_id").alias("to_snapshot_id"),
         )
     )
-    return history.where(~is_open).unionByName(versions.drop(KEY_HASH))
+    return versions.select(history.columns)
 
 
 def update_history(table: Table, records: DataFrame) -> None:
@@ -114,7 +112,9 @@ def snapshot_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return save_table(changes, f"{output_folder(spark, out_dir)}/changes", "snapshot_id")
 
 
-def transaction_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def transaction_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep and return every version of each transaction, with the snapshots in which it held."""
     table = Table(spark, f"{output_folder(spark, out_dir)}/transaction_history", HISTORY_COLUMNS)
     update_history(table, WIRE_TRANSACTIONS.read(spark, data_dir))
