@@ -13,7 +13,7 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """The public functions that take (spark, data_dir), need nothing else and return a DataFrame."""
+    """The public functions that need only (spark, data_dir) and return a DataFrame."""
     found = {}
     for info in pkgutil.walk_packages(snapledger.__path__, f"{snapledger.__name__}."):
         module = importlib.import_module(info.name)

@@ -32,7 +32,12 @@ from snapledger.sinks.database import DatabaseTable
 from snapledger.sinks.table import Table, register_tables, save_table
 from snapledger.sources.csv_records import read_csv_folder, staged_records
 from snapledger.sources.http import fetch_pages, page_requests, poll_sources
-from snapledger.sources.tables import FEED_RESPONSES, ROSTER_FALLBACK, ROSTER_RESPONSES, STAGING_FILES
+from snapledger.sources.tables import (
+    FEED_RESPONSES,
+    ROSTER_FALLBACK,
+    ROSTER_RESPONSES,
+    STAGING_FILES,
+)
 from snapledger.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
@@ -88,9 +93,12 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 
 
 def roster(spark: SparkSession, args: Namespace) -> None:
-    """Write one sentence per person for the landed polls, or for one new poll of each --poll URL."""
+    """Write one sentence per person for the landed polls, or for a new poll of each --poll."""
     fallback = ROSTER_FALLBACK.read(spark, args.input)
-    polls = poll_sources(spark, args.poll) if args.poll else ROSTER_RESPONSES.read(spark, args.input)
+    if args.poll:
+        polls = poll_sources(spark, args.poll)
+    else:
+        polls = ROSTER_RESPONSES.read(spark, args.input)
 
     def announce() -> None:
         messages = announce_rosters(polls, fallback, args.warehouse, args.greeting)
@@ -116,6 +124,11 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     spark.sql(args.statement).show(args.show, truncate=False)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that many small appends have built into few files of even size."""
+    Table.open(spark, f"{args.warehouse}/{args.table}").compact()
+
+
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a table's current version no longer needs. Nothing is removed."""
     for folder in Table.open(spark, f"{args.warehouse}/{args.table}").unused_folders():
@@ -179,12 +192,12 @@ def _parser(environ: Mapping[str, str]) -> ArgumentParser:
         "--input": {"default": environ.get("SNAPLEDGER_INPUT"), "help": "folder of landed tables"},
         "--url": {"help": "fetch from here instead of reading --input; may hold {page}"},
         "--pages": {"type": int, "default": 1, "help": "how many pages to fetch"},
-        "--snapshot-id": {"type": int, "default": today, "help": "higher is newer; default yyyymmdd"},
+        "--snapshot-id": {"type": int, "default": today, "help": "higher is newer; yyyymmdd"},
         "--run-id": {"default": todays_run_id(), "help": "names the run; default the UTC date"},
         "--retry-delay": {"type": float, "default": RETRY_DELAY_SECONDS, "help": "in seconds"},
         "--single-file": {"action": "store_true", "help": "write one file per snapshot"},
         "--csv": {"help": "load this folder as one snapshot instead of reading --input"},
-        "--poll": {"action": "append", "metavar": "URL", "help": "a roster source; may be repeated"},
+        "--poll": {"action": "append", "metavar": "URL", "help": "a roster source; repeatable"},
         "--greeting": {"default": GREETING, "help": "ends every sentence"},
         "--every": {"help": 'keep a stream running, with a batch this often, such as "1 minute"'},
         "--save": {"metavar": "TABLE", "help": "keep the result as this table of the warehouse"},
@@ -200,13 +213,17 @@ def _parser(environ: Mapping[str, str]) -> ArgumentParser:
         roster: ["--input", "--poll", "--greeting", "--retry-delay", "--show"],
         run: ["job", "--input", "--every", "--save", "--show"],
         sql: ["statement", "--show"],
+        compact: ["table"],
         unused: ["table"],
     }
-    parser = ArgumentParser("snapledger", description=__doc__, formatter_class=RawDescriptionHelpFormatter)
+    parser = ArgumentParser(
+        "snapledger", description=__doc__, formatter_class=RawDescriptionHelpFormatter
+    )
     parser.set_defaults(action=None, api_key=environ.get("API_KEY"))
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for action, names in commands.items():
-        command = subparsers.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+        purpose = action.__doc__
+        command = subparsers.add_parser(action.__name__, help=purpose, description=purpose)
         command.set_defaults(action=action)
         for name in [*names, "--warehouse"]:
             command.add_argument(name, **options[name])

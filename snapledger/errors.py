@@ -16,7 +16,7 @@ class MissingSettings(PermanentError):
 
 
 class ColumnMismatch(PermanentError):
-    """An existing table has other columns than the job expects."""
+    """A table, or the rows meant for it, have other columns than the job expects."""
 
 
 class QualityCheckFailed(PermanentError):

@@ -2,30 +2,38 @@
 
 import re
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from snapledger.contract import DATE_FORMATS, ISO_DATE
 
-# What each letter group of a date format matches. The calendar has no year 0000.
+# What each part of a date format matches. The calendar has no year 0000.
 _FORMAT_PARTS = {
-    "yyyy": r"(?<year>(?!0000)\d{4})",
-    "MM": r"(?<month>\d\d)",
-    "M": r"(?<month>\d\d?)",
-    "dd": r"(?<day>\d\d)",
-    "d": r"(?<day>\d\d?)",
+    "yyyy": r"(?!0000)\d{4}",
+    "MM": r"\d\d",
+    "M": r"\d\d?",
+    "dd": r"\d\d",
+    "d": r"\d\d?",
 }
+_SEPARATORS = "-/."
 _SECONDS_PER_DAY = 86_400
 
 
 def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The real day that the whole text spells in the first format that fits; otherwise null.
 
-    A format is made of yyyy, MM or M, dd or d, and separators. Matching the shape and then casting
-    is three times as fast as `try_to_date`, which pays for an exception on every miss.
+    A format joins yyyy, MM or M, and dd or d, in any order, by dashes, slashes or dots. Checking
+    the shape and then casting is several times as fast as `try_to_date`, which pays for an
+    exception on every miss.
     """
-    return F.coalesce(*(_parse_as(text, date_format) for date_format in formats))
+    return F.coalesce(*(_year_first(text, form).try_cast("date") for form in formats))
+
+
+def date_literal(day: date) -> Column:
+    """A constant day. `F.lit` would pass it through the JVM's local time zone."""
+    return F.lit(day.isoformat()).cast("date")
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -38,16 +46,34 @@ def month_number(day: Column) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def _parse_as(text: Column, date_format: str) -> Column:
-    pattern = _pattern_of(date_format)
-    reordered = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
-    iso_text = text if date_format == ISO_DATE else reordered
-    return F.when(text.rlike(pattern), iso_text.try_cast("date"))
+def _year_first(text: Column, date_format: str) -> Column:
+    """The text as year-month-day if it has the shape of the format, and otherwise null."""
+    if date_format == ISO_DATE:
+        return F.when(_has_iso_shape(text), text)
+    separator, parts = _split_format(date_format)
+    shape = re.escape(separator).join(_FORMAT_PARTS[part] for part in parts)
+    digits = {
+        part[0]: F.substring_index(F.substring_index(text, separator, place), separator, -1)
+        for place, part in enumerate(parts, start=1)
+    }
+    reordered = F.concat_ws("-", digits["y"], digits["M"], digits["d"])
+    return F.when(text.rlike(rf"\A{shape}\z"), reordered)
+
+
+def _has_iso_shape(text: Column) -> Column:
+    """The commonest format is spared a regular expression: the cast checks the other digits."""
+    return (
+        (F.octet_length(text) == len(ISO_DATE))
+        & (text.substr(5, 1) == "-")
+        & (text.substr(8, 1) == "-")
+        & text.substr(10, 1).between("0", "9")
+        & ~text.startswith("0000")
+    )
 
 
-def _pattern_of(date_format: str) -> str:
-    pieces = [found[0] for found in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", date_format)]
-    parts = [piece for piece in pieces if piece.isascii() and piece.isalpha()]
-    if sorted(part[0] for part in parts) != ["M", "d", "y"] or not set(parts) <= set(_FORMAT_PARTS):
-        raise ValueError(f"unsupported date format: {date_format}")
-    return r"\A" + "".join(_FORMAT_PARTS.get(piece, re.escape(piece)) for piece in pieces) + r"\z"
+def _split_format(date_format: str) -> tuple[str, list[str]]:
+    for separator in _SEPARATORS:
+        parts = date_format.split(separator)
+        if set(parts) <= set(_FORMAT_PARTS) and sorted(part[0] for part in parts) == list("Mdy"):
+            return separator, parts
+    raise ValueError(f"unsupported date format: {date_format}")

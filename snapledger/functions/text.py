@@ -12,6 +12,14 @@ def trim_to_null(text: Column | str) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
+def is_too_long(text: Column, limit: int) -> Column:
+    """Whether text has over `limit` code points without its outer spaces.
+
+    The number of bytes is known without reading the text, and clears nearly every value.
+    """
+    return (F.octet_length(text) > limit) & (F.length(F.trim(text)) > limit)
+
+
 def parse_flag(text: Column | str) -> Column:
     """True only for the word "true", in any case. A cast would also accept "yes", "t" and "1"."""
     return F.coalesce(F.trim(text).rlike(r"(?i)\Atrue\z"), F.lit(False))
@@ -23,7 +31,7 @@ def fold_label(label: Column | str) -> Column:
 
 
 def fill(template: str, **values: Column) -> Column:
-    """A `{name}` template filled in; null if a value is, where `format_string` would print "null"."""
+    """A `{name}` template filled in; null if a value is, where `format_string` prints "null"."""
     pieces = []
     for literal, name, _, _ in Formatter().parse(template):
         pieces += [F.lit(literal)] if name is None else [F.lit(literal), values[name]]

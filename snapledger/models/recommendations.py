@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.functions.dates import date_literal
 from snapledger.models.returns import TRAIN_BEFORE
 from snapledger.operators.cooccurrence import frequent_pairs
 from snapledger.operators.joins import join_per_key
@@ -50,8 +51,9 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
     )
     # Whole millionths add up the same in any order, so ties fall the same way on every run.
     from_rules = F.coalesce(F.sum(F.floor(F.col("confidence") * 1e6)) / 1e6, F.lit(0.0))
+    best_sellers = _enough_best_sellers(owned, popularity, count)
     candidates = (
-        by_rule.unionByName(_enough_best_sellers(owned, popularity, count), allowMissingColumns=True)
+        by_rule.unionByName(best_sellers, allowMissingColumns=True)
         .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
         .groupBy("user_id", "product_id")
         .agg(from_rules.alias("from_rules"), F.count("is_owned").alias("owned"))
@@ -69,14 +71,13 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend five unbought products to each buyer, from the purchases before `cutoff`."""
     purchases = purchases_in(STORED_TRANSACTIONS.read(spark, data_dir))
-    return recommend(purchases.where(F.col("day") < F.lit(cutoff.isoformat()).cast("date")))
+    return recommend(purchases.where(F.col("day") < date_literal(cutoff)))
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
     products = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranked = running_totals(
-        products, [F.desc("buyers"), "product_id"], {"sales_rank": F.lit(1), "sold": F.col("buyers")}
-    )
+    amounts = {"sales_rank": F.lit(1), "sold": F.col("buyers")}
+    ranked = running_totals(products, [F.desc("buyers"), "product_id"], amounts)
     share = (F.col("buyers") / F.col("sold_total")).alias("share")
     return ranked.select("product_id", "buyers", "sales_rank", share)
 
@@ -87,4 +88,5 @@ def _enough_best_sellers(owned: DataFrame, popularity: Written, count: int) -> D
     starts = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
     ranks = F.sequence("start", F.least("depth", F.col("start") + _RANKS_PER_ROW - 1))
     wanted = depths.withColumn("start", starts).withColumn("sales_rank", F.explode(ranks))
-    return join_per_key(wanted, popularity, ["sales_rank"], "buyers").select("user_id", "product_id")
+    named = join_per_key(wanted, popularity, ["sales_rank"], weight="buyers")
+    return named.select("user_id", "product_id")

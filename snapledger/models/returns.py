@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.functions.dates import date_literal
 from snapledger.operators.joins import join_per_key
 from snapledger.operators.snapshots import KEY
 from snapledger.reports.measures import having
@@ -51,7 +52,7 @@ class ReturnModel:
         expected = F.col("expected")
         surplus = F.sum(F.col("label") - expected)
         information = F.sum(expected * (1 - expected)) + _BUYER_PRECISION
-        buyers = _with_expected(labelled.where(F.isnotnull("user_id")), regression).groupBy("user_id")
+        buyers = _with_expected(having(labelled, "user_id"), regression).groupBy("user_id")
         learned = buyers.agg(F.count("*").alias("sales"), (surplus / information).alias("log_odds"))
         self.tendencies.replace(learned, regression=folder)
 
@@ -74,7 +75,7 @@ def return_prediction(
 ) -> DataFrame:
     """Learn from the sales before `cutoff`, save the model and score the sales from then on."""
     sales = STORED_TRANSACTIONS.read(spark, data_dir)
-    is_past = F.col("transaction_date") < F.lit(cutoff.isoformat()).cast("date")
+    is_past = F.col("transaction_date") < date_literal(cutoff)
     model = ReturnModel(spark, f"{output_folder(spark, out_dir)}/return_model")
     model.fit(sales.where(is_past))
     return model.score(sales.where(~is_past))
@@ -84,7 +85,7 @@ def _with_traits(sales: DataFrame) -> DataFrame:
     """Add _TRAITS, none of them null. Each price band is twice as wide as the one below."""
     price_band = F.floor(F.log2(F.greatest("price_per_unit", F.lit(0.5))))
     values = [F.col("product_category"), F.col("payment_method"), price_band.cast("string")]
-    return sales.withColumns({name: F.coalesce(value, F.lit("")) for name, value in zip(_TRAITS, values)})
+    return sales.withColumns(dict(zip(_TRAITS, values))).fillna("", _TRAITS)
 
 
 def _features(rows: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def _features(rows: DataFrame) -> DataFrame:
 def _fit_regression(labelled: DataFrame) -> LogisticRegressionModel:
     counted = labelled.groupBy(*_TRAITS, "label").agg(F.count("*").cast("double").alias("weight"))
     # Half a sale of each outcome keeps the fit finite when the sales hold only one, or none.
-    prior = labelled.sparkSession.createDataFrame(pa.table({"label": [0.0, 1.0], "weight": [0.5, 0.5]}))
+    halves = pa.table({"label": [0.0, 1.0], "weight": [0.5, 0.5]})
+    prior = labelled.sparkSession.createDataFrame(halves)
     cells = materialize(counted.unionByName(prior, allowMissingColumns=True))
     (weight,) = cells.agg(F.sum("weight")).first()
     learner = LogisticRegression(
@@ -103,7 +105,7 @@ def _fit_regression(labelled: DataFrame) -> LogisticRegressionModel:
         regParam=_COEFFICIENT_PRECISION / weight,
         standardization=False,
         maxIter=100,
-        tol=1e-5,
+        tol=1e-3,
     )
     return learner.fit(_features(cells))
 

@@ -38,22 +38,21 @@ def deviations(sales: DataFrame) -> DataFrame:
     """
     owners = dict.fromkeys(owner for owner, _ in SIGNALS.values())
     complete = having(sales, *owners, *(field for _, field in SIGNALS.values()))
-    logged = complete.withColumns({name: _signed_log(field) for name, (_, field) in SIGNALS.items()})
+    logs = {name: _signed_log(field) for name, (_, field) in SIGNALS.items()}
+    logged = complete.withColumns(logs)
     scored = logged
     for owner in owners:
         signals = [name for name, (whose, _) in SIGNALS.items() if whose == owner]
         habits = write_intermediate(_habits(logged, owner, signals))
         usual = habits.rows.agg(*map(_pooled_variance, signals)).first()
-        scored = (
-            join_per_key(scored, habits, [owner], weight="sales")
-            .withColumns({name: _deviation(name, variance) for name, variance in zip(signals, usual)})
-            .select(logged.columns)
-        )
+        gaps = {name: _deviation(name, variance) for name, variance in zip(signals, usual)}
+        beside_habit = join_per_key(scored, habits, [owner], weight="sales")
+        scored = beside_habit.withColumns(gaps).select(logged.columns)
     return scored
 
 
 def unusual_sales(sales: DataFrame, threshold: float = FLAG_FROM_DEVIATIONS) -> DataFrame:
-    """The sales with a deviation beyond `threshold`: their largest as `score`, and the `reasons`."""
+    """The sales with a deviation beyond `threshold`: the largest as `score`, and the `reasons`."""
     sizes = {name: F.abs(name) for name in SIGNALS}
     reasons = names_where({name: size >= threshold for name, size in sizes.items()})
     shown = [KEY, "user_id", "product_id", "quantity", "price_per_unit", "total_price", *SIGNALS]
@@ -65,7 +64,7 @@ def unusual_sales(sales: DataFrame, threshold: float = FLAG_FROM_DEVIATIONS) ->
 
 
 def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sales whose price, quantity or amount is far from their product's or buyer's habit."""
+    """The stored sales whose price, quantity or amount is unusual for their product or buyer."""
     return unusual_sales(STORED_TRANSACTIONS.read(spark, data_dir))
 
 

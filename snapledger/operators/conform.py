@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from snapledger.contract import TRANSACTIONS, Field, Kind, TableContract
 from snapledger.functions.dates import parse_date
 from snapledger.functions.numbers import fits_money, line_total, parse_double, parse_int, to_money
-from snapledger.functions.text import first_name_where, parse_flag, trim_to_null
+from snapledger.functions.text import first_name_where, is_too_long, parse_flag, trim_to_null
 
 
 class _Conversion(NamedTuple):
@@ -120,7 +120,7 @@ def _from_text(field: Field, contract: TableContract) -> _Conversion:
 
 def _text(given: Column, field: Field, contract: TableContract) -> _Conversion:
     text = F.coalesce(F.trim(given), F.lit(""))
-    too_long = {"too_long": F.length(text) > field.max_length}
+    too_long = {"too_long": is_too_long(given, field.max_length)}
     if field.name == contract.key:
         return _Conversion(trim_to_null(given), {"missing": text == "", **too_long})
     return _Conversion(text, too_long)

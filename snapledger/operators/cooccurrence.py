@@ -50,7 +50,7 @@ def frequent_pairs(purchases: DataFrame, min_buyers: int = 3) -> DataFrame:
 
 
 def _bulk_buyers(items: DataFrame) -> DataFrame:
-    """Each bulk buyer's `largest` basket, `items` and `user_baskets`; all others as one null user."""
+    """Per bulk buyer: `largest` basket, `items` and `user_baskets`. The rest are one null user."""
     baskets = items.groupBy("user_id", "day").agg(F.count("*").alias("size"))
     users = baskets.groupBy("user_id").agg(
         F.max("size").alias("largest"), F.sum("size").alias("items"), F.count("*").alias("days")

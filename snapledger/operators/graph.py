@@ -1,12 +1,12 @@
 """Connected components and PageRank on an undirected graph, given as distinct edges (a, b)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators.joins import join_per_key
+from snapledger.session import shuffle_partitions
 from snapledger.workspace import materialize, write_intermediate
 
-_ARCS_PER_SHARD = 10_000
 _ITERATIONS_PER_PLAN = 5
 
 
@@ -29,22 +29,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_tie_to_lowest(downward))
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, arcs_per_shard: int = 10_000
+) -> DataFrame:
     """(node, links, score) for every node with an edge, after exactly `iterations` updates."""
     arcs = _both_ways(materialize(edges))
     degrees = write_intermediate(arcs.groupBy("a").agg(F.count("*").alias("links")))
-    even_share = 1 / max(degrees.rows.count(), 1)
+    nodes, most_links = degrees.rows.agg(F.count("*"), F.max("links")).first()
+    even_share = 1 / max(nodes, 1)
 
-    # A hub's arcs are spread over shards, and its score is sent to each of them.
-    shards = F.ceil(F.col("links") / _ARCS_PER_SHARD)
+    # A hub's arcs are spread over shards, and its score is sent to each of them. Without hubs the
+    # scores already lie beside their arcs, which saves one of an update's two shuffles.
+    shards = F.ceil(F.col("links") / arcs_per_shard)
+    place = ["a", "shard"] if nodes and most_links > arcs_per_shard else ["a"]
     sharded = (
         join_per_key(arcs, degrees, ["a"], weight="links")
-        .select("a", F.pmod(F.xxhash64("b"), shards).alias("shard"), "b")
-        .repartition("a", "shard")
-        .sortWithinPartitions("a", "shard")
+        .withColumn("shard", F.pmod(F.xxhash64("b"), shards))
+        .select(*place, "b")
+        .repartition(shuffle_partitions(edges.sparkSession), *place)
+        .sortWithinPartitions(*place)
         .persist()
     )
-    outgoing: list[Column | str] = [
+    outgoing = [
         "a",
         F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
         (F.col("score") / F.col("links")).alias("share"),
@@ -53,8 +59,10 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     scores = degrees.rows.withColumn("score", F.lit(even_share))
     try:
+        # Only a filled cache tells the optimizer how it is partitioned and sorted.
+        sharded.count()
         for done in range(1, iterations + 1):
-            received = scores.select(*outgoing).join(sharded, ["a", "shard"])
+            received = scores.select(*outgoing).join(sharded.hint("merge"), place)
             scores = received.groupBy(F.col("b").alias("a")).agg(
                 F.count("*").alias("links"), new_score.alias("score")
             )

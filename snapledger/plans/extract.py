@@ -3,7 +3,8 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from snapledger.operators.conform import recompute_totals
 from snapledger.operators.projections import PREVIEW_ROWS
@@ -44,8 +45,9 @@ def extract_snapshots(responses: DataFrame, staging: CsvExport) -> Extracted:
             complete.append(snapshot_id)
 
     records = recompute_totals(scan_json(delivered_pages(only_snapshots(responses, complete))))
-    staging.replace(records)
-    record_count = staging.read().count()
+    written = Observation()
+    staging.replace(records.observe(written, F.count("*").alias("records")))
+    record_count = written.get["records"]
     log.info("staged %d records in %s", record_count, ", ".join(staging.folders()))
     for record in staging.read().take(PREVIEW_ROWS):
         log.info("sample: %s", record.asDict())

@@ -64,7 +64,7 @@ def load_with_quarantine(
 
 
 def merge_newest(current: DataFrame, versions: DataFrame) -> DataFrame:
-    """`current` with each key's newest of `versions` put in, and the `action` that made each row."""
+    """`current` with each key's newest of `versions` put in, and the `action` behind each row."""
     row = F.struct(*TRANSACTIONS.names)
     old = with_key_hash(current, KEY).select(*HASHED_KEY, row.alias("old"))
     new = newest_versions(versions).select(*HASHED_KEY, row.alias("new"))

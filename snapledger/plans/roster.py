@@ -29,7 +29,8 @@ _MESSAGE_COLUMNS = "request_id bigint, pos bigint, message string, used_fallback
 
 def message(greeting: str = GREETING) -> Column:
     """The sentence for the row's `name` and `craft`; null if either is."""
-    return fill(MESSAGE_TEMPLATE, name=F.col("name"), craft=F.col("craft"), greeting=F.lit(greeting))
+    name, craft = F.col("name"), F.col("craft")
+    return fill(MESSAGE_TEMPLATE, name=name, craft=craft, greeting=F.lit(greeting))
 
 
 def one_row_per_person(rosters: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ class Retries:
                 time.sleep(self.delay_seconds)
 
 
-def run_steps(spark: SparkSession, journal_dir: str, steps: Sequence[Step], retries: Retries) -> None:
+def run_steps(
+    spark: SparkSession, journal_dir: str, steps: Sequence[Step], retries: Retries
+) -> None:
     """Run, in order, the steps that `journal_dir` does not yet record as done.
 
     A run can stop between a step and its record, so every step must be safe to repeat.

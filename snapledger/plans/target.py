@@ -19,7 +19,9 @@ log = logging.getLogger(__name__)
 _LISTING = "ordinal_position int, column_name string, data_type string, is_nullable string"
 
 
-def target_table(spark: SparkSession, out_dir: str, contract: TableContract = TRANSACTIONS) -> Table:
+def target_table(
+    spark: SparkSession, out_dir: str, contract: TableContract = TRANSACTIONS
+) -> Table:
     """The table that users query, in a job's output folder."""
     return Table(spark, f"{out_dir}/{contract.name}", contract.stored_schema)
 
@@ -48,7 +50,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set up the target table and, if it is new, insert the stored rows that fit. Return its rows."""
+    """Set up the target table and, if it is new, insert the stored rows that fit; return it."""
     table = target_table(spark, output_folder(spark, out_dir))
     set_up(table)
     if not table.parts:

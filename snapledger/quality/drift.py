@@ -18,15 +18,15 @@ MIX_COLUMNS = ("product_id", "product_category", "payment_method", "shipping_cou
 
 
 def field_census(pages: DataFrame, contract: TableContract = TRANSACTIONS) -> DataFrame:
-    """Per snapshot, top-level field name and JSON type: how many records have it, and since when."""
+    """Per snapshot, top-level field name and JSON type: how many records have it, since when."""
     body = F.col("body")
     tagged, record = tag_strings(body), "map<string, string>"
     many, one = from_strict_json(tagged, f"array<{record}>"), from_strict_json(tagged, record)
-    records = F.coalesce(many, F.array(one))
+    records = F.when(is_well_formed(body), F.coalesce(many, F.array(one)))
     # Nearly all records have one of a few shapes, so those are counted before they are taken apart.
     first_characters = F.transform(F.map_values("record"), lambda text: F.substring(text, 1, 1))
     shapes = (
-        pages.select("snapshot_id", F.explode(F.when(is_well_formed(body), records)).alias("record"))
+        pages.select("snapshot_id", F.explode(records).alias("record"))
         .groupBy(
             "snapshot_id",
             F.map_keys("record").alias("names"),

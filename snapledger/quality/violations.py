@@ -47,11 +47,11 @@ def key_problems(records: DataFrame, contract: TableContract = TRANSACTIONS) ->
     missing = F.col("_key") == ""
     counts = keyed.groupBy(*group).agg(F.count("*").alias("record_count"))
     problems = counts.where(missing | (F.col("record_count") > 1))
-    others = F.struct(*(name for name in contract.names if name != key))
+    variants = F.count_distinct(F.struct(*(name for name in contract.names if name != key)))
     return (
         join_per_key(keyed, problems, group, weight="record_count")
         .groupBy(*group, "record_count")
-        .agg(F.count_distinct(others).alias("variants"), F.min("record_id").alias("first_record_id"))
+        .agg(variants.alias("variants"), F.min("record_id").alias("first_record_id"))
         .select(
             "snapshot_id",
             trim_to_null("_key").alias(key),

@@ -14,7 +14,7 @@ SCORE_LEVELS = 5
 
 
 def buyer_activity(sales: DataFrame, **measures: Column) -> DataFrame:
-    """Per buyer: `recency_days`, counted back from anybody's latest sale, and the aggregates given."""
+    """Per buyer: `recency_days`, counted back from anybody's latest sale, and the `measures`."""
     buyers = materialize(
         having(sales, "user_id", "transaction_date")
         .groupBy("user_id")

@@ -50,7 +50,7 @@ def returns_by_product(sales: DataFrame) -> DataFrame:
 
 
 def abc_classes(sales: DataFrame) -> DataFrame:
-    """The products that earn anything, ranked by net revenue, with their running share and class."""
+    """The products that earn anything, ranked by net revenue, with running share and class."""
     revenue = F.col("net_revenue")
     earning = (
         having(sales, "product_id")
@@ -62,7 +62,8 @@ def abc_classes(sales: DataFrame) -> DataFrame:
         earning, [revenue.desc(), "product_id"], {"place": F.lit(1), "so_far": revenue}
     )
     so_far, total = F.col("so_far"), F.col("so_far_total")
-    classes = {name: (so_far - revenue) * 100 < total * limit for name, limit in ABC_PERCENT.items()}
+    before = so_far - revenue
+    classes = {name: before * 100 < total * limit for name, limit in ABC_PERCENT.items()}
     return ranked.select(
         "product_id",
         revenue,

@@ -18,7 +18,7 @@ CUBE_LABELS = ("product_category", "payment_method", "shipping_country")
 
 
 def revenue_by_day(sales: DataFrame) -> DataFrame:
-    """Per date: volume, exact buyers, gross and net revenue, and net revenue for a week and so far."""
+    """Per date: volume, exact buyers, gross and net revenue, and the net for a week and so far."""
     days = (
         having(sales, "transaction_date")
         .groupBy("transaction_date")
@@ -30,8 +30,9 @@ def revenue_by_day(sales: DataFrame) -> DataFrame:
         )
     )
     periods = {"net_revenue_7d": last_days(7), "net_revenue_to_date": last_days(None)}
+    net = F.sum("net_revenue")
     return days.withColumns(
-        {name: F.sum("net_revenue").over(span).cast(MONEY_SUM_TYPE) for name, span in periods.items()}
+        {name: net.over(span).cast(MONEY_SUM_TYPE) for name, span in periods.items()}
     )
 
 

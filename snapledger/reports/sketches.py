@@ -1,8 +1,13 @@
-"""Estimates from summaries of a fixed size, which every task builds by itself and Spark merges."""
+"""Estimates from summaries of a fixed size, which every task builds by itself.
 
-from pyspark.sql import DataFrame, SparkSession
+A large scan has so many tasks that even their summaries would swamp the one task that merges a
+group. So they are merged in two steps: first those of neighbouring tasks, then the results.
+"""
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.contract import MONEY_TYPE
 from snapledger.functions.text import trim_to_null
 from snapledger.operators.snapshots import KEY, in_snapshot_order, keyed_records
 from snapledger.reports.measures import having, last_days
@@ -12,26 +17,26 @@ from snapledger.workspace import output_folder
 
 # 2^14 registers or kept hashes give a standard error of 0.8 percent on a distinct count.
 _LOG2_SKETCH_SIZE = 14
-# A quantile's rank is off by at most the row count divided by this.
-_QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size gets a rank right to 0.02 percent of the rows, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 16_384
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A frequent-items sketch is off by at most 3.5 times the row count divided by its counters.
 _COUNTERS_PER_ITEM = 16
+_TASKS_PER_MERGE = 1_000
 
 DAY_SUMMARY_COLUMNS = "transaction_date date, record_count bigint, users binary"
 
 
 def summarise_days(summaries: Table, sales: DataFrame) -> None:
-    """Store a HyperLogLog sketch of the buyers of each day in `sales`; other days stay as they are."""
-    days = (
-        having(sales, "user_id", "transaction_date")
-        .groupBy("transaction_date")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.hll_sketch_agg("user_id", _LOG2_SKETCH_SIZE).alias("users"),
-        )
+    """Store a HyperLogLog sketch of the buyers of each day in `sales`, and keep all other days."""
+    pieces = _in_pieces(having(sales, "user_id", "transaction_date"), "transaction_date").agg(
+        F.count("*").alias("records"), F.hll_sketch_agg("user_id", _LOG2_SKETCH_SIZE).alias("users")
+    )
+    days = pieces.groupBy("transaction_date").agg(
+        F.sum("records").alias("record_count"), F.hll_union_agg("users").alias("users")
     )
-    summaries.replace(days.unionByName(summaries.read().join(days, "transaction_date", "left_anti")))
+    other_days = summaries.read().join(days, "transaction_date", "left_anti")
+    summaries.replace(days.unionByName(other_days))
 
 
 def active_users(summaries: DataFrame) -> DataFrame:
@@ -54,30 +59,40 @@ def active_users(summaries: DataFrame) -> DataFrame:
 
 def amount_quantiles(sales: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of the amounts in each category."""
-    quantiles = F.percentile_approx("total_price", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        having(sales, "total_price")
-        .groupBy("product_category")
-        .agg(
-            F.count("*").alias("record_count"),
-            *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)),
-        )
+    cents = (F.col("total_price") * 100).cast("bigint")
+    pieces = _in_pieces(having(sales, "total_price"), "product_category").agg(
+        F.count("*").alias("records"),
+        F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("cents"),
+    )
+    categories = pieces.groupBy("product_category").agg(
+        F.sum("records").alias("record_count"),
+        F.kll_merge_agg_bigint("cents", _QUANTILE_SKETCH_SIZE).alias("cents"),
     )
+    quantiles = {
+        name: F.kll_sketch_get_quantile_bigint("cents", F.lit(share)) / 100
+        for name, share in _QUANTILES.items()
+    }
+    amounts = (amount.cast(MONEY_TYPE).alias(name) for name, amount in quantiles.items())
+    return categories.select("product_category", "record_count", *amounts)
 
 
 def frequent_items(records: DataFrame, share: float = 0.002) -> DataFrame:
-    """The users and products in at least `share` of the records, and none in under half of that."""
+    """The users and products in at least `share` of the records, and none in under half that."""
     items = {"user_id": F.col("user_id").cast("string"), "product_id": trim_to_null("product_id")}
     most_items, counters = int(2 / share) + 1, int(_COUNTERS_PER_ITEM / share)
-    sketched = records.withColumns(items).agg(
+    pieces = _in_pieces(records.withColumns(items)).agg(
         F.count("*").alias("records"),
-        *(F.expr(f"approx_top_k({name}, {most_items}, {counters})").alias(name) for name in items),
+        *(F.expr(f"approx_top_k_accumulate({name}, {counters})").alias(name) for name in items),
     )
+    merged = F.expr(f"approx_top_k_combine(sketch, {counters})")
+    top = F.expr(f"approx_top_k_estimate(sketch, {most_items})")
     # The cut lies midway between the two bounds, further from either than the sketch can be off.
     frequent = F.isnotnull("item") & (F.col("count") >= F.col("records") * (0.75 * share))
     return (
-        sketched.unpivot("records", list(items), "column_name", "top")
-        .select("records", "column_name", F.inline("top"))
+        pieces.unpivot("records", list(items), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("records").alias("records"), merged.alias("sketch"))
+        .select("records", "column_name", F.inline(top))
         .where(frequent)
         .select("column_name", "item", F.col("count").alias("estimated_count"))
     )
@@ -86,9 +101,10 @@ def frequent_items(records: DataFrame, share: float = 0.002) -> DataFrame:
 def key_overlaps(records: DataFrame) -> DataFrame:
     """The Jaccard similarity of the keys of any two snapshots, from one theta sketch of each."""
     sketches = (
-        keyed_records(records)
-        .groupBy("snapshot_id")
+        _in_pieces(keyed_records(records), "snapshot_id")
         .agg(F.theta_sketch_agg(KEY, _LOG2_SKETCH_SIZE).alias("sketch"))
+        .groupBy("snapshot_id")
+        .agg(F.theta_union_agg("sketch", _LOG2_SKETCH_SIZE).alias("sketch"))
         .withColumn("place", F.row_number().over(in_snapshot_order()))
     )
     earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
@@ -108,7 +124,9 @@ def key_overlaps(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_active_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimate distinct buyers per day, rolling month and all time from stored daily summaries."""
     summaries = Table(spark, f"{output_folder(spark, out_dir)}/daily_buyers", DAY_SUMMARY_COLUMNS)
     summarise_days(summaries, STORED_TRANSACTIONS.read(spark, data_dir))
@@ -128,3 +146,8 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many keys any two snapshots share, to spot replayed or unrelated ones."""
     return key_overlaps(WIRE_TRANSACTIONS.read(spark, data_dir))
+
+
+def _in_pieces(rows: DataFrame, *keys: str) -> GroupedData:
+    piece = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+    return rows.withColumn("_piece", piece).groupBy(*keys, "_piece")

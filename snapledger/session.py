@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,6 +14,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative jobs run the same plans again and again, so their code is kept.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -29,9 +32,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that this session lets a join broadcast; negative if it forbids that."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def split_size(spark: SparkSession) -> int:
+    """The most bytes of files that this session gives one task to read."""
+    return _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -39,6 +45,13 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     Returns their results in order. A failure is raised only after all of them have ended.
     """
+    in_session = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in in_session]
     return [action.result() for action in running]
+
+
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

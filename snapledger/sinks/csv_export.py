@@ -13,7 +13,11 @@ RECORDS_PER_FILE = 1_000_000
 
 # Quotes are doubled as in RFC 4180. Spark's default, a backslash, garbles them for other readers.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
-_WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
+_WRITE_OPTIONS = {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "emptyValue": "",
+}
 
 
 class CsvExport(Table):

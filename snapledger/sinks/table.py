@@ -109,6 +109,8 @@ class Table:
         folder = f"data/write={name}"
         by = split_by or self.partition_by
         fields = [*self.schema, *hidden, *([rows.schema[split_by]] if split_by else [])]
+        if missing := sorted({field.name for field in fields} - set(rows.columns)):
+            raise ColumnMismatch(f"the rows for {self.path} lack {', '.join(missing)}")
         writer = self._writer(rows.to(StructType(fields).toNullable()))
         if by is None:
             writer.save(self.locate(folder))
@@ -152,6 +154,8 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the rows into few files of even size, after many small appends."""
+        if self.file_format != Table.file_format:
+            raise ValueError("only Parquet tables are compacted; an export is written anew")
         by = [self.partition_by] if self.partition_by else []
         self.replace(self.read().hint("rebalance", *by), **self.properties)
 

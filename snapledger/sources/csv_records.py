@@ -53,12 +53,8 @@ def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> D
 
 def staged_records(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
     """The text records of all staged files, by `file_id` and `record_no`."""
-    files = STAGING_FILES.read(spark, data_dir).select(*carried, "file_id", "content")
-    # Splits are sized in compressed bytes, so much text can come in too few to use the cores.
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "file_id")
-    return scan_csv(files, TRANSACTIONS.names)
+    files = STAGING_FILES.read_spread(spark, data_dir, by="file_id")
+    return scan_csv(files.select(*carried, "file_id", "content"), TRANSACTIONS.names)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

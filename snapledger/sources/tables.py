@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapledger.contract import TRANSACTIONS
+from snapledger.session import split_size
+from snapledger.storage import StoragePath
 
 
 @dataclass(frozen=True)
@@ -21,6 +23,15 @@ class InputTable:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.columns).parquet(self.path(data_dir))
 
+    def read_spread(self, spark: SparkSession, data_dir: str, by: str) -> DataFrame:
+        """Read for costly work on each row: spread `by` a unique column, if cores would idle.
+
+        Splits are sized in compressed bytes, so a great deal of text can come in very few of them.
+        """
+        rows, cores = self.read(spark, data_dir), spark.sparkContext.defaultParallelism
+        splits = StoragePath(spark, self.path(data_dir)).size_in_bytes() / split_size(spark)
+        return rows if splits >= cores else rows.repartition(cores, by)
+
     def stream(self, spark: SparkSession, data_dir: str, **options) -> DataFrame:
         """Follow the table as files land. `options` go to the file source."""
         # The file source refuses the path of a single file, but takes a pattern that matches it.

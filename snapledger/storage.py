@@ -52,13 +52,21 @@ class StoragePath:
             self._fs.delete(draft, False)
             raise FileExistsError(self.qualified())
 
-    def new_temporary_folder(self) -> str:
-        """Create a uniquely named folder in this one that is removed when the application ends."""
-        folder = self._path_class(self._path, uuid4().hex)
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
-        return folder.toString()
-
     def _visible_entries(self):
         """Unlike a plain listing, a pattern match comes back sorted."""
         return self._fs.globStatus(self._path_class(self._path, "[!._]*")) or []
+
+
+class TemporaryFolder(StoragePath):
+    """A new, uniquely named folder in `parent` that lasts until the application ends, at most."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent}/{uuid4().hex}"
+        super().__init__(spark, self.location)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def close(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.answers import mask_api_key, succeeded
 from snapledger.functions.text import first_name_where
 from snapledger.operators.conform import recompute_totals
+from snapledger.operators.snapshots import only_snapshots, snapshot_ids
 from snapledger.quality.gates import quality_counts
 from snapledger.sinks.table import Table
 from snapledger.sources.json_records import is_malformed, scan_json
@@ -38,6 +39,8 @@ class FeedLanding:
         `attempts` is written last, so a batch that stops halfway picks the same attempts again.
         """
         handled = self.attempts.read()
+        if self.attempts.parts:
+            handled = only_snapshots(handled, snapshot_ids(responses))
         unseen = responses.distinct().join(handled, ["request_id", "attempt"], "left_anti")
         fault = first_name_where({"failed": ~succeeded(), "malformed": is_malformed(F.col("body"))})
         answers = unseen.withColumn("fault", fault).persist()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snapledger.sinks.table import Table
 from snapledger.sources.tables import InputTable
+from snapledger.workspace import intermediates_removed
 
 # State without a watermark only grows, so it is kept on the executors' disks, not on their heaps.
 _STATE_ON_DISK = {
@@ -42,8 +43,13 @@ class Pace:
 
         The checkpoint lies in the folder of the table `into`, so that the two stay together.
         """
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with intermediates_removed(stream.sparkSession):
+                on_batch(batch, batch_id)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
         with _unless_set(stream.sparkSession, _STATE_ON_DISK):
             query = writer.start(checkpointLocation=f"{into.path}/checkpoint")
         try:

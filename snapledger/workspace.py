@@ -1,6 +1,9 @@
 """Working folders on the storage that all executors share, named by `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import NamedTuple
 from uuid import uuid4
@@ -8,10 +11,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.errors import MissingSettings
-from snapledger.storage import StoragePath
+from snapledger.storage import StoragePath, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_INTERMEDIATES = "snapledger/intermediate"
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster shares. Only a single-process session may leave it unset."""
@@ -43,7 +49,8 @@ class Written(NamedTuple):
 def write_intermediate(rows: DataFrame) -> Written:
     """Compute `rows` once into shared files, which last until the application ends."""
     spark = rows.sparkSession
-    root = _intermediate_folder(spark.sparkContext.applicationId, shared_folder(spark))
+    application = spark.sparkContext.applicationId
+    root = _scoped_folder.get() or _application_folder(application, shared_folder(spark))
     path = f"{root}/{uuid4().hex}"
     # Without dictionaries the write is faster, and the files' size stays a guide to the rows'.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
@@ -59,7 +66,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_intermediate(rows).rows
 
 
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate results when it ends, so that a stream piles none up."""
+    with closing(TemporaryFolder(spark, f"{shared_folder(spark)}/{_INTERMEDIATES}")) as folder:
+        outer = _scoped_folder.set(folder.location)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(outer)
+
+
 @cache
-def _intermediate_folder(application_id: str, shared: str) -> str:
-    parent = StoragePath(SparkSession.active(), f"{shared}/snapledger/intermediate")
-    return f"{parent.new_temporary_folder()}/{application_id}"
+def _application_folder(application_id: str, shared: str) -> str:
+    folder = TemporaryFolder(SparkSession.active(), f"{shared}/{_INTERMEDIATES}")
+    return f"{folder.location}/{application_id}"
