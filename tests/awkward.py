@@ -58,7 +58,10 @@ BAD_TEXT = {
     "price_per_unit": ["1.0E8", "Infinity", "NaN", "1d", "1,5", ".", "1e999"],
     "total_price": ["", "-99999999.995"],
 }
-BAD_BODIES = ["[null]", '"quota"', "<html>", '[{"quantity": 1}, 2]', '[{"user_id":', "null", "{'a': 1}"]
+BAD_BODIES = [
+    *["[null]", '"quota"', "<html>", "null"],
+    *['[{"quantity": 1}, 2]', '[{"user_id":', "{'a': 1}"],
+]
 
 
 def tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -79,7 +82,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
 def _records(random: Random, count: int, bad: dict[str, list] | None) -> list[dict]:
     """Sound records if `bad` is None; else with repeated keys and some values from `bad`."""
     keys = range(60)
-    numbers = random.sample(keys, count) if bad is None else random.choices([*keys, *[0] * 30], k=count)
+    skewed = [*keys, *[0] * 30]
+    numbers = random.sample(keys, count) if bad is None else random.choices(skewed, k=count)
     records = []
     for number in numbers:
         usual = Random(number)
@@ -105,7 +109,8 @@ def _wire_records(random: Random) -> list[dict]:
         20: _records(random, 30, None),
     }
     rows = [
-        {"snapshot_id": id_, "fetched_at": START + timedelta(id_ / 2, minutes=random.randrange(900))}
+        {"snapshot_id": id_}
+        | {"fetched_at": START + timedelta(id_ / 2, minutes=random.randrange(900))}
         | fields
         for id_, records in snapshots.items()
         for fields in records
@@ -116,7 +121,7 @@ def _wire_records(random: Random) -> list[dict]:
 
 def _sales(random: Random) -> list[dict]:
     days = [date(2025, 3, 31) - timedelta(back) for back in (0, 1, 6, 7, 30, 95, 96, 400)]
-    amounts = [Decimal(text) for text in ("19.99", "19.99", "19.99", "1.99", "199.91", "0", "-4.50")]
+    amounts = list(map(Decimal, ["19.99", "19.99", "19.99", "1.99", "199.91", "0", "-4.50"]))
     pools = GOOD | {
         "user_id": [*GOOD["user_id"], *range(10, 20), 1, 1, 1, 1, None],
         "product_category": [*LABELS, *["Toys"] * 20, "c" * 101],
@@ -127,12 +132,18 @@ def _sales(random: Random) -> list[dict]:
         "total_price": [*amounts, Decimal("99999999.99"), None],
     }
     keys = (f"{'Tt'[number % 2]}{number // 2}" for number in range(20, 900))
-    sales = [sale(key, **{name: random.choice(pool) for name, pool in pools.items()}) for key in keys]
-    return sales + [random.choice(sales[:20]) | {"transaction_id": f"D{copy}"} for copy in range(40)]
+    sales = [
+        sale(key, **{name: random.choice(pool) for name, pool in pools.items()}) for key in keys
+    ]
+    copies = [random.choice(sales[:20]) | {"transaction_id": f"D{copy}"} for copy in range(40)]
+    return sales + copies
 
 
 def _answers(random: Random) -> list[dict]:
-    sendable = {name: [v for v in values if v not in (NAN, INF, -INF)] for name, values in BAD.items()}
+    sendable = {
+        name: [value for value in values if value not in (NAN, INF, -INF)]
+        for name, values in BAD.items()
+    }
 
     def pages(count: int, bad: dict | None) -> list:
         first, second, *rest = _records(random, count, bad)
@@ -155,8 +166,10 @@ def _answers(random: Random) -> list[dict]:
             for attempt in attempts[:-1]:
                 status = random.choice([None, 400, 499, 500, 200])
                 rows.append(answer(request_id, [record("stale")], snapshot_id, attempt, status))
-            rows.append(answer(request_id, body, snapshot_id, attempts[-1], random.choice([200, 399])))
-    timed = [row | {"fetched_at": START + timedelta(minutes=5 * random.randrange(7))} for row in rows]
+            status = random.choice([200, 399])
+            rows.append(answer(request_id, body, snapshot_id, attempts[-1], status))
+    step = timedelta(minutes=5)
+    timed = [row | {"fetched_at": START + step * random.randrange(7)} for row in rows]
     return timed + random.choices(timed, k=30)
 
 
@@ -170,7 +183,8 @@ def _files(random: Random) -> list[dict]:
         names = random.sample([*names, "extra"], len(names) + 1)
         filled = (fields | {"total_price": fields["total_price"] or "+1.5e1"} for fields in records)
         lines = [names, *([fields.get(name) for name in names] for fields in filled)]
-        return random.choice(["\n", "\r\n", "\n\n"]).join(",".join(map(field, line)) for line in lines)
+        line_end = random.choice(["\n", "\r\n", "\n\n"])
+        return line_end.join(",".join(map(field, line)) for line in lines)
 
     sound = _records(random, 50, None)
     contents = {
@@ -187,15 +201,17 @@ def _files(random: Random) -> list[dict]:
 
 
 def _polls(random: Random) -> list[dict]:
+    crafts, names = ("A", "bA", ""), ("a", "ab", "1:a")
     people = [
-        *({"craft": craft, "name": name} for craft in ("A", "bA", "") for name in ("a", "ab", "1:a")),
+        *({"craft": craft, "name": name} for craft in crafts for name in names),
         *[{"craft": "A", "name": " A 🎈", "duty": 1}, {"name": "a"}, {"craft": "A", "name": None}],
         *[None, {"craft": "A", "name": ""}],
     ]
     unusable = [
         *[None, "", "<p>", "[]", '[{"number": 1, "people": []}]', '{"number": 1, "people": ['],
         *['{"number": 1, "people": []} x', {"number": "1", "people": []}, {"number": 1}],
-        *[{"number": 2**31, "people": []}, {"number": 1.0, "people": []}, {"number": 1, "people": {}}],
+        *[{"number": 2**31, "people": []}, {"number": 1.0, "people": []}],
+        {"number": 1, "people": {}},
     ]
     rows = []
     for request_id in random.sample(range(1000), 150):

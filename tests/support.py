@@ -3,9 +3,10 @@
 import json
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 from uuid import uuid4
 
@@ -21,6 +22,13 @@ from snapledger.sources.tables import INPUT_TABLES
 START = datetime(2025, 4, 1, tzinfo=UTC)
 HEADER = ",".join(TRANSACTIONS.names)
 
+# What a large cluster would do to the plans: no broadcasts, and shuffles that stay spread out.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -126,7 +134,8 @@ def csv_text(*records: dict) -> str:
 
 def arrow_table(rows: list[dict], columns: str) -> pa.Table:
     fields = (column.split() for column in columns.split(", "))
-    return pa.Table.from_pylist(rows, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields))
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields)
+    return pa.Table.from_pylist(rows, schema)
 
 
 def frame(spark, rows: list, columns: str):
@@ -147,6 +156,12 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def input_rows(data_dir: str, table: str, *filled: str) -> list[dict]:
+    """The rows of an input table that have neither null nor '' in the `filled` columns."""
+    rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+    return [row for row in rows if all(row[name] not in (None, "") for name in filled)]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -169,6 +184,21 @@ def column(rows, name: str) -> list:
     return [value for (value,) in tuples(rows, name)]
 
 
+def keys(rows) -> list[str]:
+    return column(rows, TRANSACTIONS.key)
+
+
+def read_table(spark, folder: str, name: str):
+    """What a reader who opens the table now gets."""
+    return Table.open(spark, f"{folder}/{name}").read()
+
+
+def plan_of(rows) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal as multisets of rows, with NaN equal to NaN and doubles compared to ten digits."""
     got, wanted = (Counter(map(_comparable, dicts(rows))) for rows in (actual, expected))
@@ -197,11 +227,32 @@ def stop_before_publishing(table_name: str, after: int = 0):
             raise OSError("stopped for the test")
         publish(table, parts, **properties)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(Table, "publish", publish_or_stop)
+    with _publishing_through(publish_or_stop):
         yield
 
 
+@contextmanager
+def stop_after_publishing(table_name: str):
+    """Expect the job inside to die just after its rows went live, before it could note that."""
+    publish = Table.publish
+
+    def publish_and_stop(table, parts, **properties):
+        publish(table, parts, **properties)
+        if table.path.endswith(f"/{table_name}"):
+            raise OSError("stopped for the test")
+
+    with _publishing_through(publish_and_stop):
+        yield
+
+
+@contextmanager
+def _publishing_through(stopping_publish):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "publish", stopping_publish)
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 def _as_text(body) -> str | None:
     return body if body is None or isinstance(body, str) else json.dumps(body)
 

@@ -7,20 +7,15 @@ import pytest
 
 from snapledger.catalog import jobs
 from snapledger.crosscheck import load_sql
-from tests.support import assert_same_rows, run_sql, session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, session_settings
 
 JOBS = jobs()
 WITH_SQL = [
-    name for name, job in JOBS.items() if Path(inspect.getfile(job)).with_name(f"{name}.sql").exists()
+    name
+    for name, job in JOBS.items()
+    if Path(inspect.getfile(job)).with_name(f"{name}.sql").exists()
 ]
 
-# What a large cluster would do to the plans: no broadcasts, and shuffles that stay spread out.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
-}
-
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_sample_tables(spark, small, name):
