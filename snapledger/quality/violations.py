@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapledger.contract import TRANSACTIONS, TableContract
 from snapledger.functions.text import trim_to_null
-from snapledger.operators.conform import check_wire, invalid_records
+from snapledger.operators.conform import check_wire, invalid_records, is_valid
 from snapledger.operators.joins import join_per_key
 from snapledger.operators.repeats import count_keys, flag_repeated_keys, is_repeated
 from snapledger.sources.tables import WIRE_TRANSACTIONS
@@ -63,6 +63,36 @@ def key_problems(records: DataFrame, contract: TableContract = TRANSACTIONS) ->
     )
 
 
+def unrepaired_keys(records: DataFrame, contract: TableContract = TRANSACTIONS) -> DataFrame:
+    """The keys whose newest snapshot has only invalid records, each with the last of those.
+
+    `state` is 'stale' if an older snapshot had a valid version, and otherwise 'never_loaded'.
+    """
+    checked, key = check_wire(records, contract), F.col(f"stored.{contract.key}")
+    per_snapshot = (
+        checked.where(key.isNotNull())
+        .groupBy(key.alias(contract.key), "snapshot_id")
+        .agg(
+            F.max("record_id").alias("record_id"),
+            F.count("*").alias("sent"),
+            F.count_if(~is_valid()).alias("refusals"),
+        )
+    )
+    valid_in = F.when(F.col("refusals") < F.col("sent"), F.col("snapshot_id"))
+    last_valid = F.col("last_valid_snapshot_id")
+    return (
+        per_snapshot.groupBy(contract.key)
+        .agg(
+            F.max("snapshot_id").alias("snapshot_id"),
+            F.max_by("record_id", "snapshot_id").alias("record_id"),
+            F.sum("refusals").alias("refusals"),
+            F.max(valid_in).alias("last_valid_snapshot_id"),
+        )
+        .where(~last_valid.eqNullSafe(F.col("snapshot_id")))
+        .withColumn("state", F.when(last_valid.isNull(), "never_loaded").otherwise("stale"))
+    )
+
+
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the raw records that would abort a load, with its record, field and reason."""
     return violations(WIRE_TRANSACTIONS.read(spark, data_dir))
@@ -76,3 +106,8 @@ def length_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that would abort each snapshot's load, telling plain resends from conflicts."""
     return key_problems(WIRE_TRANSACTIONS.read(spark, data_dir))
+
+
+def repair_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refused transactions that the feed has not put right since, and that need a person."""
+    return unrepaired_keys(WIRE_TRANSACTIONS.read(spark, data_dir))

@@ -25,6 +25,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map=DEFAULTS | dict(settings or {})).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process, and so share its disk and its memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle of this session feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

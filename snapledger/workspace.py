@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.errors import MissingSettings
+from snapledger.session import is_single_process
 from snapledger.storage import StoragePath, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_process(spark):
         raise MissingSettings([SHARED_FOLDER_SETTING])
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="snapledger-"))
     return spark.sparkContext.getCheckpointDir()
