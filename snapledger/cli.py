@@ -20,6 +20,7 @@ from snapledger.errors import MissingSettings, SnapshotRefused
 from snapledger.operators.projections import PREVIEW_ROWS
 from snapledger.operators.snapshots import snapshot_ids
 from snapledger.plans.daily import DailyRun, todays_run_id
+from snapledger.plans.database_load import mirror
 from snapledger.plans.extract import extract_snapshots, staging_export
 from snapledger.plans.refresh import live_snapshot, load_text_records
 from snapledger.plans.roster import GREETING, ROSTER_RETRIES, announce_rosters
@@ -64,7 +65,7 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Replace the table from staged CSV files, or from the folder of CSV files named by --csv."""
+    """Replace the table, in the database too if one is set, from staged files or from --csv."""
     if args.csv:
         records = read_csv_folder(spark, args.csv, TRANSACTIONS.names).withColumns(
             {"snapshot_id": F.lit(args.snapshot_id).cast("bigint")}
@@ -75,6 +76,8 @@ def load(spark: SparkSession, args: Namespace) -> None:
         offered, quarantine = snapshot_ids(STAGING_FILES.read(spark, args.input)), "quarantine_text"
     table = target_table(spark, args.warehouse)
     load_text_records(table, records, f"{args.warehouse}/{quarantine}")
+    if args.database and table.parts:
+        mirror(table, args.database)
     _expect_newest(offered, live_snapshot(table))
 
 

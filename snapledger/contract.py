@@ -1,6 +1,6 @@
 """The table contract: one declaration that schemas, conversions, checks and DDL all derive from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from typing import NamedTuple
 
@@ -76,6 +76,11 @@ class TableContract:
         if self.key not in self.names:
             raise ValueError(f"the key {self.key} is not a field of {self.name}")
 
+    def limited_to(self, *names: str) -> "TableContract":
+        """The contract for the key and the fields named, so that a check reads no others."""
+        kept = {self.key, *names}
+        return replace(self, fields=tuple(field for field in self.fields if field.name in kept))
+
     @property
     def names(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -26,15 +26,6 @@ def from_strict_json(text: Column, schema: DataType | str) -> Column:
     return F.from_json(text, schema, _STRICT_JSON)
 
 
-def evaluated_once(value: Column) -> Column:
-    """Select a costly value so that it is computed once for each row.
-
-    The optimizer pushes filters through projections by copying their expressions, which would
-    parse a body again for every condition on it. It cannot push them through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def tag_strings(json_text: Column) -> Column:
     """Put STRING_TAG at the start of every string in a JSON text, names included.
 

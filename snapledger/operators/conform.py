@@ -9,7 +9,7 @@ They are plain column expressions, so they cost no shuffle and work on streams.
 """
 
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from snapledger.contract import TRANSACTIONS, Field, Kind, TableContract
 from snapledger.functions.dates import parse_date
+from snapledger.functions.hints import evaluated_once
 from snapledger.functions.numbers import fits_money, line_total, parse_double, parse_int, to_money
 from snapledger.functions.text import first_name_where, is_too_long, parse_flag, trim_to_null
 
@@ -44,12 +45,12 @@ def recompute_totals(records: DataFrame, contract: TableContract = TRANSACTIONS)
 
 def check_wire(records: DataFrame, contract: TableContract = TRANSACTIONS) -> DataFrame:
     """Check records in wire types. Totals are recomputed before either amount is rounded."""
-    return records.withColumns(_check_columns(contract, from_text=False))
+    return _check(records, contract, from_text=False)
 
 
 def check_text(records: DataFrame, contract: TableContract = TRANSACTIONS) -> DataFrame:
     """Check records read from CSV, in which null means an absent field. Totals stay as given."""
-    return records.withColumns(_check_columns(contract, from_text=True))
+    return _check(records, contract, from_text=True)
 
 
 def is_valid() -> Column:
@@ -64,7 +65,30 @@ def valid_rows(checked: DataFrame, *carried: str) -> DataFrame:
 
 def invalid_records(checked: DataFrame) -> DataFrame:
     """The other records as they came, with their `faults`."""
-    return checked.where(~is_valid()).drop("stored")
+    judged = checked.drop("stored").withColumn("faults", evaluated_once(F.col("faults")))
+    return judged.where(~is_valid())
+
+
+def _check(records: DataFrame, contract: TableContract, from_text: bool) -> DataFrame:
+    checked = _with_parsed(records, contract, from_text)
+    return checked.withColumns(_check_columns(contract, from_text)).drop("_parsed")
+
+
+def _with_parsed(records: DataFrame, contract: TableContract, from_text: bool) -> DataFrame:
+    """Add `_parsed`: the dates and numbers that came as text, null where they cannot be read.
+
+    Both results need them. Parsing them in each place would also generate more code than the JVM
+    is willing to compile.
+    """
+    parsers = {Kind.DATE: partial(parse_date, formats=contract.date_formats)}
+    if from_text:
+        parsers |= {Kind.INTEGER: parse_int, Kind.MONEY: parse_double}
+    fields = {f"_{field.name}": field for field in contract.fields if field.kind in parsers}
+    if not fields:
+        return records
+    trimmed = records.withColumns({text: F.trim(field.name) for text, field in fields.items()})
+    parsed = (parsers[field.kind](F.col(text)).alias(field.name) for text, field in fields.items())
+    return trimmed.withColumn("_parsed", evaluated_once(F.struct(*parsed))).drop(*fields)
 
 
 @cache
@@ -87,7 +111,7 @@ def _from_wire(field: Field, contract: TableContract) -> _Conversion:
         case Kind.TEXT:
             return _text(given, field, contract)
         case Kind.DATE:
-            return _date(given, contract)
+            return _parsed(field, "bad_date")
         case Kind.FLAG:
             return _Conversion(F.coalesce(given, F.lit(False)), {})
         case Kind.INTEGER:
@@ -101,34 +125,36 @@ def _from_wire(field: Field, contract: TableContract) -> _Conversion:
 
 def _from_text(field: Field, contract: TableContract) -> _Conversion:
     given = F.col(field.name)
-    text = F.trim(given)
     match field.kind:
         case Kind.TEXT:
             value, faults = _text(given, field, contract)
         case Kind.DATE:
-            value, faults = _date(given, contract)
+            value, faults = _parsed(field, "bad_date")
         case Kind.FLAG:
             value, faults = parse_flag(given), {}
         case Kind.INTEGER:
-            value = parse_int(text)
-            faults = {"missing": text == "", "bad_number": value.isNull()}
+            value, faults = _parsed(field, "bad_number")
         case Kind.MONEY:
-            number = parse_double(text)
-            value, faults = _money(number, {"missing": text == "", "bad_number": number.isNull()})
+            value, faults = _money(*_parsed(field, "bad_number"))
     return _Conversion(value, {"absent": given.isNull(), **faults})
 
 
+def _trimmed(given: Column) -> Column:
+    return F.coalesce(F.trim(given), F.lit(""))
+
+
 def _text(given: Column, field: Field, contract: TableContract) -> _Conversion:
-    text = F.coalesce(F.trim(given), F.lit(""))
+    text = _trimmed(given)
     too_long = {"too_long": is_too_long(given, field.max_length)}
     if field.name == contract.key:
         return _Conversion(trim_to_null(given), {"missing": text == "", **too_long})
     return _Conversion(text, too_long)
 
 
-def _date(given: Column, contract: TableContract) -> _Conversion:
-    day = parse_date(F.trim(given), contract.date_formats)
-    return _Conversion(day, {"missing": trim_to_null(given).isNull(), "bad_date": day.isNull()})
+def _parsed(field: Field, unreadable: str) -> _Conversion:
+    value = F.col("_parsed")[field.name]
+    missing = value.isNull() & (_trimmed(F.col(field.name)) == "")
+    return _Conversion(value, {"missing": missing, unreadable: value.isNull()})
 
 
 def _money(amount: Column, faults: Mapping[str, Column]) -> _Conversion:

@@ -61,7 +61,8 @@ def wire_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wire_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's two amounts as they would be stored, and whether either is too large."""
-    return check_wire(WIRE_TRANSACTIONS.read(spark, data_dir)).select(
+    amounts = TRANSACTIONS.limited_to("price_per_unit", "total_price")
+    return check_wire(WIRE_TRANSACTIONS.read(spark, data_dir), amounts).select(
         "record_id",
         "stored.price_per_unit",
         "stored.total_price",

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from snapledger.errors import QualityCheckFailed
 from snapledger.functions.text import first_name_where
 from snapledger.operators.conform import check_wire
-from snapledger.operators.snapshots import in_snapshot_order
-from snapledger.plans.extract import extract_snapshots, staging_export
+from snapledger.operators.snapshots import in_snapshot_order, snapshot_ids
+from snapledger.plans.database_load import mirror
+from snapledger.plans.extract import extract_snapshots, staging_export, unusable_pages
+from snapledger.plans.quarantine import quarantine
 from snapledger.plans.refresh import live_rows, newer_than_live, refresh
 from snapledger.plans.steps import Retries, run_steps
 from snapledger.plans.target import set_up, target_table
 from snapledger.quality.audit import snapshot_verdicts
 from snapledger.quality.gates import enforce_quality
+from snapledger.session import side_by_side
 from snapledger.settings import require
 from snapledger.sinks.database import Database, DatabaseTable
 from snapledger.sinks.table import Table, save_table
@@ -64,7 +67,12 @@ class DailyRun:
 
     def extract(self) -> None:
         due = newer_than_live(self.feed(), self.table())
-        extract_snapshots(due, staging_export(self.spark, self.run_dir))
+        pages = f"{self.out_dir}/quarantine_pages"
+        side_by_side(
+            self.spark,
+            lambda: extract_snapshots(due, staging_export(self.spark, self.run_dir)),
+            lambda: quarantine(unusable_pages(due), pages, snapshot_ids(due)),
+        )
 
     def load(self) -> None:
         staged = staging_export(self.spark, self.run_dir).read()
@@ -74,9 +82,7 @@ class DailyRun:
         enforce_quality(self.table().read())
 
     def copy_to_database(self) -> None:
-        copy = DatabaseTable(self.spark, self.database)
-        copy.replace(self.table().read())
-        enforce_quality(copy.read(split_by="transaction_date"))
+        mirror(self.table(), self.database)
 
 
 def todays_run_id() -> str:

@@ -10,8 +10,8 @@ from snapledger.operators.conform import recompute_totals
 from snapledger.operators.projections import PREVIEW_ROWS
 from snapledger.operators.snapshots import only_snapshots
 from snapledger.sinks.csv_export import CsvExport
-from snapledger.sources.json_records import scan_json
-from snapledger.sources.responses import delivered_pages, request_counts
+from snapledger.sources.json_records import answer_fault, scan_json
+from snapledger.sources.responses import delivered_pages, request_counts, without_api_keys
 from snapledger.sources.tables import FEED_RESPONSES, WIRE_COLUMNS
 from snapledger.workspace import output_folder
 
@@ -48,12 +48,23 @@ def extract_snapshots(responses: DataFrame, staging: CsvExport) -> Extracted:
     written = Observation()
     staging.replace(records.observe(written, F.count("*").alias("records")))
     record_count = written.get["records"]
+    for snapshot_id in complete:
+        if str(snapshot_id) not in staging.parts:
+            log.warning("snapshot %d has no records", snapshot_id)
     log.info("staged %d records in %s", record_count, ", ".join(staging.folders()))
     for record in staging.read().take(PREVIEW_ROWS):
         log.info("sample: %s", record.asDict())
     return Extracted(sorted(complete), record_count)
 
 
+def unusable_pages(responses: DataFrame) -> DataFrame:
+    """The last attempts that failed or are malformed, with their `faults` and keys masked."""
+    request = ["snapshot_id", "request_id"]
+    last = responses.groupBy(*request).agg(F.max("attempt").alias("attempt"))
+    faulty = responses.withColumn("faults", answer_fault()).where(F.isnotnull("faults")).distinct()
+    return without_api_keys(faulty.join(last, [*request, "attempt"], "left_semi"))
+
+
 def extract_to_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from snapledger.sources.tables import WIRE_TRANSACTIONS
 def violations(records: DataFrame, contract: TableContract = TRANSACTIONS) -> DataFrame:
     """One row per record and offending field, with the first reason that applies."""
     checked = check_wire(records, contract)
-    repeats = count_keys(checked, contract).where(is_repeated())
+    keys = check_wire(records, contract.limited_to(contract.key))
+    repeats = count_keys(keys, contract).where(is_repeated())
     offenders = invalid_records(flag_repeated_keys(checked, repeats, contract))
     faults = F.explode(F.str_to_map("faults")).alias("column_name", "reason")
     return offenders.select("record_id", "snapshot_id", contract.key, faults).select(

@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from snapledger.contract import TRANSACTIONS, TableContract
 from snapledger.functions.answers import from_strict_json, succeeded
+from snapledger.functions.text import first_name_where
 from snapledger.sources.responses import distinct_attempts
 from snapledger.sources.tables import FEED_RESPONSES
 
@@ -20,9 +21,11 @@ def is_well_formed(body: Column) -> Column:
     return F.coalesce(F.forall(elements, lambda element: element.isNotNull()), F.lit(False))
 
 
-def is_malformed(body: Column) -> Column:
-    """Whether a body holds something, but not records."""
-    return ~is_well_formed(body) & ~_is_blank(body)
+def answer_fault() -> Column:
+    """'failed', or 'malformed' for a body that holds something but not records; else null."""
+    body = F.col("body")
+    malformed = ~is_well_formed(body) & ~_is_blank(body)
+    return first_name_where({"failed": ~succeeded(), "malformed": malformed})
 
 
 def records_in(body: Column, schema: StructType) -> Column:

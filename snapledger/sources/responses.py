@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.answers import succeeded
+from snapledger.functions.answers import mask_api_key, succeeded
 from snapledger.operators.keys import last_per_key
 
 
@@ -12,6 +12,11 @@ def distinct_attempts(responses: DataFrame, *columns: str) -> DataFrame:
     return responses.select("request_id", "attempt", *columns).distinct()
 
 
+def without_api_keys(responses: DataFrame) -> DataFrame:
+    """Mask the key in the URL, and wherever an error message or an error page quotes it."""
+    return responses.withColumns({name: mask_api_key(name) for name in ("url", "body", "error")})
+
+
 def delivered_pages(responses: DataFrame) -> DataFrame:
     """(snapshot_id, request_id, body) of the requests whose last attempt succeeded."""
     attempts = responses.select(

@@ -3,13 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.answers import (
-    STRING_TAG,
-    evaluated_once,
-    from_strict_json,
-    succeeded,
-    tag_strings,
-)
+from snapledger.functions.answers import STRING_TAG, from_strict_json, succeeded, tag_strings
+from snapledger.functions.hints import evaluated_once
 from snapledger.functions.text import first_name_where
 from snapledger.sources.tables import ROSTER_FALLBACK, ROSTER_RESPONSES
 
@@ -70,15 +65,9 @@ def with_fallback(polls: DataFrame, fallback: DataFrame) -> DataFrame:
     )
 
 
-def read_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A roster for every landed poll: its own, or else the fallback."""
-    polls = parse_polls(ROSTER_RESPONSES.read(spark, data_dir))
-    return with_fallback(polls, ROSTER_FALLBACK.read(spark, data_dir))
-
-
 def envelope_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's head count and list, or the fallback roster and the reason for using it."""
-    return read_rosters(spark, data_dir).select(
+    return _read_rosters(spark, data_dir).select(
         "request_id",
         "number",
         "people",
@@ -92,7 +81,7 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     fault = F.col("fault")
     made_up = F.when(F.col("used_fallback"), F.array_size("people")).otherwise(0)
     return (
-        read_rosters(spark, data_dir)
+        _read_rosters(spark, data_dir)
         .groupBy("source_id")
         .agg(
             F.count("*").alias("polls"),
@@ -105,6 +94,11 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _read_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    polls = parse_polls(ROSTER_RESPONSES.read(spark, data_dir))
+    return with_fallback(polls, ROSTER_FALLBACK.read(spark, data_dir))
+
+
 def _is_one_object(body: Column) -> Column:
     """Whether the body is a JSON object and nothing more.
 

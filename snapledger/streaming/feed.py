@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.answers import mask_api_key, succeeded
-from snapledger.functions.text import first_name_where
+from snapledger.functions.answers import succeeded
 from snapledger.operators.conform import recompute_totals
 from snapledger.operators.snapshots import only_snapshots, snapshot_ids
 from snapledger.quality.gates import quality_counts
 from snapledger.sinks.table import Table
-from snapledger.sources.json_records import is_malformed, scan_json
+from snapledger.sources.json_records import answer_fault, scan_json
+from snapledger.sources.responses import without_api_keys
 from snapledger.sources.tables import FEED_RESPONSES, WIRE_COLUMNS
 from snapledger.streaming.runner import Pace, append_once, first_sightings, has_batch, skip_batch
 from snapledger.workspace import output_folder
@@ -42,12 +42,9 @@ class FeedLanding:
         if self.attempts.parts:
             handled = only_snapshots(handled, snapshot_ids(responses))
         unseen = responses.distinct().join(handled, ["request_id", "attempt"], "left_anti")
-        fault = first_name_where({"failed": ~succeeded(), "malformed": is_malformed(F.col("body"))})
-        answers = unseen.withColumn("fault", fault).persist()
+        answers = unseen.withColumn("fault", answer_fault()).persist()
         records = recompute_totals(scan_json(answers.where(F.isnull("fault"))))
-        # An error page may quote the URL too.
-        masked = {name: mask_api_key(name) for name in ("url", "body", "error")}
-        rejects = answers.where(F.isnotnull("fault")).withColumns(masked)
+        rejects = without_api_keys(answers.where(F.isnotnull("fault")))
         try:
             append_once(self.records, records, batch_id)
             append_once(self.rejects, rejects, batch_id)

@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from snapledger.contract import TRANSACTIONS
 from snapledger.sinks.table import Table
@@ -166,7 +167,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
-            connection.register(table.name, pq.read_table(table.path(data_dir)))
+            if table.name in sql:
+                connection.register(table.name, pq.read_table(table.path(data_dir)))
         return connection.sql(sql).to_arrow_table()
 
 
@@ -193,12 +195,26 @@ def read_table(spark, folder: str, name: str):
     return Table.open(spark, f"{folder}/{name}").read()
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 
+@contextmanager
+def plans_written():
+    """Gather the plan of every DataFrame that is written inside the block."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(plan_of(rows))
+        start_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", note_plan)
+        yield plans
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal as multisets of rows, with NaN equal to NaN and doubles compared to ten digits."""
     got, wanted = (Counter(map(_comparable, dicts(rows))) for rows in (actual, expected))

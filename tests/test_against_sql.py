@@ -1,13 +1,21 @@
 """Every job that has a SQL file beside it must return what DuckDB makes of that file."""
 
 import inspect
+import re
 from pathlib import Path
 
 import pytest
 
 from snapledger.catalog import jobs
 from snapledger.crosscheck import load_sql
-from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, session_settings
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    plan_of,
+    plans_written,
+    run_sql,
+    session_settings,
+)
 
 JOBS = jobs()
 WITH_SQL = [
@@ -25,9 +33,11 @@ def test_sample_tables(spark, small, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_rows_without_broadcasts(spark, odd_rows, name):
-    with session_settings(spark, AS_IF_LARGE):
-        actual = JOBS[name](spark, odd_rows).toArrow()
+def test_odd_rows_without_broadcasts_cross_joins_or_python(spark, odd_rows, name):
+    with session_settings(spark, AS_IF_LARGE), plans_written() as plans:
+        result = JOBS[name](spark, odd_rows)
+        actual = result.toArrow()
+    assert not re.search("Cartesian|NestedLoop|EvalPython", "".join([*plans, plan_of(result)]))
     expected = run_sql(load_sql(name), odd_rows)
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)

@@ -12,6 +12,7 @@ import pytest
 from snapledger import cli
 from snapledger.catalog import jobs
 from snapledger.settings import database_from
+from snapledger.sinks.database import DatabaseTable, embedded_database
 from snapledger.sources import http
 from tests.support import answer, csv_text, envelope, keys, poll, read_table, record, sale
 
@@ -69,6 +70,18 @@ def test_set_up_extract_load_and_check_work_one_by_one(spark, command, inputs, o
     assert keys(read_table(spark, out_dir, "transactions")) == ["A", 'B"']
 
 
+def test_a_load_reaches_the_database_and_a_refused_one_does_not(spark, command, tmp_path):
+    file = tmp_path / "sales.csv"
+    with embedded_database(spark) as database:
+        settings = {"DB_URL": database.url, "DB_USER": "app", "DB_PASSWORD": "made-up"}
+        file.write_text(csv_text(record("A")))
+        assert command("load", "--csv", str(file), "--snapshot-id", "1", **settings)[0] == 0
+        file.write_text(csv_text())
+        assert command("load", "--csv", str(file), "--snapshot-id", "2", **settings)[0] == 3
+        assert command("check", **settings)[0] == 0
+        assert keys(DatabaseTable(spark, database).read()) == ["A"]
+
+
 def test_a_refused_load_exits_with_three(command, tmp_path):
     file = tmp_path / "twice.csv"
     file.write_text(csv_text(record("A"), record("A")))

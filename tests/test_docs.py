@@ -9,7 +9,8 @@ ROOT = Path(__file__).parent.parent
 
 
 def test_the_list_of_jobs_is_current():
-    listed = re.findall(r"^\| \[`(\w+)`\]\S+ \| (.*) \|$", (ROOT / "docs/jobs.md").read_text(), re.M)
+    page = (ROOT / "docs/jobs.md").read_text()
+    listed = re.findall(r"^\| \[`(\w+)`\]\S+ \| (.*) \|$", page, re.M)
     assert dict(listed) == {name: catalog.summary(job) for name, job in catalog.jobs().items()}
 
 

@@ -79,7 +79,7 @@ def test_daily_runs_publish_sound_snapshots_and_say_why_not_the_others(spark, in
         feed_responses=[
             *[answer(3, [record("C")], 2), answer(4, None, 2, status=500)],
             *[answer(5, [record("C")], 3), answer(6, "[{", 3)],
-            answer(7, [], 4),
+            *[answer(7, "[{", 4), answer(7, [], 4, attempt=2)],
             answer(8, [record("C"), record("D", quantity="3")], 5),
             answer(9, [record("C"), record(" C")], 6),
         ]
@@ -93,6 +93,9 @@ def test_daily_runs_publish_sound_snapshots_and_say_why_not_the_others(spark, in
         (5, "invalid_record"),
         (6, "repeated_key"),
     ]
+    pages = read_table(spark, out_dir, "quarantine_pages")
+    assert tuples(pages, "request_id", "faults") == [(4, "failed"), (6, "malformed")]
+    assert all("key=***" in url for url in column(pages, "url"))
     offenders = read_table(spark, out_dir, "quarantine_feed").where("snapshot_id > 3")
     assert tuples(offenders, "transaction_id", "faults") == [
         *[("C", "transaction_id:repeated_key")] * 2,

@@ -157,7 +157,7 @@ def test_a_database_table_with_other_columns_is_refused(spark, database):
 def test_database_errors_hold_no_password(spark):
     # The credentials are made up for the test.
     database = Database("jdbc:unknown://db.invalid/x?password=made-up-1", "loader", "made-up-2")
-    with pytest.raises(DatabaseError, match="No suitable driver") as refusal:
+    with pytest.raises(DatabaseError, match="jdbc:unknown") as refusal:
         DatabaseTable(spark, database).ensure()
     assert "made-up" not in str(refusal.value) + repr(database)
     assert refusal.value.__suppress_context__
