@@ -1,6 +1,8 @@
 """Full refreshes: a sound snapshot replaces the whole table, and any other changes nothing."""
 
 import logging
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from snapledger.contract import TRANSACTIONS, TableContract
 from snapledger.functions.numbers import sum_money
 from snapledger.operators.conform import check_text, check_wire
-from snapledger.operators.snapshots import in_snapshot_order, only_snapshots, snapshot_ids
+from snapledger.operators.snapshots import only_snapshots, snapshot_ids
 from snapledger.plans.quarantine import quarantine
 from snapledger.plans.target import target_table
 from snapledger.quality.audit import Audit, audit_snapshots
@@ -20,6 +22,11 @@ from snapledger.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+_REFRESH_LOG_COLUMNS = (
+    "snapshot_id bigint, published boolean, live_snapshot_id bigint, table_rows bigint, "
+    "table_total decimal(20,2)"
+)
+
 
 def live_snapshot(table: Table) -> int | None:
     """The snapshot that the table holds, if a refresh put it there."""
@@ -88,30 +95,36 @@ def csv_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh the stored table from each announced snapshot; describe the table after each."""
+    """Refresh the stored table from each announced snapshot, once; log what it held after each."""
     out_dir = output_folder(spark, out_dir)
     table = target_table(spark, out_dir)
     if not table.parts:
         table.replace(STORED_TRANSACTIONS.read(spark, data_dir))
+    handled = Table(spark, f"{out_dir}/refresh_log", _REFRESH_LOG_COLUMNS)
     notices = SNAPSHOT_MANIFESTS.read(spark, data_dir)
-    records = only_snapshots(WIRE_TRANSACTIONS.read(spark, data_dir), snapshot_ids(notices))
-    refresh(table, check_wire(newer_than_live(records, table)), f"{out_dir}/quarantine")
-    return _table_after_each(table, notices.select("snapshot_id").distinct())
+    offered = snapshot_ids(notices.join(handled.read(), "snapshot_id", "left_anti"))
+    if offered:
+        records = only_snapshots(WIRE_TRANSACTIONS.read(spark, data_dir), offered)
+        refresh(table, check_wire(newer_than_live(records, table)), f"{out_dir}/quarantine")
+        handled.append(_table_after_each(table, offered))
+    return handled.read()
 
 
-def _table_after_each(table: Table, offered: DataFrame) -> DataFrame:
-    """For each offered snapshot, measure the version that readers saw once it had been handled."""
+def _table_after_each(table: Table, offered: list[int]) -> DataFrame:
+    """For each offered snapshot, measure the newest version of the table that is not beyond it."""
     held = {version.properties.get("snapshot_id"): version.parts for version in table.history()}
-    events = offered.withColumn("offered", F.lit(True))
-    for snapshot_id, parts in held.items():
-        live = F.lit(snapshot_id).cast("bigint")
-        state = F.struct(
-            live.alias("live_snapshot_id"),
+
+    def live_after(snapshot_id: int) -> int | None:
+        return max((live for live in held.keys() - {None} if live <= snapshot_id), default=None)
+
+    def measure(live: int | None, snapshots: list[int]) -> DataFrame:
+        state = table.read(held.get(live, {})).agg(
+            F.lit(live).cast("bigint").alias("live_snapshot_id"),
             F.count("*").alias("table_rows"),
             sum_money("total_price").alias("table_total"),
         )
-        measured = table.read(parts).agg(live.alias("snapshot_id"), state.alias("state"))
-        events = events.unionByName(measured, allowMissingColumns=True)
-    after = events.withColumn("state", F.max("state").over(in_snapshot_order())).where("offered")
-    published = F.col("state.live_snapshot_id").eqNullSafe(F.col("snapshot_id"))
-    return after.select("snapshot_id", published.alias("published"), "state.*")
+        return state.withColumn("snapshot_id", F.explode(F.lit(snapshots)))
+
+    states = (measure(live, list(snapshots)) for live, snapshots in groupby(offered, live_after))
+    published = F.equal_null("live_snapshot_id", "snapshot_id")
+    return reduce(DataFrame.union, states).withColumn("published", published)

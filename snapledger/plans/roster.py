@@ -7,6 +7,7 @@ from snapledger.functions.text import fill
 from snapledger.sinks.table import Table
 from snapledger.sources.roster import (
     PERSON,
+    distinct_polls,
     fallback_list,
     parse_polls,
     usable_polls,
@@ -50,7 +51,7 @@ def announce_rosters(
     """
     spark = responses.sparkSession
     rosters = Table(spark, f"{out_dir}/rosters", ROSTER_COLUMNS)
-    unseen = responses.join(rosters.read(), "request_id", "left_anti")
+    unseen = distinct_polls(responses).join(rosters.read(), "request_id", "left_anti")
     rosters.append(with_fallback(parse_polls(unseen), fallback))
 
     messages = Table(spark, f"{out_dir}/messages", _MESSAGE_COLUMNS)

@@ -1,8 +1,8 @@
 SELECT transaction_id,
        snapshot_id,
        record_id,
-       count(*) FILTER (NOT valid) OVER same_key AS refusals,
-       max(snapshot_id) FILTER (valid) OVER same_key AS last_valid_snapshot_id,
+       count(CASE WHEN NOT valid THEN 1 END) OVER same_key AS refusals,
+       max(CASE WHEN valid THEN snapshot_id END) OVER same_key AS last_valid_snapshot_id,
        CASE WHEN last_valid_snapshot_id IS NULL THEN 'never_loaded' ELSE 'stale' END AS state
 FROM ({{checked_records}})
 WHERE transaction_id <> ''

@@ -96,10 +96,10 @@ def far_prices(sales: DataFrame, factor: int = 10, min_sales: int = 5) -> DataFr
     """Rows priced more than `factor` times above or below their product's median."""
     price, median = F.col("price_per_unit"), F.col("median_price")
     priced = sales.where(price.isNotNull() & (F.col("product_id") != ""))
-    usual = median_prices(priced).where((F.col("sales") >= min_sales) & (median > 0))
     direction = first_name_where({"high": price > median * factor, "low": price * factor < median})
     return (
-        join_per_key(priced, usual, ["product_id"], weight="sales")
+        join_per_key(priced, median_prices(priced), ["product_id"], weight="sales")
+        .where((F.col("sales") >= min_sales) & (median > 0))
         .select(KEY, "product_id", price, median, direction.alias("direction"))
         .where(F.isnotnull("direction"))
     )

@@ -116,8 +116,7 @@ class Table:
             writer.save(self.locate(folder))
             return {name: folder}
         writer.partitionBy(by).save(self.locate(folder))
-        children = StoragePath(self.spark, self.locate(folder)).child_names()
-        return {child.removeprefix(f"{by}="): f"{folder}/{child}" for child in children}
+        return {part.removeprefix(f"{folder}/{by}="): part for part in self._folders_in(folder)}
 
     def publish(self, parts: Parts, **properties: Any) -> None:
         """Make `parts` the whole table, in one step."""
@@ -171,14 +170,21 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Data folders that this version does not need, for a retention policy to remove."""
-        used = {folder.split("/")[1] for folder in self.parts.values() if _is_own(folder)}
-        writes = StoragePath(self.spark, f"{self.path}/data").child_names()
-        return [self.locate(f"data/{name}") for name in writes if name not in used]
+        used, unused = set(self.parts.values()), []
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        for write in self._folders_in("data"):
+            pieces = self._folders_in(write) if write in partly_used else [write]
+            unused += [self.locate(folder) for folder in pieces if folder not in used]
+        return unused
 
     def locate(self, folder: str) -> str:
         """The full path of a part's folder."""
         return f"{self.path}/{folder}" if _is_own(folder) else folder
 
+    def _folders_in(self, folder: str) -> list[str]:
+        names = StoragePath(self.spark, f"{self.path}/{folder}").child_names()
+        return [f"{folder}/{name}" for name in names]
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).options(**self.read_options)
 

@@ -17,7 +17,6 @@ from snapledger.errors import MissingSettings
 from snapledger.functions.answers import MASK, mask_api_key, succeeded
 from snapledger.operators.keys import last_per_key
 from snapledger.sinks.table import Table
-from snapledger.sources.responses import distinct_attempts
 from snapledger.sources.tables import FEED_RESPONSES, ROSTER_RESPONSES
 from snapledger.workspace import materialize
 
@@ -111,9 +110,8 @@ def replay_transport(responses: DataFrame) -> Transport:
     """Answer from the log of an earlier fetch. An attempt that it does not hold gives no row."""
 
     def transport(requests: DataFrame, attempt: Attempt) -> DataFrame:
-        recorded = responses.where(F.col("attempt") == attempt.number)
-        asked = recorded.join(requests, "request_id", "left_semi")
-        return distinct_attempts(asked, *asked.drop("request_id", "attempt").columns)
+        recorded = responses.where(F.col("attempt") == attempt.number).distinct()
+        return recorded.join(requests, "request_id", "left_semi")
 
     return transport
 

@@ -14,6 +14,11 @@ POLL_COLUMNS = ("request_id", "source_id", "fetched_at")
 POLL_ORDER = ("fetched_at", "request_id")
 
 
+def distinct_polls(responses: DataFrame) -> DataFrame:
+    """Each poll once, however often it was landed, with its `status` and `body`."""
+    return responses.select(*POLL_COLUMNS, "status", "body").distinct()
+
+
 def parse_polls(responses: DataFrame) -> DataFrame:
     """One row per poll: its POLL_COLUMNS, `number`, `people`, and a `fault` unless it is usable.
 
@@ -21,8 +26,7 @@ def parse_polls(responses: DataFrame) -> DataFrame:
     the list, and an empty list is usable.
     """
     body = F.col("body")
-    polls = responses.select(*POLL_COLUMNS, "status", "body").distinct()
-    typed = polls.withColumn(
+    typed = distinct_polls(responses).withColumn(
         "typed", F.when(succeeded() & _is_one_object(body), from_strict_json(body, ENVELOPE))
     )
     no_list = F.isnotnull("typed") & F.isnull("typed.people")

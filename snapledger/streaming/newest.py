@@ -68,7 +68,7 @@ class NewestByKey:
             touched = self._months_touched_by(arrived)
             held = self.table.read().where(F.col("month").isin(touched))
             merged = self._newest(held.unionByName(arrived))
-        parts = self.table.stage(merged.hint("rebalance", "month"))
+        parts = self.table.stage(merged)
         return Merge(touched | set(map(int, parts)), parts)
 
     def publish(self, merge: Merge) -> None:

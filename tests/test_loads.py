@@ -1,6 +1,7 @@
 """The batch loads: what they leave behind after a refusal, a stop or a second run."""
 
 import logging
+import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -184,6 +185,18 @@ def test_a_full_refresh_stopped_midway_holds_a_whole_snapshot_and_goes_on(spark,
     assert column(read_table(spark, out_dir, "quarantine"), "faults") == ["transaction_id:missing"]
 
 
+def test_a_full_refresh_goes_on_after_unused_folders_are_removed(spark, inputs, out_dir):
+    snapshots = {1: [record("A")], 2: [record("B")], 3: [record(None)]}
+    folder = inputs(wire_transactions=wire(snapshots), snapshot_manifests=notices(1, 2))
+    full_refresh(spark, folder, out_dir)
+    unused = Table.open(spark, f"{out_dir}/transactions").unused_folders()
+    assert [Path(path).name for path in unused].count("snapshot_id=1") == 1
+    for path in unused:
+        shutil.rmtree(path)
+    inputs(snapshot_manifests=notices(3))
+    assert column(full_refresh(spark, folder, out_dir), "live_snapshot_id") == [1, 2, 2]
+
+
 def test_publishing_to_a_database_twice_equals_once(spark, inputs):
     unsound = dict.fromkeys([2, 3, 4], [record(), record()])
     folder = inputs(
