@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from snapledger import catalog
 from snapledger.contract import TRANSACTIONS
 from snapledger.errors import MissingSettings, SnapshotRefused
-from snapledger.operators.projections import PREVIEW_ROWS
 from snapledger.operators.snapshots import snapshot_ids
+from snapledger.plans.conversions import PREVIEW_ROWS
 from snapledger.plans.daily import DailyRun, todays_run_id
 from snapledger.plans.database_load import mirror
 from snapledger.plans.extract import extract_snapshots, staging_export

@@ -1 +1 @@
-"""The batch jobs: set-up, extract, full and incremental loads, and the two daily runs."""
+"""The batch jobs: set-up, extract, conversions, loads, exports and the two daily runs."""

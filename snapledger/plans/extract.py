@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.operators.conform import recompute_totals
-from snapledger.operators.projections import PREVIEW_ROWS
 from snapledger.operators.snapshots import only_snapshots
+from snapledger.plans.conversions import PREVIEW_ROWS
 from snapledger.sinks.csv_export import CsvExport
 from snapledger.sources.json_records import answer_fault, scan_json
 from snapledger.sources.responses import delivered_pages, request_counts, without_api_keys

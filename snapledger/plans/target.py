@@ -1,4 +1,4 @@
-"""The target table: set it up, insert into it and read it back."""
+"""The target table: set it up, insert into it, read it back and export it."""
 
 import logging
 from functools import reduce
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.contract import TRANSACTIONS, ColumnInfo, TableContract
+from snapledger.sinks.csv_export import export_csv
 from snapledger.sinks.database import DatabaseTable
 from snapledger.sinks.table import Table
 from snapledger.sources.tables import STORED_TRANSACTIONS
@@ -66,3 +67,11 @@ def ensure_table(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     listing = pa.Table.from_pylist([column._asdict() for column in set_up(table)])
     table_rows = table.read().agg(F.count("*")).scalar()
     return spark.createDataFrame(listing, _LISTING).withColumn("table_rows", table_rows)
+
+
+def csv_sink(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Export the stored table as CSV and return the files read back as text."""
+    path = f"{output_folder(spark, out_dir)}/transactions_csv"
+    return export_csv(STORED_TRANSACTIONS.read(spark, data_dir), path, single_file).read_text()

@@ -5,8 +5,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from snapledger.operators.conform import trim_text
 from snapledger.sinks.table import Table
-from snapledger.sources.tables import STORED_TRANSACTIONS
-from snapledger.workspace import output_folder
 
 # A file with line breaks in quotes cannot be split among tasks, so files are kept to a task's size.
 RECORDS_PER_FILE = 1_000_000
@@ -63,11 +61,3 @@ def export_csv(rows: DataFrame, path: str, single_file: bool = False) -> CsvExpo
     export = CsvExport(rows.sparkSession, path, rows.schema, single_file=single_file)
     export.replace(rows)
     return export
-
-
-def csv_sink(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
-) -> DataFrame:
-    """Export the stored table as CSV and return the files read back as text."""
-    path = f"{output_folder(spark, out_dir)}/transactions_csv"
-    return export_csv(STORED_TRANSACTIONS.read(spark, data_dir), path, single_file).read_text()

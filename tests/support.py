@@ -153,7 +153,9 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
         if table.name in tables or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
             rows = arrow_table(tables.get(table.name, []), table.columns)
-            pq.write_table(rows, path / f"{uuid4().hex}.parquet")
+            # A running stream must not see half a file.
+            pq.write_table(rows, path / "_landing")
+            (path / "_landing").rename(path / f"{uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -173,7 +175,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def dicts(rows) -> list[dict]:
-    return (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()
+    return _as_arrow(rows).to_pylist()
 
 
 def tuples(rows, *columns: str) -> list[tuple]:
@@ -217,7 +219,12 @@ def plans_written():
 
 def assert_same_rows(actual, expected) -> None:
     """Equal as multisets of rows, with NaN equal to NaN and doubles compared to ten digits."""
-    got, wanted = (Counter(map(_comparable, dicts(rows))) for rows in (actual, expected))
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
+    assert actual.column_names == expected.column_names
+    got, wanted = (
+        Counter(zip(*(map(_comparable, values.to_pylist()) for values in table.columns)))
+        for table in (actual, expected)
+    )
     assert got == wanted, f"extra: {list(got - wanted)[:3]}\nmissing: {list(wanted - got)[:3]}"
 
 
@@ -269,6 +276,10 @@ def _publishing_through(stopping_publish):
             yield
 
 
+def _as_arrow(rows) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
 def _as_text(body) -> str | None:
     return body if body is None or isinstance(body, str) else json.dumps(body)
 

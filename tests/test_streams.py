@@ -1,5 +1,7 @@
 """Arrival order, batch boundaries, stops and restarts must not change what a stream ends with."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -79,6 +81,22 @@ def test_shuffled_batches_with_stops_give_the_result_of_one_batch(spark, inputs,
     assert Table.open(spark, f"{out_dir}/{published}").version == version
 
 
+def test_a_running_stream_takes_up_files_as_they_land(spark, inputs, out_dir):
+    folder = inputs(wire_transactions=wire({1: [record("A")]}))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_upsert, spark, folder, out_dir, Pace(every="1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            inputs(wire_transactions=wire({2: [record("B")]}))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert keys(job.result()) == ["A", "B"]
+
+
 def test_a_late_notice_never_brings_back_an_older_snapshot(spark, inputs, out_dir):
     snapshots = {1: [record("A")], 2: [record("B")], 3: [record(None)], 5: [record("unfinished")]}
     folder = inputs(wire_transactions=wire(snapshots), snapshot_manifests=notices(2))
