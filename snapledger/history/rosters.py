@@ -63,10 +63,11 @@ def daily_occupancy(polls: DataFrame) -> DataFrame:
     """People aboard each craft in each source's last poll of a UTC day."""
     dated = polls.withColumn("poll_date", utc_date("fetched_at"))
     last = last_per_key(dated, ["source_id", "poll_date"], POLL_ORDER)
-    agrees = (F.col("number") == F.array_size("people")).alias("count_agrees")
     _, craft = _name_and_craft(F.col("seat"))
     return (
-        last.select("source_id", "poll_date", agrees, F.explode(_seats()).alias("seat"))
+        # Compared beside the explode, the whole list would be copied into each person's row.
+        last.withColumn("count_agrees", F.col("number") == F.array_size("people"))
+        .withColumn("seat", F.explode(_seats()))
         .groupBy("source_id", "poll_date", craft, "count_agrees")
         .agg(F.count("*").alias("aboard"))
         .select("source_id", "poll_date", "craft", "aboard", "count_agrees")

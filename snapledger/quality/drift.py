@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapledger.contract import TRANSACTIONS, TableContract
 from snapledger.functions.answers import STRING_TAG, from_strict_json, tag_strings
+from snapledger.functions.hints import evaluated_once
 from snapledger.functions.text import first_name_where
 from snapledger.operators.joins import join_per_key
 from snapledger.operators.snapshots import snapshot_sequence
@@ -34,14 +35,12 @@ def field_census(pages: DataFrame, contract: TableContract = TRANSACTIONS) -> Da
         )
         .agg(F.count("*").alias("records"))
     )
-    later_names = F.slice("names", F.col("pos") + 2, F.array_size("names"))
     counts = (
-        shapes.select("*", F.posexplode("names").alias("pos", "tagged_name"))
-        .where(~F.array_contains(later_names, F.col("tagged_name")))
+        _last_of_each_name(shapes)
         .groupBy(
             "snapshot_id",
             F.substr("tagged_name", F.lit(len(STRING_TAG) + 1)).alias("field_name"),
-            _json_type(F.substring("initials", F.col("pos") + 1, 1)).alias("json_type"),
+            _json_type(F.col("initial")).alias("json_type"),
         )
         .agg(F.sum("records").alias("record_count"))
     )
@@ -92,6 +91,23 @@ def snapshot_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame
     return mix_distances(WIRE_TRANSACTIONS.read(spark, data_dir))
 
 
+def _last_of_each_name(shapes: DataFrame) -> DataFrame:
+    """A row for each `tagged_name` of a shape, with the `initial` of its last value."""
+
+    def field_at(name: Column, pos: Column) -> Column:
+        initial = F.get("initials", pos).alias("initial")
+        return F.struct(name.alias("tagged_name"), pos.alias("pos"), initial)
+
+    def is_last(field: Column, place: Column) -> Column:
+        return ~F.equal_null(field["tagged_name"], F.get("fields", place + 1)["tagged_name"])
+
+    return (
+        shapes.withColumn("initials", evaluated_once(F.split("initials", "")))
+        .withColumn("fields", evaluated_once(F.sort_array(F.transform("names", field_at))))
+        .select("snapshot_id", "records", F.inline(F.filter("fields", is_last)))
+    )
+
+
 def _json_type(initial: Column) -> Column:
     """The type of a JSON value, from its first character once strings are tagged."""
     initials = {"string": STRING_TAG, "boolean": "tf", "null": "n", "array": "[", "object": "{"}

@@ -159,9 +159,17 @@ class Table:
         self.replace(self.read().hint("rebalance", *by), **self.properties)
 
     def start_from(self, parquet_path: str) -> None:
-        """Let a table that never held rows begin with existing files, without copying them."""
-        if not self.parts:
-            self.publish({"start": StoragePath(self.spark, parquet_path).qualified()})
+        """Let a table that never held rows begin with existing files, which must then stay.
+
+        They are only copied if they are partitioned, since one scan cannot mix two layouts.
+        """
+        if self.parts:
+            return
+        files = StoragePath(self.spark, parquet_path)
+        if files.is_partitioned():
+            self.replace(self.spark.read.schema(self.schema).parquet(parquet_path))
+        else:
+            self.publish({"start": files.qualified()})
 
     def history(self) -> list[Version]:
         """All versions, oldest first. Their rows stay readable through `read(version.parts)`."""

@@ -12,7 +12,7 @@ from snapledger.storage import StoragePath
 
 @dataclass(frozen=True)
 class InputTable:
-    """A Parquet file, or a folder of them, called `<name>.parquet` in the input folder."""
+    """A Parquet file or folder, partitioned or not, called `<name>.parquet` in the input folder."""
 
     name: str
     columns: str
@@ -21,7 +21,7 @@ class InputTable:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.columns).parquet(self.path(data_dir))
+        return self._in_order(spark.read.schema(self.columns).parquet(self.path(data_dir)))
 
     def read_spread(self, spark: SparkSession, data_dir: str, by: str) -> DataFrame:
         """Read for costly work on each row: spread `by` a unique column, if cores would idle.
@@ -34,9 +34,16 @@ class InputTable:
 
     def stream(self, spark: SparkSession, data_dir: str, **options) -> DataFrame:
         """Follow the table as files land. `options` go to the file source."""
-        # The file source refuses the path of a single file, but takes a pattern that matches it.
-        pattern = f"{data_dir}/{{{self.name}}}.parquet"
-        return spark.readStream.schema(self.columns).options(**options).parquet(pattern)
+        path = self.path(data_dir)
+        if not StoragePath(spark, path).is_folder():
+            # The file source refuses a single file, but takes a pattern that matches it.
+            path = f"{data_dir}/{{{self.name}}}.parquet"
+        reader = spark.readStream.schema(self.columns).options(**options)
+        return self._in_order(reader.parquet(path))
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        """Spark moves the columns that a table is partitioned by to the end."""
+        return rows.select(StructType.fromDDL(self.columns).names)
 
 
 def column_list(schema: StructType) -> str:

@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_VISIBLE = "[!._]*"
+
 
 class StoragePath:
     """A file or folder on the file system that its scheme names."""
@@ -17,6 +19,13 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
+    def is_partitioned(self) -> bool:
+        """Whether this is a folder of `column=value` folders."""
+        return self.is_folder() and len(self._entries_like("*=*")) > 0
+
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
@@ -26,11 +35,11 @@ class StoragePath:
 
     def child_names(self) -> list[str]:
         """The sorted names in this folder, without hidden files and markers."""
-        return [entry.getPath().getName() for entry in self._visible_entries()]
+        return [entry.getPath().getName() for entry in self._entries_like(_VISIBLE)]
 
     def last_child_name(self) -> str | None:
         """The highest name in a folder of numbered files, without fetching all the others."""
-        entries = self._visible_entries()
+        entries = self._entries_like(_VISIBLE)
         return entries[-1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
@@ -52,9 +61,9 @@ class StoragePath:
             self._fs.delete(draft, False)
             raise FileExistsError(self.qualified())
 
-    def _visible_entries(self):
+    def _entries_like(self, pattern: str):
         """Unlike a plain listing, a pattern match comes back sorted."""
-        return self._fs.globStatus(self._path_class(self._path, "[!._]*")) or []
+        return self._fs.globStatus(self._path_class(self._path, pattern)) or []
 
 
 class TemporaryFolder(StoragePath):

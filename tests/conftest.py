@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from snapledger.session import build_session
+from snapledger.sources.tables import INPUT_TABLES
 from tests import awkward
 from tests.support import write_inputs
 
@@ -56,6 +57,18 @@ def odd_rows(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("odd_rows"), **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def odd_rows_partitioned(spark, odd_rows, tmp_path_factory) -> str:
+    """The same rows as a large installation keeps them: in a folder per snapshot, day or source."""
+    folder = str(tmp_path_factory.mktemp("partitioned"))
+    for table in INPUT_TABLES:
+        rows = table.read(spark, odd_rows)
+        candidates = ("snapshot_id", "transaction_date", "source_id", "pos")
+        by = next(name for name in candidates if name in rows.columns)
+        rows.write.partitionBy(by).parquet(table.path(folder))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def no_rows(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("no_rows"))

@@ -43,6 +43,22 @@ def test_odd_rows_without_broadcasts_cross_joins_or_python(spark, odd_rows, name
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "append_new_transactions",
+        "csv_sink",
+        "csv_table_load",
+        "full_refresh",
+        "stream_current_roster",
+        "stream_upsert",
+        "transactions_flow",
+    ],
+)
+def test_partitioned_tables(spark, odd_rows, odd_rows_partitioned, name):
+    assert_same_rows(JOBS[name](spark, odd_rows_partitioned), run_sql(load_sql(name), odd_rows))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(spark, no_rows, name):
     actual = JOBS[name](spark, no_rows).toArrow()

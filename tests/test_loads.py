@@ -27,7 +27,7 @@ from snapledger.plans.steps import Retries
 from snapledger.quality.gates import enforce_quality
 from snapledger.sinks.database import DatabaseTable, embedded_database
 from snapledger.sinks.table import Table
-from snapledger.sources.tables import FEED_RESPONSES, STORED_COLUMNS
+from snapledger.sources.tables import FEED_RESPONSES, STORED_COLUMNS, STORED_TRANSACTIONS
 from tests import awkward
 from tests.support import (
     HEADER,
@@ -254,6 +254,14 @@ def test_a_stopped_append_inserts_no_key_twice(spark, changes, out_dir):
     assert column(read_table(spark, out_dir, "transactions"), "quantity") == [1, 3, 3, 3]
 
 
+def test_a_table_that_started_from_partitioned_files_reads_whole_after_an_append(
+    spark, odd_rows_partitioned, out_dir
+):
+    appended = append_new_transactions(spark, odd_rows_partitioned, out_dir)
+    stored = STORED_TRANSACTIONS.read(spark, odd_rows_partitioned)
+    assert_same_rows(read_table(spark, out_dir, "transactions"), stored.union(appended))
+
+
 def test_a_backfill_rewrites_only_the_covered_days(spark, inputs, out_dir):
     stored = [sale("A", transaction_date=date(2025, 3, 1)), sale("B"), sale("C")]
     folder = inputs(

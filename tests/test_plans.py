@@ -42,6 +42,20 @@ def test_conversions_need_no_shuffle(spark, tiny, name):
     assert "Exchange" not in plan_of(jobs()[name](spark, tiny))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["craft_occupancy", "csv_scan", "fan_out", "json_scan", "payload_schema_drift", "roster_stays"],
+)
+def test_a_list_is_not_copied_into_the_row_of_each_element(spark, tiny, name):
+    with plans_written() as plans:
+        result = jobs()[name](spark, tiny)
+    plan = "".join([*plans, plan_of(result)])
+    generators = re.findall(r"\) Generate.*\n.*\nArguments: (.*), \[(.*)\], false, \[", plan)
+    carried = [columns for call, columns in generators if not call.startswith("explode(array(")]
+    lists = r"\b(body|content|_lines|people|aboard|seats|names|fields)#"
+    assert carried and not re.search(lists, " ".join(carried))
+
+
 def test_staged_files_are_shuffled_only_if_they_are_too_few_splits(spark, tiny):
     assert "Exchange" in plan_of(staged_records(spark, tiny))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
