@@ -65,8 +65,8 @@ def valid_rows(checked: DataFrame, *carried: str) -> DataFrame:
 
 def invalid_records(checked: DataFrame) -> DataFrame:
     """The other records as they came, with their `faults`."""
-    judged = checked.drop("stored").withColumn("faults", evaluated_once(F.col("faults")))
-    return judged.where(~is_valid())
+    records = checked.drop("stored").withColumn("faults", evaluated_once(F.col("faults")))
+    return records.where(~is_valid())
 
 
 def _check(records: DataFrame, contract: TableContract, from_text: bool) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snapledger.errors import QualityCheckFailed
 from snapledger.functions.text import first_name_where
 from snapledger.operators.conform import check_wire
-from snapledger.operators.snapshots import in_snapshot_order, snapshot_ids
+from snapledger.operators.snapshots import in_snapshot_order, only_snapshots
 from snapledger.plans.database_load import mirror
 from snapledger.plans.extract import extract_snapshots, staging_export, unusable_pages
 from snapledger.plans.quarantine import quarantine
@@ -21,7 +21,6 @@ from snapledger.plans.steps import Retries, run_steps
 from snapledger.plans.target import set_up, target_table
 from snapledger.quality.audit import snapshot_verdicts
 from snapledger.quality.gates import enforce_quality
-from snapledger.session import side_by_side
 from snapledger.settings import require
 from snapledger.sinks.database import Database, DatabaseTable
 from snapledger.sinks.table import Table, save_table
@@ -67,12 +66,9 @@ class DailyRun:
 
     def extract(self) -> None:
         due = newer_than_live(self.feed(), self.table())
-        pages = f"{self.out_dir}/quarantine_pages"
-        side_by_side(
-            self.spark,
-            lambda: extract_snapshots(due, staging_export(self.spark, self.run_dir)),
-            lambda: quarantine(unusable_pages(due), pages, snapshot_ids(due)),
-        )
+        extracted = extract_snapshots(due, staging_export(self.spark, self.run_dir))
+        pages = unusable_pages(only_snapshots(due, extracted.damaged_ids))
+        quarantine(pages, f"{self.out_dir}/quarantine_pages", extracted.snapshot_ids)
 
     def load(self) -> None:
         staged = staging_export(self.spark, self.run_dir).read()

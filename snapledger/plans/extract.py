@@ -19,10 +19,11 @@ log = logging.getLogger(__name__)
 
 
 class Extracted(NamedTuple):
-    """The snapshots that were fetched in full, and how many records they hold."""
+    """The snapshots fetched in full, their records, and those with a failed or malformed page."""
 
     snapshot_ids: list[int]
     record_count: int
+    damaged_ids: list[int]
 
 
 def staging_export(spark: SparkSession, folder: str, single_file: bool = False) -> CsvExport:
@@ -37,16 +38,18 @@ def extract_snapshots(responses: DataFrame, staging: CsvExport) -> Extracted:
     Totals are recomputed and nothing is checked or dropped. A snapshot with a failed request is
     left out whole, since loading the rest of it would delete the missing page's transactions.
     """
-    complete = []
+    complete, incomplete = [], []
     for snapshot_id, requests, failed in request_counts(responses).collect():
         if failed:
             log.warning("snapshot %d: %d of %d requests failed", snapshot_id, failed, requests)
+            incomplete.append(snapshot_id)
         else:
             complete.append(snapshot_id)
 
     records = recompute_totals(scan_json(delivered_pages(only_snapshots(responses, complete))))
     written = Observation()
-    staging.replace(records.observe(written, F.count("*").alias("records")))
+    malformed = F.collect_set(F.when(F.col("malformed"), F.col("snapshot_id"))).alias("malformed")
+    staging.replace(records.observe(written, F.count("*").alias("records"), malformed))
     record_count = written.get["records"]
     for snapshot_id in complete:
         if str(snapshot_id) not in staging.parts:
@@ -54,7 +57,8 @@ def extract_snapshots(responses: DataFrame, staging: CsvExport) -> Extracted:
     log.info("staged %d records in %s", record_count, ", ".join(staging.folders()))
     for record in staging.read().take(PREVIEW_ROWS):
         log.info("sample: %s", record.asDict())
-    return Extracted(sorted(complete), record_count)
+    damaged = sorted([*incomplete, *written.get["malformed"]])
+    return Extracted(sorted(complete), record_count, damaged)
 
 
 def unusable_pages(responses: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def delivered_pages(responses: DataFrame) -> DataFrame:
 
 
 def request_counts(responses: DataFrame) -> DataFrame:
-    """(snapshot_id, requests, failed_requests), each request judged by its last attempt.
+    """(snapshot_id, requests, failed_requests), each request counted by its last attempt.
 
     No body is read.
     """

@@ -24,8 +24,8 @@ def handle_notices(notices: DataFrame, records: DataFrame, out_dir: str) -> None
     The verdicts are recorded last, so a stop before that repeats the work and changes nothing.
     """
     spark = records.sparkSession
-    judged = verdict_table(spark, out_dir)
-    offered = snapshot_ids(notices.join(judged.read(), "snapshot_id", "left_anti"))
+    handled = verdict_table(spark, out_dir)
+    offered = snapshot_ids(notices.join(handled.read(), "snapshot_id", "left_anti"))
     if not offered:
         return
     checked = check_wire(only_snapshots(records, offered))
@@ -33,7 +33,7 @@ def handle_notices(notices: DataFrame, records: DataFrame, out_dir: str) -> None
     audit = refresh(table, checked, f"{out_dir}/quarantine", newest_only=True)
     refusals = [audit.refusals.get(snapshot_id, "empty") for snapshot_id in offered]
     verdicts = pa.table({"snapshot_id": offered, "refusal": pa.array(refusals, pa.string())})
-    judged.append(spark.createDataFrame(verdicts))
+    handled.append(spark.createDataFrame(verdicts))
 
 
 def snapshot_refresh(

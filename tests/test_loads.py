@@ -143,7 +143,7 @@ def test_the_extract_stages_a_folder_per_fully_fetched_snapshot(spark, out_dir,
     with caplog.at_level(logging.INFO, "snapledger"):
         extracted = extract_snapshots(frame(spark, rows, FEED_RESPONSES.columns), staging)
 
-    assert extracted == ([1, 2], 7)
+    assert extracted == ([1, 2], 7, [3])
     assert caplog.text.count("sample: ") == 5
     (file,) = Path(staging.folders()[1]).glob("*.csv")
     line = "T1,7,P42,Garden,3,19.99,card,2025-03-02,Chile,false,59.97"

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from snapledger import TRANSACTIONS, Field, Kind, TableContract
@@ -146,6 +147,15 @@ def test_a_failed_database_swap_keeps_the_old_rows(spark, database):
     assert keys(table.read()) == ["C"]
 
 
+def test_rows_that_a_repeated_task_staged_twice_reach_the_database_once(spark, database):
+    table, save = DatabaseTable(spark, database), DataFrameWriter.save
+    table.ensure()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "save", lambda writer: [save(writer), save(writer)])
+        table.replace(sales(spark, sale("A"), sale("B")))
+    assert keys(table.read()) == ["A", "B"]
+
+
 def test_a_database_table_with_other_columns_is_refused(spark, database):
     other = TableContract(TRANSACTIONS.name, "id", (Field("id", Kind.INTEGER),))
     columns = DatabaseTable(spark, database, other).ensure()
