@@ -66,7 +66,7 @@ class ReturnModel:
         odds_factor = F.exp(F.coalesce("log_odds", F.lit(0.0)))
         raised = F.col("expected") * odds_factor
         probability = raised / (raised + 1 - F.col("expected"))
-        scored = join_per_key(rows, known, ["user_id"], weight="scored", how="left")
+        scored = join_per_key(rows, known, ["user_id"], "scored", how="left", spread_by=[KEY])
         return scored.select(KEY, probability.alias("return_probability"))
 
 
@@ -115,4 +115,4 @@ def _with_expected(rows: DataFrame, regression: LogisticRegressionModel) -> Data
     cells = rows.groupBy(*_TRAITS).agg(F.count("*").alias("alike"))
     expected = vector_to_array("probability")[1].alias("expected")
     answers = regression.transform(_features(cells)).select(*_TRAITS, "alike", expected)
-    return join_per_key(rows, answers, _TRAITS, weight="alike")
+    return join_per_key(rows, answers, _TRAITS, weight="alike", spread_by=[KEY])

@@ -46,7 +46,7 @@ def deviations(sales: DataFrame) -> DataFrame:
         habits = write_intermediate(_habits(logged, owner, signals))
         usual = habits.rows.agg(*map(_pooled_variance, signals)).first()
         gaps = {name: _deviation(name, variance) for name, variance in zip(signals, usual)}
-        beside_habit = join_per_key(scored, habits, [owner], weight="sales")
+        beside_habit = join_per_key(scored, habits, [owner], weight="sales", spread_by=[KEY])
         scored = beside_habit.withColumns(gaps).select(logged.columns)
     return scored
 

@@ -20,21 +20,30 @@ def join_per_key(
     on: Sequence[str],
     weight: str,
     how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Attach `per_key`, whose `weight` column says how many of `rows` each key has.
 
     Adaptive execution cannot split a skewed join whose other side is a fresh aggregate. So
     `per_key` is written out and measured: within the session's broadcast limit, `rows` are not
     shuffled at all; beyond it, the hot keys are salted. `how` is "inner" or "left".
+
+    Rows from different tasks are always spread. Columns that vary within a key, named in
+    `spread_by`, also spread the rows of one task, such as those of a file that cannot be split.
     """
     written = per_key if isinstance(per_key, Written) else write_intermediate(per_key)
     if written.files.size_in_bytes() <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(written.rows), list(on), how)
-    return _salted_join(rows, written.rows, list(on), weight, how)
+    return _salted_join(rows, written.rows, list(on), weight, how, spread_by)
 
 
 def _salted_join(
-    rows: DataFrame, per_key: DataFrame, on: list[str], weight: str, how: str
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: list[str],
+    weight: str,
+    how: str,
+    spread_by: Sequence[str],
 ) -> DataFrame:
     pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     (total,) = per_key.agg(F.sum(weight)).first()
@@ -44,7 +53,8 @@ def _salted_join(
     # A null key matches nothing, so such rows may go anywhere.
     unless_hot = F.when(reduce(or_, map(F.isnull, on)), pieces).otherwise(1)
     # The partition number also spreads rows that are exact copies, and a retried task repeats it.
-    salt = F.spark_partition_id() % F.coalesce("_ways", unless_hot)
+    origin = F.spark_partition_id().cast("bigint") + (F.hash(*spread_by) if spread_by else 0)
+    salt = F.pmod(origin, F.coalesce("_ways", unless_hot))
     salted = rows.join(hot, on, "left").withColumn("_salt", salt)
     repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_ways", "_salt")

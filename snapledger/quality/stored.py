@@ -50,7 +50,7 @@ def repeated_purchases(sales: DataFrame) -> DataFrame:
         .where(F.col("group_size") > 1)
     )
     return (
-        join_per_key(hashed, groups, purchase, weight="group_size")
+        join_per_key(hashed, groups, purchase, weight="group_size", spread_by=[KEY])
         .where(F.col(KEY) != F.col("original_id"))
         .select(KEY, "original_id", "group_size", "user_id", "total_price")
     )
@@ -98,7 +98,7 @@ def far_prices(sales: DataFrame, factor: int = 10, min_sales: int = 5) -> DataFr
     priced = sales.where(price.isNotNull() & (F.col("product_id") != ""))
     direction = first_name_where({"high": price > median * factor, "low": price * factor < median})
     return (
-        join_per_key(priced, median_prices(priced), ["product_id"], weight="sales")
+        join_per_key(priced, median_prices(priced), ["product_id"], weight="sales", spread_by=[KEY])
         .where((F.col("sales") >= min_sales) & (median > 0))
         .select(KEY, "product_id", price, median, direction.alias("direction"))
         .where(F.isnotnull("direction"))

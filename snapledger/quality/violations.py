@@ -50,7 +50,7 @@ def key_problems(records: DataFrame, contract: TableContract = TRANSACTIONS) ->
     problems = counts.where(missing | (F.col("record_count") > 1))
     variants = F.count_distinct(F.struct(*(name for name in contract.names if name != key)))
     return (
-        join_per_key(keyed, problems, group, weight="record_count")
+        join_per_key(keyed, problems, group, weight="record_count", spread_by=["record_id"])
         .groupBy(*group, "record_count")
         .agg(variants.alias("variants"), F.min("record_id").alias("first_record_id"))
         .select(

@@ -27,12 +27,13 @@ def largest_task_share(rows) -> float:
 
 
 @pytest.mark.parametrize("hot_key", [-1, None])
-def test_a_join_beyond_the_broadcast_limit_spreads_a_hot_key(spark, hot_key):
+@pytest.mark.parametrize(("tasks", "spread_by"), [(32, []), (1, ["id"])])
+def test_a_join_beyond_the_broadcast_limit_spreads_a_hot_key(spark, hot_key, tasks, spread_by):
     key = F.when(F.col("id") % 3 > 0, F.lit(hot_key)).otherwise(F.col("id"))
-    rows = spark.range(0, 6000, 1, 32).select(key.alias("key"))
+    rows = spark.range(0, 6000, 1, tasks).withColumn("key", key)
     counts = rows.groupBy("key").agg(F.count("*").alias("copies"))
     with session_settings(spark, ON_MANY_TASKS):
-        joined = join_per_key(rows, counts, ["key"], weight="copies", how="left")
+        joined = join_per_key(rows, counts, ["key"], "copies", how="left", spread_by=spread_by)
         assert Counter(column(joined, "copies")) == {1: 2000, hot_key and 4000: 4000}
         assert largest_task_share(joined) < 0.25
 
