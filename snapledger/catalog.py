@@ -3,22 +3,23 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import snapledger
-
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = ("history", "models", "plans", "quality", "reports", "sources", "streaming")
+
 
 def jobs() -> dict[str, Job]:
     """The public functions that need only (spark, data_dir) and return a DataFrame."""
     found = {}
-    for info in pkgutil.walk_packages(snapledger.__path__, f"{snapledger.__name__}."):
-        module = importlib.import_module(info.name)
+    for module in _job_modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == info.name and not name.startswith("_") and _is_job(function):
+            own = function.__module__ == module.__name__
+            if own and not name.startswith("_") and _is_job(function):
                 found[name] = function
     return found
 
@@ -32,6 +33,13 @@ def accepts(job: Job, parameter: str) -> bool:
     return parameter in inspect.signature(job).parameters
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(info.name)
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     parameters = list(signature.parameters.values())

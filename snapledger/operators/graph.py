@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapledger.operators.joins import join_per_key
 from snapledger.session import shuffle_partitions
-from snapledger.workspace import materialize, write_intermediate
+from snapledger.workspace import Written, materialize, write_intermediate
 
 _ITERATIONS_PER_PLAN = 5
 
@@ -15,18 +15,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Edges are moved towards lower nodes until every component is a star, in a number of steps that
     grows only with the logarithm of the longest chain (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014).
+    MapReduce and Beyond", 2014). Edges may repeat. A step's files go once the next is written.
     """
-    edges = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    current = write_intermediate(ordered)
     while True:
-        nodes = write_intermediate(_lowest_neighbours(_both_ways(edges)))
+        nodes = write_intermediate(_lowest_neighbours(_both_ways(current.rows)))
         component = F.least("a", "lowest")
-        unsettled = (F.col("lowest") < F.col("a")) & (F.col("degree") > 1)
+        unsettled = (F.col("lowest") < F.col("a")) & (F.col("lowest") < F.col("highest"))
         if nodes.rows.where(unsettled).isEmpty():
+            current.release()
             return nodes.rows.select(F.col("a").alias("node"), component.alias("component"))
-        around_lower_end = join_per_key(edges, nodes, ["a"], weight="degree")
+        around_lower_end = join_per_key(current.rows, nodes, ["a"], "degree", spread_by=["b"])
         downward = around_lower_end.select(F.col("b").alias("a"), component.alias("b"))
-        edges = materialize(_tie_to_lowest(downward))
+        targets = write_intermediate(_lowest_neighbours(downward))
+        previous, current = current, write_intermediate(_tie_to_lowest(downward, targets))
+        for used in (previous, nodes, targets):
+            used.release()
 
 
 def page_rank(
@@ -78,11 +83,12 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(arcs: DataFrame) -> DataFrame:
-    return arcs.groupBy("a").agg(F.min("b").alias("lowest"), F.count("*").alias("degree"))
+    ends = F.min("b").alias("lowest"), F.max("b").alias("highest")
+    return arcs.groupBy("a").agg(*ends, F.count("*").alias("degree"))
 
 
-def _tie_to_lowest(downward: DataFrame) -> DataFrame:
+def _tie_to_lowest(downward: DataFrame, targets: Written) -> DataFrame:
     """Given arcs from higher to lower nodes, tie each node and its targets to its lowest target."""
-    joined = join_per_key(downward, _lowest_neighbours(downward), ["a"], weight="degree")
+    joined = join_per_key(downward, targets, ["a"], "degree", spread_by=["b"])
     other = F.when(F.col("b") == F.col("lowest"), F.col("a")).otherwise(F.col("b"))
     return joined.select(F.col("lowest").alias("a"), other.alias("b")).distinct()

@@ -50,11 +50,14 @@ class StoragePath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Make the file appear whole or not at all. Raises FileExistsError rather than replace."""
         draft = self._path_class(self._path.getParent(), f".{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):

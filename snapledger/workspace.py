@@ -5,8 +5,11 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
+from io import BytesIO
+from pathlib import Path
 from typing import NamedTuple
 from uuid import uuid4
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,22 +43,29 @@ class Written(NamedTuple):
     """An intermediate result and the files that hold it."""
 
     rows: DataFrame
-    files: StoragePath
+    files: TemporaryFolder
 
     def seen_as(self, rows: DataFrame) -> "Written":
         """The same files, read through `rows`: a filter or a renaming of `self.rows`."""
         return Written(rows, self.files)
 
+    def release(self) -> None:
+        """Remove the files now. Whatever was computed from them must have been written out."""
+        self.files.close()
+
+
+def intermediate_path(spark: SparkSession) -> str:
+    """An unused shared path for files that last until the application ends."""
+    return f"{_intermediates_folder(spark)}/{uuid4().hex}"
+
 
 def write_intermediate(rows: DataFrame) -> Written:
     """Compute `rows` once into shared files, which last until the application ends."""
     spark = rows.sparkSession
-    application = spark.sparkContext.applicationId
-    root = _scoped_folder.get() or _application_folder(application, shared_folder(spark))
-    path = f"{root}/{uuid4().hex}"
+    files = TemporaryFolder(spark, _intermediates_folder(spark))
     # Without dictionaries the write is faster, and the files' size stays a guide to the rows'.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return Written(spark.read.schema(rows.schema).parquet(path), StoragePath(spark, path))
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(files.location)
+    return Written(spark.read.schema(rows.schema).parquet(files.location), files)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,6 +88,31 @@ def intermediates_removed(spark: SparkSession) -> Iterator[None]:
             _scoped_folder.reset(outer)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library on executors that do not have it installed."""
+    _ship_once(spark.sparkContext.applicationId, shared_folder(spark))
+
+
+def _intermediates_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    return _scoped_folder.get() or _application_folder(application, shared_folder(spark))
+
+
+@cache
+def _ship_once(application_id: str, shared: str) -> None:
+    spark, package, content = SparkSession.active(), Path(__file__).parent, BytesIO()
+    if not package.is_dir():
+        # It was imported from an archive, which spark-submit has already sent to the executors.
+        return
+    with ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder = _application_folder(application_id, shared)
+    target = StoragePath(spark, f"{folder}/{package.name}-{uuid4().hex}.zip")
+    target.create(content.getvalue())
+    spark.sparkContext.addPyFile(target.qualified())
+
+
 @cache
 def _application_folder(application_id: str, shared: str) -> str:
     folder = TemporaryFolder(SparkSession.active(), f"{shared}/{_INTERMEDIATES}")
