@@ -8,8 +8,7 @@ from snapledger.llm.cross_entropy import cross_entropy_difference
 from snapledger.llm.decontamination import contamination_report
 from snapledger.llm.embeddings import link_near_duplicates
 from snapledger.llm.language import fit_languages, identify_languages
-from snapledger.llm.pii import find_personal_data, fit_detector, span_digest
-from snapledger.llm.pii_examples import annotated_examples
+from snapledger.llm.pii import find_personal_data, span_digest, standard_detector
 from snapledger.llm.simhash import near_duplicate_groups
 from snapledger.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, held_out
 from snapledger.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -55,8 +54,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list the spans of personal data in every document."""
-    detector = fit_detector(annotated_examples(DOCUMENTS.read(spark, data_dir)))
-    found = find_personal_data(_documents(spark, data_dir), detector)
+    found = find_personal_data(_documents(spark, data_dir), standard_detector(spark))
     return found.select("doc_id", *span_digest(F.col("spans")))
 
 

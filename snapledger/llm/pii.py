@@ -5,15 +5,17 @@ trees judge the others by format and context, and a calibrated threshold per kin
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.hints import evaluated_once
 from snapledger.llm.boosting import BoostedTrees, fit_trees, platt_scaling, threshold_for
 from snapledger.llm.lists import let, running
 from snapledger.llm.pii_candidates import BASE_KINDS, KINDS, candidates, features
+from snapledger.llm.pii_examples import annotated_examples
 from snapledger.llm.training import draw, sigmoid
 
 # In this encoding every code point takes four bytes, so a piece is cut out without a scan.
@@ -120,6 +122,12 @@ def fit_detector(annotated: DataFrame, training: Training = Training()) -> Detec
     return Detector(trees, slope, intercept, tuple(thresholds))
 
 
+@cache
+def standard_detector(spark: SparkSession) -> Detector:
+    """The detector learned from the made-up examples. It depends on no corpus, so it is kept."""
+    return fit_detector(annotated_examples(spark))
+
+
 def find_personal_data(docs: DataFrame, detector: Detector, text_col: str = "text") -> DataFrame:
     """Add `spans`: a list of (kind, start, end, base, chance), in code points, end exclusive.
 

@@ -5,6 +5,8 @@ backtrack far, which keeps long runs of digits or letters linear and off the sta
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -17,10 +19,9 @@ KINDS = (*BASE_KINDS, "national_id", "bank_account", "birth_date", "secret")
 
 _CONTEXT_CHARS = 32
 _LARGEST_FEATURE = 63
-_ALONE_BEFORE, _ALONE_AFTER = r"(?<![A-Za-z0-9])", r"(?![A-Za-z0-9])"
-_SPELLED_AT = r"(?: ?[\[(](?i:at)[\])] ?| (?i:at) )"
-_SPELLED_DOT = r"(?: ?[\[(](?i:dot)[\])] ?| (?i:dot) )"
-_SECRET_NAMES = "password|passwd|passwort|pwd|secret|token|key"
+_BRACKETED_AT = r" ?[\[(](?i:at)[\])] ?"
+_SPELLED_DOT = r"(?: ?[\[(](?i:dot)[\])] ?| dot )"
+_DIGITS = tuple("0123456789")
 
 # Words that announce each kind of personal data, in English, German, French and Spanish.
 CUES = {
@@ -31,7 +32,7 @@ CUES = {
     "national_id": r"ssn|social|\btax|national|steuer|sécu",
     "bank_account": "iban|account|bank|konto|compte|cuenta",
     "birth_date": r"born|birth|\bdob|gebo|geburt|\bnée?\b|naissance|naci",
-    "secret": f"{_SECRET_NAMES}|bearer|auth|passe|contraseña|clave",
+    "secret": "password|passwd|pwd|secret|token|key|bearer|auth|passwort|passe|contraseña|clave",
 }
 # Words that announce numbers which identify no person.
 HARMLESS_CUES = (
@@ -69,62 +70,47 @@ def _is_phone(value: Column) -> Column:
 
 
 class Generator(NamedTuple):
-    """A pattern, and a shorter `hint` that every match contains, so that other texts are skipped.
+    """A pattern, and `hints` of which every match contains one, so that other texts are skipped.
 
     A match that passes `certain` is a base span. The trees decide on all other matches.
     """
 
     kind: str
-    hint: str
+    hints: tuple[str, ...]
     pattern: str
-    certain: Callable[[Column], Column] = lambda value: F.lit(False)
+    certain: Callable[[Column], Column] | None = None
 
 
 GENERATORS = (
     Generator(
         "email",
-        "@",
+        ("@",),
         # A leftmost match starts a run of these characters, or follows the last match at once.
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda value: F.lit(True),
     ),
-    Generator("ip", "[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip),
-    Generator("card", "[0-9]", r"[0-9](?:[ -]?[0-9])++", _is_card),
-    Generator("phone", "[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
+    Generator("ip", _DIGITS, r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip),
+    Generator("card", _DIGITS, r"[0-9](?:[ -]?[0-9])++", _is_card),
+    Generator("phone", ("+",), r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
     Generator(
         "email",
-        r"[\[(](?i:at)[\])]|[\[( ](?i:dot)[\]) ]",
-        rf"(?<![\w.+-])[\w.+-]++{_SPELLED_AT}[\w-]++(?:(?:\.|{_SPELLED_DOT})[\w-]++)++",
-    ),
-    Generator(
-        "ip",
-        ":[0-9A-Fa-f]{0,4}:",
-        r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])",
-    ),
-    Generator("card", "[0-9]", r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])"),
-    Generator(
-        "phone",
-        "[0-9]",
-        r"(?<![\w+])(?:\([0-9]{2,5}\) ?[0-9]|[0-9])(?:[ ./-]?[0-9]){5,}+" + _ALONE_AFTER,
-    ),
-    Generator(
-        "national_id",
-        "[0-9]",
-        _ALONE_BEFORE + "[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}" + _ALONE_AFTER,
+        ("[", "(", " dot "),
+        rf"(?<![\w.+-])[\w.+-]++(?:{_BRACKETED_AT}[\w-]++(?:(?:\.|{_SPELLED_DOT})[\w-]++)++"
+        rf"| at [\w-]++(?:{_SPELLED_DOT}[\w-]++)++)",
     ),
+    Generator("ip", (":",), r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])"),
+    Generator("card", _DIGITS, r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])"),
+    Generator("phone", _DIGITS, r"(?<![\w+])(?:\([0-9]{2,5}\) ?)?[0-9](?:[ ./-]?[0-9]){5,}+(?!\w)"),
+    Generator("national_id", _DIGITS, r"(?<!\w)[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?!\w)"),
     Generator(
         "bank_account",
-        "[0-9]",
-        _ALONE_BEFORE + "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?" + _ALONE_AFTER,
+        _DIGITS,
+        r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)",
     ),
-    Generator(
-        "birth_date",
-        "[0-9]",
-        _ALONE_BEFORE + "[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{1,4}" + _ALONE_AFTER,
-    ),
-    Generator("secret", "[0-9]", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{16,}+"),
-    Generator("secret", "A[KS]IA", _ALONE_BEFORE + "A[KS]IA[A-Z0-9]{16}" + _ALONE_AFTER),
-    Generator("secret", "[:=]", r"""(?<=[:=] ?["']?)[^\s"',;:=]{6,}+"""),
+    Generator("birth_date", _DIGITS, r"(?<!\w)[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{1,4}(?!\w)"),
+    Generator("secret", _DIGITS, r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{16,}+"),
+    Generator("secret", ("AKIA",), r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)"),
+    Generator("secret", (":", "="), r"""(?<=[:=] ?["']?)[^\s"',;:=]{6,}+"""),
 )
 
 
@@ -133,11 +119,17 @@ def candidates(text: Column) -> Column:
 
     `kind` is a place in `KINDS`. Offsets count code points from 0, and the end is exclusive.
     """
-    by_hint = {}
+    by_hints = {}
     for number, generator in enumerate(GENERATORS):
-        by_hint.setdefault(generator.hint, []).append(_matches(text, number, generator))
-    lists = [F.when(text.rlike(hint), F.concat(*found)) for hint, found in by_hint.items()]
-    return F.flatten(F.array_compact(F.array(lists)))
+        values = F.regexp_extract_all(text, F.lit(generator.pattern), 0)
+        matches = F.struct(F.lit(number).alias("generator"), values.alias("values"))
+        by_hints.setdefault(generator.hints, []).append(matches)
+    searched = [
+        F.when(reduce(or_, map(text.contains, hints)), F.array(matches))
+        for hints, matches in by_hints.items()
+    ]
+    found = F.filter(F.flatten(F.array_compact(F.array(searched))), lambda m: F.size(m["values"]) > 0)
+    return F.flatten(F.transform(found, lambda m: _located(text, m["generator"], m["values"])))
 
 
 def features(candidate: Column) -> Column:
@@ -163,7 +155,7 @@ def features(candidate: Column) -> Column:
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
         F.length(F.regexp_extract(F.reverse(value), "[0-9]+", 0)),
         value.rlike(r"^\(?0"),
-        value.rlike("^(?:A[KS]IA|gh[opsu]_|sk[_-]|xox[bp]-)"),
+        value.rlike("^(?:AKIA|gh[opsu]_|sk[_-]|xox[bp]-)"),
         _is_card(value),
         F.coalesce(*own_cue),
         distance_to("|".join(CUES.values())),
@@ -176,16 +168,22 @@ def features(candidate: Column) -> Column:
     return F.array([F.least(column.cast("int"), F.lit(_LARGEST_FEATURE)) for column in described])
 
 
-def _matches(text: Column, number: int, generator: Generator) -> Column:
-    """One generator's candidates. Their offsets follow from the lengths of matches and gaps."""
+def _located(text: Column, number: Column, values: Column) -> Column:
+    """One generator's matches as candidates. Offsets follow from the lengths of matches and gaps."""
+    kind = F.lit([KINDS.index(generator.kind) for generator in GENERATORS])[number]
+    pattern = F.lit([generator.pattern for generator in GENERATORS])[number]
 
-    def describe(values: Column, gaps: Column, ends: Column) -> Column:
+    def is_base(value: Column) -> Column:
+        checks = [F.when(number == n, g.certain(value)) for n, g in enumerate(GENERATORS) if g.certain]
+        return F.coalesce(*checks, F.lit(False))
+
+    def describe(gaps: Column, ends: Column) -> Column:
         return F.transform(
             values,
             lambda value, i: F.struct(
-                F.lit(number).alias("generator"),
-                F.lit(KINDS.index(generator.kind)).alias("kind"),
-                generator.certain(value).eqNullSafe(True).alias("base"),
+                number.alias("generator"),
+                kind.alias("kind"),
+                is_base(value).alias("base"),
                 (ends[i] - F.length(value)).alias("start"),
                 ends[i].alias("end"),
                 value.alias("value"),
@@ -194,12 +192,8 @@ def _matches(text: Column, number: int, generator: Generator) -> Column:
             ),
         )
 
-    def locate(values: Column, gaps: Column) -> Column:
+    def locate(gaps: Column) -> Column:
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return let(running(steps, lambda a, b: a + b), lambda ends: describe(values, gaps, ends))
-
-    def with_gaps(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(text, generator.pattern))
-        return let(gaps, lambda between: locate(values, between))
+        return let(running(steps, add), lambda ends: describe(gaps, ends))
 
-    return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
+    return let(F.split(text, pattern), locate)

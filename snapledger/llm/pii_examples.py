@@ -1,9 +1,8 @@
 """Training texts for the personal-data detector, for users who have no annotated ones.
 
-Each is a made-up value, personal or merely looking so, between words taken from the user's corpus.
-In a format, # is a digit, ^ a capital, ~ a small letter, % a hex digit, & a capital or a digit,
-? any letter or digit, and ! the Luhn check digit. Y, M and D are a year, a month and a day, and
-W is a word of the corpus.
+Each is a made-up value, personal or merely looking so, between ordinary words. In a format, # is a
+digit, ^ a capital, % a hex digit, & a capital or a digit, ? any letter or digit, and ! the Luhn
+check digit. Y, M and D are a year, a month and a day, and W is a word.
 """
 
 import json
@@ -11,24 +10,27 @@ import random
 import string
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.llm.training import bounded_sample, draw
-
 ANNOTATED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
-_SNIPPETS, _SNIPPET_CHARS = 500, 200
+# Everyday words. Some hold a cue by chance, as words in real text do.
+_WORDS = (
+    "the a of and to in is at for with on we our you please today again about morning garden "
+    "weather notice nothing example tomorrow international understanding tell party hostel "
+    "keyboard und der nicht wieder pour avec toujours para como siempre"
+).split()
 _ALPHABETS = {
     "#": string.digits,
     "^": string.ascii_uppercase,
-    "~": string.ascii_lowercase,
     "%": "0123456789abcdef",
     "&": string.ascii_uppercase + "234567",
     "?": string.ascii_letters + string.digits,
     "Y": [str(year) for year in range(1930, 2030)],
     "M": [f"{month:02}" for month in range(1, 13)],
     "D": [f"{day:02}" for day in range(1, 29)],
+    "W": _WORDS,
 }
 
 
@@ -74,34 +76,29 @@ RECIPES = (
 )
 
 
-def annotated_examples(
-    docs: DataFrame, count: int = 8000, seed: int = 0, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """`count` rows of (text, spans), set among the words of 500 short snippets of `docs`."""
-    sample = bounded_sample(docs.select(id_col, text_col), id_col, _SNIPPETS, seed)
-    start = (draw(text_col, seed=seed) * F.length(text_col)).cast("int")
-    snippets = sample.select(F.substring(text_col, start, _SNIPPET_CHARS)).dropna().collect()
-    words = [word for (snippet,) in sorted(snippets) for word in snippet.split()]
-    plain = [word for word in words if not set(word) & set("0123456789@=:")] or ["text"]
-    names = [word for word in plain if word.isascii() and word.isalpha()] or ["name"]
+def annotated_examples(spark: SparkSession, count: int = 8000, seed: int = 0) -> DataFrame:
+    """`count` rows of (text, spans), the same for the same seed."""
     chooser = random.Random(seed)
-    rows = [_example(chooser, plain, _ALPHABETS | {"W": names}) for _ in range(count)]
-    as_json = docs.sparkSession.range(1).select(F.explode(F.split(F.lit("\n".join(rows)), "\n")))
-    return as_json.select(F.inline(F.array(F.from_json("col", ANNOTATED))))
+    examples = F.lit("\n".join(json.dumps(_example(chooser)) for _ in range(count)))
+    lines = spark.range(1).select(F.explode(F.split(examples, "\n")).alias("line"))
+    spread = lines.repartition(spark.sparkContext.defaultParallelism)
+    return spread.select(F.inline(F.array(F.from_json("line", ANNOTATED))))
 
 
-def _example(chooser: random.Random, words: list[str], alphabets: dict) -> str:
+def _example(chooser: random.Random) -> dict:
     recipe = chooser.choice(RECIPES)
     value = ""
     for symbol in chooser.choice(recipe.formats.split("|")):
-        choices = _check_digit(value) if symbol == "!" else alphabets.get(symbol, symbol)
+        choices = _check_digit(value) if symbol == "!" else _ALPHABETS.get(symbol, symbol)
         value += chooser.choice(choices)
-    lead = chooser.choice(recipe.leads.split("|")).replace("W", chooser.choice(alphabets["W"]))
-    before = " ".join([*chooser.choices(words, k=chooser.randrange(7)), lead])
+    lead = chooser.choice(recipe.leads.split("|")).replace("W", chooser.choice(_WORDS))
+    if lead[-2:-1].isalpha() and lead.endswith(" "):
+        lead += chooser.choice(["", "", "is ", "us at "])
+    before = " ".join([*chooser.choices(_WORDS, k=chooser.randrange(7)), lead])
     closing = '"' if lead.endswith('"') else chooser.choice(["", "", "", ".", ",", "!"])
-    after = " ".join([closing, *chooser.choices(words, k=chooser.randrange(5))])
+    after = " ".join([closing, *chooser.choices(_WORDS, k=chooser.randrange(5))])
     span = {"kind": recipe.kind, "start": len(before), "end": len(before) + len(value)}
-    return json.dumps({"text": before + value + after, "spans": [span] if recipe.kind else []})
+    return {"text": before + value + after, "spans": [span] if recipe.kind else []}
 
 
 def _check_digit(number: str) -> str:
