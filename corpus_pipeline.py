@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from snapledger.llm import jobs, pieces
 from snapledger.llm.decontamination import drop_contaminated
-from snapledger.llm.pii import fit_detector, redact
-from snapledger.llm.pii_examples import annotated_examples
+from snapledger.llm.pii import redact, standard_detector
 from snapledger.llm.simhash import drop_near_duplicates
 from snapledger.llm.tables import BENCHMARK, DOCUMENTS
 from snapledger.llm.toxicity import drop_toxic
@@ -35,7 +34,7 @@ def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data with tags, and count `n_chars` anew. A null text has a null count."""
-    redacted = redact(docs, fit_detector(annotated_examples(docs)))
+    redacted = redact(docs, standard_detector(spark))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
