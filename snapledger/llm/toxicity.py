@@ -1,7 +1,7 @@
 """Learn toxicity from confirmed examples and unlabelled text, and score or drop documents.
 
-No text has to be confirmed clean. The loss on clean text is estimated from unlabelled text, less the
-share that the class prior says is toxic, and is never let go negative (Kiryo et al.,
+No text has to be confirmed clean. The loss on clean text is estimated from unlabelled text, less
+the share that the class prior says is toxic, and is never let go negative (Kiryo et al.,
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 """
 
@@ -25,6 +25,10 @@ from snapledger.workspace import materialize
 _STEM_LENGTHS = (4, 5, 6, 7)
 # Rates are per hundred words, of a text that is taken to be this much longer than it is.
 _PADDING_WORDS = 50
+# Unlabelled texts added to every term's count, so that two out of two does not count as certain.
+_DOUBT = 7
+# A text without any telling term stays well on the clean side.
+_HIGHEST_BIAS = -1.0
 
 
 @dataclass(frozen=True)
@@ -34,9 +38,10 @@ class Training:
     max_positives: int = 4000
     max_unlabelled: int = 12_000
     max_terms: int = 2000
-    steps: int = 300
-    rate: float = 0.1
-    decay: float = 1e-4
+    steps: int = 150
+    rate: float = 0.4
+    ridge: float = 3e-6
+    lasso: float = 2e-5
     seed: int = 0
 
 
@@ -113,13 +118,16 @@ def drop_toxic(
 
 
 def risk_slopes(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """How the non-negative risk, with the sigmoid loss, changes with each example's margin."""
-    toxic = sigmoid(margins)
-    as_toxic = confirmed * prior / max(confirmed.sum(), 1)
-    as_clean = ~confirmed / max((~confirmed).sum(), 1) - as_toxic
-    # A negative loss on clean text can only come from overfitting, so that step is walked back.
-    weights = as_clean - as_toxic if as_clean @ toxic >= 0 else -as_clean
-    return weights * toxic * (1 - toxic)
+    """How the non-negative risk, with the logistic loss, changes with each example's margin.
+
+    The risk is `prior * loss(confirmed as toxic) + max(0, loss on clean text)`, and the loss on
+    clean text is `loss(unlabelled as clean) - prior * loss(confirmed as clean)`.
+    """
+    chance = sigmoid(margins)
+    as_toxic = confirmed * prior / confirmed.sum()
+    as_clean = ~confirmed / (~confirmed).sum() - as_toxic
+    clean_loss = as_clean @ np.logaddexp(0, margins)
+    return (clean_loss > 0) * as_clean * chance - as_toxic * (1 - chance)
 
 
 def minimise_risk(
@@ -127,15 +135,16 @@ def minimise_risk(
 ) -> tuple[np.ndarray, float]:
     """(weights, bias). No weight is negative, so that no word can excuse a toxic one."""
     text, term, rate = matrix
-    weights, bias = np.zeros(term.max() + 1), np.array([-2.0])
+    weights, bias = np.zeros(term.max() + 1), np.array([2 * _HIGHEST_BIAS])
     optimizer = Adam([weights, bias])
     for step in range(training.steps):
         margins = np.bincount(text, weights[term] * rate, len(confirmed)) + bias
         slopes = risk_slopes(margins, confirmed, prior)
-        gradient = np.bincount(term, slopes[text] * rate) + training.decay * weights
+        penalty = training.ridge * weights + training.lasso
+        gradient = np.bincount(term, slopes[text] * rate) + penalty
         optimizer.step([gradient, slopes.sum()], training.rate * (1 - step / training.steps))
         np.maximum(weights, 0, out=weights)
-        np.minimum(bias, -1, out=bias)
+        np.minimum(bias, _HIGHEST_BIAS, out=bias)
     return weights, bias.item()
 
 
@@ -158,7 +167,8 @@ def _examples(texts: DataFrame, toxic_ids: DataFrame, training: Training) -> Dat
 
 def _telling_terms(sample: DataFrame, prior: float, limit: int) -> tuple[pd.Index, np.ndarray]:
     """The terms most surely commoner in confirmed texts, and how far each can be trusted."""
-    positives, unlabelled = sample.agg(F.count_if("confirmed"), F.expr("count_if(!confirmed)")).first()
+    confirmed = F.col("confirmed")
+    positives, unlabelled = sample.agg(F.count_if(confirmed), F.count_if(~confirmed)).first()
     if not positives or not unlabelled:
         return pd.Index([], np.int64), np.empty(0)
     counts = map_batches(sample, _term_counts, "term bigint, hits bigint, uses bigint")
@@ -172,13 +182,10 @@ def _telling_terms(sample: DataFrame, prior: float, limit: int) -> tuple[pd.Inde
         summed.where((hits >= 2) & (hits > expected))
         .orderBy(evidence.desc(), "term")
         .limit(limit)
-        .select("term", precision.alias("precision"), evidence.alias("evidence"), "hits", "uses")
+        .select("term", F.pow(precision, 1.5).alias("trust"))
         .toArrow()
     )
-    return pd.Index(best["term"].to_numpy()), best["precision"].to_numpy() ** 2
-
-
-_DOUBT = 5
+    return pd.Index(best["term"].to_numpy()), best["trust"].to_numpy()
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
