@@ -2,22 +2,24 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from snapledger.llm.hamming import MultiIndex, Segment, lowest_reachable
-from snapledger.llm.tasks import map_batches
+from snapledger.llm.tasks import map_batches, text_function
+from snapledger.llm.words import utf8
 from snapledger.operators.graph import connected_components
 from snapledger.operators.joins import join_per_key
 from snapledger.workspace import materialize
 
 BITS = 64
+HASH_SEED = 42
 
-_HALF = BITS // 2
-_WORD = r"[^\x20\x09-\x0D]+"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Fetching and comparing a bucket that a probe has found costs about as much as so many probes.
 _PROBES_PER_MATCH = 10
 
@@ -31,27 +33,11 @@ def fingerprints(
     `shingle_words` is hashed with XXH64. A shorter text is one shingle, and one without words
     has the fingerprint zero.
     """
-    lowered = F.translate(text_col, _CAPITALS, _CAPITALS.lower())
-    texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("bigint").alias("id"),
-        F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"),
+    of_text = text_function(docs.sparkSession, shingle_words, _fingerprints, "bigint")
+    prints = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("bigint").alias("id"), of_text(text_col).alias("fingerprint")
     )
-    count = F.size("words")
-    firsts = F.when(count > 0, F.sequence(F.lit(0), F.greatest(count - shingle_words, F.lit(0))))
-
-    def shingle_hash(first):
-        words = [F.get("words", first + place) for place in range(shingle_words)]
-        return F.xxhash64(F.concat_ws(" ", *words))
-
-    shingles = texts.select("id", F.explode_outer(F.transform(firsts, shingle_hash)).alias("hash"))
-    # Each sum counts two bits at once: bit b in its low half, and bit b + 32 in its high half.
-    votes = [f"sum(shiftrightunsigned(hash, {bit}) & {1 + (1 << _HALF)}L)" for bit in range(_HALF)]
-    counts = [f"({both} & {(1 << _HALF) - 1}L)" for both in votes]
-    counts += [f"shiftright({both}, {_HALF})" for both in votes]
-    majority = " | ".join(
-        f"if(2 * {ones} > count(hash), shiftleft(1L, {bit}), 0L)" for bit, ones in enumerate(counts)
-    )
-    return shingles.groupBy("id").agg(F.expr(majority).alias("fingerprint"))
+    return prints.groupBy("id").agg(F.min("fingerprint").alias("fingerprint"))
 
 
 def exact_index(max_distance: int, count: int, cell_size: int = 256) -> MultiIndex:
@@ -60,8 +46,8 @@ def exact_index(max_distance: int, count: int, cell_size: int = 256) -> MultiInd
     A pair that escapes every table differs in more bits than the radius in each segment. The radii
     are set so that this makes `max_distance + 1` bits. So `count` changes the cost, not the result.
     """
-    if not 0 <= max_distance < _HALF:
-        raise ValueError(f"max_distance must be from 0 to {_HALF - 1}")
+    if not 0 <= max_distance < BITS:
+        raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
 
     def even_parts(total: int, parts: int) -> list[int]:
         return [total // parts + (part < total % parts) for part in range(parts)]
@@ -109,7 +95,7 @@ def near_duplicate_groups(
 
     Fingerprints link when at most `max_distance` bits differ, and groups follow chains of links.
     Texts of any length are read whole. Null, empty and blank ones share the fingerprint zero and
-    so form a group. Rows that repeat an id are one document with the shingles of them all, and
+    so form a group. Rows that repeat an id are one document with their lowest fingerprint, and
     rows without an id are left out. Other columns are ignored, and no rows give no rows.
     """
     grouped = group_fingerprints(fingerprints(docs, shingle_words, id_col, text_col), max_distance)
@@ -137,6 +123,17 @@ def drop_near_duplicates(
     return ranked.where("rank = 1").select("row.*")
 
 
+def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
+    majorities = np.zeros((len(texts), BITS), bool)
+    for row, text in enumerate(utf8(texts)):
+        words = text.lower().split()
+        runs = zip(*(words[place:] for place in range(min(shingle_words, len(words)))))
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), "u8")
+        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+        majorities[row] = 2 * votes > len(hashes)
+    return pa.array(np.packbits(majorities).view(np.int64))
+
+
 def _spanning_links(index: MultiIndex, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     left, right = (tiles[side].flatten().field("id").to_numpy() for side in ("left", "right"))
     for pairs in index.near_pairs(tiles):
