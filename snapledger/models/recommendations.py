@@ -27,7 +27,7 @@ _DOUBT = 10
 _RANKS_PER_ROW = 1_000
 
 
-def learn_rules(purchases: DataFrame, popularity: Written) -> DataFrame:
+def learn_rules(purchases: DataFrame, popularity: Written, min_confidence: float) -> DataFrame:
     """Rules (product_id, suggested, confidence) from the frequent pairs, in both directions."""
     directions = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a")
     links = frequent_pairs(purchases).select(
@@ -35,18 +35,24 @@ def learn_rules(purchases: DataFrame, popularity: Written) -> DataFrame:
     )
     confidence = F.col("together") / (F.col("buyers") + _DOUBT)
     return (
-        join_per_key(links, popularity, ["product_id"], weight="buyers")
+        join_per_key(links, popularity, ["product_id"], weight=None, spread_by=["suggested"])
         .select("product_id", "suggested", confidence.alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .where(F.col("confidence") >= min_confidence)
     )
 
 
-def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
-    """For each buyer in `purchases`, the `count` best products that they have not bought."""
+def recommend(
+    purchases: DataFrame, count: int = 5, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """For each buyer in `purchases`, the `count` best products that they have not bought.
+
+    A rule enters the scores if it holds for at least `min_confidence` of its product's buyers.
+    """
     owned = materialize(purchases.select("user_id", "product_id").distinct())
     popularity = write_intermediate(_popularity(owned))
     # Both sides are written tables, so adaptive execution can split a best seller's buyers.
-    by_rule = owned.join(materialize(learn_rules(purchases, popularity)), "product_id").select(
+    rules = materialize(learn_rules(purchases, popularity, min_confidence))
+    by_rule = owned.join(rules, "product_id").select(
         "user_id", F.col("suggested").alias("product_id"), "confidence"
     )
     # Whole millionths add up the same in any order, so ties fall the same way on every run.
@@ -59,19 +65,22 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
         .agg(from_rules.alias("from_rules"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    scored = join_per_key(candidates, popularity, ["product_id"], weight="buyers").withColumn(
-        "score", F.col("from_rules") + F.col("share")
-    )
+    ranked = join_per_key(candidates, popularity, ["product_id"], weight=None, spread_by=["user_id"])
+    scored = ranked.withColumn("score", F.col("from_rules") + F.col("share"))
     best = top_per_key(scored, ["user_id"], [F.desc("score"), "sales_rank"], count)
     return best.select("user_id", "place", "product_id", "score")
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TRAIN_BEFORE,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Recommend five unbought products to each buyer, from the purchases before `cutoff`."""
     purchases = purchases_in(STORED_TRANSACTIONS.read(spark, data_dir))
-    return recommend(purchases.where(F.col("day") < date_literal(cutoff)))
+    past = purchases.where(F.col("day") < date_literal(cutoff))
+    return recommend(past, min_confidence=min_confidence)
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -88,5 +97,5 @@ def _enough_best_sellers(owned: DataFrame, popularity: Written, count: int) -> D
     starts = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
     ranks = F.sequence("start", F.least("depth", F.col("start") + _RANKS_PER_ROW - 1))
     wanted = depths.withColumn("start", starts).withColumn("sales_rank", F.explode(ranks))
-    named = join_per_key(wanted, popularity, ["sales_rank"], weight="buyers")
+    named = join_per_key(wanted, popularity, ["sales_rank"], weight=None, spread_by=["user_id"])
     return named.select("user_id", "product_id")

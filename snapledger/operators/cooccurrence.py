@@ -1,10 +1,10 @@
 """Find the product pairs that several buyers share, without listing the pairs of huge baskets.
 
 A reseller's basket may hold the whole catalogue, so its pairs cannot be listed. They need not be.
-For a threshold of k buyers, each product sets aside its k - 1 largest bulk buyers, and two items of
-a basket are only paired if at least one of them is not set aside. What this skips comes from at
-most k - 1 buyers, so every pair that reaches k is still met through someone else. The skipped
-baskets are then added exactly, from the days kept with the two products.
+For a threshold of k buyers, each product sets aside the k - 1 buyers in whose baskets it has most
+company, and two items of a basket are only paired if at least one of them is not set aside. What
+this skips comes from at most k - 1 buyers, so every pair that reaches k is still met through
+someone else. The skipped baskets are then added exactly, from the days kept with the two products.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +14,10 @@ from snapledger.operators.joins import join_per_key
 from snapledger.operators.keys import top_per_key
 from snapledger.workspace import Written, materialize, write_intermediate
 
-# A bulk buyer has had a basket of more products than this.
+# A bulk basket has more products than this.
 _BULK_BASKET = 16
 _ITEMS_PER_TILE = 256
+_BASKET = ["user_id", "day"]
 
 
 def frequent_pairs(purchases: DataFrame, min_buyers: int = 3) -> DataFrame:
@@ -29,17 +30,18 @@ def frequent_pairs(purchases: DataFrame, min_buyers: int = 3) -> DataFrame:
     if min_buyers < 2:
         raise ValueError("min_buyers must be at least 2")
     items = materialize(purchases.select("user_id", "day", "product_id").distinct())
-    bulk = write_intermediate(_bulk_buyers(items))
-    items = join_per_key(items, bulk, ["user_id"], weight="items", how="left")
+    bulk = write_intermediate(_bulk_baskets(items))
+    items = join_per_key(items, bulk, _BASKET, "size", "left", spread_by=["product_id"])
     products = write_intermediate(_products(items, min_buyers))
 
-    listed = _listed_pairs(join_per_key(items, products, ["product_id"], weight="baskets"))
+    marked = join_per_key(items, products, ["product_id"], "baskets", spread_by=_BASKET)
+    listed = _listed_pairs(marked)
     hopeful = listed.where(F.col("buyers") + F.col("most_skipped") >= min_buyers)
     pairs = _with_product(_with_product(hopeful, products, "a"), products, "b")
 
     buyers = F.col("buyers") + F.array_size("skipped")
     baskets = F.aggregate("skipped", F.col("baskets"), lambda total, count: total + count)
-    all_baskets = bulk.rows.agg(F.sum("user_baskets").cast("double")).scalar()
+    all_baskets = bulk.rows.agg(F.sum("alike").cast("double")).scalar()
     lift = F.col("baskets") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return (
         pairs.withColumn("skipped", _shared_days(F.col("aside_days_a"), F.col("aside_days_b")))
@@ -49,40 +51,35 @@ def frequent_pairs(purchases: DataFrame, min_buyers: int = 3) -> DataFrame:
     )
 
 
-def _bulk_buyers(items: DataFrame) -> DataFrame:
-    """Per bulk buyer: `largest` basket, `items` and `user_baskets`. The rest are one null user."""
-    baskets = items.groupBy("user_id", "day").agg(F.count("*").alias("size"))
-    users = baskets.groupBy("user_id").agg(
-        F.max("size").alias("largest"), F.sum("size").alias("items"), F.count("*").alias("days")
-    )
-    bulk_user = F.when(F.col("largest") > _BULK_BASKET, F.col("user_id")).alias("user_id")
-    return users.groupBy(bulk_user).agg(
-        F.max("largest").alias("largest"),
-        F.sum("items").alias("items"),
-        F.sum("days").alias("user_baskets"),
-    )
+def _bulk_baskets(items: DataFrame) -> DataFrame:
+    """The `size` of each bulk basket. All others share one row of nulls; `alike` counts them."""
+    baskets = items.groupBy(_BASKET).agg(F.count("*").alias("size"))
+    is_bulk = F.col("size") > _BULK_BASKET
+    if_bulk = [F.when(is_bulk, F.col(name)).alias(name) for name in baskets.columns]
+    return baskets.groupBy(if_bulk).agg(F.count("*").alias("alike"))
 
 
 def _products(items: DataFrame, min_buyers: int) -> DataFrame:
-    """Products in enough `baskets`, with the buyers that they set aside and those buyers' days."""
+    """Products with enough buyers: their `baskets`, the buyers they set aside, and their days."""
+    holding = ["product_id", "user_id"]
+    in_bulk = items.where(F.isnotnull("size")).groupBy(holding).agg(F.sum("size").alias("company"))
+    chosen = top_per_key(in_bulk, ["product_id"], [F.desc("company"), "user_id"], min_buyers - 1)
     # A user has one basket a day, so the calendar bounds each list.
-    holdings = (
-        items.where(F.isnotnull("largest"))
-        .groupBy("product_id", "user_id", "largest")
+    set_aside = (
+        items.join(chosen, holding, "left_semi")
+        .groupBy(holding)
         .agg(F.collect_list("day").alias("days"))
-    )
-    chosen = top_per_key(holdings, ["product_id"], [F.desc("largest"), "user_id"], min_buyers - 1)
-    set_aside = chosen.groupBy("product_id").agg(
-        F.collect_list(F.struct("user_id", "days")).alias("aside")
+        .groupBy("product_id")
+        .agg(F.collect_list(F.struct("user_id", "days")).alias("aside"))
     )
     aside = F.coalesce("aside", F.array())
     return (
         items.groupBy("product_id")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= min_buyers)
+        .agg(F.count("*").alias("baskets"), F.count_distinct("user_id").alias("buyers"))
+        .where(F.col("buyers") >= min_buyers)
         .join(set_aside, "product_id", "left")
         .withColumns({"aside_users": aside["user_id"], "aside_days": F.map_from_entries(aside)})
-        .drop("aside")
+        .drop("aside", "buyers")
     )
 
 
@@ -92,7 +89,7 @@ def _listed_pairs(items: DataFrame) -> DataFrame:
         "user_id",
         "day",
         "product_id",
-        F.coalesce(F.ceil(F.col("largest") / _ITEMS_PER_TILE), F.lit(1)).alias("tiles"),
+        F.coalesce(F.ceil(F.col("size") / _ITEMS_PER_TILE), F.lit(1)).alias("tiles"),
         F.array_contains("aside_users", F.col("user_id")).alias("is_aside"),
         F.array_size("aside_users").alias("asides"),
     )
@@ -120,7 +117,8 @@ def _listed_pairs(items: DataFrame) -> DataFrame:
 def _with_product(pairs: DataFrame, products: Written, side: str) -> DataFrame:
     names = f"product_{side}", f"baskets_{side}", f"aside_days_{side}"
     renamed = products.rows.select("product_id", "baskets", "aside_days").toDF(*names)
-    return join_per_key(pairs, products.seen_as(renamed), [f"product_{side}"], f"baskets_{side}")
+    both = ["product_a", "product_b"]
+    return join_per_key(pairs, products.seen_as(renamed), names[:1], weight=None, spread_by=both)
 
 
 def _shared_days(days_by_user_a: Column, days_by_user_b: Column) -> Column:

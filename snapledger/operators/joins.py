@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.session import broadcast_limit, shuffle_partitions
-from snapledger.workspace import Written, write_intermediate
+from snapledger.workspace import Written, materialize, write_intermediate
 
 # A hot key is cut into pieces of at most a quarter of an average task's rows.
 _PIECES_PER_TASK = 4
@@ -18,7 +18,7 @@ def join_per_key(
     rows: DataFrame,
     per_key: DataFrame | Written,
     on: Sequence[str],
-    weight: str,
+    weight: str | None,
     how: str = "inner",
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
@@ -26,7 +26,8 @@ def join_per_key(
 
     Adaptive execution cannot split a skewed join whose other side is a fresh aggregate. So
     `per_key` is written out and measured: within the session's broadcast limit, `rows` are not
-    shuffled at all; beyond it, the hot keys are salted. `how` is "inner" or "left".
+    shuffled at all; beyond it, the hot keys are salted. `how` is "inner" or "left". Without a
+    `weight`, salting first writes `rows` out and counts them.
 
     Rows from different tasks are always spread. Columns that vary within a key, named in
     `spread_by`, also spread the rows of one task, such as those of a file that cannot be split.
@@ -34,7 +35,12 @@ def join_per_key(
     written = per_key if isinstance(per_key, Written) else write_intermediate(per_key)
     if written.files.size_in_bytes() <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(written.rows), list(on), how)
-    return _salted_join(rows, written.rows, list(on), weight, how, spread_by)
+    if weight:
+        return _salted_join(rows, written.rows, list(on), weight, how, spread_by)
+    rows = materialize(rows)
+    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    weighed = materialize(counts.join(written.rows, list(on), how))
+    return _salted_join(rows, weighed, list(on), "_rows", how, spread_by).drop("_rows")
 
 
 def _salted_join(

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from snapledger.operators import cooccurrence
 from snapledger.operators.cooccurrence import frequent_pairs
 from snapledger.operators.graph import connected_components, page_rank
 from snapledger.operators.joins import join_per_key
@@ -90,6 +91,35 @@ def test_two_resellers_who_buy_everything_do_not_square_the_work(spark):
     assert tuples(found) == [(*pair, 3, 5, 1.0) for pair in combinations(["P1", "P2", "P3"], 2)]
 
 
+def test_larger_baskets_elsewhere_do_not_square_a_bulk_basket(spark, monkeypatch):
+    size, listed = 2000, []
+    purchases = [(1, DAY, f"P{number}") for number in range(size)]
+    for user_id in (2, 3):
+        purchases += [(user_id, DAY, f"U{user_id}-{number}") for number in range(2 * size)]
+        purchases += [(user_id, DAY + timedelta(1 + n // 2), f"P{n}") for n in range(size)]
+    list_pairs = cooccurrence._listed_pairs
+
+    def count_listed(items):
+        listed.append(list_pairs(items).count())
+        return list_pairs(items)
+
+    monkeypatch.setattr(cooccurrence, "_listed_pairs", count_listed)
+    found = frequent_pairs(frame(spark, purchases, PURCHASES))
+    assert column(found, "buyers") == [3] * (size // 2)
+    assert listed == [size // 2]
+
+
+def test_a_hot_key_is_spread_without_a_given_weight(spark):
+    rows = spark.range(0, 8000, 1, 1).withColumn("key", F.greatest(F.col("id") - 4000, F.lit(0)))
+    names = spark.range(3000).selectExpr("id AS key", "id * 2 AS twice")
+    with session_settings(spark, ON_MANY_TASKS):
+        joined = join_per_key(rows, names, ["key"], None, "left", spread_by=["id"])
+        placed = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(Counter(column(placed, "task")).values()) < 1500
+    assert Counter(column(placed, "twice")).most_common(2) == [(0, 4001), (None, 1000)]
+    assert joined.columns == ["key", "id", "twice"]
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     random = Random(3)
     chain = pairwise(random.sample(range(60), 60))
