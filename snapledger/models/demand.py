@@ -1,7 +1,8 @@
 """Forecast each category's daily sales as a weekly level, a growth rate and a weekday pattern.
 
-Every estimate is a median or a trimmed mean over whole weeks, so that a sale day, an outage or the
-year-end peak does not carry into the forecast.
+Every week of the history counts, the less the older it is. A week also counts the less the further
+all sales in it lie from their trend, so that a sale day, an outage or the year-end peak does not
+carry into the forecast.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,10 +15,16 @@ from snapledger.workspace import materialize
 HORIZON_DAYS = 28
 
 _WEEK = 7
-_PATTERN_WEEKS = 52
-_LEVEL_WEEKS = 8
+# A week's weight in the level, and in the weekday pattern, falls to 1/e over so many weeks.
+_LEVEL_MEMORY = 8
+_PATTERN_MEMORY = 52
 _GROWTH_LAG_WEEKS = 13
-_TRIMMED_SHARE = 0.15
+# Growth is drawn towards none as if so many more weeks had shown none.
+_STILL_WEEKS = 4
+# Weekly growth levels off here. It is less than the level's forgetting, so old weeks always fade.
+_STEEPEST = 0.1
+# A week that is this far from the trend, as a logarithm, counts a quarter.
+_ODD_WEEK = 0.15
 
 
 def daily_counts(sales: DataFrame) -> DataFrame:
@@ -32,45 +39,48 @@ def forecast(counts: DataFrame, last_known_day: Column, days: int = HORIZON_DAYS
 
     Nothing in `counts` after that day is used.
     """
-    age = F.datediff(last_known_day, "day")
-    weeks = (
-        counts.select("product_category", "sales", age.alias("age"))
-        .where(F.col("age") >= 0)
-        .groupBy("product_category", F.floor(F.col("age") / _WEEK).alias("weeks_ago"))
-        .agg(
-            F.sum("sales").alias("sales"),
-            F.array(*(_sales_on(slot) / F.sum("sales") for slot in range(_WEEK))).alias("shares"),
-        )
+    age, weeks_ago = F.col("age"), F.floor(F.col("age") / _WEEK)
+    aged = counts.withColumn("age", F.datediff(last_known_day, "day")).where(age >= 0)
+    # The calendar bounds each category's days, from its first sale on.
+    every_day = (
+        aged.groupBy("product_category")
+        .agg(F.max(age).alias("oldest"))
+        .select("product_category", F.explode(F.sequence(F.lit(0), "oldest")).alias("age"))
+        .join(aged, ["product_category", "age"], "left")
+        .fillna({"sales": 0})
+        .withColumn("weeks_ago", weeks_ago)
     )
-    growth = _weekly_growth(weeks)
-    weeks_ago = F.col("weeks_ago")
-    recent = F.when(weeks_ago < _LEVEL_WEEKS, F.col("sales") * F.pow("growth", weeks_ago))
-    categories = (
-        weeks.withColumn("growth", growth)
-        .groupBy("product_category", "growth")
+    in_pattern = F.col("usualness") * F.exp(-weeks_ago / _PATTERN_MEMORY)
+    in_level = F.col("usualness") * F.exp(-weeks_ago / _LEVEL_MEMORY)
+    as_of_then = F.col("usualness") * F.exp(-weeks_ago * (1 / _LEVEL_MEMORY + F.col("growth")))
+    weekdays = (
+        every_day.join(_weekly_trend(aged.withColumn("weeks_ago", weeks_ago)), "weeks_ago", "left")
+        .fillna({"usualness": 1.0, "growth": 0.0})
+        .groupBy("product_category", (age % _WEEK).alias("slot"))
         .agg(
-            F.collect_list(recent).alias("recent"),
-            F.least(F.max(weeks_ago) + 1, F.lit(_LEVEL_WEEKS)).cast("int").alias("weeks_on_sale"),
-            F.collect_list(F.when(weeks_ago < _PATTERN_WEEKS, F.col("shares"))).alias("shares"),
+            (F.sum(in_pattern * F.col("sales")) / F.sum(in_pattern)).alias("pattern"),
+            F.sum(in_level * F.col("sales")).alias("sold"),
+            F.sum(as_of_then).alias("exposure"),
+            F.max_by("growth", "sales").alias("growth"),
         )
     )
-    idle_weeks = F.array_repeat(F.lit(0.0), F.col("weeks_on_sale") - F.array_size("recent"))
-    fitted = categories.withColumns(
-        {
-            "level": _trimmed_mean(F.concat("recent", idle_weeks)),
-            "pattern": F.transform(
-                F.sequence(F.lit(0), F.lit(_WEEK - 1)),
-                lambda slot: _trimmed_mean(F.transform("shares", lambda week: F.get(week, slot))),
-            ),
-        }
-    )
+    category = Window.partitionBy("product_category")
+    expected = F.sum(F.col("pattern") * F.col("exposure")).over(category)
+    level = F.coalesce(F.try_divide(F.sum("sold").over(category), expected), F.lit(0.0))
     ahead = F.col("ahead")
-    share = F.try_divide(F.get("pattern", F.pmod(-ahead, F.lit(_WEEK))), _total(F.col("pattern")))
-    week_total = F.col("level") * F.pow("growth", F.ceil(ahead / _WEEK))
-    return fitted.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days)))).select(
-        "product_category",
-        F.date_add(last_known_day, ahead).alias("forecast_date"),
-        (week_total * F.coalesce(share, F.lit(1 / _WEEK))).alias("forecast_count"),
+    grown = F.col("level") * F.col("pattern") * F.exp(F.col("growth") * F.ceil(ahead / _WEEK))
+    # A weekday that a new category has not yet seen gets the mean of those that it has.
+    on_weekday = F.max(F.when(F.pmod(-ahead, F.lit(_WEEK)) == F.col("slot"), grown))
+    return (
+        weekdays.withColumn("level", level)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        .groupBy("product_category", ahead)
+        .agg(F.coalesce(on_weekday, F.avg(grown)).alias("forecast_count"))
+        .select(
+            "product_category",
+            F.date_add(last_known_day, ahead).alias("forecast_date"),
+            "forecast_count",
+        )
     )
 
 
@@ -92,32 +102,22 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(STORED_TRANSACTIONS.read(spark, data_dir))
 
 
-def _sales_on(slot: int) -> Column:
-    return F.sum(F.when(F.col("age") % _WEEK == slot, F.col("sales")).otherwise(0))
-
-
-def _weekly_growth(weeks: DataFrame) -> Column:
-    """The factor by which all sales together grow in a week; 1 without enough history.
+def _weekly_trend(counts: DataFrame) -> DataFrame:
+    """Per week with sales: the logarithm of the weekly `growth` of all sales, and its `usualness`.
 
-    One category is too noisy to show its own trend. The window holds one row per week of a year.
+    One category is too noisy to show its own trend. The windows hold one row per week.
     """
-    totals = (
-        weeks.where(F.col("weeks_ago") < _PATTERN_WEEKS)
-        .groupBy("weeks_ago")
-        .agg(F.sum("sales").alias("sales"))
-    )
+    totals = counts.groupBy("weeks_ago").agg(F.log(F.sum("sales")).alias("size"))
+    all_weeks = Window.partitionBy()
     earlier = Window.orderBy("weeks_ago").rangeBetween(_GROWTH_LAG_WEEKS, _GROWTH_LAG_WEEKS)
-    ratios = totals.select((F.col("sales") / F.max("sales").over(earlier)).alias("ratio"))
-    usual = F.when(F.count("ratio") >= _LEVEL_WEEKS, F.median("ratio")).otherwise(1.0)
-    return ratios.agg(F.pow(usual, 1 / _GROWTH_LAG_WEEKS)).scalar()
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _trimmed_mean(values: Column) -> Column:
-    count = F.array_size(values)
-    cut = F.floor(count * _TRIMMED_SHARE).cast("int")
-    kept = count - 2 * cut
-    return F.try_divide(_total(F.slice(F.sort_array(values), cut + 1, kept)), kept)
+    slope = (F.col("size") - F.max("size").over(earlier)) / _GROWTH_LAG_WEEKS
+    slopes = F.count("slope").over(all_weeks)
+    usual = F.coalesce(F.median("slope").over(all_weeks), F.lit(0.0))
+    growth = _STEEPEST * F.tanh(usual * slopes / (slopes + _STILL_WEEKS) / _STEEPEST)
+    as_of_now = F.col("size") + F.col("growth") * F.col("weeks_ago")
+    off_trend = (as_of_now - F.median(as_of_now).over(all_weeks)) / _ODD_WEEK
+    return (
+        totals.withColumn("slope", slope)
+        .withColumn("growth", growth)
+        .select("weeks_ago", "growth", F.pow(1 + off_trend**2, -2).alias("usualness"))
+    )

@@ -1,6 +1,7 @@
 """Predict which purchases will be returned."""
 
 from datetime import date
+from functools import lru_cache
 from uuid import uuid4
 
 import pyarrow as pa
@@ -30,43 +31,45 @@ _BUYER_PRECISION = 2.5
 class ReturnModel:
     """A logistic regression on category, payment method and price, plus each buyer's own tendency.
 
-    Sales that share those three traits get the same answer, so the regression is fitted to, and
-    applied to, counted combinations of them and not to single sales. The model lives in a folder:
+    Sales that share those three traits get the same answer, so the sales are counted once by
+    buyer, traits and outcome, and all is learned from those counts. The model lives in a folder:
     the buyers' tendencies are a table, whose version names the regression that goes with them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.tendencies = Table(spark, path, "user_id int, sales bigint, log_odds double")
+        self._load = lru_cache(1)(LogisticRegressionModel.load)
 
     def fit(self, sales: DataFrame) -> None:
         """Learn from the sales whose flag is known, and replace the saved model."""
-        labelled = _with_traits(having(sales, "is_returned")).withColumn(
-            "label", F.col("is_returned").cast("double")
+        labelled = materialize(
+            _with_traits(having(sales, "is_returned"))
+            .groupBy("user_id", *_TRAITS, F.col("is_returned").cast("double").alias("label"))
+            .agg(F.count("*").alias("sales"))
         )
         folder = f"regressions/{uuid4().hex}"
         _fit_regression(labelled).save(f"{self.tendencies.path}/{folder}")
         # A freshly fitted model holds on to its session, which cannot always be sent to a task.
-        regression = LogisticRegressionModel.load(f"{self.tendencies.path}/{folder}")
+        regression = self._load(f"{self.tendencies.path}/{folder}")
 
         # One Newton step on what the regression leaves unexplained for each buyer.
-        expected = F.col("expected")
-        surplus = F.sum(F.col("label") - expected)
-        information = F.sum(expected * (1 - expected)) + _BUYER_PRECISION
+        expected, count = F.col("expected"), F.col("sales")
+        surplus = F.sum(count * (F.col("label") - expected))
+        information = F.sum(count * expected * (1 - expected)) + _BUYER_PRECISION
         buyers = _with_expected(having(labelled, "user_id"), regression).groupBy("user_id")
-        learned = buyers.agg(F.count("*").alias("sales"), (surplus / information).alias("log_odds"))
+        learned = buyers.agg(F.sum(count).alias("sales"), (surplus / information).alias("log_odds"))
         self.tendencies.replace(learned, regression=folder)
 
     def score(self, sales: DataFrame) -> DataFrame:
         """(transaction_id, return_probability) for every sale, also with null or unseen values."""
         folder = self.tendencies.properties["regression"]
-        regression = LogisticRegressionModel.load(f"{self.tendencies.path}/{folder}")
+        regression = self._load(f"{self.tendencies.path}/{folder}")
         rows = _with_expected(_with_traits(sales.drop("is_returned")), regression)
-        per_buyer = rows.groupBy("user_id").agg(F.count("*").alias("scored"))
-        known = per_buyer.join(self.tendencies.read(), "user_id", "left")
+        rows, known = rows.select(KEY, "user_id", "expected"), self.tendencies.read()
         odds_factor = F.exp(F.coalesce("log_odds", F.lit(0.0)))
         raised = F.col("expected") * odds_factor
         probability = raised / (raised + 1 - F.col("expected"))
-        scored = join_per_key(rows, known, ["user_id"], "scored", how="left", spread_by=[KEY])
+        scored = join_per_key(rows, known, ["user_id"], weight=None, how="left", spread_by=[KEY])
         return scored.select(KEY, probability.alias("return_probability"))
 
 
@@ -94,7 +97,7 @@ def _features(rows: DataFrame) -> DataFrame:
 
 
 def _fit_regression(labelled: DataFrame) -> LogisticRegressionModel:
-    counted = labelled.groupBy(*_TRAITS, "label").agg(F.count("*").cast("double").alias("weight"))
+    counted = labelled.groupBy(*_TRAITS, "label").agg(F.sum("sales").cast("double").alias("weight"))
     # Half a sale of each outcome keeps the fit finite when the sales hold only one, or none.
     halves = pa.table({"label": [0.0, 1.0], "weight": [0.5, 0.5]})
     prior = labelled.sparkSession.createDataFrame(halves)
@@ -112,7 +115,5 @@ def _fit_regression(labelled: DataFrame) -> LogisticRegressionModel:
 
 def _with_expected(rows: DataFrame, regression: LogisticRegressionModel) -> DataFrame:
     """Add `expected`, the regression's probability of a return."""
-    cells = rows.groupBy(*_TRAITS).agg(F.count("*").alias("alike"))
     expected = vector_to_array("probability")[1].alias("expected")
-    answers = regression.transform(_features(cells)).select(*_TRAITS, "alike", expected)
-    return join_per_key(rows, answers, _TRAITS, weight="alike", spread_by=[KEY])
+    return regression.transform(_features(rows)).select(*rows.columns, expected)

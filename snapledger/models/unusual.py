@@ -1,19 +1,18 @@
 """Flag sales that break no rule and yet do not fit their product or their buyer.
 
 Each sale is measured, on a logarithmic scale, against the other sales of its product and of its
-buyer. Leaving the sale itself out keeps it from hiding in its own baseline. A product or buyer
-with little history borrows the spread that is usual for all of them.
+buyer. Leaving the sale itself out keeps it from hiding in its own baseline. The less history
+a product or buyer has, the more it is taken to be like all of them, so every sale is judged.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.text import names_where
 from snapledger.operators.joins import join_per_key
 from snapledger.operators.snapshots import KEY
-from snapledger.reports.measures import having
 from snapledger.sources.tables import STORED_TRANSACTIONS
 from snapledger.workspace import write_intermediate
 
@@ -25,7 +24,6 @@ SIGNALS = {
 }
 FLAG_FROM_DEVIATIONS = 4.0
 
-_MIN_OTHER_SALES = 3
 _BORROWED_SALES = 5
 # Where prices never vary, an ordinary discount would otherwise be infinitely unusual.
 _MIN_SPREAD = 0.15
@@ -34,19 +32,19 @@ _MIN_SPREAD = 0.15
 def deviations(sales: DataFrame) -> DataFrame:
     """Add a column per signal: how many standard deviations the sale lies from the habit.
 
-    It is null where the product or buyer has too few other sales to have one.
+    It is null only where the signal's own field is. A sale without a product or buyer is measured
+    against all sales.
     """
-    owners = dict.fromkeys(owner for owner, _ in SIGNALS.values())
-    complete = having(sales, *owners, *(field for _, field in SIGNALS.values()))
-    logs = {name: _signed_log(field) for name, (_, field) in SIGNALS.items()}
-    logged = complete.withColumns(logs)
+    logged = sales.withColumns({name: _signed_log(field) for name, (_, field) in SIGNALS.items()})
     scored = logged
-    for owner in owners:
+    for owner in dict.fromkeys(owner for owner, _ in SIGNALS.values()):
         signals = [name for name, (whose, _) in SIGNALS.items() if whose == owner]
         habits = write_intermediate(_habits(logged, owner, signals))
-        usual = habits.rows.agg(*map(_pooled_variance, signals)).first()
-        gaps = {name: _deviation(name, variance) for name, variance in zip(signals, usual)}
-        beside_habit = join_per_key(scored, habits, [owner], weight="sales", spread_by=[KEY])
+        has_owner = F.col(owner).cast("string") != ""
+        usual = habits.rows.agg(*(_overall(name, has_owner) for name in signals)).first()
+        known = habits.seen_as(habits.rows.where(has_owner))
+        beside_habit = join_per_key(scored, known, [owner], "sales", "left", spread_by=[KEY])
+        gaps = {name: _deviation(name, overall) for name, overall in zip(signals, usual)}
         scored = beside_habit.withColumns(gaps).select(logged.columns)
     return scored
 
@@ -76,21 +74,42 @@ def _signed_log(field: str) -> Column:
 def _habits(logged: DataFrame, owner: str, signals: Sequence[str]) -> DataFrame:
     return logged.groupBy(owner).agg(
         F.count("*").alias("sales"),
+        *(F.count(name).alias(f"{name}_count") for name in signals),
         *(F.avg(name).alias(f"{name}_mean") for name in signals),
         *((F.var_pop(name) * F.count("*")).alias(f"{name}_squares") for name in signals),
     )
 
 
-def _pooled_variance(signal: str) -> Column:
-    pooled = F.try_divide(F.sum(f"{signal}_squares"), F.sum(F.col("sales") - 1))
-    return F.coalesce(pooled, F.lit(0.0))
-
-
-def _deviation(signal: str, usual_variance: float) -> Column:
-    sales = F.col("sales")
-    others = sales - 1
-    gap = F.col(signal) - F.col(f"{signal}_mean")
-    others_squares = F.col(f"{signal}_squares") - gap * gap * sales / others
-    variance = (others_squares + _BORROWED_SALES * usual_variance) / (others - 1 + _BORROWED_SALES)
-    spread = F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)) * others / sales)
-    return F.when(others >= _MIN_OTHER_SALES, F.round(gap / spread, 2))
+def _habit(signal: str) -> list[Column]:
+    """An owner's count, mean and squared deviations; all 0 for one without a history."""
+    return [F.coalesce(f"{signal}_{part}", F.lit(0.0)) for part in ("count", "mean", "squares")]
+
+
+def _overall(signal: str, has_owner: Column) -> Column:
+    """Of all sales: their `mean`, their mean `square`, and the variance `within` an owner's."""
+    count, mean, squares = _habit(signal)
+    repeats = F.sum(F.when(has_owner & (count > 0), count - 1))
+    figures = {
+        "mean": F.try_divide(F.sum(count * mean), F.sum(count)),
+        "square": F.try_divide(F.sum(squares + count * mean * mean), F.sum(count)),
+        "within": F.try_divide(F.sum(F.when(has_owner, squares)), repeats),
+    }
+    return F.struct(*(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in figures.items()))
+
+
+def _deviation(signal: str, overall: Row) -> Column:
+    """How far a value lies from what the owner's other sales and all sales together predict."""
+    within = max(overall.within, _MIN_SPREAD**2)
+    between = max(overall.square - overall.mean**2 - overall.within, _MIN_SPREAD**2)
+    value, (count, mean, squares) = F.col(signal), _habit(signal)
+    others = F.greatest(count - 1, F.lit(0.0))
+    others_mean = mean - (value - mean) / F.greatest(others, F.lit(1.0))
+    others_squares = F.when(others > 0, squares - (value - mean) * (value - others_mean))
+    variance = F.coalesce(
+        (others_squares + _BORROWED_SALES * overall.within) / (others - 1 + _BORROWED_SALES),
+        F.lit(within),
+    )
+    own_share = others * between / (others * between + within)
+    expected = overall.mean + own_share * (others_mean - overall.mean)
+    spread = F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)) + (1 - own_share) * between)
+    return F.round((value - expected) / spread, 2)

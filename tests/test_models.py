@@ -10,6 +10,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from snapledger.functions.dates import date_literal
+from snapledger.models import demand
 from snapledger.models.demand import demand_forecast
 from snapledger.models.recommendations import product_recommendations
 from snapledger.models.returns import TRAIN_BEFORE, ReturnModel, return_prediction
@@ -17,7 +19,7 @@ from snapledger.models.segments import MEASURES, user_segments
 from snapledger.models.unusual import unusual_transactions
 from snapledger.sources.tables import STORED_COLUMNS
 from tests import brute_force
-from tests.support import column, dicts, frame, input_rows, sale, tuples
+from tests.support import column, dicts, frame, input_rows, plan_of, plans_written, sale, tuples
 
 LAST_YEAR = date(2024, 6, 3)
 
@@ -178,6 +180,17 @@ def test_a_steady_weekly_rhythm_is_forecast_exactly(spark, inputs):
         assert forecast == pytest.approx(actual)
 
 
+def test_a_week_more_than_a_year_old_still_moves_the_forecast(spark):
+    def forecast_with(oldest_day_sales: int) -> list[float]:
+        counts = [("Toys", LAST_YEAR - timedelta(age), 100) for age in range(419)]
+        counts.append(("Toys", LAST_YEAR - timedelta(419), oldest_day_sales))
+        known = frame(spark, counts, "product_category string, day date, sales bigint")
+        return column(demand.forecast(known, date_literal(LAST_YEAR)), "forecast_count")
+
+    assert forecast_with(100) == pytest.approx([100] * 28)
+    assert 100.1 < max(forecast_with(150)) < 101
+
+
 def test_planted_slips_are_flagged_and_ordinary_sales_are_not(spark, inputs):
     random = Random(8)
 
@@ -192,10 +205,13 @@ def test_planted_slips_are_flagged_and_ordinary_sales_are_not(spark, inputs):
     sales += [ordinary(f"wholesale {number}", 99, units_times=80) for number in range(40)]
     sales += [ordinary("in cents", 1, price_times=100), ordinary("by the crate", 2, units_times=80)]
     sales += [sale("no price", price_per_unit=None), sale("newcomer", user_id=-1, quantity=500)]
+    sales += [ordinary("anonymous", None, price_times=100), ordinary("first visit", -2)]
     flagged = unusual_transactions(spark, inputs(stored_transactions=sales))
     assert tuples(flagged, "transaction_id", "reasons") == [
+        ("anonymous", "price_for_product,amount_for_buyer"),
         ("by the crate", "quantity_for_buyer,amount_for_buyer"),
         ("in cents", "price_for_product,amount_for_buyer"),
+        ("newcomer", "quantity_for_buyer"),
     ]
 
 
@@ -203,3 +219,9 @@ def test_few_real_sales_are_unusual_and_odd_rows_give_finite_scores(spark, small
     flagged = dicts(unusual_transactions(spark, small))
     assert 0 < len(flagged) < 0.03 * len(input_rows(small, "stored_transactions"))
     assert np.isfinite(column(unusual_transactions(spark, odd_rows), "score")).all()
+
+
+def test_return_prediction_scans_the_sales_once_to_learn_and_once_to_score(spark, tiny):
+    with plans_written() as plans:
+        scored = return_prediction(spark, tiny)
+    assert "".join([*plans, plan_of(scored)]).count("stored_transactions.parquet") == 2
