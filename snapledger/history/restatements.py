@@ -1,7 +1,6 @@
 """Why figures that were already reported change, and for how long they go on changing.
 
-A full refresh silently restates past days. Both jobs count only what a load would take: the last
-valid record of each key in each snapshot.
+A full refresh silently restates past days, most often because goods have come back since.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,17 +10,32 @@ from snapledger.functions.dates import utc_date
 from snapledger.functions.numbers import sum_money
 from snapledger.operators.conform import check_wire, valid_rows
 from snapledger.operators.joins import join_per_key
-from snapledger.operators.snapshots import ARRIVAL_ORDER, KEY, last_sent, snapshot_sequence
-from snapledger.sources.tables import WIRE_TRANSACTIONS
+from snapledger.operators.snapshots import (
+    ARRIVAL_ORDER,
+    KEY,
+    last_sent,
+    only_snapshots,
+    snapshot_ids,
+    snapshot_sequence,
+)
+from snapledger.quality.audit import snapshot_verdicts
+from snapledger.sources.tables import SNAPSHOT_MANIFESTS, WIRE_TRANSACTIONS
+
+
+def published_records(records: DataFrame, notices: DataFrame) -> DataFrame:
+    """The records of the snapshots that a full refresh publishes: those announced and sound."""
+    verdicts = snapshot_verdicts(check_wire(only_snapshots(records, snapshot_ids(notices))))
+    return only_snapshots(records, snapshot_ids(verdicts.where(F.isnull("refusal"))))
 
 
 def revenue_bridge(records: DataFrame) -> DataFrame:
-    """Per snapshot but the first and per day of sale: how net revenue moved since the one before.
+    """Per sound snapshot but the first, and day of sale: how net revenue moved since the last.
 
-    `opening` plus `added`, `removed`, `returns` and `corrections` is `closing`. A sale whose date
-    changes is removed from one day and added to the other.
+    `opening` plus `added`, `removed`, `returns` and `corrections` is `closing`, the net revenue of
+    the table after that refresh. A sale whose date changes is removed from one day and added to
+    the other.
     """
-    sales = last_sent(valid_rows(check_wire(records), *ARRIVAL_ORDER))
+    sales = valid_rows(check_wire(records), "snapshot_id")
     placed = join_per_key(sales, snapshot_sequence(records), ["snapshot_id"], "record_count")
 
     # A sale closes its own snapshot's comparison and opens that of the next.
@@ -53,7 +67,8 @@ def weeks_until_return(records: DataFrame) -> DataFrame:
     """How many returns first showed in each week after the purchase, and the share known by then.
 
     Only sales that the feed showed as kept before it showed them as returned count, since for the
-    others the moment is unknown. The calendar bounds the number of weeks.
+    others the moment is unknown. In each snapshot a key's last valid record speaks for it. The
+    calendar bounds the number of weeks.
     """
     sales = last_sent(valid_rows(check_wire(records), *ARRIVAL_ORDER, "fetched_at"))
     age = F.datediff(utc_date("fetched_at"), "transaction_date")
@@ -76,7 +91,8 @@ def weeks_until_return(records: DataFrame) -> DataFrame:
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each refresh's change to each day's net revenue: new sales, returns, corrections."""
-    return revenue_bridge(WIRE_TRANSACTIONS.read(spark, data_dir))
+    records = WIRE_TRANSACTIONS.read(spark, data_dir)
+    return revenue_bridge(published_records(records, SNAPSHOT_MANIFESTS.read(spark, data_dir)))
 
 
 def return_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,14 @@
-WITH snapshots AS ({{snapshot_sequence}}),
+WITH checked AS ({{checked_records}}),
+snapshots AS (
+    SELECT snapshot_id,
+           lag(snapshot_id) OVER (ORDER BY snapshot_id) AS previous_id,
+           lead(snapshot_id) OVER (ORDER BY snapshot_id) AS next_id
+    FROM ({{sound_snapshots}})
+    WHERE snapshot_id IN (SELECT snapshot_id FROM snapshot_manifests)
+),
 sales AS (
     SELECT *, CASE WHEN is_returned THEN 0 ELSE total_price END AS net
-    FROM ({{last_valid}})
+    FROM checked
     JOIN snapshots USING (snapshot_id)
 ),
 older AS (SELECT * REPLACE (next_id AS snapshot_id) FROM sales WHERE next_id IS NOT NULL),

@@ -8,7 +8,7 @@ from snapledger.functions.text import trim_to_null
 from snapledger.operators.conform import check_wire, invalid_records, is_valid
 from snapledger.operators.joins import join_per_key
 from snapledger.operators.repeats import count_keys, flag_repeated_keys, is_repeated
-from snapledger.sources.tables import WIRE_TRANSACTIONS
+from snapledger.sources.tables import STORED_TRANSACTIONS, WIRE_TRANSACTIONS
 
 
 def violations(records: DataFrame, contract: TableContract = TRANSACTIONS) -> DataFrame:
@@ -64,10 +64,13 @@ def key_problems(records: DataFrame, contract: TableContract = TRANSACTIONS) ->
     )
 
 
-def unrepaired_keys(records: DataFrame, contract: TableContract = TRANSACTIONS) -> DataFrame:
+def unrepaired_keys(
+    records: DataFrame, table: DataFrame, contract: TableContract = TRANSACTIONS
+) -> DataFrame:
     """The keys whose newest snapshot has only invalid records, each with the last of those.
 
-    `state` is 'stale' if an older snapshot had a valid version, and otherwise 'never_loaded'.
+    `state` is 'stale' if `table` holds a version of the key, and otherwise 'never_loaded'.
+    `last_valid_snapshot_id` says where the feed last sent one that could be loaded.
     """
     checked, key = check_wire(records, contract), F.col(f"stored.{contract.key}")
     per_snapshot = (
@@ -90,7 +93,8 @@ def unrepaired_keys(records: DataFrame, contract: TableContract = TRANSACTIONS)
             F.max(valid_in).alias("last_valid_snapshot_id"),
         )
         .where(~last_valid.eqNullSafe(F.col("snapshot_id")))
-        .withColumn("state", F.when(last_valid.isNull(), "never_loaded").otherwise("stale"))
+        .join(table.select(contract.key, F.lit("stale").alias("state")), contract.key, "left")
+        .fillna({"state": "never_loaded"})
     )
 
 
@@ -111,4 +115,5 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refused transactions that the feed has not put right since, and that need a person."""
-    return unrepaired_keys(WIRE_TRANSACTIONS.read(spark, data_dir))
+    stored = STORED_TRANSACTIONS.read(spark, data_dir)
+    return unrepaired_keys(WIRE_TRANSACTIONS.read(spark, data_dir), stored)
