@@ -9,6 +9,8 @@ STRING_TAG = "s"
 
 # Spark's JSON parser accepts single quotes and NaN unless it is told not to.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The opening quote of a string, of either kind, and the rest of it.
+_STRING = r"""(["'])((?<=")(?:[^"\\]++|\\.)*+"|(?<=')(?:[^'\\]++|\\.)*+')"""
 
 
 def succeeded(status: str = "status") -> Column:
@@ -32,4 +34,9 @@ def tag_strings(json_text: Column) -> Column:
     Read as text, the number 1 and the string "1" look the same. Once tagged they differ, so the
     first character of any value read as text tells its JSON type.
     """
-    return F.regexp_replace(json_text, r'"((?:[^"\\]++|\\.)*+)"', f'"{STRING_TAG}$1"')
+    return F.regexp_replace(json_text, _STRING, f"$1{STRING_TAG}$2")
+
+
+def without_strings(json_text: Column) -> Column:
+    """What lies between the strings of a JSON text."""
+    return F.regexp_replace(json_text, _STRING, "")

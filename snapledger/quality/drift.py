@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapledger.contract import TRANSACTIONS, TableContract
-from snapledger.functions.answers import STRING_TAG, from_strict_json, tag_strings
+from snapledger.functions.answers import STRING_TAG, tag_strings
 from snapledger.functions.hints import evaluated_once
 from snapledger.functions.text import first_name_where
 from snapledger.operators.joins import join_per_key
@@ -22,7 +22,7 @@ def field_census(pages: DataFrame, contract: TableContract = TRANSACTIONS) -> Da
     """Per snapshot, top-level field name and JSON type: how many records have it, since when."""
     body = F.col("body")
     tagged, record = tag_strings(body), "map<string, string>"
-    many, one = from_strict_json(tagged, f"array<{record}>"), from_strict_json(tagged, record)
+    many, one = F.from_json(tagged, f"array<{record}>"), F.from_json(tagged, record)
     records = F.when(is_well_formed(body), F.coalesce(many, F.array(one)))
     # Nearly all records have one of a few shapes, so those are counted before they are taken apart.
     first_characters = F.transform(F.map_values("record"), lambda text: F.substring(text, 1, 1))

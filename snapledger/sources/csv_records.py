@@ -1,10 +1,15 @@
 """Read CSV files as text records, each file by its own header.
 
-Spark's CSV reader maps all files to one schema by position and cannot read a file that is held in
-a column, so files with differing headers are split here, with regular expressions inside the JVM.
+Spark's CSV reader maps all files to one schema by position, so files on disk are given to it in
+groups with the same header. It cannot read a file that is held in a column; those are split here,
+with regular expressions inside the JVM.
 """
 
+import csv
+import re
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +51,16 @@ def scan_csv(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """`scan_csv` on a folder of files that each fit in a task. Rows carry their `file_path`."""
-    files = spark.read.text(folder, wholetext=True)
-    return scan_csv(files.select("_metadata.file_path", F.col("value").alias("content")), names)
+    """The records of files of any size, by the rules of `scan_csv`, with their `file_path`.
+
+    Files are streamed, never held whole. Only their paths and headers are collected.
+    """
+    lines = spark.read.text(folder).where("_metadata.file_block_start = 0 AND value != ''")
+    numbered = lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS n")
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "n").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    parts = [_read_files(spark, next(csv.reader([line])), paths, names) for line, paths in groups]
+    return reduce(DataFrame.union, parts or [_read_files(spark, names, [], names)])
 
 
 def staged_records(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
@@ -62,6 +74,22 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_records(spark, data_dir)
 
 
+def _read_files(
+    spark: SparkSession, header: Sequence[str], uris: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """The reader cannot tell an empty field from an absent one, so uneven records are split anew."""
+    columns = [f"_{place}" for place in range(len(header))]
+    schema = ", ".join(f"{column} string" for column in (*columns, "_corrupt_record"))
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]
+    records = spark.read.csv(paths, schema, header=True, multiLine=True, escape='"')
+    even = F.array([F.coalesce(column, F.lit("")) for column in columns])
+    uneven = _fields_of(F.regexp_replace("_corrupt_record", r"\A[\r\n]+|[\r\n]+\z", ""))
+    fields = records.select("_metadata.file_path", F.coalesce(uneven, even).alias("_fields"))
+    places = {name: place for place, name in enumerate(header)}
+    named = (F.get("_fields", places.get(name, -1)).alias(name) for name in names)
+    return fields.select("file_path", *named)
+
+
 def _fields_of(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
     return F.when(line.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(line, ","))

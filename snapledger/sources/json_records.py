@@ -1,15 +1,22 @@
-"""Read records out of JSON bodies under a declared schema, without losing the unreadable ones."""
+"""Read records out of JSON bodies under a declared schema, without losing the unreadable ones.
+
+Single-quoted names and strings count as JSON, and bare NaN, Infinity and -Infinity are doubles.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from snapledger.contract import TRANSACTIONS, TableContract
-from snapledger.functions.answers import from_strict_json, succeeded
+from snapledger.functions.answers import succeeded, without_strings
 from snapledger.functions.text import first_name_where
 from snapledger.sources.responses import distinct_attempts
 from snapledger.sources.tables import FEED_RESPONSES
 
+# Spark's parser also takes these for doubles: other bare spellings, and any of them in quotes.
+_OTHER_INFINITY = r"INF|\+Infinity"
+_QUOTED_NON_NUMBER = r"""(?<=["'])(?:NaN|[+-]?(?:INF|Infinity))(?=["'])"""
+
 
 def is_well_formed(body: Column) -> Column:
     """Whether the first JSON value of a body is an object or an array of nothing but objects.
@@ -17,8 +24,9 @@ def is_well_formed(body: Column) -> Column:
     A typed parse cannot tell: it skips a syntax error inside a field as it skips a mistyped value.
     A parse that asks for no field converts nothing, so it is cheap and every error reaches it.
     """
-    elements = from_strict_json(body, "array<struct<>>")
-    return F.coalesce(F.forall(elements, lambda element: element.isNotNull()), F.lit(False))
+    objects = F.forall(F.from_json(body, "array<struct<>>"), lambda element: element.isNotNull())
+    misspelled = _mentions_non_numbers(body) & without_strings(body).rlike(_OTHER_INFINITY)
+    return F.coalesce(objects & ~misspelled, F.lit(False))
 
 
 def answer_fault() -> Column:
@@ -34,7 +42,15 @@ def records_in(body: Column, schema: StructType) -> Column:
     Names match exactly and unknown ones are dropped. A field that is missing, or a number or flag
     of the wrong JSON type, is null while the rest of its record survives.
     """
-    records = from_strict_json(body, ArrayType(schema))
+
+    def with_doubles_of(record: Column, other: Column) -> Column:
+        sources = ((other if f.dataType == DoubleType() else record, f.name) for f in schema)
+        return F.struct(*(source[name].alias(name) for source, name in sources))
+
+    parsed = F.from_json(body, ArrayType(schema))
+    unquoted = F.from_json(F.regexp_replace(body, _QUOTED_NON_NUMBER, "text"), ArrayType(schema))
+    mended = F.zip_with(parsed, unquoted, with_doubles_of)
+    records = F.when(_mentions_non_numbers(body), mended).otherwise(parsed)
     return F.when(is_well_formed(body), records).when(_is_blank(body), F.array())
 
 
@@ -64,5 +80,9 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_json(distinct_attempts(answered, "body"))
 
 
+def _mentions_non_numbers(body: Column) -> Column:
+    return body.contains("NaN") | body.contains("Inf") | body.contains("INF")
+
+
 def _is_blank(body: Column) -> Column:
     return body.isNull() | body.rlike(r"\A[ \t\r\n]*+\z")

@@ -1,10 +1,22 @@
--- The records in the bodies of `pages`. A body that is no JSON text as a whole is cut where its
--- brackets first balance.
-WITH tokens AS (
+-- The records in the bodies of `pages`. Single quotes become double ones, and a body that is then no
+-- JSON text as a whole is cut where its brackets first balance.
+WITH requoted AS (
+    SELECT snapshot_id, request_id, attempt,
+           CASE WHEN json_valid(body) THEN body ELSE array_to_string([
+               CASE WHEN piece LIKE '''%'''
+                    THEN '"' || replace(replace(piece[2:-2], '\''', ''''), '"', '\"') || '"'
+                    ELSE piece END
+               FOR piece IN regexp_extract_all(
+                   body, '(?s)"(?:[^"\\]|\\.)*"|''(?:[^''\\]|\\.)*''|[^"'']+|.'
+               )
+           ], '') END AS body
+    FROM pages
+),
+tokens AS (
     SELECT request_id, attempt, unnest(list) AS token, generate_subscripts(list, 1) AS place
     FROM (
         SELECT *, regexp_extract_all(body, '(?s)"(?:[^"\\]|\\.)*"|[^"\[\]{}]+|.') AS list
-        FROM pages
+        FROM requoted
         WHERE NOT json_valid(body)
     )
 ),
@@ -30,7 +42,7 @@ parsed AS (
            END AS elements,
            coalesce(len([e FOR e IN elements IF json_type(e) = 'OBJECT']) < len(elements), true)
            AS malformed
-    FROM pages
+    FROM requoted
     LEFT JOIN cuts USING (request_id, attempt)
     WHERE regexp_matches(body, '[^ \t\r\n]')
 ),

@@ -1,5 +1,7 @@
 """Read roster polls: JSON envelopes that hold a head count and a list of people."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ ENVELOPE = f"struct<number: int, people: array<{PERSON}>>"
 POLL_COLUMNS = ("request_id", "source_id", "fetched_at")
 POLL_ORDER = ("fetched_at", "request_id")
 
+# A name that no body can know.
+_END = f"end_{uuid4().hex}"
+
 
 def distinct_polls(responses: DataFrame) -> DataFrame:
     """Each poll once, however often it was landed, with its `status` and `body`."""
@@ -47,6 +52,13 @@ def usable_polls(responses: DataFrame) -> DataFrame:
     return parse_polls(responses.where(succeeded())).where(F.isnull("fault")).drop("fault")
 
 
+def read_fallback(spark: SparkSession, path: str) -> DataFrame:
+    """A fallback roster from one JSON file that lists objects with a `craft` and a `name`."""
+    people = F.from_json("value", f"array<{PERSON}>", {"mode": "FAILFAST"})
+    listed = spark.read.text(path, wholetext=True).select(F.posexplode(people))
+    return listed.select(F.col("pos").cast("bigint"), "col.craft", "col.name")
+
+
 def fallback_list(fallback: DataFrame) -> Column:
     """The fallback roster as one value, like any other roster: (pos, craft, name) in pos order."""
     return fallback.agg(F.sort_array(F.collect_list(F.struct("pos", "craft", "name")))).scalar()
@@ -109,9 +121,9 @@ def _is_one_object(body: Column) -> Column:
     The parser stops after one value, so the body is put in an array, ahead of an element that is
     only reached if nothing trails the object.
     """
-    shape = "array<struct<>>"
-    wrapped = from_strict_json(F.concat(F.lit("["), body, F.lit(",null]")), shape)
-    return wrapped == from_strict_json(F.lit("[{},null]"), shape)
+    shape, ending = f"array<struct<{_END}: int>>", f',{{"{_END}": 1}}]'
+    wrapped = from_strict_json(F.concat(F.lit("["), body, F.lit(ending)), shape)
+    return wrapped == from_strict_json(F.lit("[{}" + ending), shape)
 
 
 def _parse_person_by_person(body: Column) -> Column:

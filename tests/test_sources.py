@@ -12,7 +12,18 @@ from snapledger.sources.json_records import read_json_folder, scan_json
 from snapledger.sources.responses import delivered_pages, request_counts
 from snapledger.sources.roster import envelope_extract
 from snapledger.sources.tables import FEED_RESPONSES
-from tests.support import answer, column, dicts, envelope, frame, keys, poll, record, tuples
+from tests.support import (
+    answer,
+    column,
+    dicts,
+    envelope,
+    frame,
+    keys,
+    plan_of,
+    poll,
+    record,
+    tuples,
+)
 
 
 def scan(spark, body):
@@ -36,7 +47,7 @@ def test_a_body_holds_an_array_of_records_or_one(spark, body, quantities):
 
 @pytest.mark.parametrize(
     "body",
-    ['[{"quantity": 1}, {"qua', '[{"quantity": 1}, 2]', "[null]", "[[]]", '"quota"', '{"a": NaN}'],
+    ['[{"quantity": 1}, {"qua', '[{"quantity": 1}, 2]', "[null]", "[[]]", '"quota"', '{"a": +INF}'],
 )
 def test_a_malformed_body_gives_one_flagged_row(spark, body):
     (row,) = dicts(scan(spark, body))
@@ -50,6 +61,15 @@ def test_a_mistyped_field_is_null_and_the_record_survives(spark):
     assert row == record(price_per_unit=4.0, product_id="[1]", **nulls)
 
 
+def test_single_quotes_and_bare_non_numbers_count_as_json(spark):
+    body = """[
+        {'transaction_id': 'INF', "price_per_unit": NaN, "total_price": -Infinity, "quantity": NaN},
+        {"transaction_id": "NaN", "price_per_unit": "NaN", "total_price": Infinity}
+    ]"""
+    rows = tuples(scan(spark, body), "transaction_id", "price_per_unit", "total_price", "quantity")
+    assert str(rows) == "[('INF', nan, -inf, None), ('NaN', None, inf, None)]"
+
+
 def test_bodies_can_come_from_a_folder(spark, tmp_path):
     (tmp_path / "a.json").write_text(json.dumps([record("A"), record("B")], indent=2))
     (tmp_path / "b.json").write_text("<html>")
@@ -90,6 +110,18 @@ def test_a_very_long_csv_field_is_kept_whole(spark, tmp_path):
     assert tuples(read_csv_folder(spark, str(tmp_path), ["a", "b"]), "a", "b") == [("end", text)]
 
 
+def test_files_on_disk_are_streamed_each_by_its_own_header(spark, tmp_path):
+    (tmp_path / "one [1].csv").write_text('a,b\n1,\n\n2\n3,"x,""y""",extra\n')
+    (tmp_path / "two.csv").write_text('\r\nb,c,"a"\r\n z ,,4\r\nshort\r\n')
+    (tmp_path / "three.csv").write_text("A,b\n5,w")
+    (tmp_path / "empty.csv").write_text("")
+    records = read_csv_folder(spark, str(tmp_path), ["a", "b"])
+    expected = [(None, "short"), (None, "w"), ("1", ""), ("2", None), ("3", 'x,"y"'), ("4", " z ")]
+    assert tuples(records, "a", "b") == expected
+    assert "Scan csv" in plan_of(records) and "Scan text" not in plan_of(records)
+    assert tuples(read_csv_folder(spark, str(tmp_path / "empty.csv"), ["a"])) == []
+
+
 def test_the_fallback_stands_in_only_for_unusable_polls(spark, inputs):
     folder = inputs(
         roster_responses=[
@@ -98,6 +130,7 @@ def test_the_fallback_stands_in_only_for_unusable_polls(spark, inputs):
             poll(3, envelope("Ada"), status=503),
             poll(4, '{"number": 1, "peo'),
             poll(5, {"number": None, "people": []}),
+            poll(6, '{"number":1,"people":[]},null] <html>'),
         ],
         roster_fallback=[{"pos": pos, "craft": "Spare", "name": f"No. {pos}"} for pos in (1, 0)],
     )
@@ -109,4 +142,5 @@ def test_the_fallback_stands_in_only_for_unusable_polls(spark, inputs):
         (3, 2, spares, 2, "fetch_failed"),
         (4, 2, spares, 2, "bad_json"),
         (5, 2, spares, 2, "missing_key"),
+        (6, 2, spares, 2, "bad_json"),
     ]
