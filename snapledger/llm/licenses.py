@@ -20,7 +20,10 @@ MAX_TEMPLATE_CHARS = 10_000_000
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[\w.]+)?(?:\.(?:txt|md|rst|lesser))?\z"
 # Every licence notice has one of these.
-_CUE = "(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|released under"
+_CUE = (
+    r"(?i)licen[cs]|copyright|permission|redistribut"
+    r"|rights\W++reserved|public\W++domain|released\W++under"
+)
 # A line with nothing on it but comment marks.
 _BLANK_LINE = r"\n[ \t\r#*/;-]*+(?=\n)"
 _TERM = r"[0-9]++(?:\.[0-9]++)*+|[\p{L}\p{N}]++"

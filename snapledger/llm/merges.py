@@ -61,8 +61,7 @@ class MergeTable:
         """In each turn, every run that has a candidate left merges its best one."""
         agenda = np.full(len(symbols), _NOTHING)
         results = np.empty_like(symbols)
-        after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
-        after[-1] = 0
+        after, before = (np.roll(np.arange(len(symbols)), shift) for shift in (-1, 1))
         while len(runs):
             entry = self._pairs.get_indexer(self._pair(symbols[changed], symbols[after[changed]]))
             results[changed] = piece = self._results[entry]

@@ -13,7 +13,11 @@ _DECLARATION_BYTES = 1024
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]{1,8})[^\n]*\n")
 _HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z))", re.I | re.S)
 _TITLE = re.compile(r"<title\b[^<>]*+>([^<]*+)", re.I)
-_LINK = re.compile(r"""<a\s[^<>]*?\bhref\s*=\s*(?:"([^"<]*)"|'([^'<]*)'|([^\s<>]+))""", re.I)
+_LINK = re.compile(
+    r"""<a\s(?:[^<>"']|"[^"<]*+"|'[^'<]*+')*?(?<![\w-])href\s*+=\s*+"""
+    r"""(?:"([^"<]*+)"|'([^'<]*+)'|([^\s<>]++))""",
+    re.I,
+)
 _ATTRIBUTES = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+>"""
 # The elements that start a new line.
 _BLOCKS = (
