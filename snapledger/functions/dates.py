@@ -41,11 +41,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def month_number(day: Column) -> Column:
-    """The month of a date as a number such as 202504."""
-    return F.year(day) * 100 + F.month(day)
-
-
 def _year_first(text: Column, date_format: str) -> Column:
     """The text as year-month-day if it has the shape of the format, and otherwise null."""
     if date_format == ISO_DATE:

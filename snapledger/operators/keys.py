@@ -26,6 +26,11 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return top_per_key(rows, key, [F.desc(name) for name in order], 1).drop("place")
 
 
+def last_per_hashed_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The same for a single key. Each task's rows come out sorted by its hash."""
+    return last_per_key(with_key_hash(rows, key), [KEY_HASH, key], order).drop(KEY_HASH)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each `key`, the row that is lowest in `order`."""
     return top_per_key(rows, key, order, 1).drop("place")

@@ -16,11 +16,16 @@ from pyspark.sql.types import StructField, StructType
 
 from snapledger.contract import ColumnInfo, describe
 from snapledger.errors import ColumnMismatch, ConcurrentWrite
+from snapledger.operators.keys import last_per_hashed_key
 from snapledger.storage import StoragePath
 
 # Folders by name. In a partitioned table the name is the partition's value, as text.
 Parts = Mapping[str, str]
 
+# Folders of like size are merged once there are so many. Without keys, larger ones are left alone.
+_FOLDERS_PER_MERGE = 4
+_SETTLED_BYTES = 16 << 30
+
 
 @dataclass(frozen=True)
 class Version:
@@ -85,7 +90,11 @@ class Table:
         return describe(self.open(self.spark, self.path).schema)
 
     def read(self, parts: Parts | None = None, hidden: Sequence[StructField] = ()) -> DataFrame:
-        """The table's rows, or those of other `parts`: staged ones, or an older version's."""
+        """The table's rows, or those of other `parts`: staged ones, or an older version's.
+
+        A table with the property `newest_by`, a key and then an order, has a key once in each part
+        that it is in. Only the row that is highest in that order is read.
+        """
         schema = StructType([*self.schema, *hidden])
         folders = (self.parts if parts is None else parts).values()
         if not folders:
@@ -93,9 +102,11 @@ class Table:
         reader = self._reader().schema(schema)
         if self.partition_by:
             reader = reader.option("basePath", f"{self.path}/data")
-        return reader.load([self.locate(folder) for folder in folders]).selectExpr(
-            *(f"`{name}`" for name in schema.names)
-        )
+        rows = reader.load([self.locate(folder) for folder in folders])
+        if len(folders) > 1 and "newest_by" in self.properties:
+            key, *order = self.properties["newest_by"]
+            rows = last_per_hashed_key(rows, key, order)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def stage(
         self, rows: DataFrame, split_by: str | None = None, hidden: Sequence[StructField] = ()
@@ -140,6 +151,25 @@ class Table:
         self.publish(self.parts | staged, **properties)
         return self.read(staged)
 
+    def add_batch(self, staged: Parts, **properties: Any) -> None:
+        """Publish a stream's batch beside the others, merging the newest folders of like size.
+
+        A folder is only rewritten together with at least half its size in newer rows. So both the
+        number of folders and the rewrites of a row grow with the logarithm of the batches.
+        """
+        parts, keyed = self.parts | staged, "newest_by" in properties
+        recent, size = {}, 0
+        for name, folder in reversed(parts.items()):
+            own = StoragePath(self.spark, self.locate(folder)).size_in_bytes()
+            if recent and (own > 2 * size or (own > _SETTLED_BYTES and not keyed)):
+                break
+            recent[name], size = folder, size + own
+        if len(recent) >= _FOLDERS_PER_MERGE:
+            older = {name: folder for name, folder in parts.items() if name not in recent}
+            rows = self.read(recent)
+            parts = older | self.stage(rows if keyed else rows.hint("rebalance"))
+        self.publish(parts, **properties)
+
     def replace_partitions(self, rows: DataFrame, clear: Iterable = (), **properties: Any) -> None:
         """Replace the partitions that `rows` has, empty the others in `clear`, keep the rest."""
         if not self.partition_by:

@@ -1,18 +1,16 @@
 """Tables that hold the newest version of each key, and a summary that follows their changes."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.dates import month_number, utc_date
+from snapledger.functions.numbers import sum_money
 from snapledger.operators.conform import check_wire, invalid_records, valid_rows
-from snapledger.operators.keys import KEY_HASH, last_per_key, with_key_hash
+from snapledger.operators.keys import last_per_hashed_key, last_per_key
 from snapledger.operators.snapshots import ARRIVAL_ORDER, KEY
 from snapledger.plans.roster import ROSTER_COLUMNS
-from snapledger.reports.measures import gross_revenue, net_revenue
 from snapledger.session import side_by_side
 from snapledger.sinks.table import Parts, Table
 from snapledger.sources.roster import POLL_ORDER, parse_polls, with_fallback
@@ -22,8 +20,8 @@ from snapledger.sources.tables import (
     STORED_COLUMNS,
     WIRE_TRANSACTIONS,
 )
-from snapledger.streaming.runner import Pace, append_once
-from snapledger.workspace import materialize, output_folder
+from snapledger.streaming.runner import Pace, append_once, has_batch
+from snapledger.workspace import output_folder
 
 REVENUE_COLUMNS = (
     "transaction_date date, product_category string, record_count bigint, "
@@ -33,71 +31,83 @@ _COUNTED_COLUMNS = (
     "transaction_id string, transaction_date date, product_category string, is_returned boolean, "
     "total_price decimal(10,2)"
 )
+_BUCKET_BITS = 10
 
 
-class Merge(NamedTuple):
-    """The months that a batch touches, and the parts that are to replace them."""
-
-    months: set[int]
-    parts: Parts
-
-
-@dataclass(frozen=True)
 class NewestByKey:
-    """Keeps in `table` each key's row that is highest in `order`.
+    """Keeps in a table each key's row that is highest in `order`.
 
-    The table is partitioned by the `month` of each row's `day`. A feed mostly resends recent rows,
-    so a batch rewrites a few months, however long the history. Taking a maximum twice changes
-    nothing, so batches may come in any order and may be replayed.
+    A batch writes only its own rows, and the table drops superseded ones as it merges its folders.
+    Taking a maximum twice changes nothing, so batches may come in any order and may be replayed.
     """
 
-    table: Table
-    key: str
-    order: Sequence[str]
-    day: Column
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, key: str, order: Sequence[str]
+    ):
+        self.table = Table(spark, path, f"{columns}, key_bucket int")
+        self.key = key
+        self.order = order
 
     def read(self, parts: Parts | None = None) -> DataFrame:
-        """The table's rows, or those of the `parts` of a merge."""
-        return self.table.read(parts).drop("month")
-
-    def prepare(self, rows: DataFrame) -> Merge:
-        """Write the months that `rows` change, without publishing them."""
-        merged, touched = self._newest(rows.select(self.read().columns)), set()
-        if self.table.parts:
-            arrived = materialize(merged)
-            touched = self._months_touched_by(arrived)
-            held = self.table.read().where(F.col("month").isin(touched))
-            merged = self._newest(held.unionByName(arrived))
-        parts = self.table.stage(merged)
-        return Merge(touched | set(map(int, parts)), parts)
-
-    def publish(self, merge: Merge) -> None:
-        """Let readers see a prepared merge."""
-        self.table.publish(self.table.parts_except(merge.months) | merge.parts)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = last_per_key(with_key_hash(rows, self.key), [KEY_HASH, self.key], self.order)
-        return newest.drop(KEY_HASH).withColumn("month", month_number(self.day))
-
-    def _months_touched_by(self, arrived: DataFrame) -> set[int]:
-        """A new version may have another day, so the months that now hold its key count too."""
-        replaced = self.table.read().join(arrived, self.key, "left_semi")
-        months = arrived.select("month").union(replaced.select("month")).distinct()
-        return {row.month for row in months.collect()}
+        """The table's rows, or those of a prepared batch."""
+        return self.table.read(parts).drop("key_bucket")
+
+    def prepare(self, rows: DataFrame) -> Parts:
+        """Write the newest of `rows` for each key, sorted by bucket, without publishing them."""
+        newest = last_per_hashed_key(rows, self.key, self.order)
+        bucket = F.shiftright(F.xxhash64(self.key), 64 - _BUCKET_BITS)
+        return self.table.stage(newest.withColumn("key_bucket", bucket))
+
+    def publish(self, batch: Parts) -> None:
+        """Let readers see a prepared batch."""
+        self.table.add_batch(batch, newest_by=[self.key, *self.order])
+
+    def changes(self, batch: Parts) -> DataFrame:
+        """The rows that a prepared batch would add, with `sign` 1, and replace, with `sign` -1."""
+        arrived, columns = self.read(batch), self.read().columns
+        if not self.table.parts:
+            return arrived.withColumn("sign", F.lit(1))
+        new, old = (
+            rows.select(self.key, F.struct(columns).alias(side))
+            for side, rows in (("new", arrived), ("old", self._held(batch)))
+        )
+        new_at, old_at = (F.struct([f"{side}.{c}" for c in self.order]) for side in ("new", "old"))
+        winners = new.join(old, self.key, "left").where(F.isnull("old") | (new_at > old_at))
+        signed = F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("row", "sign")
+        return winners.select(signed).dropna().select("row.*", "sign")
+
+    def _held(self, batch: Parts) -> DataFrame:
+        """The table's rows for a batch's keys. Parquet skips other buckets and ranges of keys."""
+        arrived = self.table.read(batch)
+        reach = F.collect_set("key_bucket"), F.min(self.key), F.max(self.key)
+        buckets, lowest, highest = arrived.agg(*reach).first()
+        nearby = F.col("key_bucket").isin(buckets) & F.col(self.key).between(lowest, highest)
+        folders = (self.table.read({name: part}) for name, part in self.table.parts.items())
+        candidates = reduce(DataFrame.union, folders).where(nearby)
+        versions = candidates.join(arrived, self.key, "left_semi")
+        return last_per_hashed_key(versions, self.key, self.order)
 
 
 def newest_transactions(spark: SparkSession, path: str, columns: str) -> NewestByKey:
     """`columns` of each transaction's newest version, and the snapshot and record it came from."""
-    table = _by_month(spark, path, f"{columns}, snapshot_id bigint, record_id bigint")
-    return NewestByKey(table, KEY, ARRIVAL_ORDER, F.col("transaction_date"))
-
-
-def revenue_by_day_and_category(sales: DataFrame) -> DataFrame:
-    """The REVENUE_COLUMNS of every day and category that has sales."""
-    return sales.groupBy("transaction_date", "product_category").agg(
-        F.count("*").alias("record_count"),
-        gross_revenue().alias("gross_revenue"),
-        net_revenue().alias("net_revenue"),
+    with_origin = f"{columns}, snapshot_id bigint, record_id bigint"
+    return NewestByKey(spark, path, with_origin, KEY, ARRIVAL_ORDER)
+
+
+def corrected_revenue(summary: DataFrame, changes: DataFrame) -> DataFrame:
+    """A table of REVENUE_COLUMNS after sales are added or withdrawn, as their `sign` says."""
+    amount = F.col("sign") * F.col("total_price")
+    net = F.when(~F.col("is_returned"), amount)
+    differences = changes.select("transaction_date", "product_category", "sign", amount, net)
+    return (
+        summary.union(differences)
+        .groupBy("transaction_date", "product_category")
+        .agg(
+            F.sum("record_count").alias("record_count"),
+            sum_money("gross_revenue").alias("gross_revenue"),
+            sum_money("net_revenue").alias("net_revenue"),
+        )
+        .where("record_count > 0")
     )
 
 
@@ -112,12 +122,12 @@ def stream_upsert(
 
     def on_batch(records: DataFrame, batch_id: int) -> None:
         checked = check_wire(records)
-        merge, _ = side_by_side(
+        batch, _ = side_by_side(
             spark,
             lambda: newest.prepare(valid_rows(checked, *ARRIVAL_ORDER)),
             lambda: append_once(rejects, invalid_records(checked), batch_id),
         )
-        newest.publish(merge)
+        newest.publish(batch)
 
     pace.run(pace.follow(WIRE_TRANSACTIONS, spark, data_dir), on_batch, newest.table)
     return newest.read()
@@ -132,11 +142,12 @@ def stream_daily_revenue(
     summary = Table(spark, f"{out_dir}/live_revenue", REVENUE_COLUMNS)
 
     def on_batch(records: DataFrame, batch_id: int) -> None:
-        merge = counted.prepare(valid_rows(check_wire(records), *ARRIVAL_ORDER))
-        unchanged = summary.read().where(~month_number(counted.day).isin(merge.months))
-        # The summary goes first: after the merge, a replay cannot tell which month a sale has left.
-        summary.replace(unchanged.union(revenue_by_day_and_category(counted.read(merge.parts))))
-        counted.publish(merge)
+        batch = counted.prepare(valid_rows(check_wire(records), *ARRIVAL_ORDER))
+        # The summary goes first: once the batch is in, a replay cannot tell what it replaced.
+        if not has_batch(summary, batch_id):
+            corrected = corrected_revenue(summary.read(), counted.changes(batch))
+            summary.replace(corrected, batch_id=batch_id)
+        counted.publish(batch)
 
     pace.run(pace.follow(WIRE_TRANSACTIONS, spark, data_dir), on_batch, summary)
     return summary.read()
@@ -146,17 +157,13 @@ def stream_current_roster(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep and return each source's newest roster; the fallback if that poll is unusable."""
-    table = _by_month(spark, f"{output_folder(spark, out_dir)}/current_rosters", ROSTER_COLUMNS)
-    current = NewestByKey(table, "source_id", POLL_ORDER, utc_date("fetched_at"))
+    path = f"{output_folder(spark, out_dir)}/current_rosters"
+    current = NewestByKey(spark, path, ROSTER_COLUMNS, "source_id", POLL_ORDER)
 
     def on_batch(responses: DataFrame, batch_id: int) -> None:
         polls = parse_polls(last_per_key(responses, [current.key], current.order))
         rosters = with_fallback(polls, ROSTER_FALLBACK.read(spark, data_dir))
         current.publish(current.prepare(rosters))
 
-    pace.run(pace.follow(ROSTER_RESPONSES, spark, data_dir), on_batch, table)
+    pace.run(pace.follow(ROSTER_RESPONSES, spark, data_dir), on_batch, current.table)
     return current.read()
-
-
-def _by_month(spark: SparkSession, path: str, columns: str) -> Table:
-    return Table(spark, path, f"{columns}, month int", partition_by="month")

@@ -21,7 +21,7 @@ def append_distinct(records: DataFrame, table: Table, pace: Pace = Pace()) -> No
         if has_batch(table, batch_id):
             skip_batch(fresh)
         else:
-            table.append(fresh, batch_id=batch_id)
+            table.add_batch(table.stage(fresh), batch_id=batch_id)
 
     distinct = first_sightings(trim_text(records.select(*table.schema.names)))
     pace.run(distinct, on_batch, table, "update")

@@ -11,6 +11,8 @@ from snapledger.sinks.table import Table
 from snapledger.sources.tables import InputTable
 from snapledger.workspace import intermediates_removed
 
+FILES_PER_BATCH = 1000
+
 # State without a watermark only grows, so it is kept on the executors' disks, not on their heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,12 +27,11 @@ class Pace:
     """How a stream runs: through what has landed and then stop, or on and on `every` so often."""
 
     every: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
 
     def follow(self, table: InputTable, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows of an input table as a stream, in batches of this pace's size."""
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return table.stream(spark, data_dir, **limit)
+        return table.stream(spark, data_dir, maxFilesPerTrigger=self.files_per_batch)
 
     def run(
         self,
@@ -66,7 +67,7 @@ def has_batch(table: Table, batch_id: int) -> bool:
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append the rows of a stateless batch, unless the table took them before a stop."""
     if not has_batch(table, batch_id):
-        table.append(rows, batch_id=batch_id)
+        table.add_batch(table.stage(rows), batch_id=batch_id)
 
 
 def skip_batch(batch: DataFrame) -> None:

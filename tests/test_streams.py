@@ -119,7 +119,7 @@ def test_a_sale_that_moves_to_another_month_is_withdrawn_from_the_old_one(spark,
     assert tuples(summary) == [(date(2025, 4, 1), "Garden", 1, Decimal("59.97"), 0)]
 
 
-def test_a_merge_rewrites_only_the_months_it_touches_and_tidies_up(spark, inputs, out_dir):
+def test_a_batch_writes_only_its_own_rows_and_tidies_up(spark, inputs, out_dir):
     first = [record("A", transaction_date="1/5/2025"), record("B"), record("C", user_id=None)]
     folder = inputs(wire_transactions=wire({1: first}))
     stream_upsert(spark, folder, out_dir)
@@ -127,15 +127,41 @@ def test_a_merge_rewrites_only_the_months_it_touches_and_tidies_up(spark, inputs
 
     inputs(wire_transactions=wire({2: [record("B", quantity=1), record("A", quantity=None)]}))
     assert column(stream_upsert(spark, folder, out_dir), "quantity") == [1, 3]
-    before, after = Table.open(spark, f"{out_dir}/live_transactions").history()
-    assert [month for month, part in before.parts.items() if part != after.parts[month]] == [
-        "202503"
-    ]
+    table = Table.open(spark, f"{out_dir}/live_transactions")
+    before, after = table.history()
+    added = dict(after.parts.items() - before.parts.items())
+    assert before.parts.items() < after.parts.items()
+    assert (keys(table.read(added)), keys(table.read())) == (["B"], ["A", "B"])
     assert keys(read_table(spark, out_dir, "quarantine_live")) == ["A", "C"]
     left = set(Path(shared_folder(spark)).glob("snapledger/intermediate/**/*.parquet"))
     assert left == shared_files
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("stream_daily_revenue", ["live_revenue_sales"]),
+        ("stream_feed_ingest", ["landed_records", "handled_attempts", "rejected_answers"]),
+    ],
+)
+def test_many_small_batches_leave_few_folders_and_a_large_one_alone(
+    spark, inputs, out_dir, name, tables
+):
+    def land(snapshot_id: int, records: list[dict]) -> str:
+        answers = [answer(snapshot_id, records, snapshot_id)]
+        return inputs(wire_transactions=wire({snapshot_id: records}), feed_responses=answers)
+
+    folder = land(1, [record(f"T{number}", user_id=number**2) for number in range(9000)])
+    jobs()[name](spark, folder, out_dir)
+    for snapshot_id in range(2, 11):
+        land(snapshot_id, [record(f"T{snapshot_id // 2}", quantity=snapshot_id)])
+    result = jobs()[name](spark, folder, out_dir, Pace(files_per_batch=1))
+    assert_same_rows(result, run_sql(load_sql(name), folder))
+    histories = [Table.open(spark, f"{out_dir}/{table}").history() for table in tables]
+    assert max(len(version.parts) for history in histories for version in history) <= 5
+    assert histories[0][0].parts.items() < histories[0][-1].parts.items()
+
+
 def test_a_late_failure_joins_two_outages(spark, inputs, out_dir):
     def failure(minute: int) -> dict:
         return answer(minute, None, status=None, fetched_at=START + timedelta(minutes=minute))
