@@ -23,8 +23,8 @@ class QualityCheckFailed(PermanentError):
     """A table did not pass the check that follows a load."""
 
 
-class SnapshotRefused(PermanentError):
-    """The newest snapshot was incomplete or unsound, so users still see an older one."""
+class LoadRefused(PermanentError):
+    """A snapshot, file or batch was incomplete or unsound, so the table did not take it."""
 
 
 class ConcurrentWrite(Exception):

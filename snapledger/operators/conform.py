@@ -19,7 +19,13 @@ from snapledger.contract import TRANSACTIONS, Field, Kind, TableContract
 from snapledger.functions.dates import parse_date
 from snapledger.functions.hints import evaluated_once
 from snapledger.functions.numbers import fits_money, line_total, parse_double, parse_int, to_money
-from snapledger.functions.text import first_name_where, is_too_long, parse_flag, trim_to_null
+from snapledger.functions.text import (
+    first_name_where,
+    is_too_long,
+    names_where,
+    parse_flag,
+    trim_to_null,
+)
 
 
 class _Conversion(NamedTuple):
@@ -53,6 +59,12 @@ def check_text(records: DataFrame, contract: TableContract = TRANSACTIONS) -> Da
     return _check(records, contract, from_text=True)
 
 
+def overlong_fields(contract: TableContract = TRANSACTIONS) -> Column:
+    """The `faults` of a row in stored types whose text does not fit its columns; else ''."""
+    limited = (field for field in contract.fields if field.max_length)
+    return names_where({f"{f.name}:too_long": F.length(f.name) > f.max_length for f in limited})
+
+
 def is_valid() -> Column:
     """Whether a checked record has no fault."""
     return F.col("faults") == ""

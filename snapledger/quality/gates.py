@@ -35,14 +35,19 @@ def quality_verdict() -> Column:
     return first_name_where(rules, otherwise="pass")
 
 
-def check_quality(rows: DataFrame) -> DataFrame:
-    """One row with both counts and the verdict, from one scan of the key column."""
-    return rows.agg(*quality_counts()).withColumn("verdict", quality_verdict())
+def check_quality(rows: DataFrame, *measures: Column) -> DataFrame:
+    """One row with both counts, any other `measures` and the verdict, from one scan."""
+    return rows.agg(*quality_counts(), *measures).withColumn("verdict", quality_verdict())
 
 
-def enforce_quality(rows: DataFrame) -> Row:
+def enforce_quality(rows: DataFrame, *measures: Column) -> Row:
     """Run the check as a gate: raise on 'fail', log on 'warn', and return the counts."""
-    report = check_quality(rows).first()
+    return enforce_counts(rows.agg(*quality_counts(), *measures))
+
+
+def enforce_counts(counts: DataFrame) -> Row:
+    """The same gate on one row of `quality_counts`, which a database may have made."""
+    report = counts.withColumn("verdict", quality_verdict()).first()
     if report.verdict == "fail":
         raise QualityCheckFailed("the table is empty")
     if report.verdict == "warn":

@@ -28,7 +28,10 @@ def database_settings(environ: Mapping[str, str]) -> dict[str, str | None]:
 
 
 def database_from(environ: Mapping[str, str]) -> Database | None:
-    """The database at DB_URL, or else the PostgreSQL database DB_NAME; None if none is set up."""
+    """The database at DB_URL, or else the PostgreSQL database DB_NAME; None if none is set up.
+
+    DB_DRIVER names the JDBC driver's class for a database other than PostgreSQL.
+    """
     needed = database_settings(environ)
     if not needed:
         return None
@@ -36,4 +39,4 @@ def database_from(environ: Mapping[str, str]) -> Database | None:
     host = environ.get("DB_HOST") or DEFAULT_DB_HOST
     port = environ.get("DB_PORT") or DEFAULT_DB_PORT
     url = needed.get("DB_URL") or f"jdbc:postgresql://{host}:{port}/{needed['DB_NAME']}"
-    return Database(url, needed["DB_USER"], needed["DB_PASSWORD"])
+    return Database(url, needed["DB_USER"], needed["DB_PASSWORD"], driver=environ.get("DB_DRIVER"))

@@ -32,7 +32,7 @@ class CsvExport(Table):
         partition_by: str | None = None,
         single_file: bool = False,
     ):
-        """`single_file` writes one file per folder, through one task; it suits small exports."""
+        """`single_file` writes one file per folder, each through a task of its own."""
         super().__init__(spark, path, schema, partition_by)
         self.single_file = single_file
 
@@ -50,7 +50,8 @@ class CsvExport(Table):
         # The writer's own trimming would also take tabs and line breaks.
         trimmed = trim_text(rows)
         if self.single_file:
-            writer = trimmed.repartition(1).write.option("maxRecordsPerFile", 0)
+            by_folder = trimmed.repartition(self.partition_by or 1)
+            writer = by_folder.write.option("maxRecordsPerFile", 0)
         else:
             writer = trimmed.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
         return writer.format("csv").options(**_DIALECT, **_WRITE_OPTIONS)

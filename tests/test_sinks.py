@@ -1,6 +1,8 @@
 """Parquet tables, CSV exports and database tables: each changes all or nothing."""
 
 import csv
+import shutil
+import subprocess
 from datetime import date
 from pathlib import Path
 
@@ -9,13 +11,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from snapledger import TRANSACTIONS, Field, Kind, TableContract
-from snapledger.errors import ColumnMismatch, ConcurrentWrite, DatabaseError
-from snapledger.sinks.csv_export import export_csv
+from snapledger.errors import ColumnMismatch, ConcurrentWrite, DatabaseError, LoadRefused
+from snapledger.sinks.csv_export import CsvExport, export_csv
 from snapledger.sinks.database import Database, DatabaseTable, embedded_database
 from snapledger.sinks.table import Table
 from snapledger.sources.tables import STORED_COLUMNS
 from tests.awkward import LABELS
-from tests.support import assert_same_rows, column, frame, keys, sale, tuples
+from tests.support import assert_same_rows, column, frame, keys, plans_written, sale, tuples
 
 COLUMNS = "id int, day date"
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -123,6 +125,14 @@ def test_a_standard_reader_gets_an_export_back(spark, out_dir, single_file, file
     assert tuples(export.read_text()) == expected
 
 
+def test_single_files_of_several_folders_do_not_share_one_task(spark, out_dir):
+    export = CsvExport(spark, out_dir, COLUMNS, partition_by="day", single_file=True)
+    with plans_written() as plans:
+        export.replace(days(spark, (1, MONDAY), (2, MONDAY), (3, TUESDAY)))
+    assert "hashpartitioning(day" in plans[0] and "SinglePartition" not in plans[0]
+    assert [len(lines) for lines in csv_files(export)] == [3, 2]
+
+
 def test_the_database_table_is_created_once_with_its_key(spark, database):
     table = DatabaseTable(spark, database)
     columns = table.ensure()
@@ -153,9 +163,36 @@ def test_rows_that_a_repeated_task_staged_twice_reach_the_database_once(spark, d
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "save", lambda writer: [save(writer), save(writer)])
         table.replace(sales(spark, sale("A"), sale("B")))
+        with pytest.raises(LoadRefused):
+            table.replace(sales(spark, sale("C"), sale("C")))
     assert keys(table.read()) == ["A", "B"]
 
 
+def test_the_database_refuses_equal_rows_and_overlong_text(spark, database):
+    table = DatabaseTable(spark, database)
+    table.ensure()
+    table.replace(sales(spark, sale("A")))
+    with pytest.raises(DatabaseError, match="duplicate key"):
+        table.replace(sales(spark, sale("B"), sale("B")))
+    with pytest.raises(LoadRefused, match="transaction_id:too_long"):
+        table.append(sales(spark, sale("K" * 30)))
+    assert tuples(table.quality_counts()) == [(1, 0)]
+
+
+@pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
+def test_a_driver_from_an_added_jar_is_reached(spark, tmp_path):
+    (tmp_path / "Stub.java").write_text(
+        "public class Stub { public Object connect(String url, java.util.Properties login) {"
+        ' throw new RuntimeException("the stub got " + url); } }'
+    )
+    subprocess.run(["javac", "Stub.java"], cwd=tmp_path, check=True)
+    subprocess.run(["jar", "cf", "stub.jar", "Stub.class"], cwd=tmp_path, check=True)
+    spark.sql(f"ADD JAR {tmp_path}/stub.jar")
+    with pytest.raises(DatabaseError, match="the stub got jdbc:stub:shop"):
+        DatabaseTable(spark, Database("jdbc:stub:shop", driver="Stub")).ensure()
+    assert Database("jdbc:postgresql:shop").attributes == {"driver": "org.postgresql.Driver"}
+
+
 def test_a_database_table_with_other_columns_is_refused(spark, database):
     other = TableContract(TRANSACTIONS.name, "id", (Field("id", Kind.INTEGER),))
     columns = DatabaseTable(spark, database, other).ensure()
