@@ -1,8 +1,8 @@
 """Load feeds into checked tables and report on them.
 
-Exit status: 0 done; 1 failed; 2 settings are missing or wrong; 3 the newest snapshot was refused.
+Exit status: 0 done; 1 failed; 2 settings are missing or wrong; 3 a snapshot or file was refused.
 Secrets come from the environment: API_KEY, and DB_USER and DB_PASSWORD with either DB_URL or
-DB_NAME, DB_HOST and DB_PORT.
+DB_NAME, DB_HOST and DB_PORT. DB_DRIVER names the JDBC class of a database other than PostgreSQL.
 """
 
 import logging
@@ -10,36 +10,47 @@ import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger import catalog
 from snapledger.contract import TRANSACTIONS
-from snapledger.errors import MissingSettings, SnapshotRefused
+from snapledger.errors import LoadRefused, MissingSettings
 from snapledger.operators.snapshots import snapshot_ids
 from snapledger.plans.conversions import PREVIEW_ROWS
 from snapledger.plans.daily import DailyRun, todays_run_id
 from snapledger.plans.database_load import mirror
 from snapledger.plans.extract import extract_snapshots, staging_export
-from snapledger.plans.refresh import live_snapshot, load_text_records
-from snapledger.plans.roster import GREETING, ROSTER_RETRIES, announce_rosters
-from snapledger.plans.steps import Retries
+from snapledger.plans.file_insert import checked_file_insert
+from snapledger.plans.refresh import load_text_records
+from snapledger.plans.reruns import reload_now
+from snapledger.plans.roster import (
+    ANSWERS_TABLE,
+    GREETING,
+    ROSTER_RETRIES,
+    announce_rosters,
+    poll_rosters,
+)
+from snapledger.plans.steps import Retries, open_run, run_steps
 from snapledger.plans.target import set_up, target_table
-from snapledger.quality.gates import enforce_quality
+from snapledger.quality.gates import enforce_counts, enforce_quality
 from snapledger.session import build_session
 from snapledger.settings import database_from, database_settings, require
 from snapledger.sinks.database import DatabaseTable
 from snapledger.sinks.table import Table, register_tables, save_table
 from snapledger.sources.csv_records import read_csv_folder, staged_records
-from snapledger.sources.http import fetch_pages, page_requests, poll_sources
+from snapledger.sources.http import fetch_pages, page_requests, poll_requests, poll_sources
+from snapledger.sources.roster import read_fallback
 from snapledger.sources.tables import (
     FEED_RESPONSES,
     ROSTER_FALLBACK,
     ROSTER_RESPONSES,
     STAGING_FILES,
+    WIRE_TRANSACTIONS,
 )
-from snapledger.streaming.runner import Pace
+from snapledger.streaming.runner import FILES_PER_BATCH, Pace
 
 log = logging.getLogger(__name__)
 
@@ -56,12 +67,17 @@ def setup(spark: SparkSession, args: Namespace) -> None:
 
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Parse the feed's pages, recompute the totals and stage each snapshot as CSV."""
-    responses = _feed(spark, args)
-    staging = staging_export(spark, args.warehouse, args.single_file)
-    extracted = extract_snapshots(responses, staging)
-    print(f"{extracted.record_count} records in", *staging.folders(), sep="\n")
-    staging.read().show(PREVIEW_ROWS, truncate=False)
-    _expect_newest(snapshot_ids(responses), max(extracted.snapshot_ids, default=None))
+    run_dir = open_run(spark, f"{args.warehouse}/extracts/{args.run_id}")
+
+    def stage() -> None:
+        responses = _feed(spark, args, run_dir)
+        staging = staging_export(spark, args.warehouse, args.single_file)
+        extracted = extract_snapshots(responses, staging)
+        print(f"{extracted.record_count} records in", *staging.folders(), sep="\n")
+        staging.read().show(PREVIEW_ROWS, truncate=False)
+        _expect_newest(snapshot_ids(responses), max(extracted.snapshot_ids, default=None))
+
+    run_steps(spark, run_dir, [stage], Retries(count=0))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -75,33 +91,61 @@ def load(spark: SparkSession, args: Namespace) -> None:
         records = staged_records(spark, args.input, "snapshot_id")
         offered, quarantine = snapshot_ids(STAGING_FILES.read(spark, args.input)), "quarantine_text"
     table = target_table(spark, args.warehouse)
-    load_text_records(table, records, f"{args.warehouse}/{quarantine}")
+    audit = load_text_records(table, records, f"{args.warehouse}/{quarantine}")
     if args.database and table.parts:
         mirror(table, args.database)
-    _expect_newest(offered, live_snapshot(table))
+    _expect_newest(offered, max(audit.sound, default=None))
+
+
+def reload(spark: SparkSession, args: Namespace) -> None:
+    """Replace the table by a snapshot as it has landed by now, also the live or an older one."""
+    reload_now(WIRE_TRANSACTIONS.read(spark, args.input), args.snapshot, args.warehouse)
+    if args.database:
+        mirror(target_table(spark, args.warehouse), args.database)
+
+
+def insert(spark: SparkSession, args: Namespace) -> None:
+    """Add the newly staged files to the table, each whole or not at all."""
+    outcomes = checked_file_insert(spark, args.input, args.warehouse, strict=True)
+    outcomes.groupBy("outcome").count().show()
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Fail if the loaded table is empty, and warn if it has null keys."""
     print(enforce_quality(target_table(spark, args.warehouse).read()).asDict())
     if args.database:
-        print(enforce_quality(DatabaseTable(spark, args.database).read()).asDict())
+        print(enforce_counts(DatabaseTable(spark, args.database).quality_counts()).asDict())
 
 
 def daily(spark: SparkSession, args: Namespace) -> None:
-    """Do set-up, extract, load and check. Started again with its --run-id, it resumes."""
-    run = DailyRun(spark, lambda: _feed(spark, args), args.warehouse, args.run_id, args.database)
+    """Do set-up, extract, load and check. A stopped run resumes; a finished one is done anew."""
+    feed = partial(_feed, spark, args)
+    run = DailyRun(spark, feed, args.warehouse, args.run_id, args.database)
     run.execute(Retries(delay_seconds=args.retry_delay))
-    _expect_newest(snapshot_ids(run.feed()), live_snapshot(run.table()))
+    _expect_newest(snapshot_ids(feed(run.run_dir)), run.published_snapshot())
+
+
+def poll(spark: SparkSession, args: Namespace) -> None:
+    """Ask each --poll source for its roster, publish the results and report on each day's polls."""
+    polls, fallback = poll_requests(spark, args.poll), read_fallback(spark, args.fallback)
+    rounds = poll_rosters(polls, fallback, args.warehouse)
+    rounds.orderBy(F.desc("poll_date")).show(args.show, truncate=False)
 
 
 def roster(spark: SparkSession, args: Namespace) -> None:
-    """Write one sentence per person for the landed polls, or for a new poll of each --poll."""
-    fallback = ROSTER_FALLBACK.read(spark, args.input)
-    if args.poll:
-        polls = poll_sources(spark, args.poll)
+    """Write one sentence per person: for each --poll, else for --input, else for earlier polls."""
+    if args.fallback:
+        fallback = read_fallback(spark, args.fallback)
     else:
+        fallback = ROSTER_FALLBACK.read(spark, args.input)
+    landing = f"{args.warehouse}/{ANSWERS_TABLE}"
+    if args.poll:
+        asked = poll_requests(spark, args.poll)
+        polls = poll_sources(asked, landing).join(asked, "request_id", "left_semi")
+    elif args.input:
         polls = ROSTER_RESPONSES.read(spark, args.input)
+    else:
+        polls = Table.open(spark, landing).read()
 
     def announce() -> None:
         messages = announce_rosters(polls, fallback, args.warehouse, args.greeting)
@@ -113,7 +157,8 @@ def roster(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run any job that `list` names and show its result."""
     job = catalog.jobs()[args.job]
-    offered = {"out_dir": args.warehouse, "pace": Pace(args.every), "database": args.database}
+    pace = Pace(args.every, args.files_per_batch)
+    offered = {"out_dir": args.warehouse, "pace": pace, "database": args.database, "strict": True}
     options = {name: value for name, value in offered.items() if catalog.accepts(job, name)}
     result = job(spark, args.input, **options)
     if args.save:
@@ -154,7 +199,7 @@ def main(argv: Sequence[str] | None = None, environ: Mapping[str, str] = os.envi
     except MissingSettings as error:
         log.error("%s", error)
         return 2
-    except SnapshotRefused as error:
+    except LoadRefused as error:
         log.error("%s", error)
         return 3
     except Exception:
@@ -163,24 +208,26 @@ def main(argv: Sequence[str] | None = None, environ: Mapping[str, str] = os.envi
     return 0
 
 
-def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+def _feed(spark: SparkSession, args: Namespace, run_dir: str) -> DataFrame:
     if not args.url:
         return FEED_RESPONSES.read(spark, args.input)
     requests = page_requests(spark, args.url, args.pages, args.snapshot_id)
-    landing = f"{args.warehouse}/runs/{args.run_id}/answers_{args.snapshot_id}"
+    landing = f"{run_dir}/answers_{args.snapshot_id}"
     return fetch_pages(requests, landing, args.api_key, retry_delay=args.retry_delay)
 
 
 def _expect_newest(offered: list[int], taken: int | None) -> None:
     if offered and (taken is None or taken < max(offered)):
-        raise SnapshotRefused(f"snapshot {max(offered)} was not taken; the log above says why")
+        raise LoadRefused(f"snapshot {max(offered)} is unsound or older than the table's")
 
 
 def _needed_settings(args: Namespace) -> dict[str, str | None]:
     needed = {"--warehouse (SNAPLEDGER_WAREHOUSE)": args.warehouse}
     if getattr(args, "url", None):
         needed["API_KEY"] = args.api_key
-    elif "input" in args and not getattr(args, "csv", None):
+    elif args.action is poll:
+        needed |= {"--poll": args.poll, "--fallback": args.fallback}
+    elif "input" in args and not (getattr(args, "csv", None) or getattr(args, "fallback", None)):
         needed["--input (SNAPLEDGER_INPUT)"] = args.input
     return needed
 
@@ -189,6 +236,7 @@ def _parser(environ: Mapping[str, str]) -> ArgumentParser:
     today = int(datetime.now(UTC).strftime("%Y%m%d"))
     options = {
         "job": {"choices": list(catalog.jobs()), "metavar": "job"},
+        "snapshot": {"type": int, "help": "the snapshot's id"},
         "statement": {"help": "a Spark SQL query"},
         "table": {"help": "the table's folder in the warehouse"},
         "--warehouse": {"default": environ.get("SNAPLEDGER_WAREHOUSE"), "help": "output folder"},
@@ -201,8 +249,10 @@ def _parser(environ: Mapping[str, str]) -> ArgumentParser:
         "--single-file": {"action": "store_true", "help": "write one file per snapshot"},
         "--csv": {"help": "load this folder as one snapshot instead of reading --input"},
         "--poll": {"action": "append", "metavar": "URL", "help": "a roster source; repeatable"},
+        "--fallback": {"metavar": "FILE", "help": "a JSON list of objects with craft and name"},
         "--greeting": {"default": GREETING, "help": "ends every sentence"},
         "--every": {"help": 'keep a stream running, with a batch this often, such as "1 minute"'},
+        "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "for a stream"},
         "--save": {"metavar": "TABLE", "help": "keep the result as this table of the warehouse"},
         "--show": {"type": int, "default": 20, "help": "how many rows to print"},
     }
@@ -212,9 +262,12 @@ def _parser(environ: Mapping[str, str]) -> ArgumentParser:
         setup: [],
         extract: [*fetching, "--single-file"],
         load: ["--input", "--csv", "--snapshot-id"],
+        reload: ["snapshot", "--input"],
+        insert: ["--input"],
         check: [],
-        roster: ["--input", "--poll", "--greeting", "--retry-delay", "--show"],
-        run: ["job", "--input", "--every", "--save", "--show"],
+        poll: ["--poll", "--fallback", "--show"],
+        roster: ["--input", "--poll", "--fallback", "--greeting", "--retry-delay", "--show"],
+        run: ["job", "--input", "--every", "--files-per-batch", "--save", "--show"],
         sql: ["statement", "--show"],
         compact: ["table"],
         unused: ["table"],

@@ -15,8 +15,10 @@ from snapledger.operators.keys import with_key_hash
 from snapledger.operators.snapshots import (
     HASHED_KEY,
     KEY,
+    changed_snapshots,
     keyed_records,
     last_sent,
+    snapshot_marks,
     snapshot_sequence,
 )
 from snapledger.sinks.table import Table, save_table
@@ -71,9 +73,11 @@ def extend_history(history: DataFrame, records: DataFrame, first_snapshot_id: in
     A version lasts while the key is in every snapshot with the same TRACKED values. Each record is
     taken as a version of one snapshot, and is merged with the one before it if the two touch and
     agree. Closed versions take part too, since a key that comes back goes on counting from them.
+    What `history` already says about those snapshots is discarded.
     """
-    known_until = F.coalesce("to_snapshot_id", F.lit(first_snapshot_id))
-    carried = history.drop("version").withColumn("to_snapshot_id", known_until)
+    known_until = F.least("to_snapshot_id", F.lit(first_snapshot_id))
+    earlier = history.where(F.col("from_snapshot_id") < first_snapshot_id)
+    carried = earlier.drop("version").withColumn("to_snapshot_id", known_until)
     observed = _in_sequence(records).select(
         KEY,
         F.col("snapshot_id").alias("from_snapshot_id"),
@@ -98,12 +102,11 @@ def extend_history(history: DataFrame, records: DataFrame, first_snapshot_id: in
 
 
 def update_history(table: Table, records: DataFrame) -> None:
-    """Add to a history table the snapshots in `records` that are newer than any it has seen."""
-    seen = table.properties.get("through_snapshot_id")
-    fresh = records if seen is None else records.where(F.col("snapshot_id") > seen)
-    first, last = fresh.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
-    if first is not None:
-        table.replace(extend_history(table.read(), fresh, first), through_snapshot_id=last)
+    """Bring a history table up to `records`, from the first snapshot that is new or has changed."""
+    seen, marks = table.properties.get("snapshots", {}), snapshot_marks(records)
+    if changed := changed_snapshots(marks, seen):
+        fresh = records.where(F.col("snapshot_id") >= changed[0])
+        table.replace(extend_history(table.read(), fresh, changed[0]), snapshots=seen | marks)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Snapshots: everything that one run fetched. They grow large, but there is only one per run."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -23,6 +25,17 @@ def snapshot_ids(rows: DataFrame) -> list[int]:
     return sorted(row.snapshot_id for row in rows.select("snapshot_id").distinct().collect())
 
 
+def snapshot_marks(records: DataFrame) -> dict[str, str]:
+    """By snapshot id, as text: a mark that changes when a record lands in the snapshot or goes."""
+    mark = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("record_id")))
+    return dict(records.groupBy(F.col("snapshot_id").cast("string")).agg(mark).collect())
+
+
+def changed_snapshots(marks: Mapping[str, str], seen: Mapping[str, str]) -> list[int]:
+    """The snapshots, ascending, that are new or have changed since the marks `seen` were taken."""
+    return sorted(int(snapshot) for snapshot, mark in marks.items() if seen.get(snapshot) != mark)
+
+
 def only_snapshots(rows: DataFrame, ids: list[int]) -> DataFrame:
     """The rows of the given snapshots. Unlike a join, the filter reaches the file scan."""
     return rows.where(F.col("snapshot_id").isin(ids))

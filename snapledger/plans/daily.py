@@ -2,9 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +14,8 @@ from snapledger.operators.snapshots import in_snapshot_order, only_snapshots
 from snapledger.plans.database_load import mirror
 from snapledger.plans.extract import extract_snapshots, staging_export, unusable_pages
 from snapledger.plans.quarantine import quarantine
-from snapledger.plans.refresh import live_rows, newer_than_live, refresh
-from snapledger.plans.steps import Retries, run_steps
+from snapledger.plans.refresh import from_live_on, live_rows, live_snapshot, refresh
+from snapledger.plans.steps import Retries, open_run, run_steps
 from snapledger.plans.target import set_up, target_table
 from snapledger.quality.audit import snapshot_verdicts
 from snapledger.quality.gates import enforce_quality
@@ -32,32 +30,42 @@ from snapledger.workspace import output_folder
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
 class DailyRun:
     """One run. Its steps share nothing but what they store, so it can resume at any of them.
 
-    `feed` gives the answers to load, in the layout of FEED_RESPONSES; it may fetch them first.
+    It takes up the last run with this `run_id` if that was stopped, and otherwise starts anew.
+    `feed` gives the answers to load, in the layout of FEED_RESPONSES. It is passed the run's
+    folder, where it may land them first.
     """
 
-    spark: SparkSession
-    feed: Callable[[], DataFrame]
-    out_dir: str
-    run_id: str
-    database: Database | None = None
-
-    @property
-    def run_dir(self) -> str:
-        return f"{self.out_dir}/runs/{self.run_id}"
+    def __init__(
+        self,
+        spark: SparkSession,
+        feed: Callable[[str], DataFrame],
+        out_dir: str,
+        run_id: str,
+        database: Database | None = None,
+    ):
+        self.spark = spark
+        self.feed = feed
+        self.out_dir = out_dir
+        self.database = database
+        self.run_dir = open_run(spark, f"{out_dir}/runs/{run_id}")
 
     def table(self) -> Table:
         return target_table(self.spark, self.out_dir)
 
+    def published_snapshot(self) -> int | None:
+        """The snapshot that the table holds, if this run put it there."""
+        table = self.table()
+        return live_snapshot(table) if table.properties.get("run") == self.run_dir else None
+
     def execute(self, retries: Retries = Retries()) -> None:
-        """Do the steps that no earlier start with this `run_id` has finished."""
+        """Do the steps that no earlier start of this run has finished."""
         steps = [self.create_table, self.extract, self.load, self.check]
         if self.database:
             steps.append(self.copy_to_database)
-        run_steps(self.spark, f"{self.run_dir}/steps", steps, retries)
+        run_steps(self.spark, self.run_dir, steps, retries)
 
     def create_table(self) -> None:
         set_up(self.table())
@@ -65,14 +73,14 @@ class DailyRun:
             set_up(DatabaseTable(self.spark, self.database))
 
     def extract(self) -> None:
-        due = newer_than_live(self.feed(), self.table())
+        due = from_live_on(self.feed(self.run_dir), self.table())
         extracted = extract_snapshots(due, staging_export(self.spark, self.run_dir))
         pages = unusable_pages(only_snapshots(due, extracted.damaged_ids))
         quarantine(pages, f"{self.out_dir}/quarantine_pages", extracted.snapshot_ids)
 
     def load(self) -> None:
-        staged = staging_export(self.spark, self.run_dir).read()
-        refresh(self.table(), check_wire(staged), f"{self.out_dir}/quarantine_feed")
+        checked = check_wire(staging_export(self.spark, self.run_dir).read())
+        refresh(self.table(), checked, f"{self.out_dir}/quarantine_feed", run=self.run_dir)
 
     def check(self) -> None:
         enforce_quality(self.table().read())
@@ -86,15 +94,24 @@ def todays_run_id() -> str:
 
 
 def transactions_flow(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Do the daily run on the landed answers and return the table: no rows if nothing was sound."""
+    """Do the daily run on the landed answers and return the table: no rows if nothing was sound.
+
+    With `strict`, an empty table raises QualityCheckFailed instead.
+    """
     require(data_dir=data_dir)
-    feed = partial(FEED_RESPONSES.read, spark, data_dir)
-    run = DailyRun(spark, feed, output_folder(spark, out_dir), run_id or todays_run_id())
+    out_dir, run_id = output_folder(spark, out_dir), run_id or todays_run_id()
+    run = DailyRun(spark, lambda _: FEED_RESPONSES.read(spark, data_dir), out_dir, run_id)
     try:
         run.execute()
     except QualityCheckFailed as failure:
+        if strict:
+            raise
         log.error("no snapshot has been accepted: %s", failure)
     return live_rows(run.table())
 

@@ -1,4 +1,4 @@
-SELECT *, (SELECT count(*) FROM ({{table_load}})) AS table_rows
+SELECT *, (SELECT count(*) FROM ({{insert_faults}}) WHERE faults NOT LIKE '%too_long%') AS table_rows
 FROM (VALUES
     (1, 'transaction_id', 'varchar(20)', 'NO'),
     (2, 'user_id', 'int', 'YES'),

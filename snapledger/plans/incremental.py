@@ -14,11 +14,13 @@ from snapledger.operators.snapshots import (
     ARRIVAL_ORDER,
     HASHED_KEY,
     KEY,
+    changed_snapshots,
     first_versions,
     last_sent,
     newest_versions,
     only_snapshots,
     snapshot_ids,
+    snapshot_marks,
 )
 from snapledger.plans.quarantine import quarantine
 from snapledger.plans.target import target_table
@@ -117,30 +119,58 @@ def append_new_transactions(
     return table.read(staged)
 
 
-def newest_cover(rows: DataFrame) -> DataFrame:
-    """Of the rows of each date, those of the highest snapshot that has the date."""
-    newest = rows.groupBy("transaction_date").agg(
-        F.max("snapshot_id").alias("source_snapshot_id"), F.count("*").alias("_rows")
+def newest_cover(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """Of each date's `rows`, those of the highest source, unless `held` has a higher one.
+
+    A null `source_snapshot_id` is the lowest, and a null date is a date of its own.
+    """
+    day, source = F.struct("transaction_date").alias("_day"), F.col("source_snapshot_id")
+    newest = (
+        rows.select(day, source, F.lit(1).alias("_rows"))
+        .union(held.select(day, source, F.lit(0)))
+        .groupBy("_day")
+        .agg(F.max(source).alias("_newest"), F.sum("_rows").alias("_rows"))
+    )
+    dated = join_per_key(rows.select("*", day), newest, ["_day"], "_rows", spread_by=[KEY])
+    return dated.where(source.eqNullSafe(F.col("_newest"))).select(rows.columns)
+
+
+def backfill(table: Table, stored: DataFrame, records: DataFrame, quarantine_path: str) -> None:
+    """Bring a table that is laid out by date up to the snapshots in `records`, in one write.
+
+    A late record can take a day away from a snapshot that was loaded, so then all is done anew.
+    """
+    seen, marks = table.properties.get("snapshots", {}), snapshot_marks(records)
+    anew = not seen or any(str(changed) in seen for changed in changed_snapshots(marks, seen))
+    due = changed_snapshots(marks, {} if anew else seen)
+    if not (due or anew):
+        return
+    checked = check_wire(only_snapshots(records, due))
+    kept, _ = side_by_side(
+        table.spark,
+        lambda: materialize(last_sent(valid_rows(checked, *ARRIVAL_ORDER))),
+        lambda: quarantine(checked, quarantine_path, due),
     )
-    dated = join_per_key(rows, newest, ["transaction_date"], weight="_rows").drop("_rows")
-    return dated.where(F.col("snapshot_id") == F.col("source_snapshot_id"))
+    offered = kept.select(*TRANSACTIONS.names, F.col("snapshot_id").alias("source_snapshot_id"))
+    if anew:
+        offered = offered.unionByName(stored, allowMissingColumns=True)
+    untouched = {} if anew else table.parts
+    days = table.stage(_in_date_ranges(newest_cover(offered, table.read(untouched))))
+    table.publish(untouched | days, snapshots=seen | marks)
 
 
 def date_partition_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replace the days that announced snapshots cover, each from the newest; sum up every day."""
+    """Replace the days that announced snapshots cover, each from the newest; sum up every day.
+
+    A later run reads only the snapshots that are new, and rewrites only the days that they win.
+    """
     out_dir = output_folder(spark, out_dir)
     table = Table(spark, f"{out_dir}/transactions_by_date", _DATED_COLUMNS, "transaction_date")
     announced = snapshot_ids(SNAPSHOT_MANIFESTS.read(spark, data_dir))
-    checked = check_wire(only_snapshots(WIRE_TRANSACTIONS.read(spark, data_dir), announced))
-    kept, *_ = side_by_side(
-        spark,
-        lambda: materialize(last_sent(valid_rows(checked, *ARRIVAL_ORDER))),
-        lambda: quarantine(checked, f"{out_dir}/quarantine", announced),
-        lambda: _lay_out_if_new(table, STORED_TRANSACTIONS.read(spark, data_dir)),
-    )
-    table.replace_partitions(_in_date_ranges(newest_cover(kept)))
+    records = only_snapshots(WIRE_TRANSACTIONS.read(spark, data_dir), announced)
+    backfill(table, STORED_TRANSACTIONS.read(spark, data_dir), records, f"{out_dir}/quarantine")
     return (
         table.read()
         .groupBy("transaction_date", "source_snapshot_id")
@@ -148,11 +178,6 @@ def date_partition_backfill(
     )
 
 
-def _lay_out_if_new(table: Table, stored: DataFrame) -> None:
-    if table.version is None:
-        table.replace(_in_date_ranges(stored.withColumn("source_snapshot_id", F.lit(None))))
-
-
 def _in_date_ranges(rows: DataFrame) -> DataFrame:
     """Give each task a few whole days, or a share of a very large one, so that files are few."""
     return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "transaction_date", KEY)

@@ -38,10 +38,10 @@ def live_rows(table: Table) -> DataFrame:
     return table.read().select(F.lit(live_snapshot(table)).cast("bigint").alias("snapshot_id"), "*")
 
 
-def newer_than_live(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows of the snapshots that could still replace the table."""
+def from_live_on(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows of the snapshots that could replace the table. The live one may have changed."""
     live = live_snapshot(table)
-    return rows if live is None else rows.where(F.col("snapshot_id") > live)
+    return rows if live is None else rows.where(F.col("snapshot_id") >= live)
 
 
 def refresh(
@@ -50,12 +50,14 @@ def refresh(
     quarantine_path: str,
     contract: TableContract = TRANSACTIONS,
     newest_only: bool = False,
+    **properties: str,
 ) -> Audit:
     """Let each sound snapshot in `checked` replace the table in turn, but never a newer one.
 
     The records that refuse a snapshot are quarantined. All sound snapshots are written in one pass,
     and each replacement is then only a new version of the table. `newest_only` skips those that the
-    next one would replace at once.
+    next one would replace at once. If no newer snapshot is sound, the live one is loaded again, so
+    that a rerun takes its late or corrected records.
     """
     audit = audit_snapshots(checked, contract)
     for snapshot_id, refusal in audit.refusals.items():
@@ -64,7 +66,8 @@ def refresh(
 
     live = live_snapshot(table)
     newer = [snapshot_id for snapshot_id in audit.sound if live is None or snapshot_id > live]
-    due = newer[-1:] if newest_only else newer
+    again = [live] if live in audit.sound else []
+    due = (newer[-1:] if newest_only else newer) or again
     rows = only_snapshots(checked, due).select("snapshot_id", "stored.*")
     staged, _ = side_by_side(
         table.spark,
@@ -72,17 +75,18 @@ def refresh(
         lambda: quarantine(audit.refused_records, quarantine_path, audit.refusals),
     )
     for snapshot_id in due:
-        table.publish({"snapshot": staged[str(snapshot_id)]}, snapshot_id=snapshot_id)
+        table.publish({"snapshot": staged[str(snapshot_id)]}, snapshot_id=snapshot_id, **properties)
         log.info("snapshot %d is published", snapshot_id)
     return audit
 
 
 def load_text_records(
     table: Table, records: DataFrame, quarantine_path: str, contract: TableContract = TRANSACTIONS
-) -> None:
+) -> Audit:
     """Create the table if it is absent and offer it the snapshots of records read from CSV."""
     table.ensure()
-    refresh(table, check_text(newer_than_live(records, table), contract), quarantine_path, contract)
+    checked = check_text(from_live_on(records, table), contract)
+    return refresh(table, checked, quarantine_path, contract)
 
 
 def csv_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,7 +109,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     offered = snapshot_ids(notices.join(handled.read(), "snapshot_id", "left_anti"))
     if offered:
         records = only_snapshots(WIRE_TRANSACTIONS.read(spark, data_dir), offered)
-        refresh(table, check_wire(newer_than_live(records, table)), f"{out_dir}/quarantine")
+        refresh(table, check_wire(from_live_on(records, table)), f"{out_dir}/quarantine")
         handled.append(_table_after_each(table, offered))
     return handled.read()
 

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.functions.answers import succeeded
+from snapledger.functions.dates import utc_date
 from snapledger.functions.text import fill
 from snapledger.sinks.table import Table
+from snapledger.sources.http import Transport, poll_sources
 from snapledger.sources.roster import (
     PERSON,
     distinct_polls,
@@ -21,6 +24,7 @@ MESSAGE_TEMPLATE = "{name} is currently in space flying on the {craft}! {greetin
 GREETING = "Hello! :)"
 
 ROSTER_RETRIES = 3
+ANSWERS_TABLE = "roster_answers"
 ROSTER_COLUMNS = (
     "source_id bigint, request_id bigint, fetched_at timestamp, number int, "
     f"people array<{PERSON}>, used_fallback boolean"
@@ -41,6 +45,40 @@ def one_row_per_person(rosters: DataFrame) -> DataFrame:
     return listed.select(*carried, "pos", "person.*")
 
 
+def publish_rosters(responses: DataFrame, fallback: DataFrame, out_dir: str) -> DataFrame:
+    """Add each new poll's head count and list to the table `rosters`, and return all of it."""
+    rosters = Table(responses.sparkSession, f"{out_dir}/rosters", ROSTER_COLUMNS)
+    unseen = distinct_polls(responses).join(rosters.read(), "request_id", "left_anti")
+    rosters.append(with_fallback(parse_polls(unseen), fallback))
+    return rosters.read()
+
+
+def poll_rosters(
+    polls: DataFrame, fallback: DataFrame, out_dir: str, transport: Transport | None = None
+) -> DataFrame:
+    """Ask the sources, land their answers, publish the rosters and report on each UTC day's polls.
+
+    `polls` has a unique request_id, a source_id and a url. The answers stay in `roster_answers`.
+    """
+    answers = poll_sources(polls, f"{out_dir}/{ANSWERS_TABLE}", transport)
+    failures = answers.select("request_id", (~succeeded()).alias("failed"))
+    incomplete = F.filter("people", lambda one: one["name"].isNull() | one["craft"].isNull())
+    return (
+        publish_rosters(answers, fallback, out_dir)
+        .join(failures, "request_id")
+        .groupBy(utc_date("fetched_at").alias("poll_date"))
+        .agg(
+            F.count("*").alias("polls"),
+            F.count_distinct("source_id").alias("sources"),
+            F.count_if("failed").alias("failed_fetches"),
+            F.count_if("used_fallback").alias("fallbacks"),
+            F.sum("number").alias("head_count"),
+            F.sum(F.array_size("people")).alias("listed"),
+            F.sum(F.array_size(incomplete)).alias("incomplete"),
+        )
+    )
+
+
 def announce_rosters(
     responses: DataFrame, fallback: DataFrame, out_dir: str, greeting: str = GREETING
 ) -> DataFrame:
@@ -49,13 +87,9 @@ def announce_rosters(
     `rosters` holds each poll's head count and list for later jobs. Each table takes only the polls
     that it lacks, so a rerun adds no duplicates, even after a stop between the two.
     """
-    spark = responses.sparkSession
-    rosters = Table(spark, f"{out_dir}/rosters", ROSTER_COLUMNS)
-    unseen = distinct_polls(responses).join(rosters.read(), "request_id", "left_anti")
-    rosters.append(with_fallback(parse_polls(unseen), fallback))
-
-    messages = Table(spark, f"{out_dir}/messages", _MESSAGE_COLUMNS)
-    people = one_row_per_person(rosters.read().join(messages.read(), "request_id", "left_anti"))
+    rosters = publish_rosters(responses, fallback, out_dir)
+    messages = Table(responses.sparkSession, f"{out_dir}/messages", _MESSAGE_COLUMNS)
+    people = one_row_per_person(rosters.join(messages.read(), "request_id", "left_anti"))
     own_place = F.when(F.col("used_fallback"), F.get(fallback_list(fallback), "pos")["pos"])
     messages.append(
         people.withColumns({"pos": F.coalesce(own_place, "pos"), "message": message(greeting)})

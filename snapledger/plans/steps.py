@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 
 Step = Callable[[], object]
 
+_ENDED = "ended"
+
 
 @dataclass(frozen=True)
 class Retries:
@@ -35,18 +37,31 @@ class Retries:
                 time.sleep(self.delay_seconds)
 
 
-def run_steps(
-    spark: SparkSession, journal_dir: str, steps: Sequence[Step], retries: Retries
-) -> None:
-    """Run, in order, the steps that `journal_dir` does not yet record as done.
+def open_run(spark: SparkSession, runs_dir: str) -> str:
+    """The folder of the last run in `runs_dir` if that was stopped, or else that of a new run."""
+    runs = [name for name in StoragePath(spark, runs_dir).child_names() if name.isdecimal()]
+    last = int(runs[-1]) if runs else 0
+    stopped = runs and not StoragePath(spark, f"{runs_dir}/{runs[-1]}/{_ENDED}").exists()
+    return f"{runs_dir}/{last if stopped else last + 1:06}"
+
+
+def run_steps(spark: SparkSession, run_dir: str, steps: Sequence[Step], retries: Retries) -> None:
+    """Run, in order, the steps that `run_dir` does not yet record as done, and end the run.
 
-    A run can stop between a step and its record, so every step must be safe to repeat.
+    A run can stop between a step and its record, so every step must be safe to repeat. A failure
+    that resuming cannot cure also ends the run, so that the next one reads its input anew.
     """
+    ended = StoragePath(spark, f"{run_dir}/{_ENDED}")
     for step in steps:
-        record = StoragePath(spark, f"{journal_dir}/{step.__name__}.done")
+        record = StoragePath(spark, f"{run_dir}/steps/{step.__name__}.done")
         if record.exists():
             log.info("%s was done earlier", step.__name__)
             continue
-        retries.run(step)
+        try:
+            retries.run(step)
+        except PermanentError as error:
+            ended.create_text(f"{step.__name__} failed: {error}")
+            raise
         record.create_text(datetime.now(UTC).isoformat())
         log.info("%s is done", step.__name__)
+    ended.create_text("done")

@@ -1,7 +1 @@
-SELECT *
-FROM stored_transactions
-WHERE length(transaction_id) <= 20
-  AND coalesce(length(product_id), 0) <= 20
-  AND coalesce(length(product_category), 0) <= 100
-  AND coalesce(length(payment_method), 0) <= 50
-  AND coalesce(length(shipping_country), 0) <= 50
+SELECT * FROM ({{insert_faults}}) QUALIFY faults <> '' OR max(faults) OVER () = ''

@@ -1 +1 @@
-SELECT * FROM stored_transactions
+SELECT * EXCLUDE (faults) FROM ({{table_load}}) WHERE faults = ''

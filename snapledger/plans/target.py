@@ -1,17 +1,19 @@
 """The target table: set it up, insert into it, read it back and export it."""
 
 import logging
-from functools import reduce
-from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.contract import TRANSACTIONS, ColumnInfo, TableContract
+from snapledger.errors import LoadRefused
+from snapledger.functions.text import first_name_where, trim_to_null
+from snapledger.operators.conform import is_valid, overlong_fields
+from snapledger.operators.joins import join_per_key
 from snapledger.sinks.csv_export import export_csv
 from snapledger.sinks.database import DatabaseTable
-from snapledger.sinks.table import Table
+from snapledger.sinks.table import Table, save_table
 from snapledger.sources.tables import STORED_TRANSACTIONS
 from snapledger.workspace import output_folder
 
@@ -35,35 +37,74 @@ def set_up(table: Table | DatabaseTable) -> list[ColumnInfo]:
     return columns
 
 
-def within_lengths(rows: DataFrame, contract: TableContract = TRANSACTIONS) -> DataFrame:
-    """The stored rows whose text fits its columns. Parquet itself enforces no length."""
-    fits = (
-        F.coalesce(F.length(field.name), F.lit(0)) <= field.max_length
-        for field in contract.fields
-        if field.max_length
+def insert_rows(
+    table: Table, rows: DataFrame, quarantine_path: str, contract: TableContract = TRANSACTIONS
+) -> DataFrame:
+    """Append all of `rows`, which have the stored types, or none if any breaks the table's rules.
+
+    Parquet enforces none of them, so lengths are checked here, and keys against both the batch and
+    the table. The offending rows are written with their `faults` and returned.
+    """
+    key = contract.key
+    both = rows.select(key, F.lit(True).alias("sent")).union(table.read().select(key, F.lit(False)))
+    clashes = (
+        both.groupBy(key)
+        .agg(F.count_if("sent").alias("copies"), F.count("*").alias("holders"))
+        .where("copies > 0 AND holders > 1")
+    )
+    key_fault = first_name_where(
+        {
+            f"{key}:missing": trim_to_null(key).isNull(),
+            f"{key}:known_key": F.col("holders") > F.col("copies"),
+            f"{key}:repeated_key": F.col("copies") > 1,
+        }
     )
-    return rows.where(reduce(and_, fits, F.lit(True)))
+    faults = F.concat_ws(",", key_fault, trim_to_null(overlong_fields(contract)))
+    looked_up = join_per_key(rows, clashes, [key], "copies", "left")
+    judged = looked_up.select(*contract.names, faults.alias("faults"))
+    offenders = save_table(judged.where(~is_valid()), quarantine_path)
+    if offenders.isEmpty():
+        table.append(rows, **table.properties)
+    else:
+        log.warning("the batch is refused; its offenders are in %s", quarantine_path)
+    return offenders
+
+
+def table_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Insert the stored rows, all or none; return the table's rows and any that refused the batch.
+
+    Only the latter have `faults`. With `strict`, a refusal raises LoadRefused instead.
+    """
+    out_dir = output_folder(spark, out_dir)
+    table, refused = target_table(spark, out_dir), f"{out_dir}/quarantine_insert"
+    set_up(table)
+    offenders = insert_rows(table, STORED_TRANSACTIONS.read(spark, data_dir), refused)
+    if strict and not offenders.isEmpty():
+        raise LoadRefused(f"no row was inserted; the offenders are in {refused}")
+    return table.read().withColumn("faults", F.lit("")).union(offenders)
+
 
+def table_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Read the published target table back; a warehouse that has none yet is loaded first."""
+    out_dir = output_folder(spark, out_dir)
+    if target_table(spark, out_dir).version is None:
+        table_load(spark, data_dir, out_dir, strict)
+    return target_table(spark, out_dir).read()
 
-def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table under its declared types; filters and projections on it reach the files."""
-    return STORED_TRANSACTIONS.read(spark, data_dir)
 
+def ensure_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set up and fill the target table, set it up again, and list its columns and its row count.
 
-def table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set up the target table and, if it is new, insert the stored rows that fit; return it."""
+    Only a new table is filled, with the stored rows whose text fits.
+    """
     table = target_table(spark, output_folder(spark, out_dir))
     set_up(table)
     if not table.parts:
-        table.append(within_lengths(table_scan(spark, data_dir)))
-    return table.read()
-
-
-def ensure_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set up and fill the target table, set it up again, and list its columns and its row count."""
-    out_dir = output_folder(spark, out_dir)
-    table_load(spark, data_dir, out_dir)
-    table = target_table(spark, out_dir)
+        table.append(STORED_TRANSACTIONS.read(spark, data_dir).where(overlong_fields() == ""))
     listing = pa.Table.from_pylist([column._asdict() for column in set_up(table)])
     table_rows = table.read().agg(F.count("*")).scalar()
     return spark.createDataFrame(listing, _LISTING).withColumn("table_rows", table_rows)

@@ -56,8 +56,9 @@ def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> D
     Files are streamed, never held whole. Only their paths and headers are collected.
     """
     lines = spark.read.text(folder).where("_metadata.file_block_start = 0 AND value != ''")
-    numbered = lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS n")
-    headers = numbered.groupBy("file_path").agg(F.min_by("value", "n").alias("header"))
+    place = F.monotonically_increasing_id().alias("place")
+    numbered = lines.select("_metadata.file_path", "value", place)
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
     groups = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
     parts = [_read_files(spark, next(csv.reader([line])), paths, names) for line, paths in groups]
     return reduce(DataFrame.union, parts or [_read_files(spark, names, [], names)])
@@ -77,7 +78,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_files(
     spark: SparkSession, header: Sequence[str], uris: Sequence[str], names: Sequence[str]
 ) -> DataFrame:
-    """The reader cannot tell an empty field from an absent one, so uneven records are split anew."""
+    """The reader takes an absent field for an empty one, so uneven records are split anew."""
     columns = [f"_{place}" for place in range(len(header))]
     schema = ", ".join(f"{column} string" for column in (*columns, "_corrupt_record"))
     paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]

@@ -11,14 +11,12 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from snapledger.errors import MissingSettings
 from snapledger.functions.answers import MASK, mask_api_key, succeeded
 from snapledger.operators.keys import last_per_key
 from snapledger.sinks.table import Table
 from snapledger.sources.tables import FEED_RESPONSES, ROSTER_RESPONSES
-from snapledger.workspace import materialize
 
 TIMEOUT_SECONDS = 30
 RETRIES = 2
@@ -148,22 +146,31 @@ def fetch_pages(
     return landing.read()
 
 
+def poll_requests(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
+    """A new poll of each roster source: (request_id, source_id, url)."""
+    return spark.createDataFrame(pa.table({"url": list(dict.fromkeys(urls))})).select(
+        F.xxhash64("url", F.lit(time.time_ns())).alias("request_id"),
+        F.xxhash64("url").alias("source_id"),
+        "url",
+    )
+
+
 def poll_sources(
-    spark: SparkSession, urls: Sequence[str], transport: Transport | None = None
+    polls: DataFrame, landing_dir: str, transport: Transport | None = None
 ) -> DataFrame:
-    """Ask each roster source once, without a key, and land the answers as ROSTER_RESPONSES.
+    """Send the polls that have no landed answer yet; return all answers, as ROSTER_RESPONSES.
 
-    There are no retries, since a fallback stands in for a failed poll.
+    There is no key, and there are no retries, since a fallback stands in for a failed poll.
     """
-    requests = spark.createDataFrame(pa.table({"url": list(urls)})).select(
-        F.xxhash64("url", F.lit(time.time_ns())).alias("request_id"),
-        F.lit(None).cast("bigint").alias("snapshot_id"),
-        "url",
+    landing = Table(polls.sparkSession, landing_dir, ROSTER_RESPONSES.columns)
+    pending = polls.join(landing.read(), "request_id", "left_anti")
+    # A transport hands a request's snapshot back with its answer, so the source travels as that.
+    requests = pending.withColumnRenamed("source_id", "snapshot_id")
+    answers = (transport or http_transport())(requests, Attempt(1))
+    landing.append(
+        answers.withColumns({"source_id": F.col("snapshot_id"), "error": mask_api_key("error")})
     )
-    answers = (transport or http_transport())(requests, Attempt(1)).withColumns(
-        {"source_id": F.xxhash64("url"), "error": mask_api_key("error")}
-    )
-    return materialize(answers.to(StructType.fromDDL(ROSTER_RESPONSES.columns)))
+    return landing.read()
 
 
 def final_answers(attempts: DataFrame) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations
+from operator import itemgetter
+
+from snapledger.crosscheck import load_sql
+from tests.support import input_rows, run_sql
 
 
 def purchases_in(sales: list[dict]) -> list[tuple]:
@@ -56,3 +60,26 @@ def page_rank(edges: list[tuple], iterations: int = 20) -> dict:
             for node, others in around.items()
         }
     return scores
+
+
+def file_inserts(folder: str) -> list[tuple]:
+    """The log of inserting the staged files one by one, with records that DuckDB has checked."""
+    records = defaultdict(list)
+    for row in run_sql(load_sql("checked_text"), folder).to_pylist():
+        records[row["file_id"]].append(row)
+    table = {row["transaction_id"] for row in input_rows(folder, "stored_transactions")}
+    entries = []
+    files = input_rows(folder, "staging_files")
+    for file in sorted(files, key=itemgetter("written_at", "file_id")):
+        own = records[file["file_id"]]
+        keys, invalid = {row["transaction_id"] for row in own}, sum(not row["valid"] for row in own)
+        faults = {
+            "empty": not own,
+            "invalid_record": invalid,
+            "repeated_key": len(keys) < len(own),
+            "known_key": keys & table,
+        }
+        outcome = next(filter(faults.get, faults), "inserted")
+        table |= keys if outcome == "inserted" else set()
+        entries.append((file["file_id"], outcome, len(own), invalid, len(table)))
+    return sorted(entries)

@@ -14,7 +14,19 @@ from snapledger.catalog import jobs
 from snapledger.settings import database_from
 from snapledger.sinks.database import DatabaseTable, embedded_database
 from snapledger.sources import http
-from tests.support import answer, csv_text, envelope, keys, poll, read_table, record, sale
+from tests.support import (
+    answer,
+    csv_text,
+    envelope,
+    keys,
+    poll,
+    read_table,
+    record,
+    sale,
+    staged,
+    tuples,
+    wire,
+)
 
 
 @pytest.fixture
@@ -88,6 +100,47 @@ def test_a_refused_load_exits_with_three(command, tmp_path):
     assert command("load", "--csv", str(file))[0] == 3
 
 
+def test_a_second_load_of_the_day_takes_a_corrected_file(spark, command, tmp_path, out_dir):
+    file = tmp_path / "sales.csv"
+    for key, status in (("A", 0), ("B", 0), ("", 3)):
+        file.write_text(csv_text(record(key)))
+        assert command("load", "--csv", str(file))[0] == status
+    assert keys(read_table(spark, out_dir, "transactions")) == ["B"]
+
+
+def test_a_daily_job_that_leaves_the_table_empty_fails(command, inputs):
+    assert command("run", "transactions_flow", "--input", inputs())[0] == 1
+
+
+def test_a_named_snapshot_is_reloaded_on_request(spark, command, inputs, out_dir):
+    folder = inputs(wire_transactions=wire({1: [record("A")], 2: [record("B")]}))
+    statuses = [command("reload", snapshot, "--input", folder)[0] for snapshot in "219"]
+    assert statuses == [0, 0, 3]
+    assert keys(read_table(spark, out_dir, "transactions")) == ["A"]
+
+
+def test_an_insert_fails_only_if_one_of_its_own_files_is_refused(command, inputs):
+    folder = inputs(staging_files=[staged(1, csv_text())])
+    assert command("insert", "--input", folder)[0] == 3
+    inputs(staging_files=[staged(2, csv_text(record()))])
+    assert command("insert", "--input", folder)[0] == 0
+
+
+def test_polling_needs_only_addresses_and_a_fallback_file(spark, command, tmp_path, out_dir):
+    source, fallback = tmp_path / "roster.json", tmp_path / "fallback.json"
+    source.write_text(json.dumps(envelope("Ada", "Cy")))
+    fallback.write_text('[{"craft": "Spare", "name": "Bo"}]')
+    sources = ["--poll", source.as_uri(), "--poll", (tmp_path / "gone.json").as_uri()]
+    assert command("poll", *sources)[0] == 2
+    assert command("poll", *sources, "--fallback", str(fallback))[0] == 0
+    rosters = read_table(spark, out_dir, "rosters")
+    assert tuples(rosters, "number", "used_fallback") == [(1, True), (2, False)]
+
+    source.write_text("not asked again")
+    status, output = command("roster", "--fallback", str(fallback))
+    assert status == 0 and all(f"{name} is currently" in output for name in ("Ada", "Bo", "Cy"))
+
+
 def test_the_daily_run_fetches_pages_and_keeps_the_table_if_one_is_lost(
     spark, command, tmp_path, out_dir, monkeypatch, caplog
 ):
@@ -107,6 +160,9 @@ def test_the_daily_run_fetches_pages_and_keeps_the_table_if_one_is_lost(
     assert daily("2", pages="2") == 3
     assert keys(read_table(spark, out_dir, "transactions")) == ["T1"]
     assert "1 of 2 requests failed" in caplog.text and "made-up" not in caplog.text
+    publish_page(2)
+    assert daily("2", pages="2") == 0
+    assert keys(read_table(spark, out_dir, "transactions")) == ["T1", "T2"]
 
 
 def test_the_roster_run_takes_a_greeting(command, inputs):

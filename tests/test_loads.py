@@ -39,6 +39,7 @@ from tests.support import (
     frame,
     keys,
     notices,
+    plans_written,
     poll,
     read_table,
     record,
@@ -55,6 +56,7 @@ TOTAL = Decimal("59.97")
 @pytest.mark.parametrize(
     "name",
     [
+        "checked_file_insert",
         "csv_sink",
         "csv_table_load",
         "date_partition_backfill",
@@ -62,7 +64,9 @@ TOTAL = Decimal("59.97")
         "extract_to_csv",
         "full_refresh",
         "load_with_quarantine",
+        "manual_rerun",
         "roster_flow",
+        "star_schema_load",
         "transaction_history",
         "transactions_run_log",
     ],
@@ -108,6 +112,16 @@ def test_daily_runs_publish_sound_snapshots_and_say_why_not_the_others(spark, in
     assert tuples(table, "snapshot_id", "transaction_id") == [(7, "E")]
 
 
+def test_a_finished_daily_run_never_blocks_another_on_the_same_day(spark, inputs, out_dir):
+    folder = inputs(feed_responses=[answer(1, [])])
+    with pytest.raises(QualityCheckFailed):
+        transactions_flow(spark, folder, out_dir, strict=True)
+    inputs(feed_responses=[answer(2, [record("A")], 2)])
+    assert keys(transactions_flow(spark, folder, out_dir)) == ["A"]
+    inputs(feed_responses=[answer(3, [record("late")], 2)])
+    assert keys(transactions_flow(spark, folder, out_dir)) == ["A", "late"]
+
+
 def test_a_stopped_daily_run_resumes_at_the_step_that_failed(spark, out_dir):
     feed = Mock(return_value=frame(spark, [answer(1, [record("A")])], FEED_RESPONSES.columns))
     with embedded_database(spark) as database:
@@ -115,7 +129,7 @@ def test_a_stopped_daily_run_resumes_at_the_step_that_failed(spark, out_dir):
         with stop_before_publishing("transactions"):
             run.execute(Retries(count=0))
         assert keys(run.table().read()) == []
-        run.execute()
+        DailyRun(spark, feed, out_dir, "monday", database).execute()
         assert keys(run.table().read()) == keys(DatabaseTable(spark, database).read()) == ["A"]
     assert feed.call_count == 1
 
@@ -163,6 +177,8 @@ def test_a_refused_or_stopped_csv_load_keeps_the_old_rows(spark, inputs, out_dir
         csv_table_load(spark, folder, out_dir)
     assert keys(read_table(spark, out_dir, "transactions")) == ["A"]
     assert keys(csv_table_load(spark, folder, out_dir)) == ["C"]
+    inputs(staging_files=[staged(4, csv_text(record("late")), 3)])
+    assert keys(csv_table_load(spark, folder, out_dir)) == ["C", "late"]
 
 
 def test_a_full_refresh_stopped_midway_holds_a_whole_snapshot_and_goes_on(spark, inputs, out_dir):
@@ -267,9 +283,11 @@ def test_a_backfill_rewrites_only_the_covered_days(spark, inputs, out_dir):
     folder = inputs(
         stored_transactions=stored,
         wire_transactions=wire({1: [record("D"), record("E")], 2: [record("A")], 3: [record()]}),
-        snapshot_manifests=notices(1, 2),
+        snapshot_manifests=notices(1),
     )
-    with stop_before_publishing("transactions_by_date", after=1):
+    date_partition_backfill(spark, folder, out_dir)
+    inputs(snapshot_manifests=notices(2))
+    with stop_before_publishing("transactions_by_date"):
         date_partition_backfill(spark, folder, out_dir)
     assert tuples(date_partition_backfill(spark, folder, out_dir)) == [
         (date(2025, 3, 1), None, 1, TOTAL),
@@ -279,6 +297,40 @@ def test_a_backfill_rewrites_only_the_covered_days(spark, inputs, out_dir):
     assert [day for day in before.parts if before.parts[day] != after.parts[day]] == ["2025-03-02"]
 
 
+def test_a_backfill_reads_only_new_snapshots_and_follows_late_ones(spark, inputs, out_dir):
+    first, second, third = (date(2025, 3, day) for day in (1, 2, 3))
+    snapshots = {1: [record("B"), record("C", transaction_date="3/1/2025")], 2: [record("D")]}
+    folder = inputs(wire_transactions=wire(snapshots), snapshot_manifests=notices(2))
+
+    def sources() -> list[tuple]:
+        days = date_partition_backfill(spark, folder, out_dir)
+        return tuples(days, "transaction_date", "source_snapshot_id")
+
+    assert sources() == [(second, 2)]
+    inputs(snapshot_manifests=notices(1))
+    with plans_written() as plans:
+        assert sources() == [(first, 1), (second, 2)]
+    scans = [plan for plan in plans if "wire_transactions" in plan]
+    assert scans and all("EqualTo(snapshot_id,1)" in plan for plan in scans)
+    with plans_written() as plans:
+        sources()
+    assert plans == []
+    moved = record("D", transaction_date="3/3/2025", record_id=29_999)
+    inputs(wire_transactions=wire({2: [moved]}))
+    assert sources() == [(first, 1), (second, 1), (third, 2)]
+
+
+def test_records_that_land_late_give_the_history_built_at_once(spark, inputs, out_dir):
+    both = [record("A"), record("B")]
+    folder = inputs(wire_transactions=wire({1: both, 2: both[:1], 4: both}))
+    assert column(transaction_history(spark, folder, out_dir), "version") == [1, 1, 2]
+    inputs(wire_transactions=wire({2: [record("B", record_id=29_999)]}))
+    assert column(transaction_history(spark, folder, out_dir), "version") == [1, 1]
+    inputs(wire_transactions=wire({3: [record("A", quantity=9)]}))
+    stepwise = transaction_history(spark, folder, out_dir)
+    assert_same_rows(stepwise, transaction_history(spark, folder))
+
+
 def test_history_built_a_snapshot_at_a_time_equals_that_built_at_once(spark, inputs, out_dir):
     records = awkward.tables()["wire_transactions"]
     for snapshot_id in sorted({row["snapshot_id"] for row in records}):
