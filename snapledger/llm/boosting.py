@@ -56,7 +56,8 @@ class BoostedTrees:
             return tree["leaves"][bottom - (2**self.depth - 1)]
 
         return let(
-            features, lambda row: F.aggregate(trees, F.lit(0.0), lambda s, tree: s + leaf(row, tree))
+            features,
+            lambda row: F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(row, tree)),
         )
 
 

@@ -109,14 +109,19 @@ def cross_entropy_difference(
         partial(_requests, settings.order, shards),
         "shard long, block long, keys binary, counts binary",
     )
-    totals = requests.groupBy("shard").applyInArrow(_totals, "shard long, block long, counts binary")
+    totals = requests.groupBy("shard").applyInArrow(_totals, requests.drop("keys").schema)
+
+    def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _score(shared.value, settings, shards, block, answers)
+
     by_block = blocks.groupBy("block").cogroup(totals.groupBy("block"))
-    scored = by_block.applyInArrow(lambda a, b: _score(shared.value, settings, shards, a, b), _RESULT)
+    scored = by_block.applyInArrow(score_block, _RESULT)
     return scored.withColumnRenamed("id", id_col)
 
 
 def _vocabulary(texts: DataFrame, settings: NgramSettings) -> Vocabulary:
-    counted = map_batches(texts, partial(_word_counts, settings), "word long, target long, all long")
+    count_words = partial(_word_counts, settings)
+    counted = map_batches(texts, count_words, "word long, target long, all long")
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("target", "all")]
     words = write_intermediate(counted.groupBy("word").agg(*sums))
     tokens = words.rows.agg(*sums).first()
@@ -209,8 +214,8 @@ def _totals(requests: pa.Table) -> pa.Table:
     keys = [np.cumsum(unpack(steps)) for steps in requests["keys"].to_pylist()]
     counts = np.concatenate([unpack(part) for part in requests["counts"].to_pylist()])
     ngram, _ = pd.factorize(np.concatenate(keys))
-    sums = [np.bincount(ngram, column).astype(np.int64)[ngram] for column in counts.reshape(-1, 2).T]
-    answers = np.split(np.column_stack(sums), np.cumsum([len(part) for part in keys[:-1]], dtype=int))
+    sums = np.column_stack([np.bincount(ngram, column) for column in counts.reshape(-1, 2).T])
+    answers = np.split(sums.astype(np.int64)[ngram], offsets_of(list(map(len, keys)))[1:-1])
     return requests.select(["shard", "block"]).append_column("counts", [list(map(pack, answers))])
 
 

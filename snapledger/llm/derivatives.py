@@ -11,7 +11,7 @@ from snapledger.llm.warc import digest, header, header_list, record_id
 
 _CONTENT = "struct<title: string, text: string, links: array<string>, skipped: string>"
 _CONTENT_ARROW = pa.struct(
-    {"title": pa.string(), "text": pa.string(), "links": pa.list_(pa.string()), "skipped": pa.string()}
+    dict(title=pa.string(), text=pa.string(), links=pa.list_(pa.string()), skipped=pa.string())
 )
 # One character per byte, so that places in the decoded text are places in the bytes.
 _BYTEWISE = "ISO-8859-1"

@@ -56,7 +56,10 @@ _NAMES = {
     "CC0-1.0": ["CC0 1.0 Universal"],
     **{spdx: [f"the {name}, version {version}"] for spdx, (name, version, _) in _GNU.items()},
     **{
-        f"CC-{short}-4.0": [f"CC {short} 4.0", f"a Creative Commons {full} 4.0 International License"]
+        f"CC-{short}-4.0": [
+            f"CC {short} 4.0",
+            f"a Creative Commons {full} 4.0 International License",
+        ]
         for short, full in _COMMONS.items()
     },
 }

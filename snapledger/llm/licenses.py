@@ -18,7 +18,7 @@ from snapledger.workspace import materialize
 UNRECOGNISED = "NOASSERTION"
 MAX_TEMPLATE_CHARS = 10_000_000
 
-_LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[\w.]+)?(?:\.(?:txt|md|rst|lesser))?\z"
+_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.]+)?(\.(txt|md|rst|lesser))?\z"
 # Every licence notice has one of these.
 _CUE = (
     r"(?i)licen[cs]|copyright|permission|redistribut"
@@ -56,7 +56,9 @@ def scan_licenses(
     )
     passages = _passages(F.col("text"), F.col("is_license_file"))
     listed = materialize(
-        keyed.withColumns({"passages": passages, "row": F.monotonically_increasing_id()}).drop("text")
+        keyed.withColumn("passages", passages)
+        .withColumn("row", F.monotonically_increasing_id())
+        .drop("text")
     )
     own = _own_licenses(listed, keyed, templates or standard_templates(), min_cosine)
     unrecognised = _match(F.lit(UNRECOGNISED), F.lit(0.0))
@@ -131,10 +133,12 @@ def template_cosines(
     of_templates = cells.where("license IS NOT NULL").selectExpr(
         "key AS template", "license", "term", "weight / norm AS other"
     )
-    products = cells.where("license IS NULL").drop("license").join(F.broadcast(of_templates), "term")
+    of_passages = cells.where("license IS NULL").drop("license")
+    products = of_passages.join(F.broadcast(of_templates), "term")
     # Rounding makes ties independent of the order in which the products were added.
     cosine = F.round(F.sum(F.col("weight") / F.col("norm") * F.col("other")), 9)
-    return products.groupBy("key", "template", "license").agg(cosine.alias("cosine")).drop("template")
+    per_template = products.groupBy("key", "template", "license").agg(cosine.alias("cosine"))
+    return per_template.drop("template")
 
 
 def _terms(text_col: str) -> Column:
@@ -196,11 +200,12 @@ def _nearest_license_files(located: DataFrame) -> DataFrame:
     depths = F.sequence(F.lit(0), F.size("folder"))
     ancestors = F.transform(depths, lambda depth: F.slice("folder", 1, depth))
     lines = folders.select("repo", "folder", "files", F.explode(ancestors).alias("ancestor"))
+    as_ancestors = folders.selectExpr("repo", "folder AS ancestor", "declared")
     # The top of a large repository is an ancestor of all its folders, which makes it a hot key.
     per_ancestor = (
         lines.groupBy("repo", "ancestor")
         .agg(F.count("*").alias("below"))
-        .join(folders.selectExpr("repo", "folder AS ancestor", "declared"), ["repo", "ancestor"], "left")
+        .join(as_ancestors, ["repo", "ancestor"], "left")
     )
     depth = F.when(F.col("declared").isNotNull(), F.size("ancestor"))
     return (

@@ -17,10 +17,12 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def widen(so_far: Column, doubling: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), doubling)
         return F.transform(
-            so_far, lambda x, i: F.when(i >= reach, combine(F.get(so_far, i - reach), x)).otherwise(x)
+            so_far,
+            lambda x, i: F.when(i >= reach, combine(F.get(so_far, i - reach), x)).otherwise(x),
         )
 
     def scan(items: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int")), items, widen)
+        doublings = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
+        return F.aggregate(doublings, items, widen)
 
     return let(values, scan)

@@ -1,7 +1,7 @@
 """Byte-pair merging by agenda, with seeded dropout (Provilkov, Emelianenko and Voita, 2020).
 
 Two neighbouring symbols that spell a piece are a candidate. The agenda takes the candidate with the
-best score, the leftmost on a tie, merges it and offers the two new candidates beside it. A candidate
+best score, the leftmost on a tie, merges it and offers the two new ones beside it. A candidate
 is skipped if a hash of its place's key and its piece falls under the dropout rate.
 """
 

@@ -64,7 +64,8 @@ class Detector:
             )
 
         def selected(span: Column) -> Column:
-            return ~span["added"] | (1 - span["doubt"] >= F.lit(list(self.thresholds))[span["kind"]])
+            threshold = F.lit(list(self.thresholds))[span["kind"]]
+            return ~span["added"] | (1 - span["doubt"] >= threshold)
 
         def as_result(span: Column) -> Column:
             return F.struct(

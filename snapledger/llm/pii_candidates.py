@@ -128,7 +128,8 @@ def candidates(text: Column) -> Column:
         F.when(reduce(or_, map(text.contains, hints)), F.array(matches))
         for hints, matches in by_hints.items()
     ]
-    found = F.filter(F.flatten(F.array_compact(F.array(searched))), lambda m: F.size(m["values"]) > 0)
+    results = F.flatten(F.array_compact(F.array(searched)))
+    found = F.filter(results, lambda matches: F.size(matches["values"]) > 0)
     return F.flatten(F.transform(found, lambda m: _located(text, m["generator"], m["values"])))
 
 
@@ -169,12 +170,16 @@ def features(candidate: Column) -> Column:
 
 
 def _located(text: Column, number: Column, values: Column) -> Column:
-    """One generator's matches as candidates. Offsets follow from the lengths of matches and gaps."""
+    """One generator's matches as candidates. Offsets are summed lengths of matches and gaps."""
     kind = F.lit([KINDS.index(generator.kind) for generator in GENERATORS])[number]
     pattern = F.lit([generator.pattern for generator in GENERATORS])[number]
 
     def is_base(value: Column) -> Column:
-        checks = [F.when(number == n, g.certain(value)) for n, g in enumerate(GENERATORS) if g.certain]
+        checks = [
+            F.when(number == place, generator.certain(value))
+            for place, generator in enumerate(GENERATORS)
+            if generator.certain
+        ]
         return F.coalesce(*checks, F.lit(False))
 
     def describe(gaps: Column, ends: Column) -> Column:

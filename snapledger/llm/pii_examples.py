@@ -47,25 +47,29 @@ class Recipe(NamedTuple):
 
 _DATES = "Y-M-D|D.M.Y|M/D/Y"
 _HEX = "|".join("%" * length for length in (16, 18, 24, 32, 40, 64))
+_SPELLED_EMAILS = "W [at] W [dot] com|W(at)W.org|W.W at W dot net|W[at]W[dot]de"
+_PLAIN_PHONES = "(###) ###-####|###-###-####|###.###.####|0# ## ## ## ##"
+_LOOKALIKES = "##########|#########|###-###-####|###-##-####|####-####-####-####"
+_BIRTH_LEADS = "born |born on |date of birth: |DOB |geboren am |né le |nacido el "
 _PHONE_LEADS = "phone |Phone: |call |call me on |Tel. |tél. |mobile: |fax |Handy |móvil "
 _NUMBER_LEADS = "order |Order no. |invoice |ISBN |SKU |part |serial |ticket #|ref: |pedido "
 _SECRET_LEADS = 'password=|password: |pwd = |token = "|api_key=|secret: "|Passwort: |key = '
 
 RECIPES = (
-    Recipe("email", "W [at] W [dot] com|W(at)W.org|W.W at W dot net|W[at]W[dot]de", "|mail |write "),
+    Recipe("email", _SPELLED_EMAILS, "|mail |write "),
     Recipe("ip", "%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%|2###:%%%::%%%%|fe80::%%:%%%%", "|host "),
     Recipe("card", "4###.####.####.###!|5###.####.####.###!", "|card |Visa "),
     Recipe("card", "4### #### #### ####|5###############", "card |credit card: |Visa |Karte "),
-    Recipe("phone", "(###) ###-####|###-###-####|###.###.####|0# ## ## ## ##", f"|||{_PHONE_LEADS}"),
+    Recipe("phone", _PLAIN_PHONES, f"|||{_PHONE_LEADS}"),
     Recipe("phone", "##########|0### #######|0## #### ####|### ### ###|###-####", _PHONE_LEADS),
     Recipe("national_id", "###-##-####", "|SSN |social security number "),
     Recipe("national_id", "#########|### ## ####", "SSN: |social security no. |tax id "),
     Recipe("bank_account", "^^## #### #### #### #### ##|^^##^^^^##############", "|IBAN |Konto "),
-    Recipe("birth_date", _DATES, "born |born on |date of birth: |DOB |geboren am |né le |nacido el "),
+    Recipe("birth_date", _DATES, _BIRTH_LEADS),
     Recipe("secret", f"{_HEX}|{'?' * 20}|{'?' * 32}|????????|W##", _SECRET_LEADS),
     Recipe("secret", f"AKIA{'&' * 16}|ghp_{'?' * 36}|sk-{'?' * 32}", "|||key |Bearer "),
     Recipe(None, "##########|#########|########|################|978-#-###-#####-#", ""),
-    Recipe(None, "##########|#########|###-###-####|###-##-####|####-####-####-####", _NUMBER_LEADS),
+    Recipe(None, _LOOKALIKES, _NUMBER_LEADS),
     Recipe(None, "Y-Y|# ### ###|#.###.###|## ## ##|##.######|###-###|Y Y Y Y", "|total |page "),
     Recipe(None, "#.#|##|###|Y|#.##.#|#.#.####.####|##.#.#####.###", "|version |v|build |release "),
     Recipe(None, f"{_DATES}|M:D:D|Y-M-D M:D", "||on |published |updated: |date: |am |le "),

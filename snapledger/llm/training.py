@@ -15,7 +15,7 @@ def draw(*keys: Column | str, seed: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
-    """One row for each of at most `limit` keys. The same keys are drawn however `rows` are split."""
+    """One row for each of at most `limit` keys, which do not depend on how `rows` are split."""
     number = draw(key, seed=seed)
     keys = rows.agg(F.approx_count_distinct(key)).first()[0]
     # Only the draws that have a chance to be among the lowest are sent on to be sorted.

@@ -17,7 +17,8 @@ from snapledger.llm.tasks import map_batches
 
 VERSION = "WARC/1.1"
 CRLF = "\r\n"
-RECORD = "file string, headers array<struct<name: string, value: string>>, block binary, error string"
+HEADERS = "array<struct<name: string, value: string>>"
+RECORD = f"file string, headers {HEADERS}, block binary, error string"
 
 _FIELD = pa.struct({"name": pa.string(), "value": pa.string()})
 _RECORD = pa.schema(
@@ -60,7 +61,8 @@ def digest(content: Column | str) -> Column:
 def record_id(*parts: Column | str) -> Column:
     """A name-based UUID, so that a retried task gives its records the same identifiers."""
     name = F.sha1(F.to_json(F.array([F.lit(part).cast("string") for part in parts])))
-    return F.regexp_replace(name, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-5$3-8$4-$5>")
+    groups = "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-5$3-8$4-$5>")
 
 
 def serialised(headers: Column | str = "headers", block: Column | str = "block") -> Column:
@@ -73,7 +75,7 @@ def serialised(headers: Column | str = "headers", block: Column | str = "block")
 def write_warc(
     records: DataFrame, path: str, compress: bool = True, records_per_file: int = 10_000
 ) -> None:
-    """Write the records to WARC files in a new folder. Rows without headers or block are skipped."""
+    """Write WARC files to a new folder. A row without headers or a block is no record."""
     whole = records.dropna(subset=["headers", "block"])
     writer = whole.select(serialised().cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(
@@ -131,4 +133,6 @@ def _record(stream: BytesIO) -> dict:
     if not (length.isdecimal() and len(length) < 10):
         return {"error": "bad_length"}
     block = stream.read(int(length))
-    return {"headers": fields, "block": block} if len(block) == int(length) else {"error": "cut_off"}
+    if len(block) < int(length):
+        return {"error": "cut_off"}
+    return {"headers": fields, "block": block}

@@ -34,7 +34,8 @@ def expected_losses(rows, settings: NgramSettings):
             contexts = Counter(gram[:-1] for gram in seen.elements())
             prior = scale * (settings.prior if n > 1 else len(known))
             for place, gram in enumerate(ngrams(texts[own], n)):
-                chances[place] = (seen[gram] + prior * chances[place]) / (contexts[gram[:-1]] + prior)
+                smoothed = seen[gram] + prior * chances[place]
+                chances[place] = smoothed / (contexts[gram[:-1]] + prior)
         return -np.log2(chances).mean()
 
     everything = list(range(len(rows)))
@@ -52,7 +53,8 @@ def test_against_leaving_each_document_out(spark, settings):
     docs = with_clashing_columns(spark.createDataFrame(rows, ROW))
     scored = by_id(cross_entropy_difference(docs, F.col("good"), settings))
     for (doc_id, _, _), (tokens, target, background) in zip(rows, expected_losses(rows, settings)):
-        assert scored[doc_id][1:5] == pytest.approx((tokens, target, background, target - background))
+        expected = tokens, target, background, target - background
+        assert scored[doc_id][1:5] == pytest.approx(expected)
 
 
 def test_good_documents_score_lower_than_junk(spark, small):

@@ -41,7 +41,8 @@ def test_gradients_agree_with_finite_differences():
         return -np.log(chances[windows != PADDING]).mean()
 
     gradients = network.gradients(windows, labels)
-    used = [(network.inputs[:, :, :3], gradients.inputs[:, :, :3]), *zip(network[1:], gradients[1:])]
+    used = [(network.inputs[:, :, :3], gradients.inputs[:, :, :3])]
+    used += zip(network[1:], gradients[1:])
     for weights, gradient in used:
         for place in np.ndindex(weights.shape):
             before = loss()

@@ -89,7 +89,8 @@ def test_odd_rows(spark):
 
 
 def test_repeated_rows_null_ids_and_no_rows(spark):
-    files = spark.createDataFrame([(None, "a", "LICENSE", MIT_FILE), (None, "a", "x", "")] * 2, FILE)
+    rows = [(None, "a", "LICENSE", MIT_FILE), (None, "a", "x", "")]
+    files = spark.createDataFrame(rows * 2, FILE)
     assert [row.license for row in scan_licenses(files).collect()] == ["MIT"] * 4
     assert scan_licenses(files.limit(0)).collect() == []
 

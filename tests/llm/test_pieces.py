@@ -92,7 +92,7 @@ def test_decoding_ids_that_no_text_gives(spark, vocabulary, original):
     lists = [[1, *original.encode("hi"), 2], [None, -1, 10**6], [original.piece_to_id("<0xFF>")]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>")
     decoded = [row.text for row in pieces.decode(rows, vocabulary).collect()]
-    assert decoded == ["hi", "�" * 3, "�"]
+    assert decoded == ["hi", "\ufffd" * 3, "\ufffd"]
 
 
 def test_a_missing_model_folder_is_named(monkeypatch):

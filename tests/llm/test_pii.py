@@ -109,7 +109,7 @@ def test_precision_and_recall_on_fresh_examples(spark, detector):
 
 def test_redaction_joins_overlaps_and_keeps_the_rest(spark, detector):
     cases = {
-        "😀 a@b.co﻿ and 10.0.0.1": "😀 [EMAIL]﻿ and [IP]",
+        "😀 a@b.co\ufeff and 10.0.0.1": "😀 [EMAIL]\ufeff and [IP]",
         "root@10.0.0.1 left": "[EMAIL] left",
         "+44 20 7946 0958@mail.example!": "[PHONE]!",
     }

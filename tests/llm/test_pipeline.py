@@ -1,6 +1,7 @@
 """The stages take effect one after another, and accept odd input. Personal data here is made up."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -51,3 +52,11 @@ def test_empty_tables(spark, small, tmp_path):
         empty = spark.read.parquet(f"{small}/{name}.parquet").limit(0)
         empty.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_example_in_the_readme_runs(spark, tiny):
+    page = Path(jobs.__file__).with_name("README.md").read_text()
+    (example,) = re.findall(r"```python\n(.*?)```", page, re.S)
+    names = {"spark": spark, "folder": tiny}
+    exec(example, names)
+    assert 0 < names["clean"].count() < names["docs"].count()

@@ -18,15 +18,7 @@ from snapledger.llm.simhash import (
     group_fingerprints,
     near_duplicate_groups,
 )
-from tests.llm.support import (
-    DOCUMENT,
-    by_id,
-    components,
-    documents,
-    prose,
-    table,
-    with_clashing_columns,
-)
+from tests.llm.support import DOCUMENT, components, documents, prose, table, with_clashing_columns
 
 
 def fingerprint(text: str | None) -> int:

@@ -16,7 +16,8 @@ from tests.llm.support import plan_of, prose, with_clashing_columns
 RECORD = "headers array<struct<name: string, value: string>>, block binary"
 PAGE = (
     '<html><head><title>Caf&eacute;  list</title><script>var t="</p>";</script></head>'
-    "<body><!-- ad --><h1>Thé</h1><p>One <b>bold</b>\nword &lt;3<br><a title='a>b' href=\"/x?a&amp;b\">"
+    "<body><!-- ad --><h1>Thé</h1><p>One <b>bold</b>\nword &lt;3<br>"
+    "<a title='a>b' href=\"/x?a&amp;b\">"
     "next</a></body></html>"
 )
 
@@ -79,16 +80,17 @@ def test_encodings_other_media_and_wrong_digests(spark):
     packed = gzip.compress("<p>é".encode("latin-1"))
     chunked = b"5\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
     codings = "Transfer-Encoding: chunked", "Content-Encoding: gzip"
+    wrong_digest = {"WARC-Block-Digest": sha1(b"")}
     derived = derive(
         spark,
         [
             response("packed", chunked, "content-type: text/html; charset=latin-1", *codings),
             response("cut", packed[:12], codings[1]),
             response("image", b"\x89PNG\r\n\r\n\xff", "Content-Type: image/png"),
-            response("wrong", b"<b>", "Content-Type: text/plain", **{"WARC-Block-Digest": sha1(b"")}),
+            response("wrong", b"<b>", "Content-Type: text/plain", **wrong_digest),
         ],
     )
-    texts = {name: row.block.decode() for (name, kind), row in derived.items() if kind != "metadata"}
+    texts = {key[0]: row.block.decode() for key, row in derived.items() if "conversion" in key}
     assert texts == {"packed": "é", "wrong": "<b>"}
     assert json.loads(derived["cut", "metadata"].block)["skipped"] == "bad_encoding"
     assert json.loads(derived["image", "metadata"].block)["skipped"] == "not_text"
@@ -129,6 +131,6 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     assert packed == [None, "bad_gzip"]
 
 
-@pytest.mark.parametrize("fragment", [b"<", b"<a ", b"<!--", b"<script>", b'<p "', b"<title ", b"&#"])
+@pytest.mark.parametrize("fragment", b'<|<a |<!--|<script>|<p "|<title |&#'.split(b"|"))
 def test_unclosed_markup_takes_linear_time(fragment):
     assert "text" in page_content(fragment * 200_000, "text/html", "")
