@@ -65,7 +65,7 @@ def recommend(
         .agg(from_rules.alias("from_rules"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    ranked = join_per_key(candidates, popularity, ["product_id"], weight=None, spread_by=["user_id"])
+    ranked = join_per_key(candidates, popularity, ["product_id"], None, spread_by=["user_id"])
     scored = ranked.withColumn("score", F.col("from_rules") + F.col("share"))
     best = top_per_key(scored, ["user_id"], [F.desc("score"), "sales_rank"], count)
     return best.select("user_id", "place", "product_id", "score")
