@@ -4,6 +4,7 @@ A text of any length is read whole, as consecutive windows. The network runs ove
 both directions, and a document's probabilities are the mean of those of all its bytes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,15 +50,19 @@ class LanguageModel:
         """For each text, the mean over its bytes of each language's probability."""
         windows, text, lengths = as_windows(utf8(texts), self.window)
         sums = np.zeros((len(texts), len(self.languages)))
-        real = (windows != PADDING)[:, None]
-        np.add.at(sums, text, (self._probabilities(windows) * real).sum(axis=0).T)
+        for part, probabilities in self._in_steps(windows):
+            real = windows[:, None, part] != PADDING
+            np.add.at(sums, text[part], (probabilities * real).sum(axis=0).T)
         means = np.minimum(sums / np.maximum(lengths, 1)[:, None], 1)
         return as_lists(np.arange(len(texts) + 1) * len(self.languages), means.ravel())
 
     def spans(self, texts: pa.Array) -> pa.Array:
         """For each text, its runs of bytes with the same likeliest language."""
         windows, _, lengths = as_windows(utf8(texts), self.window)
-        labels = self._probabilities(windows).argmax(axis=1).T[windows.T != PADDING]
+        likeliest = np.empty_like(windows)
+        for part, probabilities in self._in_steps(windows):
+            likeliest[:, part] = probabilities.argmax(axis=1)
+        labels = likeliest.T[windows.T != PADDING]
         offsets = offsets_of(lengths)
         cuts = np.union1d(np.flatnonzero(np.diff(labels)) + 1, offsets)
         starts, ends = cuts[:-1], cuts[1:]
@@ -66,9 +71,11 @@ class LanguageModel:
         fields = [starts - origin, ends - origin, pa.array(self.languages).take(labels[starts])]
         return as_lists(first_run, pa.StructArray.from_arrays(fields, ["start", "end", "lang"]))
 
-    def _probabilities(self, windows: np.ndarray) -> np.ndarray:
-        parts = np.array_split(windows, windows.shape[1] // _WINDOWS_PER_STEP + 1, axis=1)
-        return np.concatenate([self.network.probabilities(part) for part in parts], axis=2)
+    def _in_steps(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The probabilities of a bounded number of windows at a time."""
+        for start in range(0, windows.shape[1], _WINDOWS_PER_STEP):
+            part = slice(start, start + _WINDOWS_PER_STEP)
+            yield part, self.network.probabilities(windows[:, part])
 
 
 def fit_languages(
