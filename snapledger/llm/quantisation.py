@@ -9,11 +9,9 @@ from snapledger.llm.arrays import as_lists, list_sizes
 from snapledger.llm.hamming import Segment
 
 _MOST_DIRECTIONS = 128
-_MOST_TABLES = 96
+_MOST_TABLES = 64
 _ALTERNATIONS = 30
 _TRIAL_PAIRS = 4000
-# The share of true neighbours that may be lost to the limit on the distance of whole codes.
-_DISTANCE_MISSES = 0.001
 
 
 def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
@@ -62,7 +60,10 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarra
 def fit_quantiser(
     sample: np.ndarray, segment: Segment, threshold: float, recall: float, seed: int
 ) -> Quantiser:
-    """Learn rotations of the unit vectors in `sample` until their segments reach `recall`."""
+    """Learn rotations of the unit vectors in `sample` until their segments reach `recall`.
+
+    Where no number of tables can, as when nearly all vectors lie together, segments get shorter.
+    """
     random = np.random.default_rng(seed)
     width = sample.shape[1]
     # The two ends of every axis join the sample, so that a tiny one still spans the whole space.
@@ -71,20 +72,23 @@ def fit_quantiser(
     centred = sample - mean
     principal = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_MOST_DIRECTIONS:]
     first, second = (side - mean for side in _pairs_at(sample, threshold, random))
-    directions = np.empty((width, 0))
-    for tables in range(1, _MOST_TABLES + 1):
-        while directions.shape[1] < tables * segment.bits:
-            rotation = learn_rotation(centred @ principal, random)
-            directions = np.hstack([directions, principal @ rotation])
-        projection = directions[:, : tables * segment.bits]
-        differing = (first @ projection > 0) != (second @ projection > 0)
-        flips = differing.reshape(len(first), tables, segment.bits).sum(axis=2)
+    directions, differing = np.empty((width, 0)), np.empty((_TRIAL_PAIRS, 0), bool)
+    tables = 1
+    while True:
+        used = tables * segment.bits
+        while directions.shape[1] < used:
+            more = principal @ learn_rotation(centred @ principal, random)
+            directions = np.hstack([directions, more])
+            differing = np.hstack([differing, (first @ more > 0) != (second @ more > 0)])
+        flips = differing[:, :used].reshape(-1, tables, segment.bits).sum(axis=2)
         distance = flips.sum(axis=1)
-        max_distance = int(np.quantile(distance, 1 - _DISTANCE_MISSES, method="higher"))
+        # A tenth of the pairs that may be missed go to the limit on the distance of whole codes.
+        max_distance = int(np.quantile(distance, 1 - (1 - recall) / 10, method="higher"))
         found = ((flips <= segment.radius).any(axis=1) & (distance <= max_distance)).mean()
         if found >= recall:
-            return Quantiser(mean, projection, (segment,) * tables, max_distance, float(found))
-    raise ValueError(f"{_MOST_TABLES} tables find only {found:.0%} of pairs at cosine {threshold}")
+            return Quantiser(mean, directions[:, :used], (segment,) * tables, max_distance, found)
+        if (tables := tables + 1) > _MOST_TABLES:
+            tables, segment = 1, segment._replace(bits=segment.bits * 2 // 3)
 
 
 def _pairs_at(sample: np.ndarray, cosine: float, random: np.random.Generator) -> tuple:

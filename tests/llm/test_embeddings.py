@@ -48,6 +48,12 @@ def test_a_crowd_of_copies_and_near_copies_is_counted_exactly(spark):
     assert sorted(map(tuple, result.collect())) == expected
 
 
+def test_a_table_of_nothing_but_near_copies(spark):
+    vectors = 1 + 0.01 * np.random.default_rng(3).standard_normal((600, 8))
+    result = link_near_duplicates(frame(spark, vectors, np.zeros(600, int)))
+    assert {(row.n_links, row.component_id) for row in result.collect()} == {(599, 0)}
+
+
 def test_odd_vectors_and_clashing_columns(spark):
     good, nan, huge = [1.0, 2.0, 3.0], float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 3.0], [1.0, nan, 3.0], [huge, 2.0, 3.0]]
