@@ -112,7 +112,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the lowest id of each group, with all of its columns unchanged.
 
-    Of rows that repeat that id, the one whose text sorts first stays. Rows without an id go.
+    Of rows that repeat that id, the one whose text sorts first stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, id_col, text_col)
     leaders = groups.toDF("id", "fingerprint", "leader").where("id = leader").select("id")
@@ -120,7 +120,7 @@ def drop_near_duplicates(
     rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
     by_text = Window.partitionBy("id").orderBy(F.col("row")[text_col].asc_nulls_last())
     ranked = rows.join(leaders, "id", "left_semi").withColumn("rank", F.row_number().over(by_text))
-    return ranked.where("rank = 1").select("row.*")
+    return ranked.where("rank = 1").select("row.*").union(docs.where(F.col(id_col).isNull()))
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

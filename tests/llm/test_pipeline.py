@@ -39,7 +39,7 @@ def test_a_stage_accepts_odd_rows(spark, small, name, stage):
     rows += [rows[-1], (None, prose(3), "en", "web", 1)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS.columns))
     result = stage(spark, docs, small)
-    expected = [0, 2, 3] if name == "near_duplicates" else [0, 1, 2, 3, 3, None]
+    expected = [0, 2, 3, None] if name == "near_duplicates" else [0, 1, 2, 3, 3, None]
     assert result.dtypes[: len(docs.columns)] == docs.dtypes
     assert name == "tokens" or result.columns == docs.columns
     assert sorted(((r.doc_id, r.score) for r in result.collect()), key=str) == [

@@ -81,8 +81,8 @@ def test_one_row_of_each_group_stays(spark):
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENT))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id, row.rank) for row in kept.collect()) == [
-        (doc_id, "mine") for doc_id in (3, 7, 9)
+    assert sorted(((row.doc_id, row.rank) for row in kept.collect()), key=str) == [
+        (doc_id, "mine") for doc_id in (3, 7, 9, None)
     ]
 
 
