@@ -124,18 +124,14 @@ def _requests_in(rows: DataFrame) -> set[Request]:
 
 def _by_run(records: DataFrame, requests: Sequence[Request]) -> DataFrame:
     """A record for each run that takes it. The run's name stands in for its `snapshot_id`."""
-    runs = F.array(
-        [
-            F.when(
-                (F.col("snapshot_id") == request.snapshot_id)
-                & (F.unix_micros("fetched_at") <= request.announced_at),
-                request.name,
-            )
-            for request in requests
-        ]
+    listed = [{**request._asdict(), "run": request.name} for request in requests]
+    runs = records.sparkSession.createDataFrame(pa.Table.from_pylist(listed))
+    taken = (
+        only_snapshots(records, sorted({request.snapshot_id for request in requests}))
+        .join(runs, "snapshot_id")
+        .where(F.unix_micros("fetched_at") <= F.col("announced_at"))
+        .withColumn("announced_at", F.timestamp_micros("announced_at"))
     )
-    named = only_snapshots(records, sorted({request.snapshot_id for request in requests}))
-    taken = named.withColumn("run", F.explode(F.array_compact(runs)))
     return taken.withColumnsRenamed({"snapshot_id": "of_snapshot", "run": "snapshot_id"})
 
 

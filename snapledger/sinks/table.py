@@ -155,7 +155,8 @@ class Table:
         """Publish a stream's batch beside the others, merging the newest folders of like size.
 
         A folder is only rewritten together with at least half its size in newer rows. So both the
-        number of folders and the rewrites of a row grow with the logarithm of the batches.
+        number of folders and the rewrites of a row grow with the logarithm of the batches. Merged
+        files are sorted, by key hash or else by the first column, so that filters skip most pages.
         """
         parts, keyed = self.parts | staged, "newest_by" in properties
         recent, size = {}, 0
@@ -167,7 +168,9 @@ class Table:
         if len(recent) >= _FOLDERS_PER_MERGE:
             older = {name: folder for name, folder in parts.items() if name not in recent}
             rows = self.read(recent)
-            parts = older | self.stage(rows if keyed else rows.hint("rebalance"))
+            if not keyed:
+                rows = rows.hint("rebalance").sortWithinPartitions(rows.columns[0])
+            parts = older | self.stage(rows)
         self.publish(parts, **properties)
 
     def replace_partitions(self, rows: DataFrame, clear: Iterable = (), **properties: Any) -> None:

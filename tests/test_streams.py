@@ -142,6 +142,7 @@ def test_a_batch_writes_only_its_own_rows_and_tidies_up(spark, inputs, out_dir):
     [
         ("stream_daily_revenue", ["live_revenue_sales"]),
         ("stream_feed_ingest", ["landed_records", "handled_attempts", "rejected_answers"]),
+        ("stream_upsert", ["live_transactions", "quarantine_live"]),
     ],
 )
 def test_many_small_batches_leave_few_folders_and_a_large_one_alone(
