@@ -37,10 +37,6 @@ def table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def components(nodes, links) -> dict:
     """The lowest node that each node reaches, by plain union-find."""
     parent = {node: node for node in nodes}

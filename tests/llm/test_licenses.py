@@ -10,6 +10,7 @@ import pytest
 from snapledger.llm.license_templates import RESERVED, standard_templates
 from snapledger.llm.licenses import UNRECOGNISED, scan_licenses, template_cosines
 from tests.llm.support import prose, with_clashing_columns
+from tests.support import plan_of, plans_written
 
 FILE = "doc_id bigint, repo string, path string, text string"
 LONGEST = dict(sorted(standard_templates(), key=lambda template: len(template[1])))
@@ -98,6 +99,9 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
 def test_the_notices_of_the_sample_corpus(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     files = docs.selectExpr("doc_id", "source AS repo", "concat(doc_id, '.txt') AS path", "text")
-    found = {row.doc_id for row in scan_licenses(files).where("origin = 'header'").collect()}
+    with plans_written() as plans:
+        licensed = scan_licenses(files)
+    assert not re.search("Python|Arrow|Pandas|Cartesian", "".join([*plans, plan_of(licensed)]))
+    found = {row.doc_id for row in licensed.where("origin = 'header'").collect()}
     notice = re.compile("license|rights reserved", re.I)
     assert found == {row.doc_id for row in docs.collect() if notice.search(row.text)} != set()

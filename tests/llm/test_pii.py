@@ -22,7 +22,8 @@ from snapledger.llm.pii import (
 )
 from snapledger.llm.pii_examples import ANNOTATED, annotated_examples
 from snapledger.llm.training import sigmoid
-from tests.llm.support import DOCUMENT, by_id, documents, plan_of, table, with_clashing_columns
+from tests.llm.support import DOCUMENT, by_id, documents, table, with_clashing_columns
+from tests.support import plan_of
 
 
 def digits(value: str) -> list[int]:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from snapledger.llm import __main__ as command_line
 from snapledger.llm import jobs
 from snapledger.llm.tables import DOCUMENTS
 from tests.llm.support import by_id, prose, table, with_clashing_columns
@@ -60,3 +61,9 @@ def test_the_example_in_the_readme_runs(spark, tiny):
     names = {"spark": spark, "folder": tiny}
     exec(example, names)
     assert 0 < names["clean"].count() < names["docs"].count()
+
+
+def test_a_job_runs_from_the_command_line(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["dropout_tokens", tiny, f"{tmp_path}/tokens.parquet"])
+    assert len(table(str(tmp_path), "tokens")) == len(table(tiny, "documents"))

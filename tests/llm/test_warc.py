@@ -11,7 +11,8 @@ import pytest
 from snapledger.llm.derivatives import build_derivatives
 from snapledger.llm.page_text import page_content
 from snapledger.llm.warc import read_warc, write_warc
-from tests.llm.support import plan_of, prose, with_clashing_columns
+from tests.llm.support import prose, with_clashing_columns
+from tests.support import plan_of
 
 RECORD = "headers array<struct<name: string, value: string>>, block binary"
 PAGE = (
