@@ -16,6 +16,7 @@ def test_every_decision_takes_effect(spark, small):
     docs = table(small, "documents")
     toxic = {i for i, row in by_id(jobs.toxicity_scores(spark, small)).items() if row.predicted}
     groups = by_id(jobs.simhash_groups(spark, small))
+    personal = by_id(jobs.personal_data(spark, small))
     items = [row["text"].lower() for row in table(small, "benchmark")]
     leaders = {}
     for doc in sorted(docs, key=lambda doc: doc["doc_id"]):
@@ -29,8 +30,9 @@ def test_every_decision_takes_effect(spark, small):
     for doc in clean:
         row = result[doc["doc_id"]]
         assert row.round_trip and row.n_chars == len(row.text)
-        assert not re.search(r"\w@\w|\d{16}", row.text)
-        assert row.text == doc["text"] or re.search(r"[\d@]", doc["text"])
+        spans = re.findall(r":(\d+):(\d+)", personal[doc["doc_id"]].spans)
+        assert all(doc["text"][int(start) : int(end)] not in row.text for start, end in spans)
+        assert (row.text == doc["text"]) == (not spans)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
