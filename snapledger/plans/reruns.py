@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from snapledger.errors import LoadRefused
 from snapledger.functions.numbers import sum_money
 from snapledger.operators.conform import check_wire, invalid_records
-from snapledger.operators.snapshots import only_snapshots
+from snapledger.operators.snapshots import changed_snapshots, only_snapshots, snapshot_marks
 from snapledger.plans.refresh import live_snapshot
 from snapledger.plans.target import target_table
 from snapledger.quality.audit import audit_snapshots
@@ -46,11 +46,14 @@ class Request(NamedTuple):
         return f"{self.snapshot_id}_at_{self.announced_at}"
 
 
-def run_requests(records: DataFrame, requests: Sequence[Request], out_dir: str) -> list[bool]:
+def run_requests(
+    records: DataFrame, requests: Sequence[Request], out_dir: str, **log_properties
+) -> list[bool]:
     """Do the runs in turn, log the table after each, and say of each whether it was published.
 
     All runs are checked in one pass and written in another. Each sound one then replaces the table
-    in one step. The offending records of the others go to `quarantine_reruns`.
+    in one step. The offending records of the others go to `quarantine_reruns`. A run that is done
+    again keeps its entry in the log until the table has been replaced.
     """
     spark = records.sparkSession
     table = target_table(spark, out_dir)
@@ -74,19 +77,22 @@ def run_requests(records: DataFrame, requests: Sequence[Request], out_dir: str)
 
     total = sum_money("total_price").alias("total")
     state = check_quality(table.read(), total).first() if table.parts else None
-    entries = []
+    run_log = _run_log(spark, out_dir)
+    unchanged, entries = _logged(run_log), []
     for request in requests:
         if request in sound:
             parts = {"snapshot": staged[request.name]}
             table.publish(parts, snapshot_id=request.snapshot_id, loaded_at=request.announced_at)
-            state = enforce_quality(table.read(), total)
+            state, unchanged = enforce_quality(table.read(), total), set()
         else:
             refusal = audit.refusals.get(request.name, "empty")
             log.warning("run %s is refused: %s", request.name, refusal)
-        size = (state.record_count, state.total) if state else (0, Decimal(0))
-        held = live_snapshot(table), table.properties.get("loaded_at")
-        entries.append((*request, request in sound, *held, *size))
-    _write_log(_run_log(spark, out_dir), entries)
+        if request not in unchanged:
+            size = (state.record_count, state.total) if state else (0, Decimal(0))
+            held = live_snapshot(table), table.properties.get("loaded_at")
+            entries.append((*request, request in sound, *held, *size))
+    properties = {**run_log.properties, **log_properties}
+    run_log.replace(_with_entries(run_log.read(), entries), **properties)
     return [request in sound for request in requests]
 
 
@@ -99,16 +105,16 @@ def reload_now(records: DataFrame, snapshot_id: int, out_dir: str) -> None:
 def manual_rerun(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reload the table for every notice, with the records fetched by then; log each run's result.
 
-    Notices that were handled are done again only if an earlier one has turned up since.
+    Started again, it goes on from the first notice that is new or whose snapshot has changed.
     """
     out_dir = output_folder(spark, out_dir)
-    notices = _requests_in(SNAPSHOT_MANIFESTS.read(spark, data_dir))
-    handled = _run_log(spark, out_dir)
-    done = _requests_in(handled.read()) if handled.parts else set()
-    if unhandled := notices - done:
-        first = min(unhandled)
-        due = sorted(request for request in notices | done if request >= first)
-        run_requests(WIRE_TRANSACTIONS.read(spark, data_dir), due, out_dir)
+    records, run_log = WIRE_TRANSACTIONS.read(spark, data_dir), _run_log(spark, out_dir)
+    notices, done = _requests_in(SNAPSHOT_MANIFESTS.read(spark, data_dir)), _logged(run_log)
+    marks = snapshot_marks(records)
+    changed = changed_snapshots(marks, run_log.properties.get("snapshots", {}))
+    if stale := [n for n in notices if n not in done or n.snapshot_id in changed]:
+        runs = sorted(notices | done)
+        run_requests(records, runs[runs.index(min(stale)) :], out_dir, snapshots=marks)
     return _run_log(spark, out_dir).read()
 
 
@@ -116,6 +122,10 @@ def _run_log(spark: SparkSession, out_dir: str) -> Table:
     return Table(spark, f"{out_dir}/rerun_log", _LOG_COLUMNS)
 
 
+def _logged(run_log: Table) -> set[Request]:
+    return _requests_in(run_log.read()) if run_log.parts else set()
+
+
 def _requests_in(rows: DataFrame) -> set[Request]:
     """Two numbers per run."""
     pairs = rows.select(F.unix_micros("announced_at"), "snapshot_id").distinct()
@@ -135,10 +145,12 @@ def _by_run(records: DataFrame, requests: Sequence[Request]) -> DataFrame:
     return taken.withColumnsRenamed({"snapshot_id": "of_snapshot", "run": "snapshot_id"})
 
 
-def _write_log(run_log: Table, entries: list[tuple]) -> None:
-    columns = dict(zip(run_log.schema.names, zip(*entries)))
+def _with_entries(logged: DataFrame, entries: list[tuple]) -> DataFrame:
+    if not entries:
+        return logged
+    columns = dict(zip(logged.columns, zip(*entries)))
     for name in (*_TIMES, "live_snapshot_id"):
         columns[name] = pa.array(columns[name], pa.int64())
-    new = run_log.spark.createDataFrame(pa.table(columns))
+    new = logged.sparkSession.createDataFrame(pa.table(columns))
     new = new.withColumns({name: F.timestamp_micros(name) for name in _TIMES})
-    run_log.replace(run_log.read().join(new, list(Request._fields), "left_anti").union(new))
+    return logged.join(new, list(Request._fields), "left_anti").union(new)

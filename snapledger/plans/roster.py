@@ -49,7 +49,7 @@ def publish_rosters(responses: DataFrame, fallback: DataFrame, out_dir: str) ->
     """Add each new poll's head count and list to the table `rosters`, and return all of it."""
     rosters = Table(responses.sparkSession, f"{out_dir}/rosters", ROSTER_COLUMNS)
     unseen = distinct_polls(responses).join(rosters.read(), "request_id", "left_anti")
-    rosters.append(with_fallback(parse_polls(unseen), fallback))
+    rosters.add_batch(rosters.stage(with_fallback(parse_polls(unseen), fallback)))
     return rosters.read()
 
 
@@ -91,9 +91,8 @@ def announce_rosters(
     messages = Table(responses.sparkSession, f"{out_dir}/messages", _MESSAGE_COLUMNS)
     people = one_row_per_person(rosters.join(messages.read(), "request_id", "left_anti"))
     own_place = F.when(F.col("used_fallback"), F.get(fallback_list(fallback), "pos")["pos"])
-    messages.append(
-        people.withColumns({"pos": F.coalesce(own_place, "pos"), "message": message(greeting)})
-    )
+    worded = people.withColumns({"pos": F.coalesce(own_place, "pos"), "message": message(greeting)})
+    messages.add_batch(messages.stage(worded))
     return messages.read()
 
 

@@ -152,7 +152,7 @@ class Table:
         return self.read(staged)
 
     def add_batch(self, staged: Parts, **properties: Any) -> None:
-        """Publish a stream's batch beside the others, merging the newest folders of like size.
+        """Publish one of many batches beside the others, merging the newest folders of like size.
 
         A folder is only rewritten together with at least half its size in newer rows. So both the
         number of folders and the rewrites of a row grow with the logarithm of the batches. Merged

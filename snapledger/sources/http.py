@@ -167,9 +167,8 @@ def poll_sources(
     # A transport hands a request's snapshot back with its answer, so the source travels as that.
     requests = pending.withColumnRenamed("source_id", "snapshot_id")
     answers = (transport or http_transport())(requests, Attempt(1))
-    landing.append(
-        answers.withColumns({"source_id": F.col("snapshot_id"), "error": mask_api_key("error")})
-    )
+    named = answers.withColumns({"source_id": F.col("snapshot_id"), "error": mask_api_key("error")})
+    landing.add_batch(landing.stage(named))
     return landing.read()
 
 

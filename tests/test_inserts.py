@@ -136,6 +136,16 @@ def test_a_rerun_takes_late_records_and_restores_an_older_snapshot(spark, inputs
     assert tuples(offenders, "snapshot_id", "faults") == [(3, "transaction_id:missing")]
 
 
+def test_records_that_land_after_their_notice_are_not_skipped(spark, inputs, out_dir):
+    snapshots = {1: [record("A")], 2: [record("")], 3: [record("C")]}
+    announced = [notice | {"announced_at": START + timedelta(9)} for notice in notices(1, 2, 3)]
+    folder = inputs(wire_transactions=wire(snapshots), snapshot_manifests=announced)
+    manual_rerun(spark, folder, out_dir)
+    inputs(wire_transactions=wire({n: [record("late", record_id=n)] for n in (2, 3)}))
+    assert_same_rows(manual_rerun(spark, folder, out_dir), manual_rerun(spark, folder))
+    assert keys(read_table(spark, out_dir, "transactions")) == ["C", "late"]
+
+
 def test_facts_and_members_give_back_the_stored_rows(spark, odd_rows):
     with session_settings(spark, AS_IF_LARGE):
         joined = star_schema_load(spark, odd_rows).toArrow()
