@@ -5,7 +5,7 @@ Single-quoted names and strings count as JSON, and bare NaN, Infinity and -Infin
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from snapledger.contract import TRANSACTIONS, TableContract
 from snapledger.functions.answers import succeeded, without_strings
@@ -15,7 +15,9 @@ from snapledger.sources.tables import FEED_RESPONSES
 
 # Spark's parser also takes these for doubles: other bare spellings, and any of them in quotes.
 _OTHER_INFINITY = r"INF|\+Infinity"
-_QUOTED_NON_NUMBER = r"""(?<=["'])(?:NaN|[+-]?(?:INF|Infinity))(?=["'])"""
+_QUOTED_NON_NUMBER = r"""(?<=["'])(?:NaN|[+-]?(?:INF|Infinity))(?=\\?["'])"""
+# And where a text field holds a bare one, it adds quotes.
+_REQUOTED = r'\A"(NaN|-?Infinity)"\z'
 
 
 def is_well_formed(body: Column) -> Column:
@@ -43,13 +45,21 @@ def records_in(body: Column, schema: StructType) -> Column:
     of the wrong JSON type, is null while the rest of its record survives.
     """
 
-    def with_doubles_of(record: Column, other: Column) -> Column:
-        sources = ((other if f.dataType == DoubleType() else record, f.name) for f in schema)
-        return F.struct(*(source[name].alias(name) for source, name in sources))
+    def mend(record: Column, other: Column) -> Column:
+        fields = {name: record[name] for name in schema.names}
+        for field in schema:
+            value = other[field.name]
+            if field.dataType == DoubleType():
+                fields[field.name] = value
+            elif field.dataType == StringType():
+                bare = F.when(value.rlike(_REQUOTED), F.btrim(value, F.lit('"')))
+                fields[field.name] = F.coalesce(bare, record[field.name])
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     parsed = F.from_json(body, ArrayType(schema))
-    unquoted = F.from_json(F.regexp_replace(body, _QUOTED_NON_NUMBER, "text"), ArrayType(schema))
-    mended = F.zip_with(parsed, unquoted, with_doubles_of)
+    # In a second parse of the few bodies concerned, only bare tokens are left.
+    only_bare = F.from_json(F.regexp_replace(body, _QUOTED_NON_NUMBER, "text"), ArrayType(schema))
+    mended = F.zip_with(parsed, only_bare, mend)
     records = F.when(_mentions_non_numbers(body), mended).otherwise(parsed)
     return F.when(is_well_formed(body), records).when(_is_blank(body), F.array())
 

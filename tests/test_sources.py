@@ -68,6 +68,8 @@ def test_single_quotes_and_bare_non_numbers_count_as_json(spark):
     ]"""
     rows = tuples(scan(spark, body), "transaction_id", "price_per_unit", "total_price", "quantity")
     assert str(rows) == "[('INF', nan, -inf, None), ('NaN', None, inf, None)]"
+    as_text = scan(spark, r'[{"product_id": NaN}, {"product_id": "\"NaN\""}]')
+    assert column(as_text, "product_id") == ['"NaN"', "NaN"]
 
 
 def test_bodies_can_come_from_a_folder(spark, tmp_path):
