@@ -148,7 +148,7 @@ def _terms(text_col: str) -> Column:
 def _passages(text: Column, is_license_file: Column) -> Column:
     """What may be a notice: each line and each paragraph with a cue, and the paragraphs together.
 
-    A licence file is also taken whole.
+    A licence file is also taken whole, with or without a cue.
     """
 
     def with_cue(separator: str) -> Column:
@@ -157,7 +157,7 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     paragraphs = with_cue(_BLANK_LINE)
     together = F.when(is_license_file, text).otherwise(F.array_join(paragraphs, "\n"))
     found = F.array_distinct(F.concat(with_cue("\n"), paragraphs, F.array(together)))
-    return F.when(text.rlike(_CUE), found)
+    return F.when(is_license_file | text.rlike(_CUE), found)
 
 
 def _match(license: Column, cosine: Column) -> Column:

@@ -81,6 +81,8 @@ def test_odd_rows(spark):
         ("a", "LICENSE", MIT_FILE): ("MIT", "license_file", "LICENSE"),
         ("a", "null.txt", None): ("MIT", "inherited", "LICENSE"),
         ("a", "", ""): ("MIT", "inherited", "LICENSE"),
+        ("b", "LICENSE", None): (UNRECOGNISED, "license_file", "LICENSE"),
+        ("b", "COPYING", ""): (UNRECOGNISED, "license_file", "COPYING"),
         ("a", None, "text"): (None, "none", None),
         (None, "LICENSE", MIT_FILE): ("MIT", "license_file", "LICENSE"),
         (None, "orphan.txt", "text"): (None, "none", None),
