@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.llm.arrays import as_lists, offsets_of, owners, pack, scramble, unpack
+from snapledger.llm.arrays import as_lists, list_sizes, offsets_of, owners, pack, scramble, unpack
 from snapledger.llm.tasks import map_batches, text_blocks
 from snapledger.llm.words import Words
 from snapledger.session import shuffle_partitions
@@ -29,12 +29,15 @@ from snapledger.workspace import materialize, write_intermediate
 
 # Counts come in two columns: those of the target, and those of the background.
 TARGET, BACKGROUND = 0, 1
+_COUNTS = ("target", "all")
 
 # The token that ends a text and stands before it. Its word hash is 0, too.
 _BOUNDARY = 0
 # Three tokens of this many bits fill the key of an n-gram.
 _TOKEN_BITS = 21
 _SHARDS_PER_TASK = 2
+_REQUEST = "shard long, block long, steps array<long>, target array<int>, all array<int>"
+_ANSWER = "shard long, block long, target array<long>, all array<long>"
 _RESULT = (
     "id long, n_tokens long, target_loss double, background_loss double, score double, "
     "closer_share double"
@@ -104,12 +107,9 @@ def cross_entropy_difference(
 
     ngrams = int(vocabulary.counts[:, BACKGROUND].sum()) * (settings.order - 1)
     shards = max(ceil(ngrams / settings.shard_ngrams), _SHARDS_PER_TASK * shuffle_partitions(spark))
-    requests = map_batches(
-        blocks.drop("ids"),
-        partial(_requests, settings.order, shards),
-        "shard long, block long, keys binary, counts binary",
-    )
-    totals = requests.groupBy("shard").applyInArrow(_totals, requests.drop("keys").schema)
+    ask = partial(_requests, settings.order, shards)
+    requests = map_batches(blocks.drop("ids"), ask, _REQUEST)
+    totals = requests.groupBy("shard").applyInArrow(_totals, _ANSWER)
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score(shared.value, settings, shards, block, answers)
@@ -122,7 +122,7 @@ def cross_entropy_difference(
 def _vocabulary(texts: DataFrame, settings: NgramSettings) -> Vocabulary:
     count_words = partial(_word_counts, settings)
     counted = map_batches(texts, count_words, "word long, target long, all long")
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("target", "all")]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
     words = write_intermediate(counted.groupBy("word").agg(*sums))
     tokens = words.rows.agg(*sums).first()
     ends = words.rows.where(F.col("word") == _BOUNDARY).agg(*sums).first()
@@ -198,25 +198,29 @@ def _requests(order: int, shards: int, blocks: pa.RecordBatch) -> Iterator[pa.Re
         keys, counts = _tally(_ngram_keys(tokens, order).ravel(), in_target)
         sent, shard = _by_shard(keys, shards)
         present, sizes = np.unique(shard, return_counts=True)
-        parts = np.split(sent, offsets_of(sizes)[1:-1])
-        yield pa.record_batch(
-            {
-                "shard": present.astype(np.int64),
-                "block": np.full(len(parts), block["block"]),
-                "keys": [pack(np.diff(keys[part], prepend=0)) for part in parts],
-                "counts": [pack(counts[part]) for part in parts],
-            }
-        )
+        offsets = offsets_of(sizes)
+        # The steps between a request's sorted keys compress better than the keys.
+        steps = np.diff(keys[sent], prepend=0)
+        steps[offsets[:-1]] = keys[sent[offsets[:-1]]]
+        lists = [as_lists(offsets, values) for values in (steps, *counts[sent].astype(np.int32).T)]
+        columns = [present.astype(np.int64), np.full(len(present), block["block"]), *lists]
+        yield pa.record_batch(columns, names=["shard", "block", "steps", *_COUNTS])
 
 
 def _totals(requests: pa.Table) -> pa.Table:
     """Answer each request with the counts of its n-grams in the whole corpus."""
-    keys = [np.cumsum(unpack(steps)) for steps in requests["keys"].to_pylist()]
-    counts = np.concatenate([unpack(part) for part in requests["counts"].to_pylist()])
-    ngram, _ = pd.factorize(np.concatenate(keys))
-    sums = np.column_stack([np.bincount(ngram, column) for column in counts.reshape(-1, 2).T])
-    answers = np.split(sums.astype(np.int64)[ngram], offsets_of(list(map(len, keys)))[1:-1])
-    return requests.select(["shard", "block"]).append_column("counts", [list(map(pack, answers))])
+    offsets = offsets_of(list_sizes(requests["steps"].combine_chunks()))
+    climbed = offsets_of(_flat(requests, "steps"))
+    ngram, _ = pd.factorize(climbed[1:] - climbed[offsets[owners(offsets)]])
+    answers = requests.select(["shard", "block"])
+    for name in _COUNTS:
+        sums = np.bincount(ngram, _flat(requests, name)).astype(np.int64)
+        answers = answers.append_column(name, as_lists(offsets, sums[ngram]))
+    return answers
+
+
+def _flat(rows: pa.Table, name: str) -> np.ndarray:
+    return rows[name].combine_chunks().flatten().to_numpy()
 
 
 def _score(
@@ -226,9 +230,9 @@ def _score(
     tokens = unpack(block["tokens"])
     text = _text_of(tokens)
     keys, ngram = np.unique(_ngram_keys(tokens, settings.order), return_inverse=True)
-    answers = [unpack(part) for part in totals.sort_by("shard")["counts"].to_pylist()]
+    answers = [_flat(totals.sort_by("shard"), name) for name in _COUNTS]
     counts = np.empty((len(keys), 2), np.int64)
-    counts[_by_shard(keys, shards)[0]] = np.concatenate(answers).reshape(-1, 2)
+    counts[_by_shard(keys, shards)[0]] = np.column_stack(answers)
 
     sizes = np.bincount(text)
     levels = [(vocabulary.counts, tokens), *((counts, numbers) for numbers in ngram)]
