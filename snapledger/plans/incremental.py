@@ -25,7 +25,7 @@ from snapledger.operators.snapshots import (
 from snapledger.plans.quarantine import quarantine
 from snapledger.plans.target import target_table
 from snapledger.session import shuffle_partitions, side_by_side
-from snapledger.sinks.table import Table
+from snapledger.sinks.table import Parts, Table
 from snapledger.sources.tables import (
     SNAPSHOT_MANIFESTS,
     STORED_COLUMNS,
@@ -120,23 +120,20 @@ def append_new_transactions(
 
 
 def newest_cover(rows: DataFrame, held: DataFrame) -> DataFrame:
-    """Of each date's `rows`, those of the highest source, unless `held` has a higher one.
-
-    A null `source_snapshot_id` is the lowest, and a null date is a date of its own.
-    """
-    day, source = F.struct("transaction_date").alias("_day"), F.col("source_snapshot_id")
+    """Of each date's `rows`, those of the highest source, unless `held` has a higher one."""
+    day, source = "transaction_date", F.col("source_snapshot_id")
     newest = (
         rows.select(day, source, F.lit(1).alias("_rows"))
         .union(held.select(day, source, F.lit(0)))
-        .groupBy("_day")
+        .groupBy(day)
         .agg(F.max(source).alias("_newest"), F.sum("_rows").alias("_rows"))
     )
-    dated = join_per_key(rows.select("*", day), newest, ["_day"], "_rows", spread_by=[KEY])
-    return dated.where(source.eqNullSafe(F.col("_newest"))).select(rows.columns)
+    dated = join_per_key(rows, newest, [day], "_rows", spread_by=[KEY])
+    return dated.where(source == F.col("_newest")).select(rows.columns)
 
 
 def backfill(table: Table, stored: DataFrame, records: DataFrame, quarantine_path: str) -> None:
-    """Bring a table that is laid out by date up to the snapshots in `records`, in one write.
+    """Bring a table that is laid out by date up to the snapshots in `records`, in one step.
 
     A late record can take a day away from a snapshot that was loaded, so then all is done anew.
     """
@@ -146,17 +143,23 @@ def backfill(table: Table, stored: DataFrame, records: DataFrame, quarantine_pat
     if not (due or anew):
         return
     checked = check_wire(only_snapshots(records, due))
-    kept, _ = side_by_side(
+    held = {} if anew else table.parts
+
+    def stage_stored() -> Parts:
+        return table.stage(_in_date_ranges(stored.withColumn("source_snapshot_id", F.lit(None))))
+
+    def stage_covered() -> Parts:
+        kept = materialize(last_sent(valid_rows(checked, *ARRIVAL_ORDER)))
+        offered = kept.withColumnRenamed("snapshot_id", "source_snapshot_id")
+        return table.stage(_in_date_ranges(newest_cover(offered, table.read(held))))
+
+    untouched, covered, _ = side_by_side(
         table.spark,
-        lambda: materialize(last_sent(valid_rows(checked, *ARRIVAL_ORDER))),
+        stage_stored if anew else held.copy,
+        stage_covered,
         lambda: quarantine(checked, quarantine_path, due),
     )
-    offered = kept.select(*TRANSACTIONS.names, F.col("snapshot_id").alias("source_snapshot_id"))
-    if anew:
-        offered = offered.unionByName(stored, allowMissingColumns=True)
-    untouched = {} if anew else table.parts
-    days = table.stage(_in_date_ranges(newest_cover(offered, table.read(untouched))))
-    table.publish(untouched | days, snapshots=seen | marks)
+    table.publish(untouched | covered, snapshots=seen | marks)
 
 
 def date_partition_backfill(
