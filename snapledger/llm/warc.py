@@ -6,14 +6,16 @@ A record is a row of `headers`, a list of (name, value) in their order, and its
 import gzip
 import zlib
 from collections.abc import Iterator, Mapping
-from io import BytesIO
+from io import BufferedIOBase, BufferedReader, BytesIO, RawIOBase
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.llm.lists import let
-from snapledger.llm.tasks import map_batches
+from snapledger.workspace import ship_library
 
 VERSION = "WARC/1.1"
 CRLF = "\r\n"
@@ -25,6 +27,8 @@ _RECORD = pa.schema(
     {"file": pa.string(), "headers": pa.list_(_FIELD), "block": pa.binary(), "error": pa.string()}
 )
 _BATCH_BYTES = 4 << 20
+# Where large files are cut into pieces. Only its stated length says where a record really ends.
+_SEAM = b"\nWARC/"
 # The digits of base 32 as Spark's `conv` writes them, and as RFC 4648 does.
 _PLAIN_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -83,20 +87,52 @@ def write_warc(
     )
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """(file, headers, block, error) for the records of plain or gzipped files, under 2 GB each.
+def read_warc(spark: SparkSession, path: str, whole_file_bytes: int = 64 << 20) -> DataFrame:
+    """(file, headers, block, error) for the records of plain or gzipped files of any size.
 
-    One task reads a file. Damage gives a row with only an `error`, and reading resumes at the next
-    record if there is one.
+    Files of up to `whole_file_bytes` are loaded at once. Larger ones pass through their task a
+    record at a time, and are gzipped if their name ends in `.gz`. Damage gives a row with only an
+    `error`, and reading resumes at the next record if there is one. Only broken compression in a
+    larger file fails the job, since Spark itself unpacks those.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return map_batches(files, _parse_files, RECORD)
-
-
-def _parse_files(files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    file = F.col("_metadata.file_path").alias("file")
+    small = F.col("_metadata.file_size") <= whole_file_bytes
+    gzipped = F.col("_metadata.file_name").endswith(".gz")
+    whole = spark.read.format("binaryFile").load(path).where(small).select(file, "content")
+    pieces = spark.read.text(path, lineSep=_SEAM.decode()).where(~small)
+    content = F.col("value").cast("binary").alias("content")
+    # Spark splits a plain file, perhaps in a record that quotes another, so it is joined up again.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    split = pieces.where(~gzipped).select(file, content, place)
+    rejoined = split.repartition("file").sortWithinPartitions("file", "place").drop("place")
+    in_order = whole.union(pieces.where(gzipped).select(file, content)).union(rejoined)
+    ship_library(spark)
+    return in_order.mapInArrow(_parse_files, RECORD)
+
+
+class _JoinedPieces(RawIOBase):
+    """The bytes of a file that was cut at every seam."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces = pieces
+        self._current = BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        count = self._current.readinto(buffer)
+        if count or (piece := next(self._pieces, None)) is None:
+            return count
+        self._current = BytesIO(_SEAM + piece)
+        return self._current.readinto(buffer)
+
+
+def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    named = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["content"]))
     rows, size = [], 0
-    for name, content in zip(files["path"].to_pylist(), files["content"]):
-        for row in _parse(content.as_py()):
+    for name, pieces in groupby(named, itemgetter(0)):
+        for row in _parse(BufferedReader(_JoinedPieces(piece.as_py() for _, piece in pieces))):
             rows.append({"file": name, **row})
             size += len(row.get("block", b"")) + 1024
             if size >= _BATCH_BYTES:
@@ -105,8 +141,8 @@ def _parse_files(files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
-def _parse(content: bytes) -> Iterator[dict]:
-    stream = gzip.open(BytesIO(content)) if content.startswith(b"\x1f\x8b") else BytesIO(content)
+def _parse(file: BufferedReader) -> Iterator[dict]:
+    stream = gzip.open(file) if file.peek().startswith(b"\x1f\x8b") else file
     in_step = True
     try:
         for line in stream:
@@ -121,7 +157,7 @@ def _parse(content: bytes) -> Iterator[dict]:
         yield {"error": "bad_gzip"}
 
 
-def _record(stream: BytesIO) -> dict:
+def _record(stream: BufferedIOBase) -> dict:
     fields = []
     while line := stream.readline().decode(errors="replace").rstrip(CRLF):
         if line[0] in " \t" and fields:

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import json
 import uuid
+from collections import defaultdict
 
 import pytest
 
@@ -12,7 +13,7 @@ from snapledger.llm.derivatives import build_derivatives
 from snapledger.llm.page_text import page_content
 from snapledger.llm.warc import read_warc, write_warc
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import plan_of
+from tests.support import plan_of, session_settings
 
 RECORD = "headers array<struct<name: string, value: string>>, block binary"
 PAGE = (
@@ -121,6 +122,27 @@ def test_files_round_trip(spark, tmp_path, compress):
     assert sorted((list(map(tuple, row.headers)), row.block) for row in read) == sorted(records)
 
 
+def test_large_files_are_read_in_pieces_across_splits(spark, tmp_path):
+    quoted = b"\xff\r\n" + as_bytes(response("inner", b"an archive in an archive"))
+    records = [response(str(number), quoted * (number % 7)) for number in range(60)]
+    members = list(map(as_bytes, records))
+    (tmp_path / "small.warc").write_bytes(members[0])
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    # Deliberately cut off in its last record.
+    (tmp_path / "plain.warc").write_bytes(b"".join(members) + members[1][:-5])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        rows = read_warc(spark, str(tmp_path), whole_file_bytes=1000).collect()
+    found = defaultdict(list)
+    for row in rows:
+        record = row.error or (list(map(tuple, row.headers)), row.block)
+        found[row.file.rpartition("/")[2]].append(record)
+    assert found == {
+        "small.warc": records[:1],
+        "packed.warc.gz": records,
+        "plain.warc": [*records, "cut_off"],
+    }
+
+
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     one, two = (as_bytes(response(name, b"body")) for name in "ab")
     # Deliberately corrupted files.
