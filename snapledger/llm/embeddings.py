@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import bounded_slices, list_sizes
-from snapledger.llm.hamming import MultiIndex, Segment, lowest_reachable
+from snapledger.llm.cones import Cones, fit_cones
+from snapledger.llm.hamming import NO_CROWD, MultiIndex, Segment, lowest_reachable
 from snapledger.llm.quantisation import Quantiser, fit_quantiser, unit_rows
 from snapledger.llm.tasks import map_batches
 from snapledger.llm.training import bounded_sample
@@ -30,7 +31,8 @@ _NUMBERS_PER_STEP = 1 << 20
 class IndexSettings:
     """`recall` is asked of pairs exactly at the threshold; closer ones are found more surely.
 
-    Rotations are learned from at most `sample_size` distinct vectors. Every vector is indexed.
+    Rotations, and the cones around crowds of near copies, are learned from at most `sample_size`
+    distinct vectors. Every vector is indexed.
     """
 
     recall: float = 0.99
@@ -102,37 +104,55 @@ def _with_content_key(
 
 def _linked_points(points: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
     """(id, root, links): partial counts of a point's links, each with a point that it reaches."""
-    quantiser = _fit(points, threshold, settings)
+    quantiser, cones = _fit(points, threshold, settings)
     index = MultiIndex(quantiser.segments, quantiser.max_distance, settings.cell_size)
-    encode = partial(_encode, points.sparkSession.sparkContext.broadcast(quantiser))
-    codes = map_batches(
-        points.select("id", "scope", "vector"), encode, "id long, scope string, code array<long>"
+    encode = partial(_encode, points.sparkSession.sparkContext.broadcast((quantiser, cones)))
+    codes = materialize(
+        map_batches(
+            points.select("id", "scope", "copies", "vector"),
+            encode,
+            "id long, scope string, copies long, code array<long>, crowd long",
+        )
     )
     # Vectors are fetched only for the members of a tile that have a near code on its other side.
     shortlist = map_batches(
-        index.tiles(materialize(codes)),
+        index.tiles(codes),
         partial(_shortlist, index),
         "table int, left_cell long, right_cell long, side string, id long, code array<long>",
     )
     member = F.struct("id", "code", "copies", "vector")
     sides = [F.collect_list(F.when(F.col("side") == side, member)).alias(side) for side in _SIDES]
     tiles = shortlist.join(points, "id").groupBy(_TILE).agg(*sides)
-    return map_batches(tiles, partial(_rerank, index, threshold), "id long, root long, links long")
+    found = map_batches(tiles, partial(_rerank, index, threshold), "id long, root long, links long")
+    return found.union(_within_crowds(codes)) if len(cones.axes) else found
+
+
+def _within_crowds(codes: DataFrame) -> DataFrame:
+    """(id, root, links): a point in a cone links with all others of its scope in that cone."""
+    members = codes.where(F.col("crowd") != NO_CROWD)
+    totals = members.groupBy("scope", "crowd").agg(
+        F.min("id").alias("root"), F.sum("copies").alias("vectors"), F.count("*").alias("points")
+    )
+    joined = join_per_key(members, totals, ["scope", "crowd"], "points", spread_by=["id"])
+    return joined.selectExpr("id", "root", "vectors - copies AS links")
 
 
-def _fit(points: DataFrame, threshold: float, settings: IndexSettings) -> Quantiser:
+def _fit(points: DataFrame, threshold: float, settings: IndexSettings) -> tuple[Quantiser, Cones]:
     (largest,) = points.groupBy("scope").count().agg(F.max("count")).first()
     sample = bounded_sample(points, "id", settings.sample_size, settings.seed)
     vectors = sample.select("id", "vector").toArrow().sort_by("id")["vector"].combine_chunks()
     rows = unit_rows(vectors, list_sizes(vectors).max(initial=2))
     segment = Segment((largest or 1).bit_length() + _SPARE_BITS, radius=1)
-    return fit_quantiser(rows, segment, threshold, settings.recall, settings.seed)
+    quantiser = fit_quantiser(rows, segment, threshold, settings.recall, settings.seed)
+    return quantiser, fit_cones(rows, threshold)
 
 
-def _encode(quantiser: Broadcast, points: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _encode(fitted: Broadcast, points: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    quantiser, cones = fitted.value
     for rows in bounded_slices(list_sizes(points["vector"]), _NUMBERS_PER_STEP):
-        codes = quantiser.value.encode(points["vector"][rows])
-        yield points[rows].select(["id", "scope"]).append_column("code", codes)
+        vectors = points["vector"][rows]
+        coded = points[rows].drop_columns("vector").append_column("code", quantiser.encode(vectors))
+        yield coded.append_column("crowd", pa.array(cones.crowds(vectors)))
 
 
 def _shortlist(index: MultiIndex, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,9 @@ up the buckets within a small Hamming ball of its key. Only codes in buckets tha
 
 A crowded bucket is cut into cells of bounded size. The unit of work is a tile: two cells that have
 to be compared. Tiles spread over all tasks, and pairs of codes never become rows.
+
+The caller may name crowds: sets of codes whose links among each other it already knows. A crowd
+has buckets of its own, which never meet each other, so its inner pairs cost nothing.
 """
 
 from collections.abc import Iterator
@@ -22,7 +25,10 @@ from snapledger.llm.arrays import bounded_slices, expand_ranges, list_sizes, off
 from snapledger.operators.joins import join_per_key
 from snapledger.workspace import materialize
 
-_BUCKET = ["scope", "table", "key"]
+# The crowd of a code that is in none. It sorts after every real one.
+NO_CROWD = 2**63 - 1
+
+_BUCKET = ["scope", "table", "key", "crowd"]
 _PAIRS_PER_STEP = 1 << 18
 
 
@@ -60,11 +66,11 @@ class MultiIndex:
     def tiles(self, codes: DataFrame) -> DataFrame:
         """The cells to compare, as (table, left_cell, left, right_cell, right).
 
-        `codes` is read twice. It has a unique `id`, a `scope` outside of which nothing is compared
-        and a `code` with one number per segment. `left` and `right` are lists of (id, code), and a
-        cell is named by its lowest id.
+        `codes` is read twice. It has a unique `id`, a `scope` outside of which nothing is compared,
+        a `crowd` inside of which nothing is compared and a `code` with one number per segment.
+        `left` and `right` are lists of (id, code), and a cell is named by its lowest id.
         """
-        entries = codes.select("*", F.posexplode("code").alias("table", "key"))
+        entries = table_entries(codes)
         sizes = entries.groupBy(_BUCKET).agg(F.count("*").alias("size"))
         buckets = materialize(sizes).withColumn("cells", F.ceil(F.col("size") / self.cell_size))
         cells = materialize(
@@ -79,11 +85,12 @@ class MultiIndex:
 
         lefts = self._meeting(buckets).select("*", each_cell(F.lit(0)))
         # Within one bucket, a cell meets only itself and the later ones.
-        first_right = F.when(F.col("key") == F.col("other_key"), F.col("cell")).otherwise(0)
+        first_right = F.expr("if(key = other_key AND crowd = other_crowd, cell, 0)")
         with_left = lefts.join(cells, [*_BUCKET, "cell"]).select(
             "scope",
             "table",
             F.col("other_key").alias("key"),
+            F.col("other_crowd").alias("crowd"),
             F.col("other_cells").alias("cells"),
             first_right.alias("first"),
             F.col("members").alias("left"),
@@ -122,25 +129,38 @@ class MultiIndex:
                 yield Pairs(tile_of[a[keep]], a[keep], b[keep])
 
     def _meeting(self, buckets: DataFrame) -> DataFrame:
-        """Each pair of buckets whose keys lie within their table's radius, once."""
+        """Each pair of buckets within their table's radius, once, unless they share a crowd."""
         balls = ", ".join(
             f"array({', '.join(f'{mask}L' for mask in segment.ball())})"
             for segment in self.segments
         )
         key, probe = F.col("key"), F.col("other_key")
+        crowd, other_crowd = F.col("crowd"), F.col("other_crowd")
         probes = (
             buckets.withColumn("mask", F.explode(F.expr(f"array({balls})")[F.col("table")]))
             .withColumn("other_key", key.bitwiseXOR(F.col("mask")))
-            .where((probe > key) | ((probe == key) & (F.col("size") > 1)))
+            .where((probe > key) | ((probe == key) & ((F.col("size") > 1) | (crowd != NO_CROWD))))
+        )
+        others = buckets.selectExpr(
+            "scope", "table", "key AS other_key", "crowd AS other_crowd", "cells AS other_cells"
+        )
+        return (
+            probes.join(others, ["scope", "table", "other_key"])
+            .where((probe > key) | (crowd <= other_crowd))
+            .where((crowd != other_crowd) | (crowd == NO_CROWD))
+            .drop("mask", "size")
         )
-        others = buckets.selectExpr("scope", "table", "key AS other_key", "cells AS other_cells")
-        return probes.join(others, ["scope", "table", "other_key"]).drop("mask", "size")
 
     def _by_segment(self, members: pa.StructArray) -> np.ndarray:
         flat = members.field("code").flatten().to_numpy().view(np.uint64)
         return np.ascontiguousarray(flat.reshape(-1, len(self.segments)).T)
 
 
+def table_entries(codes: DataFrame) -> DataFrame:
+    """Each row once per `table`, with the segment of its `code` that is its `key` there."""
+    return codes.select("*", F.posexplode("code").alias("table", "key"))
+
+
 def lowest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(sorted nodes, the lowest node each reaches) over the links a[i] - b[i].
 

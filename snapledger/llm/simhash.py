@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from snapledger.llm.hamming import MultiIndex, Segment, lowest_reachable
+from snapledger.llm.hamming import NO_CROWD, MultiIndex, Segment, lowest_reachable, table_entries
 from snapledger.llm.tasks import map_batches, text_function
 from snapledger.llm.words import utf8
 from snapledger.operators.graph import connected_components
 from snapledger.operators.joins import join_per_key
-from snapledger.workspace import materialize
+from snapledger.workspace import materialize, write_intermediate
 
 BITS = 64
 HASH_SEED = 42
 
 # Fetching and comparing a bucket that a probe has found costs about as much as so many probes.
 _PROBES_PER_MATCH = 10
+# In a bucket of more than so many cells, looking for crowds costs less than comparing all cells.
+_CROWDED_CELLS = 8
 
 
 def fingerprints(
@@ -74,9 +76,11 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, cell_size: int
     for segment in index.segments:
         code.append(F.shiftrightunsigned(F.shiftleft("fingerprint", used), BITS - segment.bits))
         used += segment.bits
-    tiles = index.tiles(distinct.select("id", F.lit(0).alias("scope"), F.array(code).alias("code")))
+    codes = _with_crowds(distinct.select("id", "fingerprint", F.array(code).alias("code")), index)
+    tiles = index.tiles(codes.withColumn("scope", F.lit(0)))
     links = map_batches(tiles, partial(_spanning_links, index), "a bigint, b bigint")
-    components = connected_components(links).withColumnRenamed("node", "id")
+    within_crowds = codes.where(F.col("crowd") < F.col("id")).select("crowd", "id")
+    components = connected_components(links.union(within_crowds)).withColumnRenamed("node", "id")
     per_print = distinct.join(components, "id", "left").select(
         "fingerprint", "copies", F.coalesce("component", "id").alias("component_id")
     )
@@ -134,8 +138,44 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     return pa.array(np.packbits(majorities).view(np.int64))
 
 
+def _with_crowds(codes: DataFrame, index: MultiIndex) -> DataFrame:
+    """Add `crowd`: the lowest id of a large set that a pass of linear cost shows to be connected.
+
+    The pass sorts the overfull buckets and compares each fingerprint with a cell's worth of its
+    successors. The index then finds every link that it missed, so it changes only the cost.
+    """
+    entries = table_entries(codes)
+    sizes = entries.groupBy("table", "key").count()
+    overfull = write_intermediate(sizes.where(F.col("count") > _CROWDED_CELLS * index.cell_size))
+    if overfull.rows.isEmpty():
+        return codes.withColumn("crowd", F.lit(NO_CROWD))
+    # Each table sorts from its own segment on, and so brings other fingerprints together.
+    rotated = F.concat(F.slice("code", F.col("table") + 1, len(index.segments)), "code")
+    members = join_per_key(entries, overfull, ["table", "key"], "count", spread_by=["id"])
+    in_order = members.orderBy("table", rotated).select("id", "fingerprint")
+    links = map_batches(in_order, partial(_successor_links, index), "a bigint, b bigint")
+    connected = connected_components(links).toDF("id", "crowd")
+    large = connected.groupBy("crowd").count().where(F.col("count") > index.cell_size)
+    crowds = join_per_key(connected, large, ["crowd"], "count", spread_by=["id"]).drop("count")
+    marked = codes.join(crowds, "id", "left")
+    return materialize(marked.withColumn("crowd", F.coalesce("crowd", F.lit(NO_CROWD))))
+
+
+def _successor_links(index: MultiIndex, in_order: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ids, prints = in_order["id"].to_numpy(), in_order["fingerprint"].to_numpy().view(np.uint64)
+    pairs = []
+    for gap in range(1, index.cell_size + 1):
+        near = np.flatnonzero(np.bitwise_count(prints[:-gap] ^ prints[gap:]) <= index.max_distance)
+        pairs.append([ids[near], ids[near + gap]])
+    yield _one_link_each(*np.hstack(pairs))
+
+
 def _spanning_links(index: MultiIndex, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     left, right = (tiles[side].flatten().field("id").to_numpy() for side in ("left", "right"))
     for pairs in index.near_pairs(tiles):
-        nodes, roots = lowest_reachable(left[pairs.left], right[pairs.right])
-        yield pa.record_batch({"a": roots[nodes != roots], "b": nodes[nodes != roots]})
+        yield _one_link_each(left[pairs.left], right[pairs.right])
+
+
+def _one_link_each(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    nodes, roots = lowest_reachable(a, b)
+    return pa.record_batch({"a": roots[nodes != roots], "b": nodes[nodes != roots]})

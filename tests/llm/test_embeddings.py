@@ -1,10 +1,13 @@
 """Near-duplicate vectors against all cosines computed at once."""
 
 import numpy as np
+import pyarrow as pa
 
 from snapledger.llm import jobs
+from snapledger.llm.cones import fit_cones
 from snapledger.llm.embeddings import IndexSettings, link_near_duplicates
-from snapledger.llm.quantisation import learn_rotation
+from snapledger.llm.hamming import NO_CROWD
+from snapledger.llm.quantisation import learn_rotation, unit_rows
 from tests.llm.support import by_id, components, table, with_clashing_columns
 
 VECTOR = "vec_id bigint, embedding array<float>, label int"
@@ -48,6 +51,32 @@ def test_a_crowd_of_copies_and_near_copies_is_counted_exactly(spark):
     assert sorted(map(tuple, result.collect())) == expected
 
 
+def test_crowds_with_a_fringe_and_a_close_neighbour_gain_no_link(spark):
+    random = np.random.default_rng(4)
+    first = random.standard_normal(32)
+    centres = np.array([first, first + 0.4 * random.standard_normal(32)])
+    spread = random.uniform(0.02, 0.4, (800, 1))
+    vectors = centres[np.arange(800) % 2] + spread * random.standard_normal((800, 32))
+    labels = np.arange(800) % 3
+    expected = true_links(vectors, labels).sum(axis=1)
+    found = by_id(link_near_duplicates(frame(spark, vectors, labels)), "vec_id")
+    counts = np.array([found[vec_id].n_links for vec_id in range(800)])
+    assert (counts <= expected).all()
+    assert counts.sum() >= 0.99 * expected.sum()
+
+
+def test_a_cone_holds_a_crowd_and_only_vectors_that_link():
+    random = np.random.default_rng(5)
+    vectors = random.standard_normal((900, 16))
+    vectors[:600] = 1 + np.linspace(0.01, 0.5, 600)[:, None] * vectors[:600]
+    lists = pa.array(list(vectors))
+    crowds = fit_cones(unit_rows(lists, 16)[::3], 0.93).crowds(lists)
+    assert (crowds[:100] == 0).all() and (crowds[600:] == NO_CROWD).all()
+    for crowd in set(crowds) - {NO_CROWD}:
+        inside = unit_rows(lists, 16)[crowds == crowd]
+        assert (inside @ inside.T).min() >= 0.93
+
+
 def test_a_table_of_nothing_but_near_copies(spark):
     vectors = 1 + 0.01 * np.random.default_rng(3).standard_normal((600, 8))
     result = link_near_duplicates(frame(spark, vectors, np.zeros(600, int)))

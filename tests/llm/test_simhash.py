@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from snapledger.llm import jobs
-from snapledger.llm.hamming import lowest_reachable
+from snapledger.llm.hamming import NO_CROWD, MultiIndex, Segment, lowest_reachable
 from snapledger.llm.simhash import (
     drop_near_duplicates,
     exact_index,
@@ -67,6 +67,32 @@ def test_chains_and_crowded_buckets_lose_no_link(spark, distance):
     assert {row.id: row.component_id for row in found.collect()} == expected
 
 
+def test_two_crowds_and_their_fringes_lose_no_link(spark):
+    generator = np.random.default_rng(0)
+    votes = generator.standard_normal(64) + 0.3 * generator.standard_normal((2, 64))
+    noise = generator.uniform(0.05, 0.4, (1500, 1)) * generator.standard_normal((1500, 64))
+    values = np.packbits(votes[np.arange(1500) % 2] + noise > 0).view(np.int64)
+    signed = list(enumerate(values.tolist(), -700))
+    prints = spark.createDataFrame(signed, "id bigint, fingerprint bigint")
+    found = group_fingerprints(prints, cell_size=4)
+    expected = groups_of(dict(enumerate(values.view(np.uint64).tolist(), -700)))
+    assert {row.id: row.component_id for row in found.collect()} == expected
+
+
+def test_every_pair_is_compared_once_unless_it_lies_within_a_crowd(spark):
+    crowds = [1] * 9 + [2] + [3] * 4 + [NO_CROWD] * 5
+    rows = [(i, 0, crowd, [i % 2]) for i, crowd in enumerate(crowds)]
+    codes = spark.createDataFrame(rows, "id long, scope int, crowd long, code array<long>")
+    compared = [
+        tuple(sorted((a.id, b.id)))
+        for tile in MultiIndex((Segment(4, 1),), 1, cell_size=2).tiles(codes).collect()
+        for a, b in product(tile.left, tile.right)
+        if tile.left_cell != tile.right_cell or a.id < b.id
+    ]
+    pairs = combinations(range(len(crowds)), 2)
+    assert sorted(compared) == [(a, b) for a, b in pairs if not crowds[a] == crowds[b] != NO_CROWD]
+
+
 @pytest.mark.parametrize("count", [1, 10**4, 10**6, 10**8, 10**11])
 def test_every_layout_covers_the_distance(count):
     segments = exact_index(4, count).segments
