@@ -1,5 +1,6 @@
 """Turn the body of one HTTP response into its title, plain text and links."""
 
+import codecs
 import html
 import re
 import zlib
@@ -10,6 +11,13 @@ MAX_INFLATED = 256 << 20
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.I)
 # HTML asks for a page's own declaration of its character set within this many bytes.
 _DECLARATION_BYTES = 1024
+_BYTE_ORDER_MARKS = {
+    codecs.BOM_UTF8: "utf-8",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
+# Eight significant digits already name no character, and Python refuses to read many thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]{1,8})[^\n]*\n")
 _HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z))", re.I | re.S)
 _TITLE = re.compile(r"<title\b[^<>]*+>([^<]*+)", re.I)
@@ -46,12 +54,16 @@ def page_content(body: bytes | None, content_type: str | None, codings: str) ->
     return {
         "title": title and _tidy(title[1]),
         "text": "\n".join(filter(None, lines)),
-        "links": [html.unescape("".join(forms)) for forms in _LINK.findall(markup)],
+        "links": [_unescape("".join(forms)) for forms in _LINK.findall(markup)],
     }
 
 
 def _tidy(line: str) -> str:
-    return " ".join(html.unescape(line).split())
+    return " ".join(_unescape(line).split())
+
+
+def _unescape(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _unwrap(body: bytes, codings: str) -> bytes:
@@ -61,20 +73,42 @@ def _unwrap(body: bytes, codings: str) -> bytes:
             place = line.end() + size
             chunks.append(body[line.end() : place])
         body = b"".join(chunks)
+    if not body:
+        return body
     if re.search(r"\b(br|zstd|compress)\b", codings):
         raise ValueError("the body is compressed in an unsupported way")
     if "gzip" in codings or "deflate" in codings:
-        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        body = inflater.decompress(body, MAX_INFLATED)
-        if not inflater.eof:
-            raise ValueError("the body is cut off or too large")
+        try:
+            return _inflate(body, zlib.MAX_WBITS | 32)
+        except zlib.error:
+            # Many servers send deflated bodies without a header.
+            return _inflate(body, -zlib.MAX_WBITS)
     return body
 
 
+def _inflate(body: bytes, window_bits: int) -> bytes:
+    inflater = zlib.decompressobj(window_bits)
+    inflated = inflater.decompress(body, MAX_INFLATED)
+    if not inflater.eof:
+        raise ValueError("the body is cut off or too large")
+    return inflated
+
+
+def _character_set(body: bytes, content_type: str) -> str:
+    """As a browser chooses it: by a byte order mark, the HTTP header, or the page's own word."""
+    for mark, name in _BYTE_ORDER_MARKS.items():
+        if body.startswith(mark):
+            return name
+    if sent := _CHARSET.search(content_type.encode()):
+        return sent[1].decode()
+    own = _CHARSET.search(body, 0, _DECLARATION_BYTES)
+    # A declaration that could be read byte by byte is not written in UTF-16, whatever it says.
+    return own[1].decode() if own and not own[1].lower().startswith(b"utf-16") else "utf-8"
+
+
 def _decode(body: bytes, content_type: str) -> str:
-    named = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, _DECLARATION_BYTES)
     try:
-        text = body.decode(named[1].decode() if named else "utf-8", "replace")
+        text = body.decode(_character_set(body, content_type), "replace")
     except LookupError:
         text = body.decode(errors="replace")
     # Some character sets can spell half a surrogate pair, which UTF-8 cannot hold.

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import json
 import uuid
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -100,6 +101,29 @@ def test_encodings_other_media_and_wrong_digests(spark):
     assert dict(derived["wrong", "metadata"].headers)["WARC-Source-Block-Digest"] == sha1(b"")
 
 
+@pytest.mark.parametrize(
+    "body, content_type, codings, text",
+    [
+        (zlib.compress(b"<p>bare", wbits=-zlib.MAX_WBITS), "text/html", "deflate", "bare"),
+        (zlib.compress(b"<p>wrapped"), "text/html", "deflate", "wrapped"),
+        (b"", "text/html", "gzip", ""),
+        ("<p>thé".encode("utf-16"), "text/html", "", "thé"),
+        ("<p>thé".encode("utf-8-sig"), "text/html; charset=latin-1", "", "thé"),
+        ('<meta charset="UTF-16">thé'.encode(), "text/html", "", "thé"),
+        ('<meta charset="latin-1">thé'.encode("latin-1"), "text/html", "", "thé"),
+    ],
+)
+def test_a_body_is_read_as_a_browser_reads_it(body, content_type, codings, text):
+    assert page_content(body, content_type, codings)["text"] == text
+
+
+def test_a_character_reference_of_thousands_of_digits_fails_nothing():
+    ones, zeros = "1" * 5000, "0" * 5000
+    page = f"<title>&#{zeros}65;</title><a href='&#{ones};'>&#{ones};&#{zeros};&#66;"
+    content = page_content(page.encode(), "text/html", "")
+    assert content == {"title": "A", "text": "\ufffd\ufffdB", "links": ["\ufffd"]}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(1, 300_000)
     records = [(None, b"x"), ([], None), response("r", b"", **{"WARC-Type": "request"})]
