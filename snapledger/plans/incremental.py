@@ -1,7 +1,10 @@
 """Loads that keep what the table has, and set bad records aside instead of refusing a snapshot."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from snapledger.contract import TRANSACTIONS
 from snapledger.functions.numbers import sum_money
@@ -16,6 +19,7 @@ from snapledger.operators.snapshots import (
     KEY,
     changed_snapshots,
     first_versions,
+    keyed_records,
     last_sent,
     newest_versions,
     only_snapshots,
@@ -36,6 +40,7 @@ from snapledger.workspace import materialize, output_folder
 
 _LOADED_COLUMNS = f"record_id bigint, snapshot_id bigint, {STORED_COLUMNS}"
 _DATED_COLUMNS = f"{STORED_COLUMNS}, source_snapshot_id bigint"
+_ACTION = StructField("action", StringType())
 
 
 def load_with_quarantine(
@@ -83,23 +88,41 @@ def first_unknown(current: DataFrame, versions: DataFrame) -> DataFrame:
     return first_versions(versions).join(with_key_hash(current, KEY), HASHED_KEY, "left_anti")
 
 
+def parts_holding(table: Table, keys: DataFrame) -> Parts:
+    """The folders of `table` that hold any of `keys`. Of both, only the key is read."""
+    parts = table.parts
+    held = [table.read({name: parts[name]}).withColumn("part", F.lit(name)) for name in parts]
+    found = reduce(DataFrame.union, held).join(keys.select(KEY).distinct(), KEY, "left_semi")
+    return {row.part: parts[row.part] for row in found.select("part").distinct().collect()}
+
+
 def upsert_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge each transaction's newest valid version into the stored table; return all its rows."""
+    """Merge each transaction's newest valid version into the stored table; return all its rows.
+
+    Only the folders that hold a key of the feed are merged, and they are written back by month.
+    So after the first merge, the months that a feed does not reach are neither moved nor rewritten.
+    """
     out_dir = output_folder(spark, out_dir)
     table = target_table(spark, out_dir)
     table.start_from(STORED_TRANSACTIONS.path(data_dir))
-    checked = check_wire(WIRE_TRANSACTIONS.read(spark, data_dir))
-    merged = merge_newest(table.read(), valid_rows(checked, *ARRIVAL_ORDER))
-    action = [merged.schema["action"]]
-    staged, _ = side_by_side(
-        spark,
-        lambda: table.stage(merged, hidden=action),
-        lambda: quarantine(checked, f"{out_dir}/quarantine"),
+    records = WIRE_TRANSACTIONS.read(spark, data_dir)
+    checked = check_wire(records)
+
+    def stage_merged() -> tuple[Parts, Parts]:
+        reached = parts_holding(table, keyed_records(records))
+        merged = merge_newest(table.read(reached), valid_rows(checked, *ARRIVAL_ORDER))
+        by_month = merged.withColumn("month", F.trunc("transaction_date", "month"))
+        folders = table.stage(by_month, split_by="month", hidden=[_ACTION]).values()
+        return table.parts_except(reached), {folder: folder for folder in folders}
+
+    (untouched, staged), _ = side_by_side(
+        spark, stage_merged, lambda: quarantine(checked, f"{out_dir}/quarantine")
     )
-    table.publish(staged, **table.properties)
-    return table.read(hidden=action)
+    table.publish(untouched | staged, **table.properties)
+    as_they_were = table.read(untouched).withColumn("action", F.lit("unchanged"))
+    return table.read(staged, hidden=[_ACTION]).union(as_they_were)
 
 
 def append_new_transactions(

@@ -48,6 +48,7 @@ from tests.support import (
     stop_before_publishing,
     tuples,
     wire,
+    write_inputs,
 )
 
 TOTAL = Decimal("59.97")
@@ -262,6 +263,40 @@ def test_a_stopped_merge_keeps_the_old_rows_and_a_second_changes_nothing(spark,
     assert column(read_table(spark, out_dir, "quarantine"), "faults") == ["quantity:missing"]
 
 
+def test_a_later_merge_rewrites_only_the_folders_that_hold_a_key_of_its_feed(
+    spark, inputs, out_dir, tmp_path
+):
+    stored = [sale(f"M{month}", transaction_date=date(2025, month, 5)) for month in (1, 2, 3)]
+    stored.append(sale("undated", transaction_date=None))
+    first = inputs(stored_transactions=stored, wire_transactions=wire({1: [record("M3")]}))
+    upsert_transactions(spark, first, out_dir)
+    moved_and_new = wire({2: [record(" M2 ", transaction_date="2025-01-09"), record("new")]})
+    second = write_inputs(tmp_path / "next_day", wire_transactions=moved_and_new)
+    merged = upsert_transactions(spark, second, out_dir)
+
+    assert tuples(merged, "transaction_id", "transaction_date", "action") == [
+        ("M1", date(2025, 1, 5), "unchanged"),
+        ("M2", date(2025, 1, 9), "updated"),
+        ("M3", date(2025, 3, 2), "unchanged"),
+        ("new", date(2025, 3, 2), "inserted"),
+        ("undated", None, "unchanged"),
+    ]
+    table = Table.open(spark, f"{out_dir}/transactions")
+    assert_same_rows(table.read(), merged.drop("action"))
+    _, before, after = table.history()
+    left_alone = dict(before.parts.items() & after.parts.items())
+    assert keys(table.read(left_alone)) == ["M1", "M3", "undated"]
+
+
+def test_a_merge_of_new_keys_only_leaves_the_stored_files_in_place(spark, inputs, out_dir):
+    folder = inputs(stored_transactions=[sale("A")], wire_transactions=wire({1: [record("B")]}))
+    merged = upsert_transactions(spark, folder, out_dir)
+    assert tuples(merged, "transaction_id", "action") == [("A", "unchanged"), ("B", "inserted")]
+    table = Table.open(spark, f"{out_dir}/transactions")
+    assert keys(table.read()) == ["A", "B"]
+    assert table.history()[0].parts.items() < table.parts.items()
+
+
 def test_a_stopped_append_inserts_no_key_twice(spark, changes, out_dir):
     with stop_before_publishing("transactions", after=1):
         append_new_transactions(spark, changes, out_dir)
