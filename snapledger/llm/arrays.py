@@ -58,3 +58,34 @@ def pack(values: np.ndarray) -> bytes:
 def unpack(packed: bytes) -> np.ndarray:
     planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
     return np.frombuffer(planes, np.uint8).reshape(8, -1).T.ravel().view(np.int64)
+
+
+def as_varints(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Lists of 64-bit integers at seven bits a byte, low bits first. The eighth ends a number."""
+    values = values.astype(np.uint64)
+    widths = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        widths += values >= 1 << bits
+    starts = offsets_of(widths)
+    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        data[at] = values & 127
+        longer = np.flatnonzero(values > 127)
+        values, at = values[longer] >> 7, at[longer] + 1
+    data[starts[1:] - 1] |= 128
+    buffers = [None, pa.py_buffer(starts[offsets]), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def from_varints(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The (offsets, values) that `as_varints` was given."""
+    pieces = lists.to_pylist()
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    ends = np.flatnonzero(data > 127)
+    values = (data[ends] & 127).astype(np.int64)
+    longer, back = np.flatnonzero(data[ends - 1] <= 127), 1
+    while len(longer):
+        at = ends[longer] - back
+        values[longer] = values[longer] << 7 | data[at]
+        longer, back = longer[data[at - 1] <= 127], back + 1
+    return np.searchsorted(ends, offsets_of([len(piece) for piece in pieces])), values

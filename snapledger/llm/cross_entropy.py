@@ -3,9 +3,10 @@
 A target and a background model of word n-grams share one vocabulary and the same smoothing. The
 background counts every document, the target a chosen part of them.
 
-Neither model is ever held in one place. Each block of documents sends its distinct n-grams, with
-their counts, to the shards that own them. A shard adds up the counts and returns the totals, and
-the block scores its tokens. So even the commonest n-gram travels only once per block.
+Neither the vocabulary nor a model is ever held in one place. Each block of documents sends its
+distinct words, with their counts, to the shards that own them. A shard adds up the counts, numbers
+its part of the vocabulary and answers with tokens and totals. The n-grams of those tokens then make
+the same trip, and the block scores its texts. So even the commonest travels only once per block.
 """
 
 from collections.abc import Iterator
@@ -17,11 +18,19 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.llm.arrays import as_lists, list_sizes, offsets_of, owners, pack, scramble, unpack
+from snapledger.llm.arrays import (
+    as_lists,
+    as_varints,
+    from_varints,
+    offsets_of,
+    owners,
+    pack,
+    scramble,
+    unpack,
+)
 from snapledger.llm.tasks import map_batches, text_blocks
 from snapledger.llm.words import Words
 from snapledger.session import shuffle_partitions
@@ -33,11 +42,21 @@ _COUNTS = ("target", "all")
 
 # The token that ends a text and stands before it. Its word hash is 0, too.
 _BOUNDARY = 0
-# Three tokens of this many bits fill the key of an n-gram.
-_TOKEN_BITS = 21
+# The token of all words outside the vocabulary. Those inside it have the higher numbers.
+_UNKNOWN = 1
+_MIN_USES = 2
+# While an n-gram's tokens fit in this many bits they are its key. Beyond that, their hash is.
+_KEY_BITS = 63
 _SHARDS_PER_TASK = 2
-_REQUEST = "shard long, block long, steps array<long>, target array<int>, all array<int>"
-_ANSWER = "shard long, block long, target array<long>, all array<long>"
+_BLOCK = "ids array<long>, in_target array<boolean>"
+_WORD_BLOCK = f"{_BLOCK}, words binary, places binary, n_words long, n_target long"
+_TOKEN_BLOCK = (
+    f"block long, {_BLOCK}, tokens binary, counts binary, known long, highest long, "
+    "corpus array<long>, texts array<long>, unknown array<long>"
+)
+_REQUEST = "shard long, block long, steps binary, target binary, all binary"
+_ANSWER = "shard long, block long, target binary, all binary"
+_WORD_ANSWER = f"{_ANSWER}, tokens binary, known long"
 _RESULT = (
     "id long, n_tokens long, target_loss double, background_loss double, score double, "
     "closer_share double"
@@ -48,27 +67,34 @@ _RESULT = (
 class NgramSettings:
     """`order` is 2 or 3. Each order is smoothed with `prior` counts of the one below.
 
-    The vocabulary holds the words that the target has at least twice and that make `min_share` of
-    its tokens. That bounds it by `1 / min_share` at any size. All other words count as one token.
+    The vocabulary holds every word that the target has at least twice, however large it is. All
+    other words count as one token. A positive `min_share` also demands that part of its tokens.
     `block_bytes` and `shard_ngrams` size the tasks and change no result.
     """
 
     order: int = 2
     prior: float = 200.0
-    min_share: float = 1e-6
+    min_share: float = 0.0
     block_bytes: int = 4 << 20
     shard_ngrams: int = 1 << 21
 
     def __post_init__(self):
-        if self.order not in (2, 3) or self.min_share * (2**_TOKEN_BITS - 2) < 1:
-            raise ValueError("order must be 2 or 3, and min_share at least 5e-7")
+        if self.order not in (2, 3) or self.min_share < 0:
+            raise ValueError("order must be 2 or 3, and min_share not negative")
 
 
-class Vocabulary(NamedTuple):
-    """The hashes of the known words, and counts per token. The last token is the unknown word."""
+class Summary(NamedTuple):
+    """What every block must know of the whole corpus.
+
+    `known` words are in the vocabulary, and no token is above `highest`. The others count all
+    tokens, the texts and the unknown words, each in the target and in the background.
+    """
 
-    words: pd.Index
-    counts: np.ndarray
+    known: int
+    highest: int
+    corpus: list[int]
+    texts: list[int]
+    unknown: list[int]
 
 
 def cross_entropy_difference(
@@ -95,44 +121,57 @@ def cross_entropy_difference(
         in_target.eqNullSafe(True).alias("in_target"),
         F.col(text_col).alias("text"),
     )
-    vocabulary = _vocabulary(texts.drop("id"), settings)
-    shared = spark.sparkContext.broadcast(vocabulary)
-    tokenized = map_batches(
-        texts,
-        partial(_token_blocks, shared, settings),
-        "ids array<long>, in_target array<boolean>, tokens binary",
-    )
-    # Written once, the blocks keep their numbers whichever task is retried later.
-    blocks = materialize(tokenized.withColumn("block", F.monotonically_increasing_id()))
+    blocks = _tokenize(texts, settings)
+    summary = _summary(blocks)
 
-    ngrams = int(vocabulary.counts[:, BACKGROUND].sum()) * (settings.order - 1)
-    shards = max(ceil(ngrams / settings.shard_ngrams), _SHARDS_PER_TASK * shuffle_partitions(spark))
-    ask = partial(_requests, settings.order, shards)
-    requests = map_batches(blocks.drop("ids"), ask, _REQUEST)
+    shards = _shards(spark, summary.corpus[BACKGROUND] * (settings.order - 1), settings)
+    ask = partial(_ngram_requests, settings.order, summary.highest, shards)
+    requests = map_batches(blocks.select("block", "in_target", "tokens"), ask, _REQUEST)
     totals = requests.groupBy("shard").applyInArrow(_totals, _ANSWER)
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score(shared.value, settings, shards, block, answers)
+        return _score(summary, settings, shards, block, answers)
 
     by_block = blocks.groupBy("block").cogroup(totals.groupBy("block"))
     scored = by_block.applyInArrow(score_block, _RESULT)
     return scored.withColumnRenamed("id", id_col)
 
 
-def _vocabulary(texts: DataFrame, settings: NgramSettings) -> Vocabulary:
-    count_words = partial(_word_counts, settings)
-    counted = map_batches(texts, count_words, "word long, target long, all long")
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
-    words = write_intermediate(counted.groupBy("word").agg(*sums))
-    tokens = words.rows.agg(*sums).first()
-    ends = words.rows.where(F.col("word") == _BOUNDARY).agg(*sums).first()
-    frequent = F.col("target") >= max(2, settings.min_share * tokens.target)
-    known = words.rows.where(frequent & (F.col("word") != _BOUNDARY)).toArrow()
+def _tokenize(texts: DataFrame, settings: NgramSettings) -> DataFrame:
+    """Blocks of texts as tokens, each with the corpus's counts of its own distinct tokens."""
+    split = map_batches(texts, partial(_word_blocks, settings), _WORD_BLOCK)
+    # Written once, the blocks keep their numbers whichever task is retried later.
+    words = write_intermediate(split.withColumn("block", F.monotonically_increasing_id()))
+    n_words, n_target = words.rows.agg(_sum("n_words"), _sum("n_target")).first()
+    least = max(_MIN_USES, settings.min_share * n_target)
+    shards = _shards(texts.sparkSession, n_words, settings)
+
+    def number_shard(requests: pa.Table) -> pa.Table:
+        return _number_words(least, shards, requests)
+
+    requests = map_batches(words.rows.drop("ids"), partial(_word_requests, shards), _REQUEST)
+    answers = requests.groupBy("shard").applyInArrow(number_shard, _WORD_ANSWER)
+    by_block = words.rows.drop("words").groupBy("block").cogroup(answers.groupBy("block"))
+    blocks = materialize(by_block.applyInArrow(_token_block, _TOKEN_BLOCK))
     words.release()
-    known = known.sort_by([("all", "descending"), ("word", "ascending")])
-    counts = np.vstack([ends, np.column_stack([known["target"], known["all"]])])
-    hashes = np.concatenate([[_BOUNDARY], known["word"]])
-    return Vocabulary(pd.Index(hashes), np.vstack([counts, np.array(tokens) - counts.sum(axis=0)]))
+    return blocks
+
+
+def _summary(blocks: DataFrame) -> Summary:
+    pairs = (
+        F.array(_sum(F.col(name)[TARGET]), _sum(F.col(name)[BACKGROUND]))
+        for name in ("corpus", "texts", "unknown")
+    )
+    highest = F.coalesce(F.max("highest"), F.lit(_UNKNOWN))
+    return Summary(*blocks.agg(_sum("known"), highest, *pairs).first())
+
+
+def _sum(values: Column | str) -> Column:
+    return F.coalesce(F.sum(values), F.lit(0))
+
+
+def _shards(spark: SparkSession, keys: int, settings: NgramSettings) -> int:
+    return max(ceil(keys / settings.shard_ngrams), _SHARDS_PER_TASK * shuffle_partitions(spark))
 
 
 def _word_hashes(texts: pa.Array) -> np.ndarray:
@@ -154,34 +193,83 @@ def _tally(values: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarray, np.nd
     return distinct, counts
 
 
-def _word_counts(settings: NgramSettings, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for rows in text_blocks(batch["text"], 4 * settings.block_bytes):
-        hashes = _word_hashes(batch["text"][rows])
-        words, counts = _tally(hashes, np.array(batch["in_target"][rows])[_text_of(hashes)])
-        yield pa.record_batch([words, *counts.T], names=["word", "target", "all"])
-
-
-def _token_blocks(
-    shared: Broadcast, settings: NgramSettings, batch: pa.RecordBatch
-) -> Iterator[pa.RecordBatch]:
-    words = shared.value.words
+def _word_blocks(settings: NgramSettings, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each block's sorted distinct word hashes, and its texts as places among those."""
     for rows in text_blocks(batch["text"], settings.block_bytes):
-        tokens = words.get_indexer(_word_hashes(batch["text"][rows]))
-        tokens[tokens < 0] = len(words)
+        hashes = _word_hashes(batch["text"][rows])
+        places, words = pd.factorize(hashes, sort=True)
         whole = [0, rows.stop - rows.start]
-        ids, in_target = (as_lists(whole, batch[name][rows]) for name in ("id", "in_target"))
-        yield pa.record_batch({"ids": ids, "in_target": in_target, "tokens": [pack(tokens)]})
+        yield pa.record_batch(
+            {
+                "ids": as_lists(whole, batch["id"][rows]),
+                "in_target": as_lists(whole, batch["in_target"][rows]),
+                "words": [pack(words)],
+                "places": [pack(places)],
+                "n_words": [len(words)],
+                "n_target": [np.array(batch["in_target"][rows])[_text_of(hashes)].sum()],
+            }
+        )
+
+
+def _word_requests(shards: int, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for block in blocks.to_pylist():
+        words, places = unpack(block["words"]), unpack(block["places"])
+        in_target = np.array(block["in_target"])[_text_of(words[places])]
+        counts = [np.bincount(some, minlength=len(words)) for some in (places[in_target], places)]
+        # Shards own ranges of hashes, so their answers line up with the block's sorted words.
+        shard = ((words >> 32) + (1 << 31)) * shards >> 32
+        yield _requests(block["block"], shard, words, np.column_stack(counts))
+
+
+def _number_words(least: float, shards: int, requests: pa.Table) -> pa.Table:
+    """Answer each request with the tokens of its words and their counts in the whole corpus."""
+    offsets, asked, words, counts = _add_up(requests)
+    known = np.flatnonzero((counts[:, TARGET] >= least) & (words != _BOUNDARY))
+    # Shards take turns in numbering, common words first, because low numbers pack best.
+    known = known[np.lexsort((words[known], -counts[known, BACKGROUND]))]
+    tokens = np.where(words == _BOUNDARY, _BOUNDARY, _UNKNOWN)
+    tokens[known] = _UNKNOWN + 1 + requests["shard"][0].as_py() + shards * np.arange(len(known))
+    # Only the first answer reports the shard's known words, so that each is counted once.
+    reported = np.where(np.arange(len(requests)) == 0, len(known), 0)
+    answers = _answers(requests, offsets, counts[asked])
+    answers = answers.append_column("tokens", as_varints(offsets, tokens[asked]))
+    return answers.append_column("known", pa.array(reported))
+
+
+def _token_block(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+    (block,) = blocks.to_pylist()
+    answered = _answered(answers, "tokens", *_COUNTS)
+    tokens = answered[unpack(block["places"]), 0]
+    distinct, first = np.unique(answered[:, 0], return_index=True)
+    in_models = tokens[np.array(block["in_target"])[_text_of(tokens)]], tokens
+    row = {
+        "tokens": pack(tokens),
+        "counts": pack(answered[first, 1:].T),
+        "known": answers["known"].to_numpy().sum(),
+        "highest": distinct[-1],
+        "corpus": [len(some) for some in in_models],
+        "texts": [np.count_nonzero(some == _BOUNDARY) for some in in_models],
+        "unknown": [np.count_nonzero(some == _UNKNOWN) for some in in_models],
+    }
+    kept = {name: blocks[name] for name in ("block", "ids", "in_target")}
+    return pa.table(kept | {name: [value] for name, value in row.items()})
 
 
-def _ngram_keys(tokens: np.ndarray, order: int) -> np.ndarray:
+def _ngram_keys(tokens: np.ndarray, order: int, highest: int) -> np.ndarray:
     """One row per order from 2 on: the n-gram that ends at each token, within its own text."""
+
+    def extended(keys: np.ndarray, last: np.ndarray) -> np.ndarray:
+        # Counting from one keeps the keys of triples apart from those of pairs.
+        if (highest + 2) ** order <= 2**_KEY_BITS:
+            return (keys + 1) * (highest + 1) + last
+        return scramble((keys + 1).view(np.uint64)).view(np.int64) + last
+
     previous = np.roll(tokens, 1)
-    pairs = previous << _TOKEN_BITS | tokens
+    pairs = extended(previous, tokens)
     if order == 2:
         return pairs[None]
-    # Counting from one keeps the keys of triples apart from those of pairs.
-    first = np.where(previous == _BOUNDARY, _BOUNDARY, np.roll(tokens, 2)) + 1
-    return np.stack([pairs, first << 2 * _TOKEN_BITS | pairs])
+    first = np.where(previous == _BOUNDARY, _BOUNDARY, np.roll(tokens, 2))
+    return np.stack([pairs, extended(extended(first, previous), tokens)])
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,61 +279,83 @@ def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return order, shard[order]
 
 
-def _requests(order: int, shards: int, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _ngram_requests(
+    order: int, highest: int, shards: int, blocks: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
     for block in blocks.to_pylist():
         tokens = unpack(block["tokens"])
         in_target = np.tile(np.array(block["in_target"])[_text_of(tokens)], order - 1)
-        keys, counts = _tally(_ngram_keys(tokens, order).ravel(), in_target)
+        keys, counts = _tally(_ngram_keys(tokens, order, highest).ravel(), in_target)
         sent, shard = _by_shard(keys, shards)
-        present, sizes = np.unique(shard, return_counts=True)
-        offsets = offsets_of(sizes)
-        # The steps between a request's sorted keys compress better than the keys.
-        steps = np.diff(keys[sent], prepend=0)
-        steps[offsets[:-1]] = keys[sent[offsets[:-1]]]
-        lists = [as_lists(offsets, values) for values in (steps, *counts[sent].astype(np.int32).T)]
-        columns = [present.astype(np.int64), np.full(len(present), block["block"]), *lists]
-        yield pa.record_batch(columns, names=["shard", "block", "steps", *_COUNTS])
+        yield _requests(block["block"], shard, keys[sent], counts[sent])
+
+
+def _requests(
+    block: int, shard: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """One row for each shard that owns some of the keys, which are sorted by shard and value."""
+    present, sizes = np.unique(shard, return_counts=True)
+    offsets = offsets_of(sizes)
+    # The steps between a request's sorted keys take fewer bytes than the keys.
+    steps = np.diff(keys, prepend=0)
+    steps[offsets[:-1]] = keys[offsets[:-1]]
+    lists = [as_varints(offsets, values) for values in (steps, *counts.T)]
+    columns = [present.astype(np.int64), np.full(len(present), block), *lists]
+    return pa.record_batch(columns, names=["shard", "block", "steps", *_COUNTS])
+
+
+def _add_up(requests: pa.Table) -> tuple[np.ndarray, ...]:
+    """(offsets of the requests, number of each key asked for, the distinct keys, their counts)."""
+    offsets, steps = from_varints(requests["steps"])
+    climbed = offsets_of(steps)
+    asked, keys = pd.factorize(climbed[1:] - climbed[offsets[owners(offsets)]])
+    sums = [np.bincount(asked, from_varints(requests[name])[1]) for name in _COUNTS]
+    return offsets, asked, keys, np.column_stack(sums).astype(np.int64)
 
 
 def _totals(requests: pa.Table) -> pa.Table:
     """Answer each request with the counts of its n-grams in the whole corpus."""
-    offsets = offsets_of(list_sizes(requests["steps"].combine_chunks()))
-    climbed = offsets_of(_flat(requests, "steps"))
-    ngram, _ = pd.factorize(climbed[1:] - climbed[offsets[owners(offsets)]])
-    answers = requests.select(["shard", "block"])
-    for name in _COUNTS:
-        sums = np.bincount(ngram, _flat(requests, name)).astype(np.int64)
-        answers = answers.append_column(name, as_lists(offsets, sums[ngram]))
-    return answers
+    offsets, asked, _, counts = _add_up(requests)
+    return _answers(requests, offsets, counts[asked])
+
+
+def _answers(requests: pa.Table, offsets: np.ndarray, counts: np.ndarray) -> pa.Table:
+    lists = {name: as_varints(offsets, values) for name, values in zip(_COUNTS, counts.T)}
+    return pa.table({"shard": requests["shard"], "block": requests["block"], **lists})
 
 
-def _flat(rows: pa.Table, name: str) -> np.ndarray:
-    return rows[name].combine_chunks().flatten().to_numpy()
+def _answered(answers: pa.Table, *names: str) -> np.ndarray:
+    """The named numbers for each key of a block, in the order in which it sent them."""
+    in_order = answers.sort_by("shard")
+    return np.column_stack([from_varints(in_order[name])[1] for name in names])
 
 
 def _score(
-    vocabulary: Vocabulary, settings: NgramSettings, shards: int, blocks: pa.Table, totals: pa.Table
+    summary: Summary, settings: NgramSettings, shards: int, blocks: pa.Table, totals: pa.Table
 ) -> pa.Table:
     (block,) = blocks.to_pylist()
     tokens = unpack(block["tokens"])
     text = _text_of(tokens)
-    keys, ngram = np.unique(_ngram_keys(tokens, settings.order), return_inverse=True)
-    answers = [_flat(totals.sort_by("shard"), name) for name in _COUNTS]
+    word, distinct = pd.factorize(tokens, sort=True)
+    word_counts = unpack(block["counts"]).reshape(2, -1).T
+    word_counts = np.where(distinct[:, None] == _UNKNOWN, summary.unknown, word_counts)
+    ngrams = _ngram_keys(tokens, settings.order, summary.highest)
+    keys, ngram = np.unique(ngrams, return_inverse=True)
     counts = np.empty((len(keys), 2), np.int64)
-    counts[_by_shard(keys, shards)[0]] = np.column_stack(answers)
+    counts[_by_shard(keys, shards)[0]] = _answered(totals, *_COUNTS)
 
     sizes = np.bincount(text)
-    levels = [(vocabulary.counts, tokens), *((counts, numbers) for numbers in ngram)]
+    levels = [(word_counts, word), *((counts, numbers) for numbers in ngram)]
     own = [_repeats(text, numbers) for _, numbers in levels]
-    corpus = vocabulary.counts.sum(axis=0)
+    corpus, vocabulary_size = summary.corpus, _UNKNOWN + 1 + summary.known
     losses = []
     for model, counted in ((TARGET, np.array(block["in_target"])[text]), (BACKGROUND, True)):
         seen = [table[at, model] - counted * mine for (table, at), mine in zip(levels, own)]
-        texts = vocabulary.counts[_BOUNDARY, model] - counted
+        texts = summary.texts[model] - counted
         # The priors grow with the model's corpus, so that the larger one is not the sharper.
         scale = (corpus[model] + 1) / (corpus[TARGET] + 1)
         rest = corpus[model] - counted * sizes[text]
-        chance = (seen[0] + scale) / (rest + scale * len(vocabulary.counts))
+        chance = (seen[0] + scale) / (rest + scale * vocabulary_size)
         for shorter, longer in zip(seen, seen[1:]):
             context = np.where(np.roll(tokens, 1) == _BOUNDARY, texts, np.roll(shorter, 1))
             chance = (longer + scale * settings.prior * chance) / (context + scale * settings.prior)

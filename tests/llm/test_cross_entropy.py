@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from snapledger.llm import jobs
+from snapledger.llm import arrays, cross_entropy, jobs
 from snapledger.llm.cross_entropy import NgramSettings, cross_entropy_difference
 from tests.llm.support import by_id, prose, table, with_clashing_columns
 
@@ -57,6 +57,29 @@ def test_against_leaving_each_document_out(spark, settings):
         assert scored[doc_id][1:5] == pytest.approx(expected)
 
 
+def test_a_word_used_twice_is_known_in_a_target_of_millions(spark):
+    rows = [(0, "ha " * 2_200_000, True), (1, "twice once twice", True)]
+    rows += [(2, "twice", False), (3, "once", False), (4, "never", False)]
+    scored = by_id(cross_entropy_difference(spark.createDataFrame(rows, ROW), F.col("good")))
+    assert scored[2].target_loss < scored[4].target_loss
+    assert scored[3][1:] == scored[4][1:]
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_ngrams_of_a_huge_vocabulary_keep_their_own_keys(order):
+    for highest in (2**21 - 2, 2**21, 2**32, 2**40):
+        tokens = np.random.default_rng(0).choice([1, 2, highest // 2, highest - 1, highest], 5000)
+        keys = cross_entropy._ngram_keys(tokens, order, highest)
+        assert len(np.unique(keys)) == sum(5**n for n in range(2, order + 1))
+
+
+def test_varints_keep_numbers_of_every_width():
+    values = [0, -1, -(2**63), *(2**bits - less for bits in range(63) for less in (0, 1))]
+    offsets = [0, 1, 1, 40, len(values)]
+    restored = arrays.from_varints(arrays.as_varints(np.array(offsets), np.array(values)))
+    assert [part.tolist() for part in restored] == [offsets, values]
+
+
 def test_good_documents_score_lower_than_junk(spark, small):
     scored = by_id(jobs.quality_likeness(spark, small))
     junk, good = (
