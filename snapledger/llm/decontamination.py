@@ -1,21 +1,25 @@
 """Find and remove documents that quote a benchmark, exactly or with small edits.
 
-The corpus is searched where it lies, without a shuffle. The benchmark is indexed and broadcast in
-blocks of at most `block_chars` characters, one block at a time, so it may be of any size.
+The corpus is read once and searched where it lies, without a shuffle. Tasks index the benchmark in
+blocks of about `block_chars` characters and write the indexes to the shared folder. A searching task
+takes them one at a time, so the benchmark may be of any size.
 """
 
+import pickle
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapledger.llm.qgrams import MatchRule, PassageIndex
-from snapledger.llm.tasks import BLOCK_BYTES, map_batches, text_blocks
-from snapledger.workspace import materialize
+from snapledger.llm.tasks import BLOCK_BYTES, text_blocks
+from snapledger.operators.running import running_totals
+from snapledger.workspace import files_for_tasks, materialize, ship_library
 
 BLOCK_CHARS = 2_000_000
 
@@ -39,14 +43,9 @@ def find_quotations(
     texts = docs.select(id_col, text_col)
     found = StructType.fromDDL("item_id bigint, edits bigint, share double")
     schema = StructType([texts.schema.fields[0], *found.fields])
-    passes = []
-    for items in _blocks(benchmark, block_chars):
-        index = PassageIndex(pa.array([item.text for item in items], pa.string()), rule)
-        item_ids = pa.array([item.item_id for item in items], pa.int64())
-        shared = docs.sparkSession.sparkContext.broadcast((index, item_ids))
-        passes.append(materialize(map_batches(texts, partial(_search, shared), schema)))
-        shared.destroy()
-    return reduce(DataFrame.union, passes)
+    ship_library(docs.sparkSession)
+    with files_for_tasks(_indexes(benchmark, rule, block_chars)) as files:
+        return materialize(texts.mapInArrow(partial(_search, files), schema))
 
 
 def contamination_report(
@@ -100,21 +99,38 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(key.alias("key"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    """At least one list of items. An item longer than `block_chars` is a list by itself."""
-    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
-    block, size = [], 0
-    for item in items.toLocalIterator():
-        if block and size + len(item.text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text) + 1
-    yield block
+def _indexes(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
+    """One row per block, which has the whole items that start within its `block_chars`."""
 
+    def index_block(block: pa.Table) -> pa.Table:
+        index = PassageIndex(block["text"].combine_chunks(), rule)
+        return pa.table({"index": [pickle.dumps((index, block["item_id"].combine_chunks()))]})
 
-def _search(shared: Broadcast, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    index, item_ids = shared.value
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
+    size = F.length("text") + 1
+    # Only copies of a row tie in this order, and they may change places.
+    placed = running_totals(items, ["item_id", "text"], {"end": size})
+    number = F.floor((F.col("end") - size) / block_chars)
+    blocks = placed.select("item_id", "text", number.alias("block"))
+    return blocks.groupBy("block").applyInArrow(index_block, "index binary")
+
+
+def _read_indexes(file: str) -> list[tuple[PassageIndex, pa.Array]]:
+    with pq.ParquetFile(SparkFiles.get(file)) as stored:
+        return [pickle.loads(row.as_buffer()) for row in stored.read(use_threads=False)["index"]]
+
+
+def _search(files: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    read = lru_cache(maxsize=1)(_read_indexes)
+    for batch in batches:
+        for file in files:
+            for index, item_ids in read(file):
+                yield from _matches(index, item_ids, batch)
+
+
+def _matches(
+    index: PassageIndex, item_ids: pa.Array, batch: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
     ids, texts = batch.columns
     for rows in text_blocks(texts, 4 * BLOCK_BYTES):
         found = index.search(texts[rows])

@@ -88,6 +88,27 @@ def intermediates_removed(spark: SparkSession) -> Iterator[None]:
             _scoped_folder.reset(outer)
 
 
+@contextmanager
+def files_for_tasks(rows: DataFrame) -> Iterator[list[str]]:
+    """Write `rows` as Parquet files of at most one row, which tasks find with `SparkFiles.get`.
+
+    A mounted shared folder is read in place. From any other store Spark copies the files to each
+    machine, and they stay until the application ends, since a new executor fetches them too.
+    """
+    spark = rows.sparkSession
+    parent = _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
+    folder = TemporaryFolder(spark, parent)
+    rows.write.mode("append").option("maxRecordsPerFile", 1).parquet(folder.location)
+    location, names = folder.qualified(), folder.child_names()
+    if location.startswith("file:"):
+        with closing(folder):
+            yield [f"{location.removeprefix('file:')}/{name}" for name in names]
+    else:
+        for name in names:
+            spark.sparkContext.addFile(f"{location}/{name}")
+        yield names
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let Python tasks import this library on executors that do not have it installed."""
     _ship_once(spark.sparkContext.applicationId, shared_folder(spark))

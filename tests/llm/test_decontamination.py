@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from snapledger import workspace
 from snapledger.llm import jobs, qgrams
 from snapledger.llm.decontamination import contamination_report, drop_contaminated, find_quotations
 from snapledger.llm.qgrams import MatchRule, PassageIndex
@@ -108,6 +109,33 @@ def test_a_large_benchmark_is_searched_block_by_block(spark):
     ]
 
 
+def test_tasks_build_the_indexes_and_the_corpus_is_read_once(spark, monkeypatch):
+    texts = [prose(seed) for seed in range(6)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    # Tasks run in other processes, which this patch does not reach.
+    monkeypatch.setattr(PassageIndex, "__init__", lambda *_: pytest.fail("indexed outside a task"))
+    docs = documents(spark, texts).mapInArrow(counted, DOCUMENT)
+    benchmark = spark.createDataFrame(list(enumerate(texts)), ITEM)
+    found = find_quotations(docs, benchmark, block_chars=100)
+    assert sorted(map(tuple, found.collect())) == [(number, number, 0, 1.0) for number in range(6)]
+    assert rows_read.value == len(texts)
+
+
+def test_a_shared_folder_that_only_spark_can_open(spark, monkeypatch, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.indexes.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: "viewfs://indexes/shared")
+    benchmark = spark.createDataFrame([(7, prose(1))], ITEM)
+    found = find_quotations(documents(spark, [prose(0), prose(1)]), benchmark)
+    assert list(map(tuple, found.collect())) == [(1, 7, 0, 1.0)]
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, prose(1))], ITEM)
     assert contamination_report(documents(spark, []), benchmark).collect() == []
