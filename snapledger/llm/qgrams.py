benchmark_contamination (op1): align passages more cheaply

Symptom: Searching a corpus for benchmark quotations took 294 CPU seconds a GB, 273 of them in Python.
Evidence: In a profile of 53 MB of text the banded alignment took 7.8 of 12.0 s, 5.4 s of that in np.minimum.accumulate, and it ran every chance hit to the end of its passage.
Fix: Take insertions in a few vectorised steps on small integers, and give an alignment up once its whole band is beyond the edit budget. The matches are the same.
Effect: at 0.6 GB of input CPU 357 -> 258 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2483 -> 851 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 58 -> 19 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 407 -> 173 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -126,22 +126,42 @@ class PassageIndex:
                 yield some >> 32, some & _LOW
 
     def _align(self, chars: np.ndarray, origin: np.ndarray, passage: np.ndarray) -> np.ndarray:
-        """The fewest edits of each passage on the band of diagonals that starts at `origin`."""
-        lanes = np.arange(_BAND_STEP + self.overlap, dtype=np.int32)[:, None]
+        """The fewest edits of each passage on the band of diagonals that starts at `origin`.
+
+        A count beyond the passage's budget says only that. Most regions share a few words by
+        chance, and costs never fall, so an alignment is given up once its whole band is beyond.
+        """
+        lanes, budgets = _BAND_STEP + self.overlap, self.budgets[passage]
         starts, lengths = self.starts[passage], self.ends[passage] - self.starts[passage]
-        text = chars.take(np.arange(lengths.max() + len(lanes))[:, None] + origin, mode="clip")
-        costs = np.zeros((len(lanes), len(passage)), np.int32)
-        edits = np.zeros(len(passage), np.int64)
+        text = chars.take(np.arange(lengths.max() + lanes)[:, None] + origin, mode="clip")
+        costs = np.zeros((lanes, len(passage)), np.min_scalar_type(2 * self.rule.window))
+        edits, live = budgets + 1, np.arange(len(passage))
         for row in range(lengths.max()):
-            wanted = self.chars.take(starts + row, mode="clip")
-            replaced = costs + (text[row : row + len(lanes)] != wanted)
-            np.minimum(replaced[:-1], costs[1:] + 1, out=replaced[:-1])
-            costs = np.minimum.accumulate(replaced - lanes) + lanes
-            complete = lengths == row + 1
-            edits[complete] = costs[:, complete].min(axis=0)
+            wanted = self.chars.take(starts[live] + row, mode="clip")
+            costs, text = _next_costs(costs, text[:lanes] != wanted, self.overlap), text[1:]
+            fewest, left = costs.min(axis=0), lengths[live] - row - 1
+            edits[live[left == 0]] = fewest[left == 0]
+            kept = np.flatnonzero((left > 0) & (fewest <= budgets[live]))
+            if not len(kept):
+                break
+            # Dropping copies the arrays, so it waits until it halves them.
+            if 2 * len(kept) <= len(live):
+                live, costs, text = live[kept], costs.take(kept, axis=1), text.take(kept, axis=1)
         return edits
 
 
+def _next_costs(costs: np.ndarray, differs: np.ndarray, budget: int) -> np.ndarray:
+    """The costs by diagonal after one more character of each passage, exact up to `budget`."""
+    best = costs + differs
+    np.minimum(best[:-1], costs[1:] + 1, out=best[:-1])
+    # Runs of 1, 2, 4, ... inserted characters add up to every run within the budget. Unlike
+    # `np.minimum.accumulate`, each of these steps is vectorised.
+    for power in range(budget.bit_length()):
+        run = 2**power
+        np.minimum(best[run:], best[:-run] + run, out=best[run:])
+    return best
+
+
 def _gram_hashes(chars: np.ndarray, q: int) -> np.ndarray:
     """A hash of the q-gram at each place. A collision only adds a region to be aligned."""
     count = max(len(chars) - q + 1, 0)

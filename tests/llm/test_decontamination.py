@@ -67,6 +67,38 @@ def test_the_filter_misses_no_match_and_invents_none(monkeypatch, rule, hits_per
     assert list(found.itertuples(index=False, name=None)) == expected
 
 
+@pytest.mark.parametrize(
+    "rule", [MatchRule(), MatchRule(error_rate=0), MatchRule(80, 8), MatchRule(300, 100)]
+)
+def test_runs_of_edits_match_up_to_the_budget_among_null_and_empty_texts(rule):
+    items = [prose(1, 100)[: rule.window - 1], prose(2)[: rule.min_chars + 6]]
+    texts = [None, "", "?!"]
+    for item in items:
+        head, tail = item[: len(item) // 2], item[len(item) // 2 :]
+        for run in range(rule.edit_budget(rule.window) + 3):
+            texts += [head + "x" * run + tail, head + tail[run:], head + "x" * run + tail[run:]]
+    found = PassageIndex(pa.array(items), rule).search(pa.array(texts))
+    expected = list(all_matches([text or "" for text in texts], items, rule))
+    assert max(edits for _, _, edits, _ in expected) == rule.edit_budget(rule.window)
+    assert list(found.itertuples(index=False, name=None)) == expected
+
+
+def test_an_alignment_is_given_up_once_it_is_beyond_the_budget():
+    compared = []
+
+    class Counted(np.ndarray):
+        def take(self, places, **options):
+            compared.append(places.size)
+            return np.asarray(self).take(places, **options)
+
+    item = prose(1)[:63]
+    index = PassageIndex(pa.array([item]), MatchRule())
+    index.chars = index.chars.view(Counted)
+    texts = [item, *(f"{item[:20]} {prose(seed)}" for seed in range(2, 100))]
+    assert index.search(pa.array(texts))["text"].tolist() == [0]
+    assert len(texts) < sum(compared) < 0.6 * len(item) * len(texts)
+
+
 def test_a_quotation_cut_across_two_documents_is_in_neither():
     item = prose(1, 40)[:63]
     index = PassageIndex(pa.array([item]), MatchRule())
