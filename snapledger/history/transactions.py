@@ -18,6 +18,7 @@ from snapledger.operators.snapshots import (
     changed_snapshots,
     keyed_records,
     last_sent,
+    sent_by_key,
     snapshot_marks,
     snapshot_sequence,
 )
@@ -35,22 +36,25 @@ HISTORY_COLUMNS = (
 def change_feed(records: DataFrame) -> DataFrame:
     """The keys that each snapshot added, removed or changed, against the snapshot before it."""
     compared = [f.name for f in TRANSACTIONS.fields if f.name != KEY and not f.product_of]
+    sent, sequence = sent_by_key(trim_text(records))
     by_snapshot = Window.partitionBy(*HASHED_KEY).orderBy("snapshot_id")
-    versions = _in_sequence(trim_text(records)).withColumns(
-        {
-            "before": F.lag(F.struct("snapshot_id", *compared)).over(by_snapshot),
-            "seen_next_in": F.lead("snapshot_id").over(by_snapshot),
-        }
+    differs = {name: ~F.equal_null(name, F.lag(name).over(by_snapshot)) for name in compared}
+    sightings = sent.select(
+        KEY,
+        "snapshot_id",
+        F.lag("snapshot_id").over(by_snapshot).alias("seen_last_in"),
+        F.lead("snapshot_id").over(by_snapshot).alias("seen_next_in"),
+        names_where(differs).alias("differing"),
     )
+    versions = _in_sequence(sightings, sequence)
     this, previous = F.col("snapshot_id"), F.col("previous_snapshot_id")
-    was_there = F.col("before.snapshot_id") == previous
-    differing = names_where({name: ~F.equal_null(name, f"before.{name}") for name in compared})
+    was_there = F.col("seen_last_in") == previous
     # A record speaks for two comparisons: how it came, and whether the next snapshot drops it.
     came = [
         this,
         previous,
         F.when(was_there, "changed").otherwise("added"),
-        F.when(was_there, F.nullif(differing, F.lit(""))).otherwise(""),
+        F.when(was_there, F.nullif("differing", F.lit(""))).otherwise(""),
     ]
     went = [F.nullif("next_snapshot_id", "seen_next_in"), this, F.lit("removed"), F.lit("")]
     events = F.stack(F.lit(2), *came, *went).alias("newer", "older", "change", "changed_fields")
@@ -78,7 +82,7 @@ def extend_history(history: DataFrame, records: DataFrame, first_snapshot_id: in
     known_until = F.least("to_snapshot_id", F.lit(first_snapshot_id))
     earlier = history.where(F.col("from_snapshot_id") < first_snapshot_id)
     carried = earlier.drop("version").withColumn("to_snapshot_id", known_until)
-    observed = _in_sequence(records).select(
+    observed = _in_sequence(last_sent(keyed_records(records)), snapshot_sequence(records)).select(
         KEY,
         F.col("snapshot_id").alias("from_snapshot_id"),
         F.col("next_snapshot_id").alias("to_snapshot_id"),
@@ -124,9 +128,8 @@ def transaction_history(
     return table.read()
 
 
-def _in_sequence(records: DataFrame) -> DataFrame:
-    current = last_sent(keyed_records(records))
-    return join_per_key(current, snapshot_sequence(records), ["snapshot_id"], "record_count")
+def _in_sequence(rows: DataFrame, sequence: DataFrame) -> DataFrame:
+    return join_per_key(rows, sequence, ["snapshot_id"], "record_count")
 
 
 def _values_at(snapshot_column: str) -> Column:

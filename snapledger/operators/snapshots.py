@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from snapledger.contract import TRANSACTIONS
 from snapledger.functions.text import trim_to_null
 from snapledger.operators.keys import KEY_HASH, first_per_key, last_per_key, with_key_hash
+from snapledger.session import shuffle_partitions
+from snapledger.workspace import materialize
 
 KEY = TRANSACTIONS.key
 # The operators that pick a record per key leave it sorted by these, ready for a join on them.
 HASHED_KEY = [KEY_HASH, KEY]
 ARRIVAL_ORDER = ["snapshot_id", "record_id"]
 
+# A key with a quarter of an average task's records doubles the count of its hash slot.
+_SLOTS_PER_TASK = 4
+
 
 def in_snapshot_order() -> WindowSpec:
     """A window for tables that are already reduced to one row per snapshot."""
@@ -41,9 +46,15 @@ def only_snapshots(rows: DataFrame, ids: list[int]) -> DataFrame:
     return rows.where(F.col("snapshot_id").isin(ids))
 
 
-def snapshot_sequence(records: DataFrame, *measures: Column) -> DataFrame:
-    """Per snapshot: `record_count`, `measures`, `previous_snapshot_id` and `next_snapshot_id`."""
-    counted = records.groupBy("snapshot_id").agg(F.count("*").alias("record_count"), *measures)
+def snapshot_sequence(
+    records: DataFrame, *measures: Column, weight: str | None = None
+) -> DataFrame:
+    """Per snapshot: `record_count`, `measures`, `previous_snapshot_id` and `next_snapshot_id`.
+
+    A `weight` column says how many records each row stands for.
+    """
+    count = F.sum(weight) if weight else F.count("*")
+    counted = records.groupBy("snapshot_id").agg(count.alias("record_count"), *measures)
     return counted.withColumns(
         {
             "previous_snapshot_id": F.lag("snapshot_id").over(in_snapshot_order()),
@@ -62,6 +73,24 @@ def last_sent(records: DataFrame) -> DataFrame:
     return last_per_key(with_key_hash(records, KEY), [*HASHED_KEY, "snapshot_id"], ["record_id"])
 
 
+def sent_by_key(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`last_sent` of the keyed records, partitioned by key alone, and the `snapshot_sequence`.
+
+    A window over a key's snapshots then needs no shuffle of its own. All copies of a hot key would
+    meet in one task, though. So the pass that counts the snapshots also counts the keys in hash
+    slots, and the records of crowded slots, if there are any, are reduced beforehand.
+    """
+    slots = _SLOTS_PER_TASK * shuffle_partitions(records.sparkSession)
+    key = trim_to_null(KEY)
+    slot = F.when(key.isNotNull(), F.pmod(F.xxhash64(key), slots))
+    counts = materialize(records.groupBy("snapshot_id", slot.alias("slot")).count())
+    keyed = keyed_records(records)
+    if crowded := _crowded_slots(counts, slots):
+        reduced = last_sent(keyed.where(slot.isin(crowded))).drop(KEY_HASH)
+        keyed = keyed.where(~slot.isin(crowded)).unionByName(reduced)
+    return last_sent(keyed.repartition(KEY)), snapshot_sequence(counts, weight="count")
+
+
 def newest_versions(records: DataFrame) -> DataFrame:
     """One record per key: the one that landed last in the newest snapshot that has the key."""
     return last_per_key(with_key_hash(records, KEY), HASHED_KEY, ARRIVAL_ORDER)
@@ -70,3 +99,10 @@ def newest_versions(records: DataFrame) -> DataFrame:
 def first_versions(records: DataFrame) -> DataFrame:
     """One record per key: the one that landed first in the oldest snapshot that has the key."""
     return first_per_key(with_key_hash(records, KEY), HASHED_KEY, ARRIVAL_ORDER)
+
+
+def _crowded_slots(counts: DataFrame, slots: int) -> list[int]:
+    """The slots that hold over twice their even share of the records with a key."""
+    sizes = counts.dropna(subset="slot").groupBy("slot").agg(F.sum("count").alias("size"))
+    shares = sizes.withColumn("share", F.col("size") / F.sum("size").over(Window.partitionBy()))
+    return [row.slot for row in shares.where(F.col("share") > 2 / slots).collect()]
