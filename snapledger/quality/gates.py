stream_feed_ingest: take records and counts from one parse

Symptom: Landing 32,714 answers read 663,475 rows, and every run read all records ever landed again.
Evidence: The summary scanned the 598,545 landed records and joined their counts to the attempts; each sound body also had its syntax checked twice.
Fix: Parse a batch once, land its records from that result and store each attempt's counts in handled_attempts, which the summary now reads alone. An existing table gets the three new columns at the next start.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 442 -> 402 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 3.61 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 1085 -> 956 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 32.55 -> 21.67 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 341 -> 406 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 3.61 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -23,10 +23,17 @@ from snapledger.sources.tables import (
 log = logging.getLogger(__name__)
 
 
-def quality_counts() -> list[Column]:
-    """Aggregates: `record_count` and `null_transaction_ids`. A blank key is not null."""
-    null_keys = F.count_if(F.isnull(KEY))
-    return [F.count("*").alias("record_count"), null_keys.alias("null_transaction_ids")]
+def quality_counts(within: str | None = None) -> list[Column]:
+    """Aggregates: `record_count` and `null_transaction_ids`. A blank key is not null.
+
+    `within` names a column that holds a list of records; each row then gets its own list's counts.
+    """
+    if within:
+        count = F.array_size(within)
+        null_keys = F.array_size(F.filter(within, lambda record: record[KEY].isNull()))
+    else:
+        count, null_keys = F.count("*"), F.count_if(F.isnull(KEY))
+    return [count.alias("record_count"), null_keys.alias("null_transaction_ids")]
 
 
 def quality_verdict() -> Column:

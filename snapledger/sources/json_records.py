@@ -38,11 +38,12 @@ def answer_fault() -> Column:
     return first_name_where({"failed": ~succeeded(), "malformed": malformed})
 
 
-def records_in(body: Column, schema: StructType) -> Column:
+def records_in(body: Column, schema: StructType, checked: bool = False) -> Column:
     """A body's records as an array: empty if the body is null or blank, null if it is malformed.
 
     Names match exactly and unknown ones are dropped. A field that is missing, or a number or flag
-    of the wrong JSON type, is null while the rest of its record survives.
+    of the wrong JSON type, is null while the rest of its record survives. `checked` says that the
+    body is known not to be malformed, which saves a parse.
     """
 
     def mend(record: Column, other: Column) -> Column:
@@ -61,17 +62,28 @@ def records_in(body: Column, schema: StructType) -> Column:
     only_bare = F.from_json(F.regexp_replace(body, _QUOTED_NON_NUMBER, "text"), ArrayType(schema))
     mended = F.zip_with(parsed, only_bare, mend)
     records = F.when(_mentions_non_numbers(body), mended).otherwise(parsed)
-    return F.when(is_well_formed(body), records).when(_is_blank(body), F.array())
+    well_formed = ~_is_blank(body) if checked else is_well_formed(body)
+    return F.when(well_formed, records).when(_is_blank(body), F.array())
 
 
-def scan_json(pages: DataFrame, contract: TableContract = TRANSACTIONS) -> DataFrame:
+def parse_answers(answers: DataFrame, contract: TableContract = TRANSACTIONS) -> DataFrame:
+    """Add each answer's `fault`. An answer that has none gives up its `body` for its `records`."""
+    sound, records = F.isnull("fault"), _records_or_one_null(contract, checked=True)
+    return answers.withColumn("fault", answer_fault()).withColumns(
+        {"records": F.when(sound, records), "body": F.when(~sound, F.col("body"))}
+    )
+
+
+def scan_json(
+    pages: DataFrame, contract: TableContract = TRANSACTIONS, parsed: str | None = None
+) -> DataFrame:
     """Replace the `body` column by one row per record: `pos`, `malformed` and the wire fields.
 
     A malformed body gives one row with every field null, so that it stops a load instead of
-    silently shrinking it.
+    silently shrinking it. `parsed` names the column of records, if `parse_answers` has made one.
     """
-    records = F.coalesce(records_in(F.col("body"), contract.wire_schema), F.array(F.lit(None)))
-    carried = [name for name in pages.columns if name != "body"]
+    records = F.col(parsed) if parsed else _records_or_one_null(contract)
+    carried = [name for name in pages.columns if name not in ("body", parsed)]
     rows = pages.select(*carried, F.posexplode(records).alias("pos", "record"))
     return rows.select(*carried, "pos", F.isnull("record").alias("malformed"), "record.*")
 
@@ -90,6 +102,11 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_json(distinct_attempts(answered, "body"))
 
 
+def _records_or_one_null(contract: TableContract, checked: bool = False) -> Column:
+    records = records_in(F.col("body"), contract.wire_schema, checked)
+    return F.coalesce(records, F.array(F.lit(None)))
+
+
 def _mentions_non_numbers(body: Column) -> Column:
     return body.contains("NaN") | body.contains("Inf") | body.contains("INF")
 

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from snapledger.errors import ColumnMismatch
 from snapledger.functions.answers import succeeded
 from snapledger.operators.conform import recompute_totals
 from snapledger.operators.snapshots import only_snapshots, snapshot_ids
 from snapledger.quality.gates import quality_counts
 from snapledger.sinks.table import Table
-from snapledger.sources.json_records import answer_fault, scan_json
+from snapledger.sources.json_records import parse_answers, scan_json
 from snapledger.sources.responses import without_api_keys
 from snapledger.sources.tables import FEED_RESPONSES, WIRE_COLUMNS
 from snapledger.streaming.runner import Pace, append_once, first_sightings, has_batch, skip_batch
@@ -20,10 +22,14 @@ OUTAGE_COLUMNS = (
     "transport_errors bigint"
 )
 _ATTEMPT_COLUMNS = "snapshot_id bigint, request_id bigint, attempt int"
+_COUNTS = ("record_count", "null_transaction_ids", "units")
 
 
 class FeedLanding:
-    """The landed `records`, the `rejects` that gave none, and a list of the `attempts` handled."""
+    """The landed `records`, the `rejects` that gave none, and a list of the `attempts` handled.
+
+    Each attempt is listed with the counts of its records, so a summary never reads the records.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         def table(name: str, *columns: str) -> Table:
@@ -31,7 +37,7 @@ class FeedLanding:
 
         self.records = table("landed_records", _ATTEMPT_COLUMNS, "pos int", WIRE_COLUMNS)
         self.rejects = table("rejected_answers", FEED_RESPONSES.columns, "fault string")
-        self.attempts = table("handled_attempts", _ATTEMPT_COLUMNS, "fault string")
+        self.attempts = _open_attempts(spark, f"{out_dir}/handled_attempts", self.records)
 
     def take(self, responses: DataFrame, batch_id: int) -> None:
         """Land the attempts of a batch that no earlier batch had.
@@ -42,8 +48,8 @@ class FeedLanding:
         if self.attempts.parts:
             handled = only_snapshots(handled, snapshot_ids(responses))
         unseen = responses.distinct().join(handled, ["request_id", "attempt"], "left_anti")
-        answers = unseen.withColumn("fault", answer_fault()).persist()
-        records = recompute_totals(scan_json(answers.where(F.isnull("fault"))))
+        answers = _with_counts(parse_answers(unseen)).persist()
+        records = recompute_totals(scan_json(answers.where(F.isnull("fault")), parsed="records"))
         rejects = without_api_keys(answers.where(F.isnotnull("fault")))
         try:
             append_once(self.records, records, batch_id)
@@ -54,15 +60,16 @@ class FeedLanding:
 
     def summary(self) -> DataFrame:
         """Per snapshot: the attempts handled, those set aside, and what was landed."""
-        attempts, records = self.attempts.read(), self.records.read()
+        attempts = self.attempts.read()
+        # The records of an answer that names no snapshot count towards none.
+        named = F.isnotnull("snapshot_id")
         handled = attempts.groupBy("snapshot_id").agg(
             F.count("*").alias("attempts"),
             F.count_if(F.col("fault") == "failed").alias("failed_attempts"),
             F.count_if(F.col("fault") == "malformed").alias("malformed_bodies"),
+            *(F.sum(F.when(named, F.col(name))).alias(name) for name in _COUNTS),
         )
-        units = F.sum("quantity").alias("units")
-        landed = records.groupBy("snapshot_id").agg(*quality_counts(), units)
-        return handled.join(landed, "snapshot_id", "left").fillna(0)
+        return handled.fillna(0)
 
 
 def extend_outages(outages: DataFrame, failures: DataFrame) -> DataFrame:
@@ -121,3 +128,29 @@ def stream_feed_outages(
     once = first_sightings(failed.drop("url", "body", "error"))
     pace.run(once, on_batch, outages, "update")
     return outages.read()
+
+
+def _with_counts(answers: DataFrame) -> DataFrame:
+    quantities = F.array_compact("records.quantity")
+    units = F.aggregate(quantities, F.lit(0).cast("bigint"), lambda total, more: total + more)
+    return answers.select("*", *quality_counts(within="records"), units.alias("units"))
+
+
+def _open_attempts(spark: SparkSession, path: str, records: Table) -> Table:
+    """The list of attempts. One that was written without counts gets them once, from `records`."""
+    uncounted = f"{_ATTEMPT_COLUMNS}, fault string"
+    schema = StructType.fromDDL(", ".join([uncounted, *(f"{name} bigint" for name in _COUNTS)]))
+    try:
+        return Table(spark, path, schema)
+    except ColumnMismatch:
+        attempts = Table(spark, path, uncounted)
+    key = F.struct("snapshot_id", "request_id", "attempt")
+    units = F.sum("quantity").alias("units")
+    counts = records.read().groupBy(key.alias("key")).agg(*quality_counts(), units)
+    # Of differing answers under one key, only one takes the counts.
+    place = F.row_number().over(Window.partitionBy(key).orderBy("fault"))
+    listed = attempts.read().withColumn("place", place)
+    counted = listed.join(counts, (key == F.col("key")) & (F.col("place") == 1), "left")
+    attempts.schema = schema
+    attempts.replace(counted, **attempts.properties)
+    return attempts
